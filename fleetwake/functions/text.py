@@ -4,19 +4,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_fields(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map of variants; null for any other text.
+def json_value(text: Column) -> Column:
+    """Text as a variant if it is exactly one JSON value; otherwise null.
 
     Spark's parser stops after the first value and would silently drop whatever follows it, such
     as a second ping on the same line. So the text is parsed inside an array, followed by its own
-    hash, which is the second element only if the text is exactly one value.
+    hash, which is the second element only if nothing came between.
     """
     end_mark = F.xxhash64(text)
     wrapped = F.try_parse_json(
         F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
     )
     is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == end_mark
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "map<string,variant>"))
+    return _only_if(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def json_fields(value: Column) -> Column:
+    """The top-level fields of a variant as a map; null unless it is an object."""
+    return value.try_cast("map<string,variant>")
+
+
+def json_field(value: Column, name: str) -> Column:
+    """One top-level field as text: a string unescaped, JSON null as null, the rest as JSON."""
+    return F.try_variant_get(value, f"$['{name}']", "string")
 
 
 def json_type(value: Column) -> Column:
@@ -32,10 +42,10 @@ def json_type(value: Column) -> Column:
     )
 
 
-def finite_number(value: Column) -> Column:
-    """A variant as a double if it is a finite number, quoted or not; otherwise null."""
-    number = value.cast("string").try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+def finite_number(text: Column) -> Column:
+    """Text as a double if it casts to a finite one; otherwise null."""
+    number = text.try_cast("double")
+    return _only_if(F.abs(number) < float("inf"), number)
 
 
 def clean_id(raw_id: Column | str) -> Column:
@@ -56,3 +66,8 @@ def decoded_path(uri: Column) -> Column:
 def file_name(path: Column | str) -> Column:
     """A path without its folders."""
     return F.substring_index(path, "/", -1)
+
+
+def _only_if(condition: Column, value: Column) -> Column:
+    """Like `when`, but what the two have in common is computed once, as neither is in a branch."""
+    return F.get(F.array(value), F.when(condition, 0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from fleetwake.functions.geo import in_main_yard
-from fleetwake.functions.text import finite_number, json_fields
+from fleetwake.functions.text import finite_number, json_field, json_value
 from fleetwake.schemas import BOOLEAN, DOUBLE
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.tables import Table
@@ -49,7 +49,7 @@ def promote_rescued_number(env: Environment, field: str) -> None:
     The rescued data stays as it is. Running this again fills the rows ingested since.
     """
     env.bronze.add_column(StructField(field, DOUBLE))
-    rescued = F.try_element_at(json_fields(F.col("_rescued_data")), F.lit(field))
+    rescued = json_field(json_value(F.col("_rescued_data")), field)
     backfill(env.bronze, field, finite_number(rescued))
 
 

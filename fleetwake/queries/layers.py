@@ -55,7 +55,7 @@ def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     env = scratch_environment(spark)
     land_files(read_extract(spark, sf_dir, "landing_lines"), env.landing)
     run_bronze(env)
-    rescued_names = F.sort_array(F.map_keys(json_fields(F.col("_rescued_data"))))
+    rescued_names = F.sort_array(F.map_keys(json_fields(F.parse_json("_rescued_data"))))
     return env.bronze.read().select(
         *RAW_PING,
         "_rescued_data",

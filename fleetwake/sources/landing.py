@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.text import decoded_path, json_fields
+from fleetwake.functions.text import decoded_path, json_field, json_fields, json_value
 from fleetwake.sources.tables import NO_FILE_TOO_OLD
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -36,20 +36,20 @@ def parse_lines(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     changes the table's shape. A line that is no JSON object is rescued whole. Blank lines give no
     row. Other columns pass through.
     """
-    line, fields = F.col("line"), F.col("_fields")
-    undeclared = F.map_filter(fields, lambda name, _: ~name.isin(*declared))
-    rescued = (
-        F.when(fields.isNull(), F.to_json(F.struct(line.alias(CORRUPT_RECORD))))
-        .when(F.size("_undeclared") > 0, F.to_json("_undeclared"))
-        .alias("_rescued_data")
-    )
+    line, record, undeclared = F.col("line"), F.col("_record"), F.col("_undeclared")
+    # Most lines have too few commas to hold any field but those found, and need no second look.
+    found = sum(F.col(name).isNotNull().cast("int") for name in declared)
+    may_hold_more = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) >= found
+    others = F.map_filter(json_fields(record), lambda name, _: ~name.isin(*declared))
+    rescued = F.when(undeclared.isNull(), F.to_json(F.struct(line.alias(CORRUPT_RECORD))))
     return (
         lines.where(F.btrim(line, F.lit(" \t")) != "")
-        .withColumn("_fields", json_fields(line))
-        .withColumn("_undeclared", undeclared)
+        .withColumn("_record", json_value(line))
+        .withColumns({name: json_field(record, name) for name in declared})
+        .withColumn("_undeclared", F.when(may_hold_more, F.to_json(others)).otherwise("{}"))
         .select(
-            *(F.try_element_at(fields, F.lit(name)).cast("string").alias(name) for name in declared),
-            rescued,
+            *declared,
+            rescued.when(undeclared != "{}", undeclared).alias("_rescued_data"),
             *(name for name in lines.columns if name != "line"),
         )
     )
