@@ -5,6 +5,7 @@ of those names.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,9 +31,8 @@ class Box(NamedTuple):
 
     def holds(self, point: Column) -> Column:
         """False as soon as one coordinate is outside; otherwise null if one is unknown."""
-        return point["latitude"].between(self.min_lat, self.max_lat) & point["longitude"].between(
-            self.min_lon, self.max_lon
-        )
+        within_latitudes = point["latitude"].between(self.min_lat, self.max_lat)
+        return within_latitudes & point["longitude"].between(self.min_lon, self.max_lon)
 
 
 # The edges of the main yard, the box behind Gold's in_geofence flag.
@@ -78,6 +78,27 @@ def unit_vector(position: Column) -> dict[str, Column]:
     }
 
 
+def squared_degrees(start: Column, end: Column) -> Column:
+    """The squared distance on the plane of latitude and longitude."""
+    return (end["latitude"] - start["latitude"]) ** 2 + (end["longitude"] - start["longitude"]) ** 2
+
+
+def plane_vector(position: Column) -> dict[str, Column]:
+    """The point on the plane of latitude and longitude, shrunk to fit the unit sphere, by axis."""
+    return {"x": position["longitude"] / 360, "y": position["latitude"] / 360, "z": F.lit(0.0)}
+
+
+class Space(NamedTuple):
+    """A `distance`, and `vector`s within the unit sphere whose own distances rank alike."""
+
+    distance: Callable[[Column, Column], Column]
+    vector: Callable[[Column], dict[str, Column]]
+
+
+GLOBE = Space(distance_km, unit_vector)
+PLANE = Space(squared_degrees, plane_vector)
+
+
 def grid_cell(degrees: Column | str, cells_per_degree: Column | float) -> Column:
     """The number of the grid cell that holds a coordinate; negative values round down."""
     degrees = F.col(degrees) if isinstance(degrees, str) else degrees

@@ -12,7 +12,7 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def this_instant() -> Column:
-    """The time of this call as a constant, unlike `current_timestamp`, which moves with each job."""
+    """The time of this call as a constant; `current_timestamp` moves with each query."""
     return F.lit(datetime.now(UTC))
 
 

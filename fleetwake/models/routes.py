@@ -33,8 +33,9 @@ def trips_between_places(pings: DataFrame, geofences: DataFrame) -> DataFrame:
     # Pings lie kilometres apart, so each leg is walked in steps to find the cells between them.
     # A leg to or from a wrong position has no `km`, and takes one step that adds no cell.
     steps = F.greatest(F.ceil(F.col("km") / STEP_KM), F.lit(1))
+    share = F.col("step") / steps
     cell = [
-        grid_cell(F.col(name) + (F.col("previous")[name] - F.col(name)) * F.col("step") / steps, CELLS_PER_DEGREE)
+        grid_cell(F.col(name) + (F.col("previous")[name] - F.col(name)) * share, CELLS_PER_DEGREE)
         for name in ("latitude", "longitude")
     ]
     walked = legs.withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1))).withColumn(
@@ -48,7 +49,7 @@ def trips_between_places(pings: DataFrame, geofences: DataFrame) -> DataFrame:
         walked,
         ["truck_id"],
         "event_ts",
-        starts=left.isNotNull() | F.col("previous").isNull(),
+        starts=left.isNotNull() | F.col("previous.event_ts").isNull(),
         start_ts=(F.min, "previous.event_ts"),
         end_ts=(F.max, "event_ts"),
         from_id=(F.max, left),

@@ -28,11 +28,12 @@ class YardArrivalModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "YardArrivalModel":
         """Without examples of both outcomes, the model knows only the base rate."""
-        arrived, missed = examples.select(F.count_if("arrived"), F.count_if(~F.col("arrived"))).first()
+        outcome = F.col("arrived")
+        arrived, missed = examples.select(F.count_if(outcome), F.count_if(~outcome)).first()
         if not (arrived and missed):
             return cls(math.log((arrived + 1) / (missed + 1)))
         rows = examples.select(
-            array_to_vector("features").alias("features"), F.col("arrived").cast("int").alias("label")
+            array_to_vector("features").alias("features"), outcome.cast("int").alias("label")
         )
         fitted = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(rows)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
@@ -40,7 +41,8 @@ class YardArrivalModel:
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `probability`."""
         terms = (weight * F.col("features")[index] for index, weight in enumerate(self.weights))
-        return examples.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+        log_odds = sum(terms, F.lit(self.intercept))
+        return examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def arrival_examples(pings: DataFrame) -> DataFrame:
@@ -113,7 +115,8 @@ def _with_outcome(nearby: DataFrame, in_yard: DataFrame) -> DataFrame:
             F.min(F.when(~is_own_slot, time)).alias("first_of_next"),
         )
     )
-    arrived = (F.col("last_of_slot") > time) | (F.col("first_of_next") <= shifted(time, HORIZON_SECONDS))
+    deadline = shifted(time, HORIZON_SECONDS)
+    arrived = (F.col("last_of_slot") > time) | (F.col("first_of_next") <= deadline)
     return (
         nearby.withColumn("slot", slot)
         .join(yard_times, ["truck_id", "slot"], "left")

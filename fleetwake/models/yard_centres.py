@@ -1,63 +1,81 @@
 """Where the yards would best lie: k-means on the pings, starting from where the yards are."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetwake.functions.geo import PLANE, here, squared_degrees
 from fleetwake.operators.boxes import box_centres, usable_boxes
-from fleetwake.session import cached, local_table
+from fleetwake.operators.nearest import nearest
+from fleetwake.session import cached, materialize
 
-MAX_YARDS = 2000
+INLINE_YARDS = 100
 
-Centres = list[tuple[float, float]]
+# A spot is a position and the number of pings that it stands for.
+SPOT = ["latitude", "longitude", "pings"]
 
 
 def relocate_yards(
-    pings: DataFrame, geofences: DataFrame, passes: int = 10, reach_degrees: float = 2
+    pings: DataFrame,
+    geofences: DataFrame,
+    passes: int = 10,
+    reach_degrees: float = 2,
+    inline_yards: int = INLINE_YARDS,
 ) -> DataFrame:
     """Move each yard, `passes` times, to the mean of the pings nearest to it on the plane.
 
     Only pings within `reach_degrees` of some yard take part. Ties go to the least id, and a yard
-    without pings stays. A pass is one aggregation that returns one row per yard.
+    without pings stays. Up to `inline_yards` centres become part of the query, so that a pass
+    shuffles no ping. More are matched by a nearest-neighbour join.
     """
-    yards = box_centres(usable_boxes(geofences, "yard")).orderBy("geofence_id").take(MAX_YARDS + 1)
-    if len(yards) > MAX_YARDS:
-        raise ValueError(f"The centres are part of each query plan, which fits {MAX_YARDS} of them.")
-    starts = [(yard.latitude, yard.longitude) for yard in yards]
-    centres, sizes = list(starts), {}
-    if yards:
-        in_reach = F.sqrt(F.array_min(_squared_distances(starts))) <= reach_degrees
-        with cached(pings.select("latitude", "longitude").where(in_reach)) as points:
-            for _ in range(passes):
-                previous = centres
-                centres, sizes = _move_centres(points, previous)
-                if centres == previous:
-                    break
-    return local_table(
-        pings.sparkSession,
-        [
-            (yard.geofence_id, *centre, sizes.get(index, 0), math.dist(start, centre))
-            for index, (yard, start, centre) in enumerate(zip(yards, starts, centres))
-        ],
-        "geofence_id bigint, latitude double, longitude double, pings bigint, moved_degrees double",
-    )
+
+    def assigned(spots: DataFrame, centres: DataFrame) -> DataFrame:
+        few = centres.orderBy("geofence_id").take(inline_yards + 1)
+        fits = 0 < len(few) <= inline_yards
+        return _assign_inline(spots, few) if fits else _assign_by_join(spots, centres)
+
+    starts = box_centres(usable_boxes(geofences, "yard"))
+    spots = pings.select("latitude", "longitude", F.lit(1).alias("pings"))
+    in_reach = assigned(spots, starts).where(F.sqrt("distance") <= reach_degrees)
+    centres = starts.withColumn("pings", F.lit(0).cast("bigint"))
+    with cached(in_reach.select(*SPOT)) as spots:
+        for _ in range(passes):
+            centres = materialize(_move_centres(centres, assigned(spots, centres)))
+
+    moved = F.sqrt(squared_degrees(F.col("start"), here()))
+    with_start = centres.join(starts.select("geofence_id", here().alias("start")), "geofence_id")
+    return with_start.select("geofence_id", *SPOT, moved.alias("moved_degrees"))
 
 
-def _move_centres(points: DataFrame, centres: Centres) -> tuple[Centres, dict[int, int]]:
-    """The centres after one pass, and the number of points that each index attracted."""
-    distances = F.col("distances")
-    clusters = (
-        points.withColumn("distances", _squared_distances(centres))
-        .groupBy(F.array_position(distances, F.array_min(distances)) - 1)
-        .agg(F.avg("latitude"), F.avg("longitude"), F.count("*"))
-        .collect()
+def _assign_inline(spots: DataFrame, centres: list[Row]) -> DataFrame:
+    """Add the `geofence_id` of the first nearest centre, and the squared `distance` to it."""
+    # One SQL string is built in one call to the JVM, where columns would take a dozen per centre.
+    terms = (
+        f"pow(latitude - ({centre.latitude!r}D), 2) + pow(longitude - ({centre.longitude!r}D), 2)"
+        for centre in centres
     )
-    means = {index: (latitude, longitude) for index, latitude, longitude, _ in clusters}
-    sizes = {index: size for index, _, _, size in clusters}
-    return [means.get(index, centre) for index, centre in enumerate(centres)], sizes
+    ids = F.lit([centre.geofence_id for centre in centres]).cast("array<bigint>")
+    position = F.array_position("distances", F.col("distance")).cast("int")
+    return (
+        spots.withColumn("distances", F.expr(f"array({', '.join(terms)})"))
+        .withColumn("distance", F.array_min("distances"))
+        .select(*SPOT, F.element_at(ids, position).alias("geofence_id"), "distance")
+    )
+
 
+def _assign_by_join(spots: DataFrame, centres: DataFrame) -> DataFrame:
+    """Like `_assign_inline`, for any number of centres. Spots in one position are merged."""
+    merged = spots.groupBy("latitude", "longitude").agg(F.sum("pings").alias("pings"))
+    origins = merged.withColumn("spot", F.struct(*SPOT))
+    matched = nearest(origins, "spot", centres, "geofence_id", 1, PLANE)
+    return matched.select("spot.*", "geofence_id", "distance")
 
-def _squared_distances(centres: Centres) -> Column:
-    terms = (f"pow(latitude - ({lat!r}D), 2) + pow(longitude - ({lon!r}D), 2)" for lat, lon in centres)
-    return F.expr(f"array({', '.join(terms)})")
+
+def _move_centres(centres: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each centre at the mean of its spots. It is a spot of no weight itself, so none is lost."""
+    spots = assigned.drop("distance").unionByName(centres.withColumn("pings", F.lit(0)))
+    pings = F.sum("pings")
+    means = (
+        F.coalesce(F.try_divide(F.sum(F.col(name) * F.col("pings")), pings), F.max(name))
+        for name in ("latitude", "longitude")
+    )
+    return spots.groupBy("geofence_id").agg(*means, pings).toDF("geofence_id", *SPOT)

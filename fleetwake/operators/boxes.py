@@ -40,14 +40,16 @@ class BoxGrid:
         scale = F.col("scale")
         rows, columns = _cell_ranges(scale)
         cells = (rows[1] - rows[0] + 1).cast("bigint") * (columns[1] - columns[0] + 1)
-        options = (
+        budget = F.greatest(F.count("*") * CELLS_PER_BOX, F.lit(MIN_CELL_BUDGET))
+        grids = (
             boxes.withColumn("scale", F.explode(F.lit([float(s) for s in CELLS_PER_DEGREE])))
             .groupBy("scale")
-            .agg(F.sum(cells).alias("cells"), F.count("*").alias("boxes"))
+            .agg(F.sum(cells).alias("cells"), budget.alias("budget"))
             .collect()
         )
-        affordable = [o for o in options if o.cells <= max(MIN_CELL_BUDGET, CELLS_PER_BOX * o.boxes)]
-        self._scale, self._size, _ = max(affordable, default=min(options, default=(1.0, 0, 0)))
+        affordable = [grid for grid in grids if grid.cells <= grid.budget]
+        coarsest = min(grids, default=(1.0, 0, 0))
+        self._scale, self._size, _ = max(affordable, default=coarsest)
 
         rows, columns = _cell_ranges(self._scale)
         self._cover = (

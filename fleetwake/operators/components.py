@@ -11,7 +11,7 @@ from fleetwake.session import materialize
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """`node` and `component`, the least node it is linked to, for all nodes but those least ones."""
+    """Each `node` with its `component`: the least node linked to it, which itself gets no row."""
     links = materialize(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))

@@ -1,31 +1,41 @@
 """Lookups against tables of unknown size, and narrowing a table to what a batch touches."""
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_HASHES = 1_000_000
 FEW_VALUES = 1000
+# A value's slot in a row and the most padding that can follow it.
+BYTES_PER_VALUE = 16
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`. For a scan it comes from the sizes of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `parts`, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if it fits in `max_bytes` and the session allows any."""
-    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
-    return rows if switched_off or estimated_bytes(rows) > max_bytes else F.broadcast(rows)
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of flat rows in memory. It is measured, since file sizes hide their compression."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))
+    return rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
 def enrich(
     facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add the dimension's columns to each fact; a fact with an unknown key gets nulls.
+    """Add the dimension's columns to each of many facts; one with an unknown key gets nulls.
 
-    A dimension beyond `max_bytes` is shuffled, and adaptive execution splits the hot keys.
+    A dimension within `max_bytes` is broadcast, if the session allows that at all, so the facts
+    stay where they are. A larger one is shuffled, and adaptive execution splits the hot keys.
     """
-    return facts.join(broadcast_if_small(dimension, max_bytes), key, "left")
+    allowed = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    fits = allowed and measured_bytes(dimension) <= max_bytes
+    return facts.join(dimension.hint("broadcast" if fits else "merge"), key, "left")
 
 
 def few_values(rows: DataFrame, value: Column, limit: int = FEW_VALUES) -> list | None:
@@ -34,15 +44,31 @@ def few_values(rows: DataFrame, value: Column, limit: int = FEW_VALUES) -> list
     return [row[0] for row in found] if len(found) <= limit else None
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+def narrow_to_values(
+    stored: DataFrame, batch: DataFrame, column: str, limit: int = FEW_VALUES
+) -> DataFrame:
     """The stored rows whose `column` has a value that the batch has too, null included.
 
-    A short list of values becomes a filter that Parquet applies to whole row groups. A long one
-    becomes a semi join.
+    Up to `limit` values become a filter that Parquet applies to whole row groups. More become a
+    semi join.
     """
     value = F.col(column)
-    values = few_values(batch, value)
+    values = few_values(batch, value, limit)
     if values is None or None in values:
         wanted = batch.select(value.alias("_wanted")).distinct()
         return stored.join(wanted, value.eqNullSafe(F.col("_wanted")), "left_semi")
     return stored.where(value.isin(values))
+
+
+def narrow_to_keys(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], limit: int = BROADCAST_HASHES
+) -> DataFrame:
+    """The stored rows that share their `keys` with a row of the batch, and perhaps others.
+
+    A batch of up to `limit` rows sends the hashes of its keys to the scan, so that a few seconds
+    of pings do not shuffle whole stored days. A larger batch narrows nothing.
+    """
+    if batch.count() > limit:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")

@@ -1,11 +1,11 @@
-"""An exact nearest-neighbour join on the globe, at any distance, without pairing everything."""
+"""An exact nearest-neighbour join, at any distance, without pairing everything."""
 
 import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import AXES, distance_km, here, unit_vector
+from fleetwake.functions.geo import AXES, GLOBE, Space, here
 from fleetwake.session import materialize
 
 # Cubic cells around the unit sphere, from twice its diameter down to about 200 m.
@@ -16,17 +16,22 @@ _CELL = ["_scale", *(f"_cell_{axis}" for axis in AXES)]
 
 
 def nearest(
-    origins: DataFrame, origin_id: str, points: DataFrame, point_id: str, k: int
+    origins: DataFrame,
+    origin_id: str,
+    points: DataFrame,
+    point_id: str,
+    k: int,
+    space: Space = GLOBE,
 ) -> DataFrame:
-    """The `k` points nearest each origin, with `place` and `distance_km`; ties go to the least id.
+    """The `k` points nearest each origin, with `place` and `distance`; ties go to the least id.
 
     Points are counted on grids of every size. Wherever the eight cells around an origin hold `k`
     points, the extent of those bounds the distance to the k-th nearest. Each origin is then
     joined only to the points of the smallest eight cells that cover its tightest bound.
     """
-    points = materialize(_with_vector(_first_at_each_position(points, point_id, k), point_id))
-    blocks = _cells_around(_with_vector(origins, origin_id))
-    gridded = _on_every_grid(points).withColumns(
+    points = materialize(_first_at_each_position(points, point_id, k))
+    blocks = _cells_around(_with_vector(origins, origin_id, space))
+    gridded = _on_every_grid(_with_vector(points, point_id, space)).withColumns(
         {f"_cell_{axis}": F.floor(F.col(axis) * F.col("_scale")) for axis in AXES}
     )
     occupied = (
@@ -48,11 +53,11 @@ def nearest(
     searched = blocks.join(scales, [origin_id, "_scale"]).select(
         origin_id, *_CELL, F.col("_position").alias("_origin")
     )
-    by_distance = Window.partitionBy(origin_id).orderBy("distance_km", point_id)
+    by_distance = Window.partitionBy(origin_id).orderBy("distance", point_id)
     return (
         gridded.join(searched, _CELL)
-        .withColumn("distance_km", distance_km(F.col("_origin"), F.col("_position")))
-        .select(origin_id, F.row_number().over(by_distance).alias("place"), point_id, "distance_km")
+        .withColumn("distance", space.distance(F.col("_origin"), F.col("_position")))
+        .select(origin_id, F.row_number().over(by_distance).alias("place"), point_id, "distance")
         .where(F.col("place") <= k)
     )
 
@@ -63,8 +68,8 @@ def _first_at_each_position(points: DataFrame, point_id: str, k: int) -> DataFra
     return points.withColumn("_rank", F.row_number().over(in_spot)).where(F.col("_rank") <= k)
 
 
-def _with_vector(rows: DataFrame, row_id: str) -> DataFrame:
-    vector = [value.alias(axis) for axis, value in unit_vector(here()).items()]
+def _with_vector(rows: DataFrame, row_id: str, space: Space) -> DataFrame:
+    vector = [value.alias(axis) for axis, value in space.vector(here()).items()]
     return rows.select(row_id, here().alias("_position"), *vector)
 
 

@@ -27,12 +27,13 @@ def with_neighbours(
 ) -> DataFrame:
     """Add a struct of `fields` from the row at each offset, such as `previous=-1, next=1`.
 
-    `order` must be unique within a key. It takes one shuffle, and the result keeps its slice
-    column and partitioning for `collapse_runs`.
+    Where there is no such row, the fields are null. `order` must be unique within a key. It takes
+    one shuffle, and the result keeps its slice column and partitioning for `collapse_runs`.
     """
     slices = Slices(rows, keys, order, reach=max(map(abs, offsets.values())))
+    in_slice = slices.window()
     neighbours = {
-        name: F.lead(F.struct(*fields), offset).over(slices.window())
+        name: F.struct(*(F.lead(field, offset).over(in_slice).alias(field) for field in fields))
         for name, offset in offsets.items()
     }
     sliced = slices.assign_overlapping(rows).withColumns(neighbours)
@@ -50,9 +51,9 @@ def collapse_runs(
     """
     run = F.col("_run")
     in_slice = Window.partitionBy(*keys, SLICE)
-    started_at = F.max(F.when(starts, F.col(order)))
+    so_far = in_slice.orderBy(order).rowsBetween(*_UP_TO_HERE)
     pieces = (
-        sliced.withColumn("_run", started_at.over(in_slice.orderBy(order).rowsBetween(*_UP_TO_HERE)))
+        sliced.withColumn("_run", F.max(F.when(starts, F.col(order))).over(so_far))
         .groupBy(*keys, SLICE, "_run")
         .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
     )
@@ -109,7 +110,7 @@ def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per key, the value at position ceil(percent * n / 100) of its n values in ascending order."""
+    """Per key, the value at position ceil(percent * n / 100) of its n values in rising order."""
     values = rows.select(*keys, value)
     slices = Slices(values, keys, value)
     sliced = slices.assign(values)
@@ -120,8 +121,9 @@ def exact_percentiles(
         (size.over(in_key.orderBy(SLICE)) - F.count("*")).alias("_offset"),
     )
     last_position = F.col("_offset") + F.sum("count").over(slices.window())
+    position, total = F.col("_position"), F.col("_total")
     chosen = [
-        F.min(F.when(F.col("_position") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        F.min(F.when(position * 100 >= total * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return (

@@ -1,6 +1,7 @@
 """Douglas-Peucker thinning of tracks."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetwake.operators.slices import SLICE, Slices
 from fleetwake.schemas import PING
 
-# Tasks receive the two array functions below as code, so executors need not have the package.
+# Tasks receive the functions below as code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_PIECE_PINGS = 10_000
@@ -24,29 +25,40 @@ def simplify_daily_tracks(pings: DataFrame, tolerance_degrees: float = 0.001) ->
     extra pings per piece of `MIN_PIECE_PINGS` or more.
     """
 
-    @F.arrow_udf("array<boolean>")
-    def kept(longitudes: pa.Array, latitudes: pa.Array) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(longitudes.value_lengths().to_numpy())])
-        x, y = longitudes.flatten().to_numpy(), latitudes.flatten().to_numpy()
-        keep = douglas_peucker(x, y, offsets[:-1], offsets[1:] - 1, tolerance_degrees)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), keep)
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _whole_pieces(batches):
+            first = np.flatnonzero(pieces["starts_piece"])
+            last = np.append(first[1:], len(pieces)) - 1
+            x, y = pieces["longitude"].to_numpy(), pieces["latitude"].to_numpy()
+            keep = douglas_peucker(x, y, first, last, tolerance_degrees)
+            yield from pieces.drop_columns("starts_piece").filter(keep).to_batches()
 
     track = ["truck_id", "day"]
     days = pings.select(*PING, F.to_date("event_ts").alias("day"))
-    in_order = F.sort_array(F.collect_list(F.struct("event_ts", "latitude", "longitude")))
-    flagged = F.arrays_zip("fixes", kept("fixes.longitude", "fixes.latitude").alias("kept"))
+    slices = Slices(days, track, "event_ts", min_rows=MIN_PIECE_PINGS)
     return (
-        Slices(days, track, "event_ts", min_rows=MIN_PIECE_PINGS)
-        .assign(days)
-        .repartition(*track, SLICE)
-        .groupBy(*track, SLICE)
-        .agg(in_order.alias("fixes"))
-        .select("truck_id", F.inline(flagged))
-        .where("kept")
-        .select("truck_id", "fixes.latitude", "fixes.longitude", "fixes.event_ts")
+        slices.assign(days)
+        .withColumn("starts_piece", F.row_number().over(slices.window()) == 1)
+        .sortWithinPartitions(*track, SLICE, "event_ts")
+        .select(*PING, "starts_piece")
+        .mapInArrow(thin, pings.select(*PING).schema)
     )
 
 
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no piece of a track is split between two."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["starts_piece"])
+        if len(starts) and (unfinished or starts[-1]):
+            yield pa.Table.from_batches([*unfinished, batch[: starts[-1]]])
+            unfinished = [batch[starts[-1] :]]
+        else:
+            unfinished.append(batch)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
 def douglas_peucker(
     x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float
 ) -> np.ndarray:

@@ -23,10 +23,12 @@ def greatest_spread(
     """
     small = F.col(size) <= small_group
     members = F.collect_list(here())
-    farthest = F.transform(
-        members, lambda one: F.array_max(F.transform(members, lambda other: distance_km(one, other)))
-    )
-    spreads = positions.where(small).groupBy(*keys).agg(F.array_max(farthest).alias("spread_km"))
+
+    def farthest_from(one: Column) -> Column:
+        return F.array_max(F.transform(members, lambda other: distance_km(one, other)))
+
+    spread = F.array_max(F.transform(members, farthest_from))
+    spreads = positions.where(small).groupBy(*keys).agg(spread.alias("spread_km"))
     large = positions.where(~small)
     return spreads if large.isEmpty() else spreads.unionByName(_branch_and_bound(large, list(keys)))
 
@@ -76,7 +78,9 @@ def _describe_cells(points: DataFrame, keys: list[str]) -> DataFrame:
     return points.groupBy(*keys, "parent", "cell").agg(extent.alias("extent"))
 
 
-def _split_cells(points: DataFrame, cells: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
+def _split_cells(
+    points: DataFrame, cells: DataFrame, pairs: DataFrame, keys: list[str]
+) -> DataFrame:
     """Drop the cells that are in no pair, and divide the extent of each other one evenly."""
     paired = pairs.select(*keys, F.explode(F.array("one_id", "other_id")).alias("cell"))
     kept = cells.join(paired, [*keys, "cell"], "left_semi").select(*keys, "cell", "extent")
@@ -103,19 +107,17 @@ def _child_pairs(pairs: DataFrame, cells: DataFrame, keys: list[str]) -> DataFra
 
     one, other = F.col("one"), F.col("other")
     reached = sum((one["sample"][axis] - other["sample"][axis]) ** 2 for axis in AXES)
+    low, high, other_low, other_high = one["low"], one["high"], other["low"], other["high"]
     farthest_corners = sum(
-        F.greatest(one["high"][axis] - other["low"][axis], other["high"][axis] - one["low"][axis]) ** 2
-        for axis in AXES
+        F.greatest(high[axis] - other_low[axis], other_high[axis] - low[axis]) ** 2 for axis in AXES
     )
     # Between opposite sides of the globe, the gap to the other cell's antipode bounds far better.
     gap_to_antipode = sum(
-        F.greatest(
-            one["low"][axis] + other["low"][axis], -one["high"][axis] - other["high"][axis], F.lit(0)
-        )
-        ** 2
+        F.greatest(low[axis] + other_low[axis], -high[axis] - other_high[axis], F.lit(0)) ** 2
         for axis in AXES
     )
-    mirrored = (F.col("one_parent") == F.col("other_parent")) & (F.col("one_id") > F.col("other_id"))
+    siblings = F.col("one_parent") == F.col("other_parent")
+    mirrored = siblings & (F.col("one_id") > F.col("other_id"))
     return pairs.where(~mirrored).select(
         *keys,
         "one_id",

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import distance_km
+from fleetwake.functions.geo import distance_km, in_main_yard
 from fleetwake.functions.times import HOUR, MINUTE, seconds_between
 from fleetwake.operators.dedupe import latest_per_key
 from fleetwake.operators.ordered import with_neighbours
-from fleetwake.schemas import PING
+from fleetwake.schemas import ATTRIBUTES, PING
 
 FIX = ["latitude", "longitude", "event_ts"]
 
@@ -21,6 +21,19 @@ def newest_pings(pings: DataFrame) -> DataFrame:
     return latest_per_key(pings.select(*PING), ["truck_id"], "event_ts")
 
 
+def current_positions(pings: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Each truck's newest ping with its details, null if it is unlisted, and the yard flag.
+
+    The pings are reduced first, so the join sees one row per truck. Spark broadcasts the dimension
+    while it is small and shuffles it beyond that.
+    """
+    return (
+        newest_pings(pings)
+        .join(trucks.select("truck_id", *ATTRIBUTES), "truck_id", "left")
+        .withColumn("in_geofence", in_main_yard())
+    )
+
+
 def latest_ingest(pings: DataFrame) -> Column:
     """The greatest ingest time: the present as the data sees it, whatever the trackers claim."""
     return pings.select(F.max("_ingested_at")).scalar()

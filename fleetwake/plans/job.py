@@ -15,23 +15,24 @@ from fleetwake.streaming.runner import running
 from fleetwake.streaming.silver import run_silver, start_silver
 
 
-def run_job(env: Environment, roster: DataFrame | None = None) -> dict[str, int]:
-    """Process all that is new in an environment, stop, and report the size of each layer.
+def run_job(env: Environment, roster: DataFrame | None = None) -> None:
+    """Process all that is new in an environment, then stop.
 
     Tables are migrated first. The roster merge runs beside Bronze and Silver, and Gold waits for
     both. A stage that fails stops those that depend on it. Runs must not overlap.
     """
 
-    def clean_pings() -> dict[str, int]:
-        return run_bronze(env) | run_silver(env)
+    def clean_pings() -> None:
+        run_bronze(env)
+        run_silver(env)
 
     def update_trucks() -> None:
         if roster is not None:
             merge_roster(env, roster)
 
     migrate(env)
-    sizes, _ = run_together(env.spark, clean_pings, update_trucks)
-    return sizes | run_gold(env)
+    run_together(env.spark, clean_pings, update_trucks)
+    run_gold(env)
 
 
 @contextmanager

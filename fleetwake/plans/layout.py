@@ -6,13 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.operators.joins import estimated_bytes
 from fleetwake.operators.ordered import with_row_number
 from fleetwake.schemas import SILVER
 from fleetwake.session import materialize
 from fleetwake.sources.tables import Table
 
-FILE_BYTES = 128 * 1024 * 1024
+# About 128 MB of pings.
+FILE_ROWS = 5_000_000
 MIN_FILES = 8
 
 SILVER_BY_TRUCK = replace(
@@ -24,13 +24,13 @@ SILVER_BY_TRUCK = replace(
 
 
 def write_clustered(
-    table: Table, rows: DataFrame, keys: Sequence[str], file_bytes: int = FILE_BYTES
+    table: Table, rows: DataFrame, keys: Sequence[str], file_rows: int = FILE_ROWS
 ) -> None:
     """Replace a table with `rows`, a scan, in sorted files that cover separate ranges of `keys`.
 
     The ranges span all of the keys, so a truck with many pings is spread over many files.
     """
-    files = max(MIN_FILES, estimated_bytes(rows) // file_bytes)
+    files = max(MIN_FILES, rows.count() // file_rows)
     table.replace(rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys))
 
 

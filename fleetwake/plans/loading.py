@@ -17,7 +17,7 @@ def set_up(env: Environment, **stored: DataFrame) -> Environment:
     """
     create_tables(env)
     tables = {getattr(env, name): rows for name, rows in stored.items()}
-    loads = [partial(table.replace, rows) for table, rows in tables.items() if not table.has_files()]
+    loads = [partial(table.replace, tables[table]) for table in tables if not table.has_files()]
     if loads:
         run_together(env.spark, *loads)
     return env

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from fleetwake.functions.geo import in_main_yard
-from fleetwake.functions.text import finite_number, json_field, json_value
 from fleetwake.schemas import BOOLEAN, DOUBLE
 from fleetwake.sources.environment import Environment
+from fleetwake.sources.landing import rescued_number
 from fleetwake.sources.tables import Table
 
 YARD_FLAG = StructField(
@@ -20,12 +20,9 @@ YARD_FLAG = StructField(
 
 
 def create_tables(env: Environment) -> None:
-    """Create the tables that are missing and name all five in the SQL catalog."""
-    env.spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS `{env.database}` LOCATION {{root}}", root=str(env.root)
-    )
+    """Create those of the five tables that are missing, and leave the others as they are."""
     for table in env.tables:
-        table.create().register(env.database)
+        table.create()
 
 
 def backfill(table: Table, column: str, value: Column) -> None:
@@ -46,11 +43,11 @@ def add_yard_flag(env: Environment) -> None:
 def promote_rescued_number(env: Environment, field: str) -> None:
     """Give a numeric field that devices have started sending a Bronze column of its own.
 
-    The rescued data stays as it is. Running this again fills the rows ingested since.
+    The rescued data stays as it is, and ingest fills the column from now on. Stop the streams
+    first: the backfill rewrites Bronze, which Silver then checks once more from its start.
     """
     env.bronze.add_column(StructField(field, DOUBLE))
-    rescued = json_field(json_value(F.col("_rescued_data")), field)
-    backfill(env.bronze, field, finite_number(rescued))
+    backfill(env.bronze, field, rescued_number(field))
 
 
 MIGRATIONS = (create_tables, add_yard_flag)

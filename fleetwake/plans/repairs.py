@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import in_main_yard
 from fleetwake.functions.times import HOUR, shifted
-from fleetwake.operators.tracks import FIX, latest_ingest, newest_pings
+from fleetwake.operators.tracks import FIX, current_positions, latest_ingest, newest_pings
 from fleetwake.operators.validation import check_pings, valid_pings
 from fleetwake.schemas import LINEAGE, PING_KEY
 from fleetwake.session import materialize
 from fleetwake.sources.environment import Environment
-from fleetwake.streaming.gold import current_positions
 from fleetwake.streaming.silver import new_pings
 
 
@@ -19,6 +18,7 @@ def roll_back_loads(env: Environment, is_bad: Column) -> None:
 
     A truck whose position was bad falls back to its newest remaining ping, or leaves Gold if it
     has none. Gold goes first: until Silver is rewritten, a repeat still knows what to undo.
+    Bronze keeps what landed, so roll back again whenever Silver has reread it from its start.
     """
     silver, gold = env.silver.read(), env.gold.read()
     bad, good = silver.where(is_bad), silver.where(~is_bad.eqNullSafe(True))
@@ -39,7 +39,7 @@ def repair_frozen_positions(env: Environment, pings: DataFrame) -> DataFrame:
     """Free the Gold rows that no ordinary ping can replace; return each truck's `action`.
 
     A row is frozen if its time is null or over an hour past the latest ingest. It takes the
-    position of its truck's newest ping whose clock was at most an hour fast, and keeps its details.
+    position of its truck's newest ping whose clock was at most an hour fast; its details stay.
     """
     plausible = pings.where(F.col("event_ts") <= shifted("_ingested_at", HOUR))
     fixes = newest_pings(plausible).select("truck_id", F.struct(*FIX).alias("fix"))
@@ -55,11 +55,9 @@ def repair_frozen_positions(env: Environment, pings: DataFrame) -> DataFrame:
         repaired = F.col("action") == "repaired"
         return {name: F.when(repaired, new).otherwise(F.col(name)) for name, new in values.items()}
 
-    env.gold.replace(
-        judged.withColumns(where_repaired(**{name: F.col("fix")[name] for name in FIX})).withColumns(
-            where_repaired(in_geofence=in_main_yard(), _updated_at=env.clock)
-        )
-    )
+    moved = judged.withColumns(where_repaired(**{name: F.col("fix")[name] for name in FIX}))
+    stamped = moved.withColumns(where_repaired(in_geofence=in_main_yard(), _updated_at=env.clock))
+    env.gold.replace(stamped)
     return judged.select("truck_id", "action")
 
 

@@ -22,7 +22,7 @@ def merge_roster(env: Environment, roster: DataFrame) -> dict[str, int]:
     """Insert new trucks, update changed ones, delete none, and report how many of each."""
     require_unique_key(roster, "truck_id")
     merged = preview_merge(env, roster)
-    written = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED)]
+    written = [F.count_if(F.col("action") == kind).alias(kind) for kind in (INSERTED, UPDATED)]
     counts = merged.select(*written).first().asDict()
     if any(counts.values()):
         env.trucks.replace(merged)
@@ -34,7 +34,8 @@ def create_live_view(env: Environment) -> str:
     """Define a view of Gold's positions with the dimension's present details; return its name.
 
     Gold shows a new driver only after the truck's next ping. The view shows it at once, tells
-    whether the truck is `known`, and marks the rows where Gold's own details are `stale`.
+    whether the truck is `known`, and marks the rows where Gold's own details are `stale`. The
+    environment must have a database.
     """
     view = f"`{env.database}`.`live_truck_position`"
     details = ", ".join(f"truck.{name}" for name in ATTRIBUTES)

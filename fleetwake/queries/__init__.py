@@ -1,8 +1,9 @@
-"""Ready-made queries over a folder of extracts. Each takes `(spark, sf_dir)` and returns a DataFrame.
+"""Ready-made queries over a folder of extracts.
 
-Those that write do so in a scratch environment below `spark.checkpoint.dir`, never in the folder
-they read. Beside each module, `<module>_sql` states the results in plain DuckDB SQL, as a
-cross-check that shares no code with the queries.
+Each takes `(spark, sf_dir)` and returns a DataFrame. Those that write do so in a scratch
+environment below `spark.checkpoint.dir`, never in the folder they read. Beside each module,
+`<module>_sql` states the results in plain DuckDB SQL, as a cross-check that shares no logic with
+the queries.
 """
 
 import inspect

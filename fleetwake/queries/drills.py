@@ -4,16 +4,14 @@ Each drill runs the real streams in a scratch environment, really disturbs them,
 they stored, so that a team can see on its own data that nothing is lost or doubled.
 """
 
-from collections.abc import Callable
 from datetime import date
-from functools import reduce
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.text import file_name
 from fleetwake.functions.times import this_instant
+from fleetwake.operators.joins import stack
 from fleetwake.operators.tracks import FIX
 from fleetwake.plans.loading import scratch_environment
 from fleetwake.plans.roster import merge_roster
@@ -22,57 +20,11 @@ from fleetwake.session import local_table
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.extracts import read_extract, read_extracts, stream_extract
 from fleetwake.sources.replay import Replay, land_files, on_latest_day, replay_in_halves
-from fleetwake.sources.tables import Table
-from fleetwake.streaming.bronze import run_bronze
+from fleetwake.streaming import faults
+from fleetwake.streaming.bronze import run_bronze, start_bronze
 from fleetwake.streaming.gold import run_gold, start_gold
 from fleetwake.streaming.runner import running
-from fleetwake.streaming.silver import run_silver
-
-
-class DrillCrash(Exception):
-    """The failure that a drill causes on purpose."""
-
-
-class _Sabotaged:
-    """A stand-in for a table that passes everything on but the write that it overrides."""
-
-    def __init__(self, table: Table):
-        self.table = table
-
-    def __getattr__(self, name: str):
-        return getattr(self.table, name)
-
-
-class CrashAfterLoad(_Sabotaged):
-    """Stores a load, then fails before the stream can record that."""
-
-    def append_once(self, rows: DataFrame, load: str) -> None:
-        self.table.append_once(rows, load)
-        raise DrillCrash
-
-
-class CrashBeforeAppend(_Sabotaged):
-    """Fails instead of appending."""
-
-    def append(self, rows: DataFrame) -> None:
-        raise DrillCrash
-
-
-def run_until_crash(
-    env: Environment, table_name: str, sabotage: type[_Sabotaged], run: Callable[[], object]
-) -> bool:
-    """Call `run` with one table sabotaged; return whether it got far enough to crash."""
-    table = getattr(env, table_name)
-    setattr(env, table_name, sabotage(table))
-    try:
-        run()
-    except StreamingQueryException as error:
-        if DrillCrash.__name__ not in str(error):
-            raise
-        return True
-    finally:
-        setattr(env, table_name, table)
-    return False
+from fleetwake.streaming.silver import run_silver, start_silver
 
 
 def bronze_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +36,7 @@ def bronze_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     second_run = this_instant()
     land_files(lines.where(latest), env.landing)
-    run_until_crash(env, "bronze", CrashAfterLoad, lambda: run_bronze(env))
+    faults.await_crash(start_bronze(faults.crashing_after_bronze_write(env)))
     run_bronze(env)
     return (
         env.bronze.read()
@@ -118,12 +70,18 @@ def silver_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     env, replay = scratch_environment(spark), replay_in_halves(bronze.drop("_rescued_data"))
     for _ in replay:
         if len(replay) == 0:
-            run_until_crash(env, "quarantine", CrashBeforeAppend, lambda: run_silver(env, replay.stream))
+            doomed = faults.crashing_before_quarantine_write(env)
+            faults.await_crash(start_silver(doomed, replay.stream))
         run_silver(env, replay.stream)
 
     layers = {"bronze": bronze, "silver": env.silver.read(), "quarantine": env.quarantine.read()}
-    mentions = [rows.select("_source_file", F.lit(name).alias("layer")) for name, rows in layers.items()]
-    return _stack(mentions).groupBy("_source_file").agg(_rows_in("silver"), _rows_in("quarantine"))
+    mentions = stack(
+        rows.select("_source_file", F.lit(name).alias("layer")) for name, rows in layers.items()
+    )
+    return mentions.groupBy("_source_file").agg(
+        F.count_if(F.col("layer") == "silver").alias("silver_rows"),
+        F.count_if(F.col("layer") == "quarantine").alias("quarantine_rows"),
+    )
 
 
 def checkpoint_loss_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,51 +98,53 @@ def checkpoint_loss_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_silver(env, bronze)
     run_gold(env)
 
-    copies = (
-        _stack([before.withColumn("after", F.lit(0)), _stored_rows(env).withColumn("after", F.lit(1))])
+    copies, earlier_copies = F.col("copies"), F.col("earlier_copies")
+    final_rows = (
+        stack([before, _stored_rows(env).withColumn("final", F.lit(True))])
         .groupBy(*before.columns)
-        .agg(F.sum("after").alias("after"), F.sum(1 - F.col("after")).alias("before"))
+        .agg(
+            F.count("final").alias("copies"),
+            F.count_if(F.col("final").isNull()).alias("earlier_copies"),
+        )
+        .where(copies > 0)
     )
-
-    def final_rows(table: str) -> Column:
-        return F.sum(F.when(F.col(table).isNotNull(), F.col("after")).otherwise(0))
-
-    return copies.groupBy("truck_id").agg(
-        final_rows("silver").alias("silver_rows"),
-        final_rows("quarantine").alias("quarantine_rows"),
-        F.max(F.when(F.col("after") > 0, F.col("gold.event_ts"))).alias("gold_event_ts"),
-        F.max(F.when(F.col("after") > 0, F.col("gold.driver"))).alias("gold_driver"),
-        F.sum(F.greatest(F.col("after") - F.col("before"), F.lit(0))).alias("changed_rows"),
+    return final_rows.groupBy("truck_id").agg(
+        F.sum(F.nvl2("silver", copies, F.lit(0))).alias("silver_rows"),
+        F.sum(F.nvl2("quarantine", copies, F.lit(0))).alias("quarantine_rows"),
+        F.max("gold.event_ts").alias("gold_event_ts"),
+        F.max("gold.driver").alias("gold_driver"),
+        F.sum(F.greatest(copies - earlier_copies, F.lit(0))).alias("changed_rows"),
     )
 
 
 def gold_late_pings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run Gold once per ingest day; return what each run's pings, late or not, did to each truck."""
+    """Run Gold once per ingest day; return what each run's pings did to each truck."""
     history = read_extract(spark, sf_dir, "ping_history")
     pings = history.select(*PING, F.to_date("_ingested_at").alias("run_date"))
     env, replay = scratch_environment(spark), Replay(pings, F.col("run_date"))
     env.gold.keep_versions = None
-    runs = []
+    run_log = []
     for day in replay:
         version_before = env.gold.version
-        start_gold(env, replay.stream).awaitTermination()
-        runs.append((date.fromisoformat(day), version_before, env.gold.version))
+        run_gold(env, replay.stream)
+        run_log.append((date.fromisoformat(day), version_before, env.gold.version))
 
+    runs = local_table(spark, run_log, "run_date date, version_before int, version int")
     versions = env.gold.read_versions().select(*PING, "version")
     before = versions.select(
         "truck_id", F.col("version").alias("version_before"), F.col("event_ts").alias("ts_before")
     )
-    ts_before = F.col("ts_before")
+    time, ts_before = F.col("event_ts"), F.col("ts_before")
     action = (
         F.when(ts_before.isNull(), "inserted")
-        .when(F.col("event_ts") > ts_before, "updated")
+        .when(time > ts_before, "updated")
         .otherwise("ignored")
     )
     return (
-        pings.join(local_table(spark, runs, "run_date date, version_before int, version int"), "run_date")
+        pings.join(runs, "run_date")
         .join(before, ["truck_id", "version_before"], "left")
         .groupBy("run_date", "truck_id", "version", ts_before)
-        .agg(F.count("*").alias("pings"), F.count_if(F.col("event_ts") < ts_before).alias("late_pings"))
+        .agg(F.count("*").alias("pings"), F.count_if(time < ts_before).alias("late_pings"))
         .join(versions, ["truck_id", "version"])
         .select("run_date", "truck_id", "pings", "late_pings", action.alias("action"), *FIX)
     )
@@ -192,7 +152,9 @@ def gold_late_pings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_roster_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the roster under a running Gold stream, before the last day's pings; return Gold."""
-    history, trucks, roster = read_extracts(spark, sf_dir, "ping_history", "truck_details", "truck_roster")
+    history, trucks, roster = read_extracts(
+        spark, sf_dir, "ping_history", "truck_details", "truck_roster"
+    )
     env = scratch_environment(spark, trucks=trucks)
     delivery = F.when(on_latest_day(history, "_ingested_at"), "latest").otherwise("earlier")
     replay = Replay(history.select(*PING, "_ingested_at"), delivery)
@@ -210,20 +172,10 @@ def _run_no(second_run: Column) -> Column:
     return F.when(F.col("_ingested_at") < second_run, 1).otherwise(2).alias("run_no")
 
 
-def _rows_in(layer: str) -> Column:
-    return F.count_if(F.col("layer") == layer).alias(f"{layer}_rows")
-
-
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
-
-
 def _stored_rows(env: Environment) -> DataFrame:
     """Each row of the three tables whole, stamps included, in a column named after its table."""
     truck_id = F.coalesce(F.trim("truck_id"), F.lit("")).alias("truck_id")
-    return _stack(
-        [
-            getattr(env, name).read().select(truck_id, F.struct("*").alias(name))
-            for name in ("silver", "quarantine", "gold")
-        ]
+    tables = {"silver": env.silver, "quarantine": env.quarantine, "gold": env.gold}
+    return stack(
+        table.read().select(truck_id, F.struct("*").alias(name)) for name, table in tables.items()
     )

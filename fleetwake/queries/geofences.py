@@ -21,6 +21,11 @@ def ping_density_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return places.density_grid(read_extract(spark, sf_dir, "ping_history"))
 
 
+def coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The areas in which moving trucks go unheard for over a quarter of an hour."""
+    return places.coverage_gaps(read_extract(spark, sf_dir, "ping_history"))
+
+
 def geofence_visits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stay of a truck in a geofence, with entry, exit and dwell time."""
     return places.visits(*read_extracts(spark, sf_dir, "ping_history", "geofences"))

@@ -32,6 +32,15 @@ SELECT cells_per_degree, floor(latitude * cells_per_degree)::INT AS lat_cell,
 FROM (SELECT *, unnest([1, 10, 100]) AS cells_per_degree FROM ping_history) GROUP BY ALL
 """
 
+COVERAGE_GAPS = f"""
+WITH {LEGS}
+SELECT floor(from_lat * 10)::INT AS lat_cell, floor(from_lon * 10)::INT AS lon_cell,
+       count(*) AS legs, count(*) FILTER (duration > 900) AS dropouts,
+       count(DISTINCT truck_id) FILTER (duration > 900) AS trucks,
+       sum(duration) FILTER (duration > 900) AS lost_seconds, dropouts / count(*) AS dropout_share
+FROM legs WHERE kmh BETWEEN 5 AND 200 GROUP BY lat_cell, lon_cell HAVING dropouts > 0
+"""
+
 GEOFENCE_VISITS = f"WITH {VISITS} SELECT * EXCLUDE (kind) FROM visits"
 
 GEOFENCE_PEAK_OCCUPANCY = f"""

@@ -1,5 +1,6 @@
 """The job and each of its layers, run on a folder of extracts in a scratch environment."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from fleetwake.operators.validation import check_pings, valid_pings
 from fleetwake.plans.job import run_job
 from fleetwake.plans.loading import scratch_environment, set_up
 from fleetwake.plans.roster import create_live_view, merge_roster, preview_merge
+from fleetwake.reports.tables import layer_sizes, row_counts, violations
 from fleetwake.schemas import ATTRIBUTES, LINEAGE, PING, PING_KEY, RAW_PING
-from fleetwake.session import local_table
+from fleetwake.session import local_table, run_together
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.extracts import read_extract, read_extracts, stream_extract
 from fleetwake.sources.replay import land_files, on_latest_day, replay_in_halves
@@ -23,6 +25,8 @@ from fleetwake.streaming.roster_edits import start_roster_edits
 from fleetwake.streaming.runner import Batch, running
 from fleetwake.streaming.silver import run_silver, start_silver
 
+log = logging.getLogger(__name__)
+
 POSITION_COLUMNS = [*PING, *ATTRIBUTES, "in_geofence"]
 
 
@@ -46,8 +50,8 @@ def stream_roster_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     env = scratch_environment(spark, trucks=trucks)
     replay = replay_in_halves(edits, order="update_id")
     replay.run(lambda stream: start_roster_edits(env, stream))
-    changed_at = F.when(F.col("update_id").isNotNull(), F.col("_updated_at"))
-    return env.trucks.read().select("truck_id", *ATTRIBUTES, "update_id", changed_at.alias("changed_at"))
+    changed_at = F.when(F.col("update_id").isNotNull(), F.col("_updated_at")).alias("changed_at")
+    return env.trucks.read().select("truck_id", *ATTRIBUTES, "update_id", changed_at)
 
 
 def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,6 +59,7 @@ def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     env = scratch_environment(spark)
     land_files(read_extract(spark, sf_dir, "landing_lines"), env.landing)
     run_bronze(env)
+    log.info("Ingest has caught up: %s", layer_sizes(env, "bronze"))
     rescued_names = F.sort_array(F.map_keys(json_fields(F.parse_json("_rescued_data"))))
     return env.bronze.read().select(
         *RAW_PING,
@@ -122,7 +127,7 @@ def live_position_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     trucks, roster, stored = read_extracts(
         spark, sf_dir, "truck_details", "truck_roster", "stored_positions"
     )
-    env = set_up(Environment.scratch(spark), trucks=trucks, gold=stored)
+    env = set_up(Environment.scratch(spark, with_database=True), trucks=trucks, gold=stored)
     view = create_live_view(env)
     merge_roster(env, roster)
     return spark.table(view)
@@ -139,18 +144,19 @@ def landing_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job on an environment that holds data; return Gold and each truck's action."""
-    lines, roster, bronze, silver, trucks, stored = read_extracts(
-        spark,
-        sf_dir,
-        *("landing_lines", "truck_roster"),
-        *("bronze_pings", "ping_history", "truck_details", "stored_positions"),
+    lines, roster = read_extracts(spark, sf_dir, "landing_lines", "truck_roster")
+    bronze, silver, trucks, stored = read_extracts(
+        spark, sf_dir, "bronze_pings", "ping_history", "truck_details", "stored_positions"
     )
-    # New files must rank after the stored Bronze, even if that was stamped by a clock ahead of ours.
+    # New files must rank after the stored Bronze, even if a clock ahead of ours stamped that.
     (after_stored,) = bronze.select(F.unix_micros(shifted(F.max("_ingested_at"), 1))).first()
     clock = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(after_stored or 0)))
     env = Environment.scratch(spark, clock)
-    set_up(env, bronze=bronze, silver=silver, trucks=trucks, gold=stored)
-    land_files(lines, env.landing)
+    run_together(
+        spark,
+        lambda: set_up(env, bronze=bronze, silver=silver, trucks=trucks, gold=stored),
+        lambda: land_files(lines, env.landing),
+    )
     run_job(env, roster)
     return _with_actions(env.gold.read(), stored)
 
@@ -160,17 +166,28 @@ def scheduled_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines, roster = read_extracts(spark, sf_dir, "landing_lines", "truck_roster")
     env = Environment.scratch(spark)
     latest = on_latest_day(lines, "landed_at")
+    arrivals = {1: lines.where(~latest), 2: lines.where(latest)}
     sizes = []
-    for new_lines in (lines.where(~latest), lines.where(latest)):
-        land_files(new_lines, env.landing)
-        sizes.append(run_job(env, roster))
-    sizes.append(run_job(env, roster))
-    layers = ["bronze", "silver", "quarantined", "gold"]
-    return local_table(
-        spark,
-        [(run_no, *(size[layer] for layer in layers)) for run_no, size in enumerate(sizes, 1)],
-        "run_no int, " + ", ".join(f"{layer} bigint" for layer in layers),
+    for run_no in (1, 2, 3):
+        if run_no in arrivals:
+            land_files(arrivals[run_no], env.landing)
+        run_job(env, roster)
+        sizes.append((run_no, *layer_sizes(env).values()))
+    columns = "run_no int, bronze bigint, silver bigint, quarantined bigint, gold bigint"
+    return local_table(spark, sizes, columns)
+
+
+def job_verification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count what breaks each promise of the job in the stored tables, before a run and after it."""
+    bronze, silver, trucks, stored = read_extracts(
+        spark, sf_dir, "bronze_pings", "ping_history", "truck_details", "stored_positions"
     )
+    env = scratch_environment(spark, bronze=bronze, silver=silver, trucks=trucks, gold=stored)
+    before = row_counts(violations(env))
+    run_job(env)
+    after = row_counts(violations(env))
+    counts = [(fault, before[fault], after[fault]) for fault in before]
+    return local_table(spark, counts, "fault string, before_run bigint, after_run bigint")
 
 
 def continuous_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,8 +205,10 @@ def continuous_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _merged_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver after Bronze is streamed into it. The run's own stamp tells what it `inserted`."""
     stamp = this_instant()
-    env = set_up(Environment.scratch(spark, stamp), silver=read_extract(spark, sf_dir, "ping_history"))
+    env = Environment.scratch(spark, stamp)
+    set_up(env, silver=read_extract(spark, sf_dir, "ping_history"))
     run_silver(env, stream_extract(spark, sf_dir, "bronze_pings"))
+    log.info("Cleaning has caught up: %s", layer_sizes(env, "silver", "quarantined"))
     return env.silver.read().withColumn("inserted", F.col("_processed_at").eqNullSafe(stamp))
 
 

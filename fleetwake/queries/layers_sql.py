@@ -119,4 +119,23 @@ FROM (VALUES (1), (2), (3)) AS runs(run_no) LEFT JOIN checked ON checked.run_no
 GROUP BY runs.run_no
 """
 
+JOB_VERIFICATION = f"""
+WITH {validation()}
+SELECT fault, before_run::BIGINT AS before_run, 0::BIGINT AS after_run
+FROM (VALUES
+    ('ping repeated in Silver', 0),
+    ('ping missing from Silver',
+     (SELECT count(*) FROM {first_reports()} ANTI JOIN ping_history USING (truck_id, event_ts))),
+    ('reject repeated in Quarantine', 0),
+    ('reject missing from Quarantine', (SELECT count(*) FROM rejected)),
+    ('truck repeated in Gold', 0),
+    ('truck missing from Gold',
+     (SELECT count(*) FROM {newest()} ANTI JOIN stored_positions USING (truck_id))),
+    ('position behind Silver',
+     (SELECT count(*) FROM {newest()} AS ping JOIN stored_positions AS old USING (truck_id)
+      WHERE old.event_ts < ping.event_ts)),
+    ('wrong yard flag', 0)
+) AS faults(fault, before_run)
+"""
+
 CONTINUOUS_POSITIONS = f"WITH {validation()} {_positions(first_reports(), 'truck_details')}"

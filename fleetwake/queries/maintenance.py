@@ -1,10 +1,9 @@
 """Set-up, migrations, repairs and file layout, run on a folder of extracts."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.operators.joins import stack
 from fleetwake.operators.tracks import FIX
 from fleetwake.plans.layout import SILVER_BY_TRUCK, with_file_numbers, write_clustered
 from fleetwake.plans.loading import scratch_environment, set_up
@@ -24,10 +23,10 @@ def create_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze, silver, trucks, gold = read_extracts(
         spark, sf_dir, "bronze_pings", "ping_history", "truck_details", "stored_positions"
     )
-    env = Environment.scratch(spark)
+    env = Environment.scratch(spark, with_database=True)
     for _ in range(2):
         set_up(env, bronze=bronze, silver=silver, trucks=trucks, gold=gold)
-    return reduce(DataFrame.unionByName, map(describe_table, env.tables))
+    return stack(map(describe_table, env.tables))
 
 
 def geofence_flag_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def speed_column_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     env = set_up(Environment.scratch(spark), bronze=read_extract(spark, sf_dir, "bronze_pings"))
     for _ in range(2):
         promote_rescued_number(env, "speed_kmh")
-    return env.bronze.read().select("truck_id", "event_ts", "_rescued_data", "_source_file", "speed_kmh")
+    return env.bronze.read().drop("latitude", "longitude", "_ingested_at")
 
 
 def bad_load_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,6 +53,16 @@ def ingest_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lag.lag_per_run(read_extract(spark, sf_dir, "ping_history"))
 
 
+def missed_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gaps in the job's quarter-hourly schedule, and the backlog that each one left."""
+    return lag.missed_runs(read_extract(spark, sf_dir, "ping_history"))
+
+
+def fast_tracker_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trackers whose clocks run ahead, by how much, and until when Gold is stuck for them."""
+    return lag.fast_clocks(read_extract(spark, sf_dir, "ping_history"))
+
+
 def watermark_loss_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many pings each candidate lateness limit would have dropped."""
     return lag.watermark_losses(read_extract(spark, sf_dir, "ping_history"))

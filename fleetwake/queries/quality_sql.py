@@ -1,6 +1,6 @@
 """The reports on the feed's quality and timeliness, in DuckDB SQL."""
 
-from fleetwake.queries.shared_sql import FIX, first_reports, kilometres, seconds, validation
+from fleetwake.queries.shared_sql import FIX, NOW, first_reports, kilometres, seconds, validation
 
 _REPORTS = f"""{validation()},
 reports AS (
@@ -27,7 +27,8 @@ CONFLICTING_DUPLICATES = f"""
 WITH {_REPORTS},
 conflicts AS (
     SELECT truck_id, event_ts, count(*) AS reports,
-           count(DISTINCT (latitude + 0, longitude + 0)) AS positions, bool_or(in_silver) AS in_silver
+           count(DISTINCT (latitude + 0, longitude + 0)) AS positions,
+           bool_or(in_silver) AS in_silver
     FROM reports GROUP BY truck_id, event_ts HAVING positions > 1
 )
 SELECT conflicts.*,
@@ -122,6 +123,23 @@ SELECT * EXCLUDE (lags), lags[1] AS min_lag, lags[(pings + 1) // 2] AS median_la
 FROM runs
 """
 
+MISSED_RUNS = f"""
+SELECT lag(_ingested_at) OVER (ORDER BY _ingested_at) AS last_run, _ingested_at AS next_run,
+       floor({seconds("last_run", "next_run")} / 900 - 0.5)::BIGINT AS missed_runs,
+       count(*) AS backlog_pings,
+       count(*) FILTER (_ingested_at > event_ts + INTERVAL 30 MINUTE) AS late_pings
+FROM ping_history GROUP BY _ingested_at QUALIFY missed_runs > 0
+"""
+
+FAST_TRACKER_CLOCKS = f"""
+SELECT truck_id, pings, count(*) AS ahead_pings,
+       max({seconds("_ingested_at", "event_ts")}) AS ahead_seconds,
+       min(_ingested_at) AS first_seen, max(_ingested_at) AS last_seen,
+       max(event_ts) FILTER (event_ts > {NOW}) AS gold_stuck_until
+FROM (SELECT *, count(*) OVER (PARTITION BY truck_id) AS pings FROM ping_history)
+WHERE event_ts > _ingested_at GROUP BY truck_id, pings
+"""
+
 WATERMARK_LOSS_CURVE = """
 WITH timely AS (
     SELECT *, max(event_ts) OVER (ORDER BY epoch_us(_ingested_at)

@@ -34,6 +34,16 @@ def trips_and_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
     return movement.trips_and_stops(read_extract(spark, sf_dir, "ping_history"))
 
 
+def speeding_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stretch of over a kilometre that a truck drove at more than 90 km/h."""
+    return movement.speeding_episodes(read_extract(spark, sf_dir, "ping_history"))
+
+
+def driving_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each truck's driving between breaks of half an hour, flagged beyond four and a half hours."""
+    return movement.driving_spells(read_extract(spark, sf_dir, "ping_history"))
+
+
 def resampled_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All tracks on a common five-minute clock."""
     return movement.resample(read_extract(spark, sf_dir, "ping_history"))

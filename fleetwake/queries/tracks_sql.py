@@ -63,6 +63,35 @@ SELECT truck_id, kind, min(from_ts) AS start_ts, max(event_ts) AS end_ts, count(
 FROM numbered GROUP BY truck_id, kind, segment
 """
 
+SPEEDING_EPISODES = f"""
+WITH {LEGS},
+numbered AS (
+    SELECT *, step - row_number() OVER (PARTITION BY truck_id ORDER BY step) AS episode
+    FROM legs WHERE usable AND kmh > 90
+)
+SELECT truck_id, min(from_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS legs,
+       sum(km) AS distance_km, max(kmh) AS top_kmh
+FROM numbered GROUP BY truck_id, episode HAVING distance_km > 1
+"""
+
+DRIVING_SPELLS = f"""
+WITH {LEGS},
+driven AS (
+    SELECT *, lag(event_ts) OVER (PARTITION BY truck_id ORDER BY step) AS halted_ts
+    FROM legs WHERE usable AND kmh >= 5
+),
+numbered AS (
+    SELECT *, count(*) FILTER (from_ts >= halted_ts + INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY truck_id ORDER BY step) AS spell
+    FROM driven
+)
+SELECT truck_id, min(from_ts) AS start_ts, max(event_ts) AS end_ts,
+       count(*) FILTER (halted_ts IS DISTINCT FROM from_ts) AS trips,
+       sum(duration) AS driving_seconds, sum(km) AS distance_km,
+       driving_seconds > 4.5 * 3600 AS overdue
+FROM numbered GROUP BY truck_id, spell
+"""
+
 RESAMPLED_TRACKS = f"""
 WITH {LEGS},
 ticks AS (

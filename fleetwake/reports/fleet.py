@@ -7,12 +7,11 @@ from fleetwake.functions.geo import in_main_yard
 from fleetwake.functions.text import plain_id
 from fleetwake.functions.times import HOUR, ceil_to, floor_to, seconds_between, shifted, ticks
 from fleetwake.operators.dedupe import latest_per_key
-from fleetwake.operators.joins import enrich
+from fleetwake.operators.joins import enrich, stack
 from fleetwake.operators.ordered import collapse_runs, with_neighbours, with_row_number
-from fleetwake.operators.tracks import latest_ingest
+from fleetwake.operators.tracks import current_positions, latest_ingest
 from fleetwake.schemas import ATTRIBUTES, PING
 from fleetwake.session import materialize
-from fleetwake.streaming.gold import current_positions
 
 
 def position_listing(gold: DataFrame) -> DataFrame:
@@ -140,14 +139,14 @@ def driver_assignments(edits: DataFrame) -> DataFrame:
         in_order,
         ["truck_id", "driver"],
         "changed_at",
-        starts=previous.isNull() | ~previous["driver"].eqNullSafe(F.col("driver")),
+        starts=previous["changed_at"].isNull() | ~previous["driver"].eqNullSafe(F.col("driver")),
         valid_from=(F.min, "changed_at"),
         last_edit=(F.max, "changed_at"),
         next_edit=(F.max, "next.changed_at"),
         edits=(F.sum, F.lit(1)),
     )
-    valid_to = F.when(F.col("next_edit") > F.col("last_edit"), F.col("next_edit"))
-    return assignments.select("truck_id", "driver", "valid_from", valid_to.alias("valid_to"), "edits")
+    valid_to = F.when(F.col("next_edit") > F.col("last_edit"), F.col("next_edit")).alias("valid_to")
+    return assignments.select("truck_id", "driver", "valid_from", valid_to, "edits")
 
 
 def depot_rollup(pings: DataFrame, trucks: DataFrame) -> DataFrame:
@@ -165,11 +164,15 @@ def depot_rollup(pings: DataFrame, trucks: DataFrame) -> DataFrame:
         "yard_capacity_lbs": F.zeroifnull(F.sum(F.when(in_yard, capacity))),
         "drivers": F.count_distinct("driver"),
     }
+    positions = current_positions(pings, trucks)
+    columns = [total.alias(name) for name, total in totals.items()]
+    rolled_up = positions.rollup("region", "home_depot").agg(level.alias("level"), *columns)
+    # Spark's rollup of no rows lacks even the grand total, so a row of zeros is added to that.
+    zeros = positions.limit(0).agg(F.lit("fleet").alias("level"), *columns)
     return (
-        current_positions(pings, trucks)
-        .rollup("region", "home_depot")
-        .agg(level.alias("level"), *(total.alias(name) for name, total in totals.items()))
-        .select("level", "region", "home_depot", *totals)
+        stack([rolled_up, zeros])
+        .groupBy("level", "region", "home_depot")
+        .agg(*(F.sum(name).alias(name) for name in totals))
     )
 
 
@@ -181,13 +184,16 @@ def hourly_positions(pings: DataFrame) -> DataFrame:
     first_hour = ceil_to(pings.select(F.min("_ingested_at")).scalar(), HOUR)
     last_hour = floor_to(latest_ingest(pings), HOUR)
     shown_from = F.greatest(ceil_to("event_ts", HOUR), first_hour).alias("shown_from")
-    hourly = latest_per_key(
-        pings.select(*PING, "_ingested_at", shown_from), ["truck_id", "shown_from"], "event_ts"
-    )
+    shown = pings.where(F.col("event_ts") <= last_hour).select(*PING, "_ingested_at", shown_from)
     replaced_at = F.lead("shown_from").over(Window.partitionBy("truck_id").orderBy("shown_from"))
-    return hourly.withColumn("shown_until", F.least(shifted(replaced_at, -HOUR), last_hour)).select(
-        F.explode(ticks(F.col("shown_from"), F.col("shown_until"), HOUR)).alias("as_of"),
-        *PING,
-        in_main_yard().alias("in_geofence"),
-        "_ingested_at",
-    ).withColumn("known_then", F.col("_ingested_at") <= F.col("as_of")).drop("_ingested_at")
+    return (
+        latest_per_key(shown, ["truck_id", "shown_from"], "event_ts")
+        .withColumn("shown_until", F.least(shifted(replaced_at, -HOUR), last_hour))
+        .withColumn("as_of", F.explode(ticks(F.col("shown_from"), F.col("shown_until"), HOUR)))
+        .select(
+            "as_of",
+            *PING,
+            in_main_yard().alias("in_geofence"),
+            (F.col("_ingested_at") <= F.col("as_of")).alias("known_then"),
+        )
+    )

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import MINUTE, arrived_late, ingest_lag, shifted
-from fleetwake.operators.ordered import exact_percentiles, with_preceding
+from fleetwake.functions.times import MINUTE, arrived_late, ingest_lag, seconds_between, shifted
+from fleetwake.operators.ordered import exact_percentiles, with_neighbours, with_preceding
+from fleetwake.operators.tracks import latest_ingest
 from fleetwake.session import materialize
 
 
@@ -24,6 +25,51 @@ def lag_per_run(pings: DataFrame) -> DataFrame:
     return counts.join(exact_percentiles(lags, ["_ingested_at"], "lag", percents), "_ingested_at")
 
 
+def missed_runs(pings: DataFrame, every_minutes: int = 15) -> DataFrame:
+    """Each time the job fell out of its schedule, with the backlog that the next run took in."""
+    runs = materialize(
+        pings.groupBy(F.col("_ingested_at").alias("run")).agg(
+            F.count("*").alias("backlog_pings"), F.count_if(arrived_late()).alias("late_pings")
+        )
+    )
+    intervals = F.round(seconds_between("previous.run", "run") / (every_minutes * MINUTE))
+    return (
+        with_neighbours(runs, [], "run", ["run"], previous=-1)
+        .where(intervals > 1)
+        .select(
+            F.col("previous.run").alias("last_run"),
+            F.col("run").alias("next_run"),
+            (intervals - 1).cast("bigint").alias("missed_runs"),
+            "backlog_pings",
+            "late_pings",
+        )
+    )
+
+
+def fast_clocks(pings: DataFrame) -> DataFrame:
+    """The trackers that date pings after their own ingest, and what that does to Gold.
+
+    Delivery only adds delay, so a clock was fast by at least `ahead_seconds`. Gold keeps the
+    greatest time, so it ignores the truck's rightly dated pings until `gold_stuck_until`; that is
+    null once the time has passed.
+    """
+    ahead, newest = ingest_lag() < 0, F.max("event_ts")
+    seen_ahead = F.when(ahead, F.col("_ingested_at"))
+    return (
+        pings.withColumn("now", latest_ingest(pings))
+        .groupBy("truck_id")
+        .agg(
+            F.count("*").alias("pings"),
+            F.count_if(ahead).alias("ahead_pings"),
+            F.max(-ingest_lag()).alias("ahead_seconds"),
+            F.min(seen_ahead).alias("first_seen"),
+            F.max(seen_ahead).alias("last_seen"),
+            F.when(newest > F.max("now"), newest).alias("gold_stuck_until"),
+        )
+        .where(F.col("ahead_pings") > 0)
+    )
+
+
 def watermark_losses(
     pings: DataFrame, delays_minutes: Sequence[int] = (1, 10, 60, 360, 1440)
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import MINUTE, floor_to, seconds_between, shifted, ticks
+from fleetwake.functions.times import HOUR, MINUTE, floor_to, seconds_between, shifted, ticks
 from fleetwake.operators.joins import enrich
-from fleetwake.operators.ordered import collapse_runs, with_preceding
+from fleetwake.operators.ordered import collapse_runs, with_neighbours, with_preceding
 from fleetwake.operators.tracks import LONGEST_LEG_SECONDS, Leg, along_track
 from fleetwake.reports.fleet import effective_edits
 from fleetwake.schemas import PING
@@ -138,6 +138,50 @@ def trips_and_stops(pings: DataFrame) -> DataFrame:
     )
 
 
+def speeding_episodes(pings: DataFrame, limit_kmh: float = 90, min_km: float = 1) -> DataFrame:
+    """The runs of usable legs above a speed limit. Those of `min_km` or less may be GPS jitter."""
+    leg, leg_before = Leg.arriving(), Leg(F.col("second_previous"), F.col("previous"))
+    legs = along_track(pings, second_previous=-2, previous=-1)
+    continues = leg_before.usable() & (leg_before.kmh > limit_kmh)
+    episodes = collapse_runs(
+        legs.where(leg.usable() & (leg.kmh > limit_kmh)),
+        ["truck_id"],
+        "event_ts",
+        starts=~continues.eqNullSafe(True),
+        start_ts=(F.min, "previous.event_ts"),
+        end_ts=(F.max, "event_ts"),
+        legs=(F.sum, F.lit(1)),
+        distance_km=(F.sum, leg.km),
+        top_kmh=(F.max, leg.kmh),
+    )
+    return episodes.where(F.col("distance_km") > min_km)
+
+
+def driving_spells(
+    pings: DataFrame, break_minutes: int = 30, limit_hours: float = 4.5
+) -> DataFrame:
+    """Each truck's driving between two proper breaks, and whether a break was `overdue`.
+
+    A shorter halt does not count as driving, but does not end the spell either. A gap in the
+    record counts as a halt, so a spell is never longer than the pings prove.
+    """
+    trips = trips_and_stops(pings).where(F.col("kind") == "trip")
+    trips = materialize(trips.select("truck_id", "start_ts", "end_ts", "distance_km"))
+    short_halt = seconds_between("previous.end_ts", "start_ts") < break_minutes * MINUTE
+    spells = collapse_runs(
+        with_neighbours(trips, ["truck_id"], "start_ts", ["end_ts"], previous=-1),
+        ["truck_id"],
+        "start_ts",
+        starts=~short_halt.eqNullSafe(True),
+        start_ts=(F.min, "start_ts"),
+        end_ts=(F.max, "end_ts"),
+        trips=(F.sum, F.lit(1)),
+        driving_seconds=(F.sum, seconds_between("start_ts", "end_ts")),
+        distance_km=(F.sum, "distance_km"),
+    )
+    return spells.withColumn("overdue", F.col("driving_seconds") > limit_hours * HOUR)
+
+
 def resample(pings: DataFrame, step_seconds: int = 5 * MINUTE) -> DataFrame:
     """Positions on a common clock: observed on a tick, or interpolated across a short gap.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import Box, grid_cell
-from fleetwake.functions.times import HOUR, seconds_between
+from fleetwake.functions.times import HOUR, MINUTE, seconds_between
 from fleetwake.operators.boxes import PLACE_KINDS, BoxGrid, box_centres, usable_boxes
 from fleetwake.operators.components import connected_components
 from fleetwake.operators.joins import enrich
@@ -17,7 +17,7 @@ from fleetwake.operators.ordered import (
     with_neighbours,
     with_preceding,
 )
-from fleetwake.operators.tracks import Leg, along_track, latest_ingest, newest_pings
+from fleetwake.operators.tracks import TOP_SPEED_KMH, Leg, along_track, latest_ingest, newest_pings
 from fleetwake.schemas import PING
 from fleetwake.session import materialize
 
@@ -38,7 +38,8 @@ def nearest_trucks(
     age = F.abs(seconds_between("event_ts", latest_ingest(pings)))
     available = newest_pings(pings).where(age <= heard_within_hours * HOUR)
     sites = box_centres(usable_boxes(geofences, "site"))
-    return nearest(sites, "geofence_id", available, "truck_id", k)
+    matches = nearest(sites, "geofence_id", available, "truck_id", k)
+    return matches.withColumnRenamed("distance", "distance_km")
 
 
 def density_grid(pings: DataFrame, cells_per_degree: Sequence[int] = (1, 10, 100)) -> DataFrame:
@@ -55,6 +56,35 @@ def density_grid(pings: DataFrame, cells_per_degree: Sequence[int] = (1, 10, 100
     )
 
 
+def coverage_gaps(
+    pings: DataFrame, cells_per_degree: int = 10, dropout_minutes: int = 15
+) -> DataFrame:
+    """The grid cells in which trucks lose their signal, and how often that happens there.
+
+    A dropout is a leg of over `dropout_minutes` across which the truck kept up a driving speed, so
+    it was not parked and switched off. It counts in the cell where the truck was last heard.
+    """
+    leg, seconds = Leg.leaving(), F.col("seconds")
+    dropout = seconds > dropout_minutes * MINUTE
+    return (
+        along_track(pings, next=1)
+        .where(leg.moving() & (leg.kmh <= TOP_SPEED_KMH))
+        .withColumn("seconds", leg.seconds)
+        .groupBy(
+            grid_cell("latitude", cells_per_degree).alias("lat_cell"),
+            grid_cell("longitude", cells_per_degree).alias("lon_cell"),
+        )
+        .agg(
+            F.count("*").alias("legs"),
+            F.count_if(dropout).alias("dropouts"),
+            F.count_distinct(F.when(dropout, F.col("truck_id"))).alias("trucks"),
+            F.sum(F.when(dropout, seconds)).alias("lost_seconds"),
+            (F.count_if(dropout) / F.count("*")).alias("dropout_share"),
+        )
+        .where(F.col("dropouts") > 0)
+    )
+
+
 def visits(pings: DataFrame, geofences: DataFrame, *kinds: str) -> DataFrame:
     """Every run of a truck's consecutive pings inside one box, of any kind or of the given ones."""
     stays = collapse_runs(
@@ -145,7 +175,10 @@ def stop_hotspots(pings: DataFrame, geofences: DataFrame, dense_pings: int = 5)
     """
     leg, cell = Leg.leaving(), F.col("cell")
     standing = along_track(pings, next=1).where(leg.usable() & ~leg.moving())
-    own_cell = _cell(*(grid_cell(name, HOTSPOT_CELLS_PER_DEGREE) for name in ("latitude", "longitude")))
+    own_cell = _cell(
+        grid_cell("latitude", HOTSPOT_CELLS_PER_DEGREE),
+        grid_cell("longitude", HOTSPOT_CELLS_PER_DEGREE),
+    )
     by_truck = materialize(
         BoxGrid(geofences, *PLACE_KINDS)
         .with_place(standing)

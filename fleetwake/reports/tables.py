@@ -1,19 +1,41 @@
-"""Checks on the stored tables themselves: their sizes, columns and keys."""
+"""Checks on the stored tables themselves: their sizes, columns and keys, and whether they agree."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.geo import in_main_yard
+from fleetwake.operators.joins import stack
+from fleetwake.operators.merge import missing_from
+from fleetwake.operators.validation import check_pings, rejected_pings, valid_pings
+from fleetwake.schemas import PING_KEY, REJECT_KEY
+from fleetwake.sources.environment import Environment
 from fleetwake.sources.tables import Table
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with the size of each table, under its name."""
-    sizes = [rows.select(F.count("*").alias(name)) for name, rows in tables.items()]
-    stacked = reduce(lambda top, row: top.unionByName(row, allowMissingColumns=True), sizes)
-    return stacked.select(*(F.max(name).alias(name) for name in tables))
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The size of each table under its name, from one query."""
+    sizes = stack(
+        rows.select(F.lit(name).alias("name"), F.count("*").alias("size"))
+        for name, rows in tables.items()
+    )
+    found = dict(sizes.collect())
+    return {name: found[name] for name in tables}
+
+
+def layer_sizes(env: Environment, *layers: str) -> dict[str, int]:
+    """The rows in `bronze`, `silver`, `quarantined` and `gold`, or in those of them named.
+
+    Counting opens every file of a table, which is why no stream does it by itself.
+    """
+    tables = {
+        "bronze": env.bronze,
+        "silver": env.silver,
+        "quarantined": env.quarantine,
+        "gold": env.gold,
+    }
+    return row_counts({layer: tables[layer].read() for layer in layers or tables})
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,6 +43,28 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1)
 
 
+def violations(env: Environment) -> dict[str, DataFrame]:
+    """The keys that break each promise of the job. After a complete run there are none."""
+    checked = check_pings(env.bronze.read())
+    silver, quarantine, gold = env.silver.read(), env.quarantine.read(), env.gold.read()
+    pings = valid_pings(checked).select(*PING_KEY).distinct()
+    rejects = rejected_pings(checked).select(*REJECT_KEY).distinct()
+    unrecorded = missing_from(quarantine, rejects, REJECT_KEY, null_safe=True)
+    newest = silver.groupBy("truck_id").agg(F.max("event_ts").alias("newest_ts"))
+    behind = gold.join(newest, "truck_id").where(F.col("event_ts") < F.col("newest_ts"))
+    misflagged = gold.where(~F.col("in_geofence").eqNullSafe(in_main_yard()))
+    return {
+        "ping repeated in Silver": repeated_keys(silver, PING_KEY),
+        "ping missing from Silver": missing_from(silver, pings, PING_KEY),
+        "reject repeated in Quarantine": repeated_keys(quarantine, REJECT_KEY),
+        "reject missing from Quarantine": unrecorded,
+        "truck repeated in Gold": repeated_keys(gold, ["truck_id"]),
+        "truck missing from Gold": missing_from(gold, newest, ["truck_id"]),
+        "position behind Silver": behind.select("truck_id", "event_ts", "newest_ts"),
+        "wrong yard flag": misflagged.select("truck_id", "in_geofence"),
+    }
+
+
 def describe_table(table: Table) -> DataFrame:
     """One row per column: its place, type, whether it is required, and its nulls, in one scan."""
     columns = [

@@ -21,13 +21,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a name keeps the last value instead of counting as broken.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A hot key of a shuffled join is split even where that costs the next step a shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes a checkpoint once no DataFrame refers to it, so long runs do not fill the disk.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,7 +48,7 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session started elsewhere."""
+    """Apply the settings that the jobs rely on to a session started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

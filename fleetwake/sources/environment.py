@@ -1,7 +1,6 @@
 """An environment: one root folder with its own landing zone, tables and stream progress."""
 
 import copy
-import hashlib
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -16,8 +15,8 @@ from fleetwake.sources.tables import Table
 class Environment:
     """Everything that one deployment, such as dev or prod, keeps below `root`.
 
-    `database` is the name under which SQL finds the tables; by default it is derived from the
-    root, so that two environments never share one. `clock` supplies the audit stamps.
+    With a `database`, which no other environment may use, SQL finds the tables under that name.
+    `clock` supplies the audit stamps.
     """
 
     def __init__(
@@ -29,8 +28,7 @@ class Environment:
     ):
         self.spark = configure(spark)
         self.root = Location.at(spark, root)
-        digest = hashlib.sha256(str(self.root).encode()).hexdigest()
-        self.database = database or f"fleet_{digest[:16]}"
+        self.database = database
         self.clock = F.current_timestamp() if clock is None else clock
         self.landing = self.root / "landing"
         self.progress = self.root / "progress"
@@ -41,17 +39,20 @@ class Environment:
         self.gold = self.table(schemas.GOLD)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, clock: Column | None = None) -> "Environment":
+    def scratch(
+        cls, spark: SparkSession, clock: Column | None = None, with_database: bool = False
+    ) -> "Environment":
         """A new environment without tables in the session's shared folder."""
-        return cls(spark, scratch_path(spark), clock=clock)
+        database = f"fleetwake_scratch_{uuid.uuid4().hex}" if with_database else None
+        return cls(spark, scratch_path(spark), database, clock)
 
     @property
     def tables(self) -> list[Table]:
         return [self.bronze, self.silver, self.quarantine, self.trucks, self.gold]
 
-    def table(self, spec: schemas.TableSpec) -> Table:
+    def table(self, spec: schemas.TableSpec, kind: type[Table] = Table) -> Table:
         """The table that `spec` declares in this environment, whether or not it exists yet."""
-        return Table(self.spark, self.root / "tables", spec)
+        return kind(self.spark, self.root / "tables", spec, self.database)
 
     def progress_of(self, stream_name: str, source: Table | None = None) -> Location:
         """Where a stream records its progress.

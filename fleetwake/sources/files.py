@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+PATTERN_CHARACTERS = frozenset("{}[]*?\\")
+
 
 class Location:
     """A file or folder, such as `hdfs://fleet/prod` or `/data/fleet`."""
@@ -12,6 +14,8 @@ class Location:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Location":
+        if not PATTERN_CHARACTERS.isdisjoint(str(path)):
+            raise ValueError(f"Spark would take {path} for a pattern, not for one folder.")
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         return cls(file_system, file_system.makeQualified(hadoop_path))

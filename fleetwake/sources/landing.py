@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.text import decoded_path, json_field, json_fields, json_value
-from fleetwake.sources.tables import NO_FILE_TOO_OLD
+from fleetwake.functions.text import (
+    decoded_path,
+    finite_number,
+    json_field,
+    json_fields,
+    json_value,
+)
+from fleetwake.sources.tables import EVERY_FILE_ONCE
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -14,7 +20,7 @@ CORRUPT_RECORD = "_corrupt_record"
 def stream_lines(
     spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """Read each file in `folder` once, as `line` and `_source_file`.
+    """Read each file below `folder` once, as `line` and `_source_file`.
 
     One of `max_files` and `max_bytes` may bound the size of a batch; no file is split between two.
     """
@@ -22,7 +28,7 @@ def stream_lines(
     caps = {option: value for option, value in caps.items() if value is not None}
     if len(caps) > 1:
         raise ValueError("Cap a batch by files or by bytes, not by both.")
-    lines = spark.readStream.options(**caps, **NO_FILE_TOO_OLD).text(folder)
+    lines = spark.readStream.options(**caps, **EVERY_FILE_ONCE).text(folder)
     return lines.select(
         F.col("value").alias("line"),
         decoded_path(F.col("_metadata.file_path")).alias("_source_file"),
@@ -53,3 +59,8 @@ def parse_lines(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
             *(name for name in lines.columns if name != "line"),
         )
     )
+
+
+def rescued_number(field: str) -> Column:
+    """A top-level field of `_rescued_data` if it is a finite number, quoted or not; else null."""
+    return finite_number(json_field(json_value(F.col("_rescued_data")), field))

@@ -46,7 +46,7 @@ class Replay:
             (self._waiting / name).move_to(self._inbox / name)
 
     def run(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Start a query anew after each delivery, or once if there is none, and wait for its end."""
+        """Run a query to its end after each delivery, or once if there is none."""
         for _ in self if len(self) else [None]:
             start(self.stream).awaitTermination()
 

@@ -3,7 +3,7 @@
 Plain Parquet has neither MERGE nor UPDATE, and Spark cannot overwrite a folder that it is reading.
 A table is therefore a series of numbered folders, and the newest finished one is the table:
 
-    silver_pings/_columns/0007.json       the declared columns
+    silver_pings/_declared/0007.json      the comment and the seven columns
     silver_pings/v00000000/day=2025-03-03/part-....parquet
     silver_pings/v00000001/...            written by `replace`
 
@@ -23,9 +23,22 @@ from fleetwake.operators.validation import conform
 from fleetwake.schemas import TableSpec
 from fleetwake.sources.files import Location
 
+EVERY_FILE_ONCE = {
+    # Spark otherwise silently skips any file dated a week before the newest one it has seen.
+    "maxFileAge": "36500d",
+    # Besides finding subfolders, this lists each path once. Without it, one name with a pattern
+    # character, such as a[1].json, makes Spark read all other files of its batch twice.
+    "recursiveFileLookup": "true",
+}
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read each Parquet file below `path` once, as it appears."""
+    return spark.readStream.schema(schema).options(**EVERY_FILE_ONCE).parquet(path)
+
 
 class Table:
-    """One stored table.
+    """One stored table. Given a `database`, it is also known to SQL as `database.name`.
 
     `keep_versions` bounds how many of the versions written through this object stay on disk, so
     that a long-running stream does not fill it; None keeps them all. Versions left by earlier runs
@@ -33,59 +46,55 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, parent: Location, spec: TableSpec, keep_versions: int | None = 20
+        self,
+        spark: SparkSession,
+        parent: Location,
+        spec: TableSpec,
+        database: str | None = None,
+        keep_versions: int | None = 20,
     ):
         self.spark = spark
         self.spec = spec
+        self.database = database
         self.keep_versions = keep_versions
-        self.sql_name: str | None = None
+        self._parent = parent
         self._home = parent / spec.name
         self._written: deque[Location] = deque()
 
     def create(self) -> "Table":
         """Create the table, empty and as declared, unless it exists."""
-        if not self._home.glob("_columns/*.json"):
-            for folder in (self._folder(0), self._home / "_columns", self._home / "_staging"):
+        if not self._declarations():
+            for folder in (self._folder(0), self._home / "_declared", self._home / "_staging"):
                 folder.make_folder()
-            self._store_schema(self.spec.schema)
+            self._declare(self.spec.schema)
+        self._publish()
         return self
 
-    def register(self, database: str) -> None:
-        """Make the table known to SQL as `database.name`, and keep that name up to date."""
-        self.sql_name = f"`{database}`.`{self.spec.name}`"
-        if self.spark.catalog.tableExists(self.sql_name):
-            self._update_catalog()
-        else:
-            self.spark.catalog.createTable(
-                self.sql_name,
-                path=str(self.location),
-                source="parquet",
-                schema=self.schema,
-                description=self.spec.comment,
-                recursiveFileLookup="true",
-            )
-
     def add_column(self, field: StructField) -> None:
         """Add a nullable last column unless it exists. No file changes; old rows read null."""
         schema = self.schema
         if field.name not in schema.names:
-            self._store_schema(schema.add(field.name, field.dataType, True, field.metadata))
-            self._update_catalog()
+            self._declare(schema.add(field.name, field.dataType, True, field.metadata))
+            self._publish()
+
+    @property
+    def sql_name(self) -> str:
+        if not self.database:
+            raise ValueError(f"To name {self.spec.name} in SQL, give its environment a database.")
+        return f"`{self.database}`.`{self.spec.name}`"
 
     @property
     def schema(self) -> StructType:
-        declarations = self._home.glob("_columns/*.json")
+        declarations = self._declarations()
         if not declarations:
             raise FileNotFoundError(f"There is no table at {self._home}; set it up first.")
-        return StructType.fromJson(json.loads(declarations[-1].read_text()))
+        return StructType.fromJson(json.loads(declarations[-1].read_text())["schema"])
 
     @property
     def version(self) -> int:
         """The newest version that was written to its end."""
-        for folder in reversed(self._home.glob("v*")):
-            if (folder / "_SUCCESS").exists():
-                return _version_of(folder)
-        return 0
+        finished = filter(_is_finished, reversed(self._versions()))
+        return next(map(_version_of, finished), 0)
 
     @property
     def location(self) -> Location:
@@ -94,6 +103,11 @@ class Table:
     def has_files(self) -> bool:
         return bool(self.location.glob("[^_.]*"))
 
+    def superseded(self) -> list[Location]:
+        """The folders of older versions, which only readers that started earlier still need."""
+        current = self.version
+        return [folder for folder in self._versions() if _version_of(folder) < current]
+
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change what the DataFrame returns."""
         return self._read([self.location])
@@ -109,8 +123,8 @@ class Table:
 
     def read_versions(self) -> DataFrame:
         """The rows of every finished version still on disk, told apart by `version`."""
-        finished = [folder for folder in self._home.glob("v*") if (folder / "_SUCCESS").exists()]
         number = F.regexp_extract("_metadata.file_path", r".*/v(\d+)/", 1)
+        finished = list(filter(_is_finished, self._versions()))
         return self._read(finished).withColumn("version", number.cast("int"))
 
     def read_loads(self) -> DataFrame:
@@ -125,10 +139,10 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows. A crash can leave part of them, so callers must be safe to repeat."""
         self._write(rows, self.location)
-        self._refresh_catalog()
+        self._publish()
 
-    def append_once(self, rows: DataFrame, load: str) -> None:
-        """Add all of `rows` or none, unless a load of this name was added before.
+    def append_once(self, rows: DataFrame, load: str) -> bool:
+        """Add all of `rows` or none; return False if a load of this name was added before.
 
         The load appears through one folder rename, which must be atomic, as it must for Spark's
         own stream checkpoints.
@@ -136,17 +150,19 @@ class Table:
         if self.spec.day_of:
             raise ValueError(f"{self.spec.name} is kept by day, not by load.")
         target = self.location / f"load={load}"
-        if not target.exists():
+        is_new = not target.exists()
+        if is_new:
             staged = self._staging_path()
             self._write(rows, staged)
             staged.move_to(target)
-            self._refresh_catalog()
+        self._publish()
+        return is_new
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content."""
-        folder = self._folder(_version_of(self._home.glob("v*")[-1]) + 1)
+        folder = self._folder(max(map(_version_of, self._versions()), default=0) + 1)
         self._write(rows, folder)
-        self._update_catalog()
+        self._publish()
         self._written.append(folder)
         if self.keep_versions and len(self._written) > self.keep_versions:
             self._written.popleft().remove()
@@ -154,6 +170,12 @@ class Table:
     def _folder(self, version: int) -> Location:
         return self._home / f"v{version:08d}"
 
+    def _versions(self) -> list[Location]:
+        return self._home.glob("v*")
+
+    def _declarations(self) -> list[Location]:
+        return self._home.glob("_declared/*.json")
+
     def _staging_path(self) -> Location:
         return self._home / f"_staging/{uuid.uuid4().hex}"
 
@@ -175,36 +197,35 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("append").parquet(str(folder))
 
-    def _store_schema(self, schema: StructType) -> None:
+    def _declare(self, schema: StructType) -> None:
         staged = self._staging_path()
-        staged.write_text(schema.json())
-        staged.move_to(self._home / f"_columns/{len(schema):04d}.json")
+        staged.write_text(json.dumps({"comment": self.spec.comment, "schema": schema.jsonValue()}))
+        staged.move_to(self._home / f"_declared/{len(schema):04d}.json")
 
-    def _refresh_catalog(self) -> None:
-        if self.sql_name:
-            self.spark.catalog.refreshTable(self.sql_name)
-
-    def _update_catalog(self) -> None:
-        if not self.sql_name:
+    def _publish(self) -> None:
+        """Point the table's name in SQL, if it has one, at its present files and columns."""
+        if not self.database:
             return
-        self.spark.sql(
-            f"ALTER TABLE {self.sql_name} SET LOCATION {{folder}}", folder=str(self.location)
-        )
-        known = self.spark.table(self.sql_name).columns
-        added = StructType([field for field in self.schema if field.name not in known])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toDDL()})")
-
-
-# Spark otherwise skips, without a word, any file dated a week before the newest one it has seen.
-NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read each Parquet file below `path` once, as it appears."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_FILE_TOO_OLD)
-    return reader.parquet(path)
+        spark, name, folder = self.spark, self.sql_name, str(self.location)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
+            known = spark.table(name).columns
+            added = StructType([field for field in self.schema if field.name not in known])
+            if added.fields:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+        else:
+            spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{folder}}",
+                folder=str(self._parent),
+            )
+            spark.catalog.createTable(
+                name, folder, "parquet", self.schema, self.spec.comment, recursiveFileLookup="true"
+            )
 
 
 def _version_of(folder: Location) -> int:
     return int(folder.name.removeprefix("v"))
+
+
+def _is_finished(folder: Location) -> bool:
+    return (folder / "_SUCCESS").exists()

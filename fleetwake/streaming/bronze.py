@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.schemas import RAW_PING
+from fleetwake.schemas import BRONZE, RAW_PING
 from fleetwake.sources.environment import Environment
-from fleetwake.sources.landing import parse_lines, stream_lines
+from fleetwake.sources.landing import parse_lines, rescued_number, stream_lines
 from fleetwake.streaming.runner import Batch, has_started, start_stream
 
 log = logging.getLogger(__name__)
@@ -28,9 +28,11 @@ def start_bronze(
     if env.bronze.has_files() and not has_started(progress):
         log.warning("Bronze has data but no progress record; ingesting all of %s.", env.landing)
 
+    promoted = [name for name in env.bronze.schema.names if name not in BRONZE.columns]
+
     def append(lines: DataFrame, batch: Batch) -> None:
-        rows = parse_lines(lines, list(RAW_PING)).withColumn("_ingested_at", env.clock)
-        env.bronze.append_once(rows, batch.name)
+        added = {"_ingested_at": env.clock} | {name: rescued_number(name) for name in promoted}
+        env.bronze.append_once(parse_lines(lines, list(RAW_PING)).withColumns(added), batch.name)
 
     env.landing.make_folder()
     lines = stream_lines(env.spark, str(env.landing), max_files, max_bytes)
@@ -39,9 +41,6 @@ def start_bronze(
 
 def run_bronze(
     env: Environment, max_files: int | None = None, max_bytes: int | None = None
-) -> dict[str, int]:
-    """Ingest all new files, stop, and report the size of Bronze."""
+) -> None:
+    """Ingest all new files, then stop."""
     start_bronze(env, max_files=max_files, max_bytes=max_bytes).awaitTermination()
-    sizes = {"bronze": env.bronze.read().count()}
-    log.info("Bronze has caught up: %s", sizes)
-    return sizes

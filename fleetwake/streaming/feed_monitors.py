@@ -8,7 +8,7 @@ from fleetwake.functions.times import arrived_late
 from fleetwake.operators.dedupe import dedupe_within_watermark
 from fleetwake.operators.ordered import collapse_runs, with_neighbours
 from fleetwake.operators.validation import check_pings, is_valid, valid_pings
-from fleetwake.schemas import BIGINT, PING, PING_KEY, TIMESTAMP, TableSpec
+from fleetwake.schemas import BIGINT, BRONZE, PING, PING_KEY, TIMESTAMP, TableSpec
 from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
 from fleetwake.streaming.monitor import Monitor
@@ -21,6 +21,7 @@ class RejectRate(Monitor):
     The state is two counts per quarter hour, so it needs no watermark and no row is too late.
     """
 
+    follows = BRONZE
     spec = TableSpec(
         "reject_rate",
         {"window_start": TIMESTAMP, "row_count": BIGINT, "rejected_rows": BIGINT},
@@ -40,9 +41,6 @@ class RejectRate(Monitor):
             .withColumn("window_start", F.col("window.start"))
         )
 
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append_once(rows, batch.name)
-
     def read(self) -> DataFrame:
         rows, rejected = F.max("row_count"), F.max("rejected_rows")
         return (
@@ -114,6 +112,7 @@ class BoundedDedupe(Monitor):
     clock cannot push time forward. `reports.lag.watermark_losses` tells what a delay costs.
     """
 
+    follows = BRONZE
     spec = TableSpec(
         "recent_pings",
         {**PING, "batch_date": DateType()},
@@ -133,6 +132,3 @@ class BoundedDedupe(Monitor):
             .select(*PING, F.to_date("_ingested_at").alias("batch_date"))
         )
         return dedupe_within_watermark(timely, PING_KEY, "event_ts", self.delay)
-
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append_once(rows, batch.name)

@@ -1,31 +1,14 @@
 """Silver to Gold: the newest position of each truck, which late or replayed pings never undo."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.functions.geo import in_main_yard
-from fleetwake.operators.joins import enrich
 from fleetwake.operators.merge import upsert_newer
-from fleetwake.operators.tracks import newest_pings
-from fleetwake.schemas import ATTRIBUTES
+from fleetwake.operators.tracks import current_positions
+from fleetwake.schemas import PING
 from fleetwake.sources.environment import Environment
 from fleetwake.streaming.runner import start_stream
 
-log = logging.getLogger(__name__)
-
-
-def current_positions(pings: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Each truck's newest ping with its details, null if it is unlisted, and the yard flag.
-
-    The pings are reduced first, so the join sees one row per truck.
-    """
-    details = trucks.select("truck_id", *ATTRIBUTES)
-    return enrich(newest_pings(pings), details, "truck_id").withColumn(
-        "in_geofence", in_main_yard()
-    )
-
 
 def update_positions(env: Environment, pings: DataFrame) -> None:
     """Upsert the trucks that have a strictly newer ping, with the dimension as it stands now."""
@@ -37,15 +20,11 @@ def start_gold(
     env: Environment, source: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Start following a stream of Silver rows, by default the environment's own."""
-    stream = env.silver.stream() if source is None else source
-    pings = stream.select("truck_id", "latitude", "longitude", "event_ts")
+    pings = (env.silver.stream() if source is None else source).select(*PING)
     progress = env.progress_of("gold", env.silver)
     return start_stream(pings, lambda batch, _: update_positions(env, batch), progress, every)
 
 
-def run_gold(env: Environment, source: DataFrame | None = None) -> dict[str, int]:
-    """Take in all new Silver rows, stop, and report the size of Gold."""
+def run_gold(env: Environment, source: DataFrame | None = None) -> None:
+    """Take in all new Silver rows, then stop."""
     start_gold(env, source).awaitTermination()
-    sizes = {"gold": env.gold.read().count()}
-    log.info("Gold has caught up: %s", sizes)
-    return sizes

@@ -1,42 +1,55 @@
 """The common ground of the streams that keep a result table up to date."""
 
-from abc import ABC, abstractmethod
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.schemas import TableSpec
+from fleetwake.schemas import SILVER, TableSpec
 from fleetwake.sources.environment import Environment
 from fleetwake.streaming.runner import Batch, has_started, start_stream
 
 
-class Monitor(ABC):
-    """A stream with its own table and progress record. It can be stopped and started at will."""
+class Monitor:
+    """A stream with its own table and progress record. It can be stopped and started at will.
+
+    A subclass declares the table that it `follows`, the `spec` of its result and, if it remembers
+    anything else between batches, a `state_spec`.
+    """
 
+    follows: TableSpec = SILVER
     spec: TableSpec
+    state_spec: TableSpec | None = None
     output_mode = "append"
 
     def __init__(self, env: Environment):
+        self.source = env.table(self.follows)
         self.table = env.table(self.spec).create()
-        self.progress = env.progress_of(self.spec.name)
+        self.state = env.table(self.state_spec).create() if self.state_spec else None
+        self.progress = env.progress_of(self.spec.name, self.source)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark's streaming operators do."""
         return stream
 
-    @abstractmethod
     def update(self, rows: DataFrame, batch: Batch) -> None:
         """Take in one prepared micro-batch. A second call for the same batch changes nothing."""
+        if not self.table.append_once(rows, batch.name):
+            # Spark commits the state of a retried batch only if all its rows are computed again.
+            rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The result so far."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in what is new in `stream` and stop, or keep doing so on the timer `every`."""
+    def start(self, stream: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
+        """Take in what is new and stop, or keep doing so on the timer `every`.
+
+        `stream` stands in for the table that the monitor follows.
+        """
         if self.table.has_files() and not has_started(self.progress):
             raise RuntimeError(
-                f"{self.spec.name} has rows but no progress record, and would count its input "
-                "twice. Rebuild it in a new environment."
+                f"{self.spec.name} has rows but no progress record for the present "
+                f"{self.follows.name}, and would count its input twice. Move its table and state "
+                "aside to rebuild it."
             )
-        return start_stream(self.prepare(stream), self.update, self.progress, every, self.output_mode)
+        prepared = self.prepare(self.source.stream() if stream is None else stream)
+        return start_stream(prepared, self.update, self.progress, every, self.output_mode)

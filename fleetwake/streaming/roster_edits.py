@@ -32,10 +32,13 @@ def apply_edits(trucks: DataFrame, edits: DataFrame) -> DataFrame:
         "precedence", F.struct("changed_at", "update_id")
     )
     winners = latest_per_key(dated, ["truck_id"], "precedence")
-    return upsert(trucks, winners.withColumnRenamed("changed_at", "_updated_at"), "truck_id", supersedes)
+    stamped = winners.withColumnRenamed("changed_at", "_updated_at")
+    return upsert(trucks, stamped, "truck_id", supersedes)
 
 
-def start_roster_edits(env: Environment, edits: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_roster_edits(
+    env: Environment, edits: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Start upserting a stream of edits into the dimension, which gains an `update_id` column."""
     env.trucks.add_column(LAST_EDIT)
     return start_stream(

@@ -4,13 +4,11 @@ Both writes are keyed on the data itself, so a retry, a crash between them or a
 record only makes them look again at rows that they then skip. No ping is too late.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.operators.dedupe import first_per_key
-from fleetwake.operators.joins import narrow_to_batch
+from fleetwake.operators.joins import narrow_to_keys, narrow_to_values
 from fleetwake.operators.merge import missing_from
 from fleetwake.operators.validation import check_pings, rejected_pings, valid_pings
 from fleetwake.schemas import PING_KEY, REJECT_KEY
@@ -18,8 +16,6 @@ from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
 from fleetwake.streaming.runner import start_stream
 
-log = logging.getLogger(__name__)
-
 # Of several reports of one ping the earliest wins, as it would if each came in a batch of its own.
 ARRIVAL_ORDER = ["_ingested_at", "_source_file", "latitude", "longitude"]
 
@@ -40,15 +36,17 @@ def insert_pings(env: Environment, pings: DataFrame) -> None:
 
     Time is part of the key, so only the days that the pings fall on can hold a repeat.
     """
-    fresh = new_pings(env.silver.read_days_of(pings), pings)
-    env.silver.append(fresh.withColumn("_processed_at", env.clock))
+    stored = env.silver.read_days_of(pings)
+    if env.silver.has_files():
+        stored = narrow_to_keys(stored, pings, PING_KEY)
+    env.silver.append(new_pings(stored, pings).withColumn("_processed_at", env.clock))
 
 
 def insert_rejects(env: Environment, rejects: DataFrame) -> None:
     """Insert the rejects that Quarantine lacks, comparing only with those of the same files."""
     stored = env.quarantine.read()
     if env.quarantine.has_files():
-        stored = narrow_to_batch(stored, rejects, "_source_file")
+        stored = narrow_to_values(stored, rejects, "_source_file")
     env.quarantine.append(new_rejects(stored, rejects).withColumn("_quarantined_at", env.clock))
 
 
@@ -68,9 +66,6 @@ def start_silver(
     return start_stream(stream, lambda raw, _: clean_batch(env, raw), progress, every)
 
 
-def run_silver(env: Environment, source: DataFrame | None = None) -> dict[str, int]:
-    """Clean all new Bronze rows, stop, and report the sizes of Silver and Quarantine."""
+def run_silver(env: Environment, source: DataFrame | None = None) -> None:
+    """Clean all new Bronze rows, then stop."""
     start_silver(env, source).awaitTermination()
-    sizes = {"silver": env.silver.read().count(), "quarantined": env.quarantine.read().count()}
-    log.info("Silver has caught up: %s", sizes)
-    return sizes

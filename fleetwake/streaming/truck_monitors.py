@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fleetwake.functions.geo import in_main_yard
 from fleetwake.functions.times import HOUR, MINUTE, floor_to, shifted
 from fleetwake.operators.dedupe import latest_per_key
-from fleetwake.operators.joins import enrich
-from fleetwake.operators.ordered import with_neighbours
+from fleetwake.operators.joins import enrich, stack
+from fleetwake.operators.ordered import with_preceding
 from fleetwake.schemas import BIGINT, BOOLEAN, PING, STRING, TIMESTAMP, TableSpec
 from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
@@ -50,7 +50,6 @@ class RegionActivity(Monitor):
 
     def __init__(self, env: Environment):
         super().__init__(env)
-        self.state = env.table(self.state_spec).create()
         self.trucks = env.trucks
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,19 +57,22 @@ class RegionActivity(Monitor):
         return stream.select(window_start, "truck_id", in_main_yard().alias("in_yard"))
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        key, counted_in_yard = ["window_start", "truck_id"], F.col("counted_in_yard")
-        by_truck = rows.groupBy(*key).agg(F.count("*").alias("pings"), F.max("in_yard").alias("in_yard"))
+        key = ["window_start", "truck_id"]
+        in_yard, counted_in_yard = F.col("in_yard"), F.col("counted_in_yard")
+        by_truck = rows.groupBy(*key).agg(
+            F.count("*").alias("pings"), F.max(in_yard).alias("in_yard")
+        )
         with cached(by_truck) as present:
-            counted = self.state.read_days_of(present).groupBy(*key)
-            compared = present.join(counted.agg(F.max("in_yard").alias("counted_in_yard")), key, "left")
+            stored = self.state.read_days_of(present)
+            counted = stored.groupBy(*key).agg(F.max(in_yard).alias("counted_in_yard"))
             regions = self.trucks.read().select("truck_id", "region")
             added = (
-                enrich(compared, regions, "truck_id")
+                enrich(present.join(counted, key, "left"), regions, "truck_id")
                 .groupBy("window_start", "region")
                 .agg(
                     F.sum("pings").alias("pings"),
                     F.count_if(counted_in_yard.isNull()).alias("trucks"),
-                    F.count_if(F.col("in_yard") & ~counted_in_yard.eqNullSafe(True)).alias("yard_trucks"),
+                    F.count_if(in_yard & ~counted_in_yard.eqNullSafe(True)).alias("yard_trucks"),
                 )
             )
             self.table.append_once(added, batch.name)
@@ -98,40 +100,27 @@ class YardEvents(Monitor):
         "The newest ping of each truck, and whether it was in the main yard.",
     )
 
-    def __init__(self, env: Environment):
-        super().__init__(env)
-        self.state = env.table(self.state_spec).create()
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*PING, "_ingested_at", in_main_yard().alias("inside"))
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        truck_run, status = ["truck_id", "_ingested_at"], ["event_ts", "inside"]
         # The stored state acts as a run before all others: its null ingest time sorts first.
-        run_ends = latest_per_key(rows.select(*truck_run, *status), truck_run, "event_ts")
-        run_ends = run_ends.unionByName(self.state.read(), allowMissingColumns=True)
-        earlier_runs = (
-            Window.partitionBy("truck_id")
-            .orderBy("_ingested_at")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        before_run = run_ends.select(
-            *truck_run, F.max(F.struct(*status)).over(earlier_runs).alias("before_run")
-        )
-        previous = F.greatest("in_run", "before_run")
-        crosses = (F.col("event_ts") > previous["event_ts"]) & (F.col("inside") != previous["inside"])
+        pings = stack([rows, self.state.read()])
+        arrivals = pings.withColumn("arrival", F.struct("_ingested_at", "event_ts"))
+        newest = (F.max, F.struct("event_ts", "inside"))
+        inside, previous = F.col("inside"), F.col("previous")
         events = (
-            with_neighbours(rows, truck_run, "event_ts", status, in_run=-1)
-            .join(before_run, truck_run)
-            .where(crosses)
+            with_preceding(arrivals, ["truck_id"], "arrival", previous=newest)
+            .where((F.col("event_ts") > previous["event_ts"]) & (inside != previous["inside"]))
             .select(
                 *PING,
-                F.when(F.col("inside"), "enter").otherwise("exit").alias("event"),
+                F.when(inside, "enter").otherwise("exit").alias("event"),
                 previous["event_ts"].alias("previous_ts"),
             )
         )
         self.table.append_once(events, batch.name)
-        self.state.replace(latest_per_key(run_ends, ["truck_id"], "event_ts"))
+        statuses = pings.select(*self.state_spec.columns)
+        self.state.replace(latest_per_key(statuses, ["truck_id"], "event_ts"))
 
 
 class SilenceAlerts(Monitor):
@@ -153,7 +142,6 @@ class SilenceAlerts(Monitor):
 
     def __init__(self, env: Environment, hours: int = 2):
         super().__init__(env)
-        self.state = env.table(self.state_spec).create()
         self.seconds = hours * HOUR
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -162,7 +150,7 @@ class SilenceAlerts(Monitor):
     def update(self, rows: DataFrame, batch: Batch) -> None:
         stored = self.state.read()
         heard = _spans(rows, ["truck_id"], "_ingested_at", self.seconds)
-        with cached(heard.unionByName(stored, allowMissingColumns=True)) as spans:
+        with cached(stack([heard, stored])) as spans:
             clock_before = stored.select(F.max("end_ts")).scalar()
             clock = spans.select(F.max("end_ts")).scalar()
             in_order = Window.partitionBy("truck_id").orderBy("start_ts")
@@ -214,7 +202,7 @@ class ReportingSessions(Monitor):
         with cached(_spans(rows, truck_day, "event_ts", self.seconds)) as spans:
             earlier = self.table.read_days_of(spans).where(F.col("revision") < batch.number)
             touched = self._newest_revisions(earlier).join(spans, truck_day, "left_semi")
-            sessions = _join_spans(touched.drop("revision").unionByName(spans), truck_day, self.seconds)
+            sessions = _join_spans(stack([touched, spans]), truck_day, self.seconds)
             self.table.append(sessions.withColumn("revision", F.lit(batch.number)))
 
     def read(self) -> DataFrame:
@@ -244,7 +232,9 @@ def _spans(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> Dat
     """
     return (
         rows.groupBy(*keys, floor_to(time, seconds).alias("stretch"))
-        .agg(F.min(time).alias("start_ts"), F.max(time).alias("end_ts"), F.count("*").alias("pings"))
+        .agg(
+            F.min(time).alias("start_ts"), F.max(time).alias("end_ts"), F.count("*").alias("pings")
+        )
         .drop("stretch")
     )
 
