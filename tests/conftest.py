@@ -6,14 +6,21 @@ import pytest
 from fleetwake import Environment, build_session
 from fleetwake.operators.slices import SLICE_ROWS_SETTING
 from fleetwake.plans.migrations import migrate
+from tests.awkward import awkward_extracts
+from tests.support import write_extracts
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tests run thousands of tiny jobs, which a small heap and a quick compiler suit best.
+        "spark.driver.memory": "1500m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m -XX:TieredStopAtLevel=1"
+        " -XX:ReservedCodeCacheSize=256m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -25,6 +32,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_extracts())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """The smallest sample, and then the awkward extracts with their hot keys cut very finely."""
+    if request.param == "awkward":
+        request.getfixturevalue("tiny_slices")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def env(spark, tmp_path) -> Environment:
     return migrate(Environment(spark, str(tmp_path / "environment")))

@@ -1,14 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetwake import Environment
+from fleetwake.schemas import GEOFENCES, ROSTER, SILVER, TableSpec
+from fleetwake.session import local_table
 from fleetwake.sources.extracts import EXTRACTS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -19,6 +28,60 @@ def at(minutes: float = 0, **more: float) -> datetime:
     return START + timedelta(minutes=minutes, **more)
 
 
+def table_of(spark: SparkSession, spec: TableSpec, *rows: tuple) -> DataFrame:
+    """Rows of a declared table. The columns that a row leaves off at its end are null."""
+    return local_table(spark, [_padded(row, spec) for row in rows], spec.schema)
+
+
+def pings_of(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return table_of(spark, SILVER, *rows)
+
+
+def boxes_of(spark: SparkSession, *rows: tuple) -> DataFrame:
+    return table_of(spark, GEOFENCES, *rows)
+
+
+def roster_of(spark: SparkSession, **drivers: str | None) -> DataFrame:
+    """A roster that names only the driver of each truck."""
+    return table_of(spark, ROSTER, *((truck, *[None] * 5, name) for truck, name in drivers.items()))
+
+
+def write_extracts(folder: Path, **extracts: list[tuple]) -> str:
+    """Write a folder of extracts; those that are not given have no rows."""
+    for name, spec in EXTRACTS.items():
+        records = [dict(zip(spec.columns, row)) for row in extracts.get(name, [])]
+        table = pa.Table.from_pylist(records, to_arrow_schema(spec.schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def line(truck: str | None, minutes: float, latitude=41.85, longitude=-87.65, **extra) -> str:
+    """A ping as it lands, by default in the main yard."""
+    ping = {"truck_id": truck, "latitude": latitude, "longitude": longitude}
+    return json.dumps({**ping, "event_ts": at(minutes).isoformat(), **extra})
+
+
+def land(env: Environment, name: str, *lines: str) -> None:
+    """Let a file arrive whole in the landing folder."""
+    env.landing.make_folder()
+    (env.root / name).write_text("".join(f"{text}\n" for text in lines))
+    (env.root / name).move_to(env.landing / name)
+
+
+def contents(env: Environment) -> list[list[tuple]]:
+    """Every row of the five tables, stamps included."""
+    return [tuples(table.read()) for table in env.tables]
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with instants in UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -87,4 +150,10 @@ def great_circle_km(one: tuple[float, float], other: tuple[float, float]) -> flo
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def _padded(row: tuple, spec: TableSpec) -> tuple:
+    return (*row, *[None] * (len(spec.columns) - len(row)))
