@@ -73,6 +73,7 @@ def assign_routes(
     most typical of the rest founds route 2, and so on while a route gets at least `min_trips` and
     `min_share` of the trips between its ends. Where none does, `route_no` is null.
     """
+    trips = materialize(trips)
     totals = trips.groupBy(*ENDS).agg(F.count("*").alias("all_trips"))
     unmatched = F.lit(None).cast("struct<similarity: double, route_no: int, route_trips: bigint>")
     trips = materialize(trips.join(totals, ENDS).withColumn("match", unmatched))
@@ -119,15 +120,19 @@ def _most_typical(trips: DataFrame) -> DataFrame:
 
     That total is the number of trips sharing each of its hashes, summed, so it needs no pairs.
     """
-    hashes = trips.select(*ENDS, "truck_id", "start_ts", "signature", F.posexplode("signature"))
-    popularity = hashes.groupBy(*ENDS, "pos", "col").count()
-    return (
-        hashes.join(popularity, [*ENDS, "pos", "col"])
-        .groupBy(*ENDS, "truck_id", "start_ts", "signature")
+    trip_key = ["truck_id", "start_ts"]
+    hashes = trips.select(*ENDS, *trip_key, F.explode("signature").alias("hash"))
+    popularity = hashes.groupBy(*ENDS, "hash").count()
+    founders = (
+        hashes.join(popularity, [*ENDS, "hash"])
+        .groupBy(*ENDS, *trip_key)
         .agg(F.sum("count").alias("agreement"))
         .groupBy(*ENDS)
-        .agg(F.max(F.struct("agreement", "signature"))["signature"].alias("typical"))
+        .agg(F.max(F.struct("agreement", *trip_key)).alias("founder"))
+        .select("founder.*")
     )
+    typical = F.col("signature").alias("typical")
+    return trips.join(founders, trip_key, "left_semi").select(*ENDS, typical)
 
 
 def _similarity() -> Column:

@@ -25,17 +25,20 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a scan or a materialized table for broadcast if it fits and the session allows any.
+
+    Otherwise it is joined by shuffle, where adaptive execution splits the other side's hot keys.
+    """
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return rows.hint("broadcast" if allowed and measured_bytes(rows) <= max_bytes else "merge")
+
+
 def enrich(
     facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add the dimension's columns to each of many facts; one with an unknown key gets nulls.
-
-    A dimension within `max_bytes` is broadcast, if the session allows that at all, so the facts
-    stay where they are. A larger one is shuffled, and adaptive execution splits the hot keys.
-    """
-    allowed = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    fits = allowed and measured_bytes(dimension) <= max_bytes
-    return facts.join(dimension.hint("broadcast" if fits else "merge"), key, "left")
+    """Add the dimension's columns to each of many facts; one with an unknown key gets nulls."""
+    return facts.join(broadcast_if_small(dimension, max_bytes), key, "left")
 
 
 def few_values(rows: DataFrame, value: Column, limit: int = FEW_VALUES) -> list | None:

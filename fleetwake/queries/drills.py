@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.text import file_name
 from fleetwake.functions.times import this_instant
 from fleetwake.operators.joins import stack
 from fleetwake.operators.tracks import FIX
@@ -19,7 +18,13 @@ from fleetwake.schemas import ATTRIBUTES, PING
 from fleetwake.session import local_table
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.extracts import read_extract, read_extracts, stream_extract
-from fleetwake.sources.replay import Replay, land_files, on_latest_day, replay_in_halves
+from fleetwake.sources.replay import (
+    Replay,
+    archived_name,
+    land_files,
+    on_latest_day,
+    replay_in_halves,
+)
 from fleetwake.streaming import faults
 from fleetwake.streaming.bronze import run_bronze, start_bronze
 from fleetwake.streaming.gold import run_gold, start_gold
@@ -40,7 +45,7 @@ def bronze_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_bronze(env)
     return (
         env.bronze.read()
-        .groupBy(file_name("_source_file").alias("source_file"), _run_no(second_run))
+        .groupBy(archived_name(), _run_no(second_run))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("truck_id").isNull()).alias("null_id_rows"),
@@ -60,8 +65,7 @@ def bronze_checkpoint_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     land_files(lines.where(latest), env.landing)
     run_bronze(env.without_progress())
     run_silver(env)
-    source_file = file_name("_source_file").alias("source_file")
-    return env.silver.read().select(*PING, source_file, _run_no(second_run))
+    return env.silver.read().select(*PING, archived_name(), _run_no(second_run))
 
 
 def silver_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:

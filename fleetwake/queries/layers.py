@@ -6,7 +6,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.text import file_name, json_fields
+from fleetwake.functions.text import json_fields
 from fleetwake.functions.times import shifted, this_instant
 from fleetwake.operators.merge import INSERTED, UPDATED
 from fleetwake.operators.validation import check_pings, valid_pings
@@ -18,7 +18,7 @@ from fleetwake.schemas import ATTRIBUTES, LINEAGE, PING, PING_KEY, RAW_PING
 from fleetwake.session import local_table, run_together
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.extracts import read_extract, read_extracts, stream_extract
-from fleetwake.sources.replay import land_files, on_latest_day, replay_in_halves
+from fleetwake.sources.replay import archived_name, land_files, on_latest_day, replay_in_halves
 from fleetwake.streaming.bronze import run_bronze
 from fleetwake.streaming.gold import run_gold, start_gold
 from fleetwake.streaming.roster_edits import start_roster_edits
@@ -65,7 +65,7 @@ def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
         *RAW_PING,
         "_rescued_data",
         F.array_join(rescued_names, ",").alias("rescued_keys"),
-        file_name("_source_file").alias("source_file"),
+        archived_name(),
     )
 
 
@@ -76,7 +76,7 @@ def rate_limited_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_bronze(env, max_files=max(1, math.ceil(files / 4)))
     return (
         env.bronze.read_loads()
-        .groupBy(file_name("_source_file").alias("source_file"), "load")
+        .groupBy(archived_name(), "load")
         .agg(F.count("*").alias("row_count"))
         .select("source_file", "row_count", Batch.number_in("load").alias("batch_no"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import HOUR, MINUTE, floor_to, seconds_between, shifted, ticks
-from fleetwake.operators.joins import enrich
+from fleetwake.operators.joins import enrich, stack
 from fleetwake.operators.ordered import collapse_runs, with_neighbours, with_preceding
 from fleetwake.operators.tracks import LONGEST_LEG_SECONDS, Leg, along_track
 from fleetwake.reports.fleet import effective_edits
@@ -83,9 +83,7 @@ def driver_distance(pings: DataFrame, edits: DataFrame, trucks: DataFrame) -> Da
         F.struct("changed_at", "driver").alias("edit"),
     )
     timeline = with_preceding(
-        fixes.unionByName(changes, allowMissingColumns=True).withColumn(
-            "is_ping", F.col("fix").isNotNull()
-        ),
+        stack([fixes, changes]).withColumn("is_ping", F.col("fix").isNotNull()),
         ["truck_id"],
         "event_ts",
         then_by=["is_ping"],

@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake import schemas
-from fleetwake.session import configure, scratch_path
+from fleetwake.session import configure
 from fleetwake.sources.files import Location
 from fleetwake.sources.tables import Table
 
@@ -42,9 +42,9 @@ class Environment:
     def scratch(
         cls, spark: SparkSession, clock: Column | None = None, with_database: bool = False
     ) -> "Environment":
-        """A new environment without tables in the session's shared folder."""
+        """A new environment without tables in the shared folder, for this application only."""
         database = f"fleetwake_scratch_{uuid.uuid4().hex}" if with_database else None
-        return cls(spark, scratch_path(spark), database, clock)
+        return cls(spark, str(Location.scratch(spark)), database, clock)
 
     @property
     def tables(self) -> list[Table]:

@@ -1,7 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+from fleetwake.session import shared_folder
+
 PATTERN_CHARACTERS = frozenset("{}[]*?\\")
 
 
@@ -20,6 +24,14 @@ class Location:
         file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         return cls(file_system, file_system.makeQualified(hadoop_path))
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Location":
+        """Make a new folder inside the shared one. It is removed when the application ends."""
+        folder = cls.at(spark, shared_folder(spark)) / f"fleetwake-{uuid.uuid4().hex}"
+        folder.make_folder()
+        folder._file_system.deleteOnExit(folder._path)
+        return folder
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self._file_system, self._path.suffix(f"/{name}"))
 

@@ -4,6 +4,7 @@ Spark writes all deliveries in one pass. Each then arrives through a rename, so
 stream never sees half a file.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
@@ -11,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.session import scratch_path, shuffle_partitions
+from fleetwake.functions.text import decoded_path, file_name
+from fleetwake.session import shuffle_partitions
 from fleetwake.sources.files import Location
 from fleetwake.sources.tables import stream_parquet
 
+# What would hide a file from Spark or cannot be in its name, and the escape character itself.
+_NEEDS_ESCAPE = re.compile("^[_.]|[:/%]")
+
 
 class Replay:
     """Rows that arrive in `stream` as the replay is iterated, one `delivery` value at a time."""
 
     def __init__(self, rows: DataFrame, delivery: Column):
         spark = rows.sparkSession
-        home = Location.at(spark, scratch_path(spark))
+        home = Location.scratch(spark)
         self._waiting, self._inbox = home / "waiting", home / "inbox"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
             str(self._waiting)
@@ -66,7 +71,7 @@ def on_latest_day(rows: DataFrame, time: str) -> Column:
 def land_files(lines: DataFrame, landing: Location) -> int:
     """Write archived lines back out as one file per `source_file`; return how many landed."""
     spark = lines.sparkSession
-    staging = Location.at(spark, scratch_path(spark))
+    staging = Location.scratch(spark) / "files"
     (
         lines.repartition(shuffle_partitions(spark), "source_file")
         .sortWithinPartitions("source_file", "line_no")
@@ -79,7 +84,10 @@ def land_files(lines: DataFrame, landing: Location) -> int:
     files = staging.glob("source_file=*/part-*")
     for file in files:
         name = unquote(str(file).split("/")[-2].removeprefix("source_file="))
-        if name.startswith(("_", ".")) or "/" in name:
-            raise ValueError(f"Spark would never read a landed file named {name!r}.")
-        file.move_to(landing / name)
+        file.move_to(landing / _NEEDS_ESCAPE.sub(lambda found: f"%{ord(found[0]):02X}", name))
     return len(files)
+
+
+def archived_name() -> Column:
+    """The `source_file` of the archive that `land_files` turned into a row's `_source_file`."""
+    return decoded_path(file_name("_source_file")).alias("source_file")

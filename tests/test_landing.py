@@ -10,7 +10,7 @@ from fleetwake.queries.layers import bronze_ingest, rate_limited_ingest
 from fleetwake.schemas import LANDED_LINES, RAW_PING
 from fleetwake.session import local_table
 from fleetwake.sources.landing import parse_lines, rescued_number, stream_lines
-from fleetwake.sources.replay import land_files
+from fleetwake.sources.replay import archived_name, land_files
 from fleetwake.streaming.bronze import run_bronze
 from tests.support import at, land, line, run_sql, table_of, tuples
 
@@ -45,6 +45,11 @@ def test_a_line_that_is_not_exactly_one_object_is_rescued_whole(spark):
     assert parse(spark, BROKEN) == {text: (NOTHING, {"_corrupt_record": text}) for text in BROKEN}
 
 
+def test_rescued_data_stays_readable_with_a_number_beyond_doubles(spark):
+    lines = local_table(spark, [('{"odometer":1e999,"speed":5}',)], "line string")
+    assert parse_lines(lines, list(RAW_PING)).select(rescued_number("speed")).first() == (5,)
+
+
 def test_blank_lines_give_no_row(spark):
     assert parse(spark, ["", " ", "\t \t"]) == {}
 
@@ -114,11 +119,14 @@ def test_two_caps_at_once_are_refused(spark, tmp_path):
 
 
 def test_archived_lines_land_in_their_order_under_their_file_name(spark, env):
-    lines = [("a b%.json", number, at(), f"line {number}") for number in (3, 1, 2)]
+    lines = [("a b=c.json", number, at(), f"line {number}") for number in (3, 1, 2)]
     assert land_files(table_of(spark, LANDED_LINES, *lines), env.landing) == 1
-    assert (env.landing / "a b%.json").read_text() == "line 1\nline 2\nline 3\n"
+    assert (env.landing / "a b=c.json").read_text() == "line 1\nline 2\nline 3\n"
 
 
-def test_a_file_name_that_spark_would_skip_is_refused(spark, env):
-    with pytest.raises(ValueError, match="never read"):
-        land_files(table_of(spark, LANDED_LINES, ("_a.json", 1, at(), "{}")), env.landing)
+def test_archived_names_that_spark_would_skip_or_refuse_survive_ingest(spark, env):
+    names = [(".hidden",), ("100%",), ("12:00",), ("_a.json",), ("a/b",)]
+    lines = table_of(spark, LANDED_LINES, *((*name, 1, at(), "{}") for name in names))
+    land_files(lines, env.landing)
+    run_bronze(env)
+    assert tuples(env.bronze.read().select(archived_name())) == names

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from fleetwake import configure
-from fleetwake.session import materialize, run_together, scratch_path, shared_folder
+from fleetwake.session import materialize, run_together, shared_folder
 from fleetwake.sources.files import Location
 
 
@@ -17,8 +17,8 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 
 
 def test_a_cluster_uses_the_folder_that_it_names():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs://fleet/shared/"})
-    assert scratch_path(session).startswith("hdfs://fleet/shared/fleetwake-")
+    session = cluster_session({"spark.checkpoint.dir": "hdfs://fleet/shared"})
+    assert shared_folder(session) == "hdfs://fleet/shared"
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
