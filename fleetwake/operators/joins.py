@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_HASHES = 1_000_000
-FEW_VALUES = 1000
+FILTER_VALUES = 10_000
 # A value's slot in a row and the most padding that can follow it.
 BYTES_PER_VALUE = 16
 
@@ -41,14 +41,14 @@ def enrich(
     return facts.join(broadcast_if_small(dimension, max_bytes), key, "left")
 
 
-def few_values(rows: DataFrame, value: Column, limit: int = FEW_VALUES) -> list | None:
+def few_values(rows: DataFrame, value: Column, limit: int) -> list | None:
     """The distinct values of an expression, or None if there are more than `limit`."""
     found = rows.select(value).distinct().take(limit + 1)
     return [row[0] for row in found] if len(found) <= limit else None
 
 
 def narrow_to_values(
-    stored: DataFrame, batch: DataFrame, column: str, limit: int = FEW_VALUES
+    stored: DataFrame, batch: DataFrame, column: str, limit: int = FILTER_VALUES
 ) -> DataFrame:
     """The stored rows whose `column` has a value that the batch has too, null included.
 

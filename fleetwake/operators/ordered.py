@@ -4,7 +4,7 @@ A measure is a pair of an aggregate and its input. The aggregate is `F.sum`, `F.
 which can each combine their own partial results.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,27 +110,45 @@ def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per key, the value at position ceil(percent * n / 100) of its n values in rising order."""
+    """Per key, the value at position ceil(percent * n / 100) of its n values in rising order.
+
+    Of a hot key, only the slices that hold one of those positions are shuffled and sorted.
+    """
     values = rows.select(*keys, value)
     slices = Slices(values, keys, value)
-    sliced = slices.assign(values)
-    in_key = Window.partitionBy(*keys)
-    size = F.sum(F.count("*"))
-    offsets = sliced.groupBy(*keys, SLICE).agg(
-        size.over(in_key).alias("_total"),
-        (size.over(in_key.orderBy(SLICE)) - F.count("*")).alias("_offset"),
-    )
-    last_position = F.col("_offset") + F.sum("count").over(slices.window())
-    position, total = F.col("_position"), F.col("_total")
+    counted = _wanted_slices(values, slices, percents.values())
+    counted = counted.groupBy(*counted.columns).count()
+    position = F.zeroifnull("_offset") + F.sum("count").over(slices.window())
+    total = F.coalesce("_total", F.sum("count").over(Window.partitionBy(*keys, SLICE)))
     chosen = [
-        F.min(F.when(position * 100 >= total * percent, F.col(value))).alias(name)
+        F.min(F.when(_reaches(F.col("_position"), percent), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return (
-        sliced.groupBy(*keys, SLICE, value)
+    return counted.withColumns({"_position": position, "_total": total}).groupBy(*keys).agg(*chosen)
+
+
+def _wanted_slices(values: DataFrame, slices: Slices, percents: Iterable[int]) -> DataFrame:
+    """The slices that hold a percentile, with their `_offset` and key's `_total` if it is cut."""
+    sliced, keys = slices.assign(values), slices.keys
+    if not slices.any_cut:
+        return sliced.withColumns(dict.fromkeys(["_total", "_offset"], F.lit(None).cast("bigint")))
+
+    in_key, size, offset = Window.partitionBy(*keys), F.col("count"), F.col("_offset")
+    holds = [
+        _reaches(offset + size, percent) & ((offset == 0) | ~_reaches(offset, percent))
+        for percent in percents
+    ]
+    extents = (
+        slices.assign(values, cut_keys_only=True)
+        .groupBy(*keys, SLICE)
         .count()
-        .join(offsets, [*keys, SLICE])
-        .withColumn("_position", last_position)
-        .groupBy(*keys)
-        .agg(*chosen)
+        .withColumn("_total", F.sum(size).over(in_key))
+        .withColumn("_offset", F.sum(size).over(in_key.orderBy(SLICE)) - size)
+        .select(*keys, SLICE, "_total", "_offset", F.array_max(F.array(*holds)).alias("_wanted"))
     )
+    joined = sliced.join(F.broadcast(extents), [*keys, SLICE], "left")
+    return joined.where(F.coalesce("_wanted", F.lit(True))).drop("_wanted")
+
+
+def _reaches(position: Column, percent: int) -> Column:
+    return position * 100 >= F.col("_total") * percent

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import MINUTE, arrived_late, ingest_lag, seconds_between, shifted
+from fleetwake.operators.joins import enrich
 from fleetwake.operators.ordered import exact_percentiles, with_neighbours, with_preceding
 from fleetwake.operators.tracks import latest_ingest
 from fleetwake.session import materialize
@@ -85,7 +86,7 @@ def watermark_losses(
         for delay in delays_minutes
     }
     per_truck = (
-        timely.join(horizons, "_ingested_at")
+        enrich(timely, horizons, "_ingested_at")
         .groupBy("truck_id")
         .agg(F.count("*").alias("pings"), F.array(*dropped.values()).alias("dropped"))
     )

@@ -23,6 +23,8 @@ from fleetwake.operators.validation import conform
 from fleetwake.schemas import TableSpec
 from fleetwake.sources.files import Location
 
+MOST_DAYS_BY_NAME = 1000
+
 EVERY_FILE_ONCE = {
     # Spark otherwise silently skips any file dated a week before the newest one it has seen.
     "maxFileAge": "36500d",
@@ -113,10 +115,13 @@ class Table:
         return self._read([self.location])
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which `rows` fall. Other folders are not even listed."""
+        """The stored rows of the days on which `rows` fall; other folders are not even listed.
+
+        If `rows` fall on more than `MOST_DAYS_BY_NAME` days, it is the whole table.
+        """
         if not self.has_files():
             return self.read().limit(0)
-        days = few_values(rows, self._day().cast("string"))
+        days = few_values(rows, self._day().cast("string"), MOST_DAYS_BY_NAME)
         if days is None:
             return self.read()
         return self._read(self.location.glob("day={" + ",".join(days) + "}"))

@@ -5,24 +5,27 @@ record only makes them look again at rows that they then skip. No ping is too la
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.operators.dedupe import first_per_key
 from fleetwake.operators.joins import narrow_to_keys, narrow_to_values
 from fleetwake.operators.merge import missing_from
-from fleetwake.operators.validation import check_pings, rejected_pings, valid_pings
-from fleetwake.schemas import PING_KEY, REJECT_KEY
+from fleetwake.operators.validation import check_pings, is_valid
+from fleetwake.schemas import LINEAGE, PING_KEY, RAW_PING, REJECT_KEY
 from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
 from fleetwake.streaming.runner import start_stream
 
 # Of several reports of one ping the earliest wins, as it would if each came in a batch of its own.
 ARRIVAL_ORDER = ["_ingested_at", "_source_file", "latitude", "longitude"]
+# The ping key with time first: times sort faster than ids, which share their first bytes.
+TIME_FIRST = ["event_ts", "truck_id"]
 
 
 def new_pings(stored: DataFrame, pings: DataFrame) -> DataFrame:
     """The first report of each ping that is not stored yet."""
-    return missing_from(stored, first_per_key(pings, PING_KEY, ARRIVAL_ORDER), PING_KEY)
+    return missing_from(stored, first_per_key(pings, TIME_FIRST, ARRIVAL_ORDER), TIME_FIRST)
 
 
 def new_rejects(stored: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -52,9 +55,11 @@ def insert_rejects(env: Environment, rejects: DataFrame) -> None:
 
 def clean_batch(env: Environment, raw: DataFrame) -> None:
     """Send each Bronze row to Silver or to Quarantine."""
-    with cached(check_pings(raw.drop("_rescued_data"))) as checked:
-        insert_pings(env, valid_pings(checked))
-        insert_rejects(env, rejected_pings(checked))
+    # Caching is paid per value, so only rejects keep their raw text.
+    reject = F.when(~is_valid(), F.struct(*RAW_PING, "_reason")).alias("reject")
+    with cached(check_pings(raw).select("ping.*", *LINEAGE, reject)) as rows:
+        insert_pings(env, rows.where(F.isnull("reject")).drop("reject"))
+        insert_rejects(env, rows.where(F.isnotnull("reject")).select("reject.*", *LINEAGE))
 
 
 def start_silver(
