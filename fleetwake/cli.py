@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from fleetwake import queries
 from fleetwake.plans import repairs
 from fleetwake.plans.job import run_continuously, run_job
+from fleetwake.plans.layout import SILVER_BY_TRUCK, cluster_by_truck
 from fleetwake.plans.migrations import migrate, promote_rescued_number
-from fleetwake.plans.roster import merge_roster
+from fleetwake.plans.roster import create_live_view, merge_roster
 from fleetwake.reports.fleet import position_listing
 from fleetwake.reports.tables import layer_sizes, row_counts, violations
+from fleetwake.schemas import ROSTER_EDITS
 from fleetwake.session import build_session
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.roster import read_roster
+from fleetwake.sources.tables import stream_parquet
 from fleetwake.streaming.bronze import run_bronze
 from fleetwake.streaming.feed_monitors import BoundedDedupe, LagIncidents, RejectRate
 from fleetwake.streaming.gold import run_gold
+from fleetwake.streaming.roster_edits import start_roster_edits
 from fleetwake.streaming.silver import run_silver
 from fleetwake.streaming.truck_monitors import (
     RegionActivity,
@@ -69,10 +73,12 @@ def _follow(options: Namespace) -> None:
 
 
 def _migrate(options: Namespace) -> None:
-    """Create missing tables and bring the others up to date."""
+    """Create or update the tables and, given a database, the view live_truck_position."""
     env = migrate(_environment(options))
     for field in options.promote:
         promote_rescued_number(env, field)
+    if env.database:
+        create_live_view(env)
 
 
 def _roster(options: Namespace) -> None:
@@ -81,6 +87,13 @@ def _roster(options: Namespace) -> None:
     print(json.dumps(merge_roster(env, read_roster(env.spark, options.roster))))
 
 
+def _edits(options: Namespace) -> None:
+    """Apply the new files in a folder of single roster edits to the truck dimension."""
+    env = migrate(_environment(options))
+    edits = stream_parquet(env.spark, options.folder, ROSTER_EDITS.schema)
+    start_roster_edits(env, edits).awaitTermination()
+
+
 def _bronze(options: Namespace) -> None:
     """Run only the ingest of landed files."""
     env = migrate(_environment(options))
@@ -138,11 +151,17 @@ def _recover(options: Namespace) -> None:
     print(json.dumps({"recovered": repairs.recover_rejects(_environment(options)).count()}))
 
 
+def _cluster(options: Namespace) -> None:
+    """Rewrite Gold, and write a copy of Silver, in truck order for quick lookups."""
+    env = _environment(options)
+    cluster_by_truck(env, env.silver.read(), env.gold.read())
+
+
 def _superseded(options: Namespace) -> None:
     """List the folders of old table versions, for a retention job to remove."""
     env = _environment(options)
     specs = [spec for kind in MONITORS.values() for spec in (kind.spec, kind.state_spec) if spec]
-    for table in [*env.tables, *map(env.table, specs)]:
+    for table in [*env.tables, *map(env.table, [SILVER_BY_TRUCK, *specs])]:
         for folder in table.superseded():
             print(folder)
 
@@ -196,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
         "--promote", nargs="+", default=[], metavar="FIELD", help="rescued numbers to make columns"
     )
     command("roster", _roster, located).add_argument("roster", help=".parquet, .csv or .json")
+    command("edits", _edits, located).add_argument("folder", help="Parquet files of edits")
     cap = command("bronze", _bronze, located).add_mutually_exclusive_group()
     cap.add_argument("--max-files", type=int, help="the most files in one batch")
     cap.add_argument("--max-bytes", type=int, help="the most bytes in one batch")
@@ -207,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     command("roll-back", _roll_back, located).add_argument("day", type=date.fromisoformat)
     command("unfreeze", _unfreeze, located)
     command("recover", _recover, located)
+    command("cluster", _cluster, located)
     command("superseded", _superseded, located)
     command("queries", _queries)
     query = command("query", _query, shown)

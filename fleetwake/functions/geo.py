@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 AXES = ("x", "y", "z")
 
 

@@ -42,7 +42,7 @@ def trips_between_places(pings: DataFrame, geofences: DataFrame) -> DataFrame:
         "cell", F.when(F.col("km").isNotNull(), F.xxhash64(*cell))
     )
     hashes = {
-        f"hash_{index}": (F.min, F.when(F.col("cell").isNotNull(), F.hash("cell", F.lit(index))))
+        f"hash_{index}": (F.min, F.expr(f"if(cell IS NULL, NULL, hash(cell, {index}))"))
         for index in range(SIGNATURE_SIZE)
     }
     trips = collapse_runs(

@@ -50,7 +50,7 @@ def few_values(rows: DataFrame, value: Column, limit: int) -> list | None:
 def narrow_to_values(
     stored: DataFrame, batch: DataFrame, column: str, limit: int = FILTER_VALUES
 ) -> DataFrame:
-    """The stored rows whose `column` has a value that the batch has too, null included.
+    """The stored rows whose text `column` has a value that the batch has too, null included.
 
     Up to `limit` values become a filter that Parquet applies to whole row groups. More become a
     semi join.
@@ -60,7 +60,9 @@ def narrow_to_values(
     if values is None or None in values:
         wanted = batch.select(value.alias("_wanted")).distinct()
         return stored.join(wanted, value.eqNullSafe(F.col("_wanted")), "left_semi")
-    return stored.where(value.isin(values))
+    # `isin` would call the JVM several times per value. In hexadecimal, no text needs escaping.
+    texts = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in values)
+    return stored.where(f"`{column}` IN ({texts})" if values else "false")
 
 
 def narrow_to_keys(

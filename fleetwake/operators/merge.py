@@ -14,7 +14,7 @@ def missing_from(
     """The incoming rows whose key is not stored: what an insert-only merge has to append."""
     if not null_safe:
         return incoming.join(stored, list(keys), "left_anti").select(*incoming.columns)
-    same_key = [F.col(f"incoming.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
+    same_key = [F.expr(f"incoming.`{key}` <=> stored.`{key}`") for key in keys]
     return incoming.alias("incoming").join(stored.alias("stored"), same_key, "left_anti")
 
 
@@ -34,20 +34,19 @@ def upsert(
     Rows are replaced whole, nulls included, and none is deleted. `action` tells what became of
     each. Both sides must be unique on `key`.
     """
-    values = [name for name in stored.columns if name != key]
+    row = F.struct(*(name for name in stored.columns if name != key))
     incoming = stored.limit(0).unionByName(incoming, allowMissingColumns=True)
-    old, new = F.col("_old"), F.col("_new")
-    action = (
-        F.when(old.isNull(), INSERTED)
-        .when(new.isNull(), UNLISTED)
-        .when(replaces(old, new), UPDATED)
-        .otherwise(UNCHANGED)
-    )
+    action = f"""
+        CASE WHEN _old IS NULL THEN '{INSERTED}'
+             WHEN _new IS NULL THEN '{UNLISTED}'
+             WHEN _replaces THEN '{UPDATED}'
+             ELSE '{UNCHANGED}' END"""
     return (
-        stored.select(key, F.struct(*values).alias("_old"))
-        .join(incoming.select(key, F.struct(*values).alias("_new")), key, "full")
-        .withColumn("action", action)
-        .withColumn("_row", F.when(F.col("action").isin(INSERTED, UPDATED), new).otherwise(old))
+        stored.select(key, row.alias("_old"))
+        .join(incoming.select(key, row.alias("_new")), key, "full")
+        .withColumn("_replaces", replaces(F.col("_old"), F.col("_new")))
+        .withColumn("action", F.expr(action))
+        .withColumn("_row", F.expr(f"if(action IN ('{INSERTED}', '{UPDATED}'), _new, _old)"))
         .select(key, "_row.*", "action")
     )
 

@@ -78,14 +78,14 @@ class Slices:
         """
         if not self.any_cut:
             return rows.withColumns({SLICE: F.lit(0), BORROWED: F.lit(False)})
-        own, order = F.col(SLICE), F.col(self.order)
-        first = F.when(order < F.get("_cuts", own - 1)["until"], own - 1).otherwise(own)
-        last = F.when(order >= F.get("_cuts", own)["since"], own + 1).otherwise(own)
+        first = f"if(`{self.order}` < get(_cuts, {SLICE} - 1).until, {SLICE} - 1, {SLICE})"
+        last = f"if(`{self.order}` >= get(_cuts, {SLICE}).since, {SLICE} + 1, {SLICE})"
         return (
             self._search(rows, "left")
-            .withColumn("_seen_in", F.explode(F.sequence(first, last)))
-            .withColumns({BORROWED: F.col("_seen_in") != own, SLICE: F.col("_seen_in")})
-            .drop("_cuts", "_seen_in")
+            .selectExpr("*", f"explode(sequence({first}, {last})) AS _seen_in")
+            .withColumn(BORROWED, F.expr(f"_seen_in <> {SLICE}"))
+            .drop("_cuts", SLICE)
+            .withColumnRenamed("_seen_in", SLICE)
         )
 
     def _find_cuts(self, rows: DataFrame, slice_rows: int, reach: int) -> DataFrame:
@@ -112,11 +112,11 @@ class Slices:
             rows = rows.join(F.broadcast(self._cuts), self.keys, join_type)
         else:
             rows = rows.withColumn("_cuts", self._cuts.scalar())
-        rows, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        rows = rows.withColumn(SLICE, F.lit(0))
         for bit in reversed(range(self._most_cuts.bit_length())):
-            further = passed + 2**bit
-            reached = F.get("_cuts", further - 1)["at"] <= F.col(self.order)
-            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+            further = f"{SLICE} + {2**bit}"
+            reached = f"get(_cuts, {further} - 1).at <= `{self.order}`"
+            rows = rows.withColumn(SLICE, F.expr(f"if({reached}, {further}, {SLICE})"))
         return rows
 
 

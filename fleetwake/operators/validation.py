@@ -71,8 +71,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = set(rows.columns)
     columns = []
     for field in schema:
-        value = F.col(field.name) if field.name in present else F.lit(None)
+        value = f"`{field.name}`" if field.name in present else "NULL"
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"Required column {field.name} is null."))
-        columns.append(value.cast(field.dataType.simpleString()).alias(field.name))
-    return rows.select(*columns)
+            value = f"coalesce({value}, raise_error('Required column {field.name} is null.'))"
+        columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return rows.selectExpr(*columns)

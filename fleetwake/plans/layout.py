@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.ordered import with_row_number
-from fleetwake.schemas import SILVER
-from fleetwake.session import materialize
+from fleetwake.schemas import PING_KEY, SILVER
+from fleetwake.session import materialize, run_together
+from fleetwake.sources.environment import Environment
 from fleetwake.sources.tables import Table
 
 # About 128 MB of pings.
@@ -34,6 +35,20 @@ def write_clustered(
     table.replace(rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys))
 
 
+def cluster_by_truck(env: Environment, pings: DataFrame, positions: DataFrame) -> Table:
+    """Write `positions` to Gold in truck order, and `pings` to `SILVER_BY_TRUCK`; return that.
+
+    Silver itself stays in day folders, which suit its merges and which Gold's stream follows.
+    """
+    by_truck = env.table(SILVER_BY_TRUCK).create()
+    run_together(
+        env.spark,
+        lambda: write_clustered(by_truck, pings, PING_KEY),
+        lambda: write_clustered(env.gold.create(), positions, ["truck_id"]),
+    )
+    return by_truck
+
+
 def with_file_numbers(table: Table, keys: Sequence[str]) -> DataFrame:
     """The stored rows with `file_no`, which counts the files from 1 in order of their least key."""
     rows = table.read().withColumn("_file", F.col("_metadata.file_name"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.operators.joins import stack
 from fleetwake.operators.tracks import FIX
-from fleetwake.plans.layout import SILVER_BY_TRUCK, with_file_numbers, write_clustered
+from fleetwake.plans.layout import cluster_by_truck, with_file_numbers
 from fleetwake.plans.loading import scratch_environment, set_up
 from fleetwake.plans.migrations import YARD_FLAG, add_yard_flag, promote_rescued_number
 from fleetwake.plans.repairs import recover_rejects, repair_frozen_positions, roll_back_loads
@@ -95,8 +95,5 @@ def quarantine_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
 def clustered_silver_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write Silver and Gold in key order; return Silver's rows with the number of their file."""
     history, stored = read_extracts(spark, sf_dir, "ping_history", "stored_positions")
-    env = Environment.scratch(spark)
-    by_truck = env.table(SILVER_BY_TRUCK).create()
-    write_clustered(by_truck, history, PING_KEY)
-    write_clustered(env.gold.create(), stored, ["truck_id"])
+    by_truck = cluster_by_truck(Environment.scratch(spark), history, stored)
     return with_file_numbers(by_truck, PING_KEY)

@@ -67,16 +67,16 @@ def violations(env: Environment) -> dict[str, DataFrame]:
 
 def describe_table(table: Table) -> DataFrame:
     """One row per column: its place, type, whether it is required, and its nulls, in one scan."""
-    columns = [
-        F.struct(
-            F.lit(table.spec.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(not field.nullable).alias("required"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(field.name).isNull()).alias("null_count"),
-        )
+    columns = ", ".join(
+        f"""struct(
+            '{table.spec.name}' AS table_name,
+            '{field.name}' AS column_name,
+            {ordinal} AS ordinal,
+            '{field.dataType.simpleString()}' AS data_type,
+            {not field.nullable} AS required,
+            count(*) AS row_count,
+            count(*) - count(`{field.name}`) AS null_count
+        )"""
         for ordinal, field in enumerate(table.schema, 1)
-    ]
-    return table.read().select(F.inline(F.array(*columns)))
+    )
+    return table.read().selectExpr(f"inline(array({columns}))")

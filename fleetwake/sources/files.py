@@ -1,7 +1,12 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from fleetwake.session import shared_folder
@@ -9,60 +14,67 @@ from fleetwake.session import shared_folder
 PATTERN_CHARACTERS = frozenset("{}[]*?\\")
 
 
+@dataclass(frozen=True)
 class Location:
-    """A file or folder, such as `hdfs://fleet/prod` or `/data/fleet`."""
+    """A file or folder, such as `hdfs://fleet/prod` or `/data/fleet`. Get one through `at`."""
 
-    def __init__(self, file_system, path):
-        self._file_system = file_system
-        self._path = path
+    path: str
+    _file_system: JavaObject = field(repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Location":
-        if not PATTERN_CHARACTERS.isdisjoint(str(path)):
+        if not PATTERN_CHARACTERS.isdisjoint(path):
             raise ValueError(f"Spark would take {path} for a pattern, not for one folder.")
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        hadoop_path = _path_class()(path)
         file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return cls(file_system, file_system.makeQualified(hadoop_path))
+        return cls(file_system.makeQualified(hadoop_path).toString(), file_system)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Location":
         """Make a new folder inside the shared one. It is removed when the application ends."""
         folder = cls.at(spark, shared_folder(spark)) / f"fleetwake-{uuid.uuid4().hex}"
         folder.make_folder()
-        folder._file_system.deleteOnExit(folder._path)
+        folder._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._file_system, self._path.suffix(f"/{name}"))
+        return replace(self, path=f"{self.path.removesuffix('/')}/{name}")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self.path
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._path)
+        return self._file_system.exists(self._hadoop_path)
 
     def make_folder(self) -> None:
-        self._file_system.mkdirs(self._path)
+        self._file_system.mkdirs(self._hadoop_path)
 
-    def glob(self, pattern: str) -> list["Location"]:
-        """What matches `pattern` below this folder, in path order."""
-        matches = self._file_system.globStatus((self / pattern)._path) or []
-        return [Location(self._file_system, match.getPath()) for match in matches]
+    def glob(self, pattern: str, reverse: bool = False) -> Iterator["Location"]:
+        """What matches `pattern` below this folder now, in path order.
+
+        A match is fetched from the JVM only when it is needed, so finding the first is cheap.
+        """
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        in_order = reversed(matches) if reverse else matches
+        return (replace(self, path=match.getPath().toString()) for match in in_order)
 
     def move_to(self, target: "Location") -> None:
         """Rename this to a `target` that does not exist yet."""
-        if target.exists() or not self._file_system.rename(self._path, target._path):
+        source, destination = self._hadoop_path, target._hadoop_path
+        if self._file_system.exists(destination):
+            raise FileExistsError(f"Cannot move {self} to {target}, which exists.")
+        if not self._file_system.rename(source, destination):
             raise OSError(f"Cannot move {self} to {target}.")
 
     def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+        self._file_system.delete(self._hadoop_path, True)
 
     def read_text(self) -> str:
-        stream = self._file_system.open(self._path)
+        stream = self._file_system.open(self._hadoop_path)
         try:
             return stream.readAllBytes().decode()
         finally:
@@ -70,8 +82,17 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._file_system.create(self._path, False)
+        stream = self._file_system.create(self._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    @property
+    def _hadoop_path(self) -> JavaObject:
+        return _path_class()(self.path)
+
+
+@cache
+def _path_class() -> JavaClass:
+    return SparkContext._jvm.org.apache.hadoop.fs.Path

@@ -6,6 +6,7 @@ stream never sees half a file.
 
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from fleetwake.session import shuffle_partitions
 from fleetwake.sources.files import Location
 from fleetwake.sources.tables import stream_parquet
 
+RENAMES_AT_ONCE = 8
+
 # What would hide a file from Spark or cannot be in its name, and the escape character itself.
 _NEEDS_ESCAPE = re.compile("^[_.]|[:/%]")
 
@@ -36,7 +39,7 @@ class Replay:
 
     def __len__(self) -> int:
         """The number of deliveries still to come."""
-        return len(self._waiting.glob("delivery=*"))
+        return len(list(self._waiting.glob("delivery=*")))
 
     def __iter__(self) -> Iterator[str]:
         for folder in self._waiting.glob("delivery=*"):
@@ -81,11 +84,13 @@ def land_files(lines: DataFrame, landing: Location) -> int:
         .text(str(staging))
     )
     landing.make_folder()
-    files = staging.glob("source_file=*/part-*")
-    for file in files:
+
+    def land(file: Location) -> None:
         name = unquote(str(file).split("/")[-2].removeprefix("source_file="))
         file.move_to(landing / _NEEDS_ESCAPE.sub(lambda found: f"%{ord(found[0]):02X}", name))
-    return len(files)
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        return len(list(pool.map(land, staging.glob("source_file=*/part-*"))))
 
 
 def archived_name() -> Column:

@@ -13,6 +13,7 @@ Each table has one writer at a time.
 import json
 import uuid
 from collections import deque
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Table:
 
     def create(self) -> "Table":
         """Create the table, empty and as declared, unless it exists."""
-        if not self._declarations():
+        if not self._declaration():
             for folder in (self._folder(0), self._home / "_declared", self._home / "_staging"):
                 folder.make_folder()
             self._declare(self.spec.schema)
@@ -87,15 +88,15 @@ class Table:
 
     @property
     def schema(self) -> StructType:
-        declarations = self._declarations()
-        if not declarations:
+        declaration = self._declaration()
+        if not declaration:
             raise FileNotFoundError(f"There is no table at {self._home}; set it up first.")
-        return StructType.fromJson(json.loads(declarations[-1].read_text())["schema"])
+        return StructType.fromJson(json.loads(declaration.read_text())["schema"])
 
     @property
     def version(self) -> int:
         """The newest version that was written to its end."""
-        finished = filter(_is_finished, reversed(self._versions()))
+        finished = filter(_is_finished, self._versions())
         return next(map(_version_of, finished), 0)
 
     @property
@@ -103,7 +104,7 @@ class Table:
         return self._folder(self.version)
 
     def has_files(self) -> bool:
-        return bool(self.location.glob("[^_.]*"))
+        return any(self.location.glob("[^_.]*"))
 
     def superseded(self) -> list[Location]:
         """The folders of older versions, which only readers that started earlier still need."""
@@ -129,7 +130,7 @@ class Table:
     def read_versions(self) -> DataFrame:
         """The rows of every finished version still on disk, told apart by `version`."""
         number = F.regexp_extract("_metadata.file_path", r".*/v(\d+)/", 1)
-        finished = list(filter(_is_finished, self._versions()))
+        finished = filter(_is_finished, self._versions())
         return self._read(finished).withColumn("version", number.cast("int"))
 
     def read_loads(self) -> DataFrame:
@@ -165,7 +166,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content."""
-        folder = self._folder(max(map(_version_of, self._versions()), default=0) + 1)
+        folder = self._folder(next(map(_version_of, self._versions()), 0) + 1)
         self._write(rows, folder)
         self._publish()
         self._written.append(folder)
@@ -175,11 +176,12 @@ class Table:
     def _folder(self, version: int) -> Location:
         return self._home / f"v{version:08d}"
 
-    def _versions(self) -> list[Location]:
-        return self._home.glob("v*")
+    def _versions(self) -> Iterator[Location]:
+        """The version folders, finished or not, newest first."""
+        return self._home.glob("v*", reverse=True)
 
-    def _declarations(self) -> list[Location]:
-        return self._home.glob("_declared/*.json")
+    def _declaration(self) -> Location | None:
+        return next(self._home.glob("_declared/*.json", reverse=True), None)
 
     def _staging_path(self) -> Location:
         return self._home / f"_staging/{uuid.uuid4().hex}"
@@ -187,7 +189,7 @@ class Table:
     def _day(self) -> Column:
         return F.to_date(self.spec.day_of)
 
-    def _read(self, folders: list[Location]) -> DataFrame:
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(str, folders))
 

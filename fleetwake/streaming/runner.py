@@ -59,7 +59,7 @@ def start_stream(
 
 def has_started(progress: Location) -> bool:
     """Whether a stream has ever recorded a batch in `progress`."""
-    return bool(progress.glob("offsets/[0-9]*"))
+    return any(progress.glob("offsets/[0-9]*"))
 
 
 @contextmanager

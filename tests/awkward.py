@@ -58,9 +58,9 @@ BROKEN_LINES = ["", " \t", "oops", "[1, 2]", "null", "{}", '{"truck_id": "T-1",
 FILE_NAMES = ["a.json", "b 1.json", "c+d.json", "e%20f.json", "g=h.json", "i[0].json", "J.txt"]
 
 
-def awkward_extracts() -> dict[str, list[tuple]]:
-    """The rows of every extract, the same on each call."""
-    rng = random.Random(7)
+def awkward_extracts(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of every extract, which depend only on the seed."""
+    rng = random.Random(seed)
     history = _history(rng)
     return {
         "ping_history": history,

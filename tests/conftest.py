@@ -7,7 +7,7 @@ from fleetwake import Environment, build_session
 from fleetwake.operators.slices import SLICE_ROWS_SETTING
 from fleetwake.plans.migrations import migrate
 from tests.awkward import awkward_extracts
-from tests.support import write_extracts
+from tests.support import TINY_SLICE_ROWS, setting, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,5 @@ def env(spark, tmp_path) -> Environment:
 @pytest.fixture
 def tiny_slices(spark):
     """Cut every key of more than a few rows, so that results have to survive the cuts."""
-    spark.conf.set(SLICE_ROWS_SETTING, "20")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    with setting(spark, SLICE_ROWS_SETTING, TINY_SLICE_ROWS):
+        yield

@@ -3,10 +3,9 @@
 import json
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,6 +20,7 @@ from fleetwake.session import local_table
 from fleetwake.sources.extracts import EXTRACTS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
+TINY_SLICE_ROWS = "20"
 
 
 def at(minutes: float = 0, **more: float) -> datetime:
@@ -150,9 +150,8 @@ def great_circle_km(one: tuple[float, float], other: tuple[float, float]) -> flo
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """What `explain` would print, which cannot be captured from several threads at once."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _padded(row: tuple, spec: TableSpec) -> tuple:

@@ -6,9 +6,9 @@ import pytest
 
 from fleetwake import Environment, queries
 from fleetwake.cli import main
-from fleetwake.schemas import ROSTER
+from fleetwake.schemas import ROSTER, ROSTER_EDITS
 from fleetwake.sources.roster import read_roster
-from tests.support import land, line, tuples
+from tests.support import at, land, line, table_of, tuples
 
 HEADER = ",".join(ROSTER.columns)
 SWAPPED_HEADER = HEADER.replace("make,model", "model,make")
@@ -53,9 +53,21 @@ def test_each_layer_runs_alone(spark, tmp_path, run):
     assert json.loads(run("bronze", tmp_path, "--max-files", 1)) == {"bronze": 2}
     assert json.loads(run("silver", tmp_path)) == {"silver": 1, "quarantined": 1}
     assert json.loads(run("gold", tmp_path)) == {"gold": 1}
+    run("cluster", tmp_path)
     run("verify", tmp_path)
 
 
+def test_single_edits_show_in_the_live_view(spark, tmp_path, run):
+    root, edits, named = tmp_path / "prod", tmp_path / "edits", ("--database", "fleet_cli")
+    land(Environment(spark, str(root)), "1.json", line("A", 1))
+    assert run("run", root, "--no-counts") == ""
+    run("migrate", root, *named)
+    table_of(spark, ROSTER_EDITS, (1, "A", *[None] * 5, "Ada", at())).write.parquet(str(edits))
+    run("edits", root, edits, *named)
+    view = spark.table("fleet_cli.live_truck_position")
+    assert tuples(view.select("truck_id", "driver", "stale")) == [("A", "Ada", True)]
+
+
 def test_queries_are_listed_and_their_results_written(spark, tmp_path, sample_dir, run):
     assert [text.split()[0] for text in run("queries").splitlines()] == list(queries.by_name())
     run("query", "layer_counts", sample_dir, "--output", tmp_path / "counts")

@@ -88,15 +88,22 @@ def test_a_dimension_is_broadcast_by_its_measured_size_not_its_file_size(spark,
         assert "Broadcast" not in physical_plan(enrich(facts, dimension, "id"))
 
 
-@pytest.mark.parametrize("wanted", [["a", "c"], ["a", None], []])
+@pytest.mark.parametrize("wanted", [["a", "c", "é'\\", ""], ["a", None], []])
 @pytest.mark.parametrize("limit", [1, 10])
 def test_narrowing_to_values_gives_the_same_rows_however_many_there_are(spark, wanted, limit):
-    stored = [("a",), ("a",), ("b",), (None,)]
+    stored = [("a",), ("a",), ("b",), ("é'\\",), ("",), (None,)]
     batch = local_table(spark, [(key,) for key in wanted], "key string")
     narrowed = narrow_to_values(local_table(spark, stored, "key string"), batch, "key", limit)
     assert_rows(narrowed, [row for row in stored if row[0] in wanted])
 
 
+def test_a_few_values_are_pushed_down_to_the_scan(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("key"))
+    rows.write.parquet(str(tmp_path / "stored"))
+    narrowed = narrow_to_values(spark.read.parquet(str(tmp_path / "stored")), rows.limit(20), "key")
+    assert "PushedFilters: [In(key" in physical_plan(narrowed)
+
+
 def test_only_a_batch_within_the_limit_is_broadcast_to_narrow_by_key(spark):
     stored, batch = spark.range(100), spark.range(98, 103)
     assert_rows(narrow_to_keys(stored, batch, ["id"], limit=5), [(98,), (99,)])

@@ -1,33 +1,56 @@
-"""Every query whose whole result can be stated, against the SQL beside it."""
+"""Every query against the SQL beside it: on a sample, on awkward extracts and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetwake import queries
-from tests.support import assert_matches_sql, physical_plan, sql_for
+from fleetwake.operators.slices import SLICE_ROWS_SETTING
+from tests.support import TINY_SLICE_ROWS, assert_matches_sql, physical_plan, sql_for
 
 QUERIES = queries.by_name()
-STATED = [name for name, query in QUERIES.items() if sql_for(query)]
+# A query without SQL has tests of its own elsewhere; here it only has to cope with no input.
+CASES = [
+    (name, extracts)
+    for extracts in ("sample", "awkward", "empty")
+    for name, query in QUERIES.items()
+    if sql_for(query) or extracts == "empty"
+]
 NEVER_PLANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, sql_for(QUERIES[name]))
+def check(query, spark, data_dir: str) -> None:
+    result, sql = query(spark, data_dir), sql_for(query)
+    if sql:
+        assert_matches_sql(result, data_dir, sql)
+    else:
+        assert result.isEmpty()
     plan = physical_plan(result)
     assert [step for step in NEVER_PLANNED if step in plan] == []
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_extracts(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, sql_for(QUERIES[name]))
-    else:
-        assert result.isEmpty()
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run several at a time, since each mostly waits for tiny jobs."""
+    sliced = spark.newSession()
+    sliced.conf.set(SLICE_ROWS_SETTING, TINY_SLICE_ROWS)
+    pool, started = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.originalname == test_query_matches_its_sql.__name__:
+            name, extracts = item.callspec.params.values()
+            session = sliced if extracts == "awkward" else spark
+            data_dir = request.getfixturevalue(f"{extracts}_dir")
+            started[name, extracts] = pool.submit(check, QUERIES[name], session, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, extracts", CASES)
+def test_query_matches_its_sql(checks, name, extracts):
+    checks[name, extracts].result()
 
 
-def test_position_report_comes_in_truck_order(spark, data_dir):
-    rows = QUERIES["position_report"](spark, data_dir).collect()
+def test_position_report_comes_in_truck_order(spark, awkward_dir):
+    rows = QUERIES["position_report"](spark, awkward_dir).collect()
     assert [row.truck_id for row in rows] == sorted(row.truck_id for row in rows)
     assert [row.row_no for row in rows] == list(range(1, len(rows) + 1))

@@ -62,7 +62,7 @@ def test_only_versions_written_in_the_same_run_are_ever_removed(spark, env):
         later_run.replace(roster_of(spark, A=name))
     on_disk = later_run.read_versions().select("version", "driver")
     assert tuples(on_disk) == [(1, "Ada"), (3, "Cy"), (4, "Di")]
-    assert [folder.name[-1] for folder in later_run.superseded()] == ["0", "1", "3"]
+    assert [folder.name[-1] for folder in later_run.superseded()] == ["3", "1", "0"]
 
 
 def test_a_named_load_is_appended_once(spark, env):
