@@ -1,10 +1,11 @@
 """Lookups against tables of unknown size, and narrowing a table to what a batch touches."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_HASHES = 1_000_000
@@ -19,16 +20,17 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """The size of flat rows in memory. It is measured, since file sizes hide their compression."""
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))
-    return rows.select(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    """The size in memory of rows of numbers, texts and structs. File sizes hide compression."""
+    fields = dict(_all_fields(rows.schema))
+    texts = [f"zeroifnull(octet_length({name}))" for name in fields if fields[name] == StringType()]
+    row_bytes = " + ".join([f"{BYTES_PER_VALUE * len(fields)}L", *texts])
+    return rows.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a scan or a materialized table for broadcast if it fits and the session allows any.
+    """Measure rows, and mark them for broadcast if they fit and the session allows any.
 
-    Otherwise it is joined by shuffle, where adaptive execution splits the other side's hot keys.
+    Otherwise they are joined by shuffle, where adaptive execution splits the other side's hot keys.
     """
     allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
     return rows.hint("broadcast" if allowed and measured_bytes(rows) <= max_bytes else "merge")
@@ -77,3 +79,11 @@ def narrow_to_keys(
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
     return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def _all_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        yield name, field.dataType
+        if isinstance(field.dataType, StructType):
+            yield from _all_fields(field.dataType, f"{name}.")

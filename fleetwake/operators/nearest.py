@@ -1,18 +1,16 @@
 """An exact nearest-neighbour join, at any distance, without pairing everything."""
 
-import itertools
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import AXES, GLOBE, Space, here
+from fleetwake.functions.geo import AXES, GLOBE, Space
+from fleetwake.operators.cells import describe_cells, in_root_cell, split_cells
+from fleetwake.operators.joins import broadcast_if_small, stack
 from fleetwake.session import materialize
 
-# Cubic cells around the unit sphere, from twice its diameter down to about 200 m.
-CELLS_PER_UNIT = [2.0**level for level in range(-2, 16)]
-ROUNDING_MARGIN = 1e-9
-
-_CELL = ["_scale", *(f"_cell_{axis}" for axis in AXES)]
+SMALL_CELL = 256
+SPLITS_PER_AXIS = 16
+ROUNDING_MARGIN = 1e-12
 
 
 def nearest(
@@ -22,41 +20,34 @@ def nearest(
     point_id: str,
     k: int,
     space: Space = GLOBE,
+    small_cell: int = SMALL_CELL,
 ) -> DataFrame:
     """The `k` points nearest each origin, with `place` and `distance`; ties go to the least id.
 
-    Points are counted on grids of every size. Wherever the eight cells around an origin hold `k`
-    points, the extent of those bounds the distance to the k-th nearest. Each origin is then
-    joined only to the points of the smallest eight cells that cover its tightest bound.
+    Each origin keeps only the cells that may hold one of its nearest points. It is compared with
+    the points of the small ones, and the crowded ones are split and judged again.
     """
-    points = materialize(_first_at_each_position(points, point_id, k))
-    blocks = _cells_around(_with_vector(origins, origin_id, space))
-    gridded = _on_every_grid(_with_vector(points, point_id, space)).withColumns(
-        {f"_cell_{axis}": F.floor(F.col(axis) * F.col("_scale")) for axis in AXES}
-    )
-    occupied = (
-        gridded.join(blocks.select(*_CELL).distinct(), _CELL, "left_semi")
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("_points"),
-            *(F.min(axis).alias(f"_low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"_high_{axis}") for axis in AXES),
-        )
-    )
-    scales = (
-        blocks.join(occupied, _CELL)
-        .groupBy(origin_id, "_scale")
-        .agg(F.when(F.sum("_points") >= k, F.max(_farthest_corner())).alias("_bound"))
-        .groupBy(origin_id)
-        .agg(_finest_scale_covering(F.min("_bound")).alias("_scale"))
-    )
-    searched = blocks.join(scales, [origin_id, "_scale"]).select(
-        origin_id, *_CELL, F.col("_position").alias("_origin")
-    )
+    crowded = F.expr(f"extent.size > {small_cell} AND extent.low <> extent.high")
+    searches = in_root_cell(origins, space, origin_id).withColumnRenamed("position", "origin")
+    points = in_root_cell(_first_at_each_position(points, point_id, k), space, point_id)
+    settled_searches, settled_points = [], []
+    while True:
+        points = materialize(points)
+        cells = broadcast_if_small(materialize(describe_cells(points, [])))
+        searches = materialize(_promising_cells(searches, origin_id, cells, k))
+        points = points.join(cells.drop("parent"), "cell")
+        settled_searches.append(searches.where(~crowded).select("cell", origin_id, "origin"))
+        settled_points.append(points.where(~crowded).select("cell", point_id, "position"))
+        searches = searches.where(crowded)
+        if searches.isEmpty():
+            break
+        points = split_cells(points.where(crowded), SPLITS_PER_AXIS)
+
     by_distance = Window.partitionBy(origin_id).orderBy("distance", point_id)
     return (
-        gridded.join(searched, _CELL)
-        .withColumn("distance", space.distance(F.col("_origin"), F.col("_position")))
+        stack(settled_searches)
+        .join(stack(settled_points), "cell")
+        .withColumn("distance", space.distance(F.col("origin"), F.col("position")))
         .select(origin_id, F.row_number().over(by_distance).alias("place"), point_id, "distance")
         .where(F.col("place") <= k)
     )
@@ -68,36 +59,20 @@ def _first_at_each_position(points: DataFrame, point_id: str, k: int) -> DataFra
     return points.withColumn("_rank", F.row_number().over(in_spot)).where(F.col("_rank") <= k)
 
 
-def _with_vector(rows: DataFrame, row_id: str, space: Space) -> DataFrame:
-    vector = [value.alias(axis) for axis, value in space.vector(here()).items()]
-    return rows.select(row_id, here().alias("_position"), *vector)
-
-
-def _on_every_grid(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_scale", F.explode(F.lit(CELLS_PER_UNIT)))
-
-
-def _cells_around(origins: DataFrame) -> DataFrame:
-    """On each grid, the eight cells that together hold all within half a cell of the origin."""
-    corners = F.lit([list(corner) for corner in itertools.product((-0.5, 0.5), repeat=len(AXES))])
-    cells = {
-        f"_cell_{axis}": F.floor(F.col(axis) * F.col("_scale") - 0.5)
-        + (F.col("_corner")[index] > 0).cast("int")
-        for index, axis in enumerate(AXES)
-    }
-    return _on_every_grid(origins).withColumn("_corner", F.explode(corners)).withColumns(cells)
-
-
-def _farthest_corner() -> Column:
-    """The straight-line distance from an origin within which all the points of a cell lie."""
-    spans = [
-        F.greatest(F.col(axis) - F.col(f"_low_{axis}"), F.col(f"_high_{axis}") - F.col(axis))
-        for axis in AXES
-    ]
-    return F.sqrt(sum(span**2 for span in spans))
-
-
-def _finest_scale_covering(bound: Column) -> Column:
-    """The finest grid with half a cell at least `bound`; without a bound, the coarsest."""
-    covering = F.filter(F.lit(CELLS_PER_UNIT), lambda scale: 0.5 / scale >= bound + ROUNDING_MARGIN)
-    return F.coalesce(F.array_max(covering), F.lit(CELLS_PER_UNIT[0]))
+def _promising_cells(searches: DataFrame, origin_id: str, cells: DataFrame, k: int) -> DataFrame:
+    """Move each search on to the parts of its cell, but for those that `k` points surely beat."""
+    below = [f"extent.low.{axis} - {axis}" for axis in AXES]
+    above = [f"{axis} - extent.high.{axis}" for axis in AXES]
+    closest = " + ".join(f"pow(greatest({low}, {high}, 0), 2)" for low, high in zip(below, above))
+    farthest = " + ".join(f"pow(least({low}, {high}), 2)" for low, high in zip(below, above))
+    of_origin = Window.partitionBy(origin_id)
+    points_within = F.sum("extent.size").over(of_origin.orderBy("farthest"))
+    return (
+        searches.select(origin_id, "origin", *AXES, F.col("cell").alias("parent"))
+        .join(cells, "parent")
+        .selectExpr("*", f"sqrt({closest}) AS closest", f"sqrt({farthest}) AS farthest")
+        .withColumn("enough", F.when(points_within >= k, F.col("farthest")))
+        .withColumn("bound", F.min("enough").over(of_origin))
+        .where(f"bound IS NULL OR closest <= bound + {ROUNDING_MARGIN}")
+        .select(origin_id, "origin", *AXES, "cell", "extent")
+    )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import AXES, distance_km, here, unit_vector
+from fleetwake.functions.geo import AXES, GLOBE, distance_km, here
+from fleetwake.operators.cells import describe_cells, in_root_cell, split_cells
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.session import materialize
 
 SMALL_GROUP = 32
@@ -39,21 +41,17 @@ def _branch_and_bound(positions: DataFrame, keys: list[str]) -> DataFrame:
     One position of each cell gives a distance that is reached, and the cells' extents give one
     that is not exceeded. The two meet, at the latest, when cells are single positions.
     """
-    root = F.lit(0).cast("bigint")
-    points = positions.select(
-        *keys,
-        root.alias("parent"),
-        root.alias("cell"),
-        here().alias("position"),
-        *(value.alias(axis) for axis, value in unit_vector(here()).items()),
-    )
-    cells = materialize(_describe_cells(points, keys))
-    pairs = cells.select(*keys, root.alias("one_id"), root.alias("other_id"))
+    sample = F.min(F.struct(*AXES, "position")).alias("sample")
+    points = in_root_cell(positions, GLOBE, *keys)
+    cells = materialize(describe_cells(points, keys, sample))
+    pairs = cells.selectExpr(*keys, "cell AS one_id", "cell AS other_id")
     best = cells.select(*keys, F.lit(0.0).alias("reached"), F.lit(0.0).alias("spread_km"))
 
     while not pairs.isEmpty():
-        points = materialize(_split_cells(points, cells, pairs, keys))
-        cells = materialize(_describe_cells(points, keys))
+        paired = pairs.select(*keys, F.explode(F.array("one_id", "other_id")).alias("cell"))
+        kept = broadcast_if_small(cells.join(paired, [*keys, "cell"], "left_semi").drop("parent"))
+        points = materialize(split_cells(points.join(kept, [*keys, "cell"]), SPLITS_PER_AXIS))
+        cells = materialize(describe_cells(points, keys, sample))
         candidates = _child_pairs(pairs, cells, keys)
         best = materialize(
             best.unionByName(candidates.select(*best.columns))
@@ -69,33 +67,6 @@ def _branch_and_bound(positions: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, "spread_km")
 
 
-def _describe_cells(points: DataFrame, keys: list[str]) -> DataFrame:
-    extent = F.struct(
-        F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
-        F.min(F.struct(*AXES, "position")).alias("sample"),
-    )
-    return points.groupBy(*keys, "parent", "cell").agg(extent.alias("extent"))
-
-
-def _split_cells(
-    points: DataFrame, cells: DataFrame, pairs: DataFrame, keys: list[str]
-) -> DataFrame:
-    """Drop the cells that are in no pair, and divide the extent of each other one evenly."""
-    paired = pairs.select(*keys, F.explode(F.array("one_id", "other_id")).alias("cell"))
-    kept = cells.join(paired, [*keys, "cell"], "left_semi").select(*keys, "cell", "extent")
-    low, high = F.col("extent.low"), F.col("extent.high")
-    shares = [F.try_divide(F.col(axis) - low[axis], high[axis] - low[axis]) for axis in AXES]
-    parts = [F.least(F.floor(s * SPLITS_PER_AXIS), F.lit(SPLITS_PER_AXIS - 1)) for s in shares]
-    return points.join(kept, [*keys, "cell"]).select(
-        *keys,
-        F.col("cell").alias("parent"),
-        F.xxhash64("cell", *parts).alias("cell"),
-        "position",
-        *AXES,
-    )
-
-
 def _child_pairs(pairs: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
     """Pair the parts of paired cells, with the squared chords that are `reached` and `possible`."""
     for side in ("one", "other"):

@@ -84,7 +84,8 @@ def test_nearest_points_at_any_distance_with_ties_to_the_least_id(spark, space,
         ranked = sorted(range(len(points)), key=lambda index: distance(position, points[index]))
         expected += [(origin, place, index) for place, index in enumerate(ranked[:3], 1)]
     sites, trucks = numbered(spark, "site", origins), numbered(spark, "truck", points)
-    assert_rows(nearest(sites, "site", trucks, "truck", 3, space).drop("distance"), expected)
+    found = nearest(sites, "site", trucks, "truck", 3, space, small_cell=2)
+    assert_rows(found.drop("distance"), expected)
 
 
 def test_fewer_points_than_asked_for_are_all_returned(spark):
