@@ -22,7 +22,7 @@ from fleetwake.schemas import ROSTER_EDITS
 from fleetwake.session import build_session
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.roster import read_roster
-from fleetwake.sources.tables import stream_parquet
+from fleetwake.sources.streams import stream_parquet
 from fleetwake.streaming.bronze import run_bronze
 from fleetwake.streaming.feed_monitors import BoundedDedupe, LagIncidents, RejectRate
 from fleetwake.streaming.gold import run_gold
@@ -104,14 +104,14 @@ def _bronze(options: Namespace) -> None:
 def _silver(options: Namespace) -> None:
     """Run only the cleaning of new Bronze rows."""
     env = migrate(_environment(options))
-    run_silver(env)
+    run_silver(env, env.bronze.stream(options.max_files, options.max_bytes))
     print(json.dumps(layer_sizes(env, "silver", "quarantined")))
 
 
 def _gold(options: Namespace) -> None:
     """Run only the update of current positions."""
     env = migrate(_environment(options))
-    run_gold(env)
+    run_gold(env, env.silver.stream(options.max_files, options.max_bytes))
     print(json.dumps(layer_sizes(env, "gold")))
 
 
@@ -195,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the whole result to this new Parquet folder")
     shown.add_argument("--rows", type=int, default=20, help="otherwise, how many rows to print")
+    capped = argparse.ArgumentParser(add_help=False)
+    cap = capped.add_mutually_exclusive_group()
+    cap.add_argument("--max-files", type=int, help="the most files in one batch")
+    cap.add_argument("--max-bytes", type=int, help="the most bytes in one batch")
 
     parser = argparse.ArgumentParser(prog="fleetwake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -216,11 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("roster", _roster, located).add_argument("roster", help=".parquet, .csv or .json")
     command("edits", _edits, located).add_argument("folder", help="Parquet files of edits")
-    cap = command("bronze", _bronze, located).add_mutually_exclusive_group()
-    cap.add_argument("--max-files", type=int, help="the most files in one batch")
-    cap.add_argument("--max-bytes", type=int, help="the most bytes in one batch")
-    command("silver", _silver, located)
-    command("gold", _gold, located)
+    command("bronze", _bronze, located, capped)
+    command("silver", _silver, located, capped)
+    command("gold", _gold, located, capped)
     command("monitor", _monitor, located, shown).add_argument("name", choices=MONITORS)
     command("positions", _positions, located, shown)
     command("verify", _verify, located)

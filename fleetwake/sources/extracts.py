@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake import schemas
 from fleetwake.session import configure
-from fleetwake.sources.tables import stream_parquet
+from fleetwake.sources.streams import stream_parquet
 
 EXTRACTS = {
     "landing_lines": schemas.LANDED_LINES,

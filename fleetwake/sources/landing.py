@@ -12,7 +12,7 @@ from fleetwake.functions.text import (
     json_fields,
     json_value,
 )
-from fleetwake.sources.tables import EVERY_FILE_ONCE
+from fleetwake.sources.streams import file_reader
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -20,15 +20,8 @@ CORRUPT_RECORD = "_corrupt_record"
 def stream_lines(
     spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """Read each file below `folder` once, as `line` and `_source_file`.
-
-    One of `max_files` and `max_bytes` may bound the size of a batch; no file is split between two.
-    """
-    caps = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
-    caps = {option: value for option, value in caps.items() if value is not None}
-    if len(caps) > 1:
-        raise ValueError("Cap a batch by files or by bytes, not by both.")
-    lines = spark.readStream.options(**caps, **EVERY_FILE_ONCE).text(folder)
+    """Read each file below `folder` once, as `line` and `_source_file`."""
+    lines = file_reader(spark, max_files, max_bytes).text(folder)
     return lines.select(
         F.col("value").alias("line"),
         decoded_path(F.col("_metadata.file_path")).alias("_source_file"),

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwake.functions.text import decoded_path, file_name
 from fleetwake.session import shuffle_partitions
 from fleetwake.sources.files import Location
-from fleetwake.sources.tables import stream_parquet
+from fleetwake.sources.streams import stream_parquet
 
 RENAMES_AT_ONCE = 8
 

@@ -11,6 +11,7 @@ Each table has one writer at a time.
 """
 
 import json
+import secrets
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -23,22 +24,10 @@ from fleetwake.operators.joins import few_values
 from fleetwake.operators.validation import conform
 from fleetwake.schemas import TableSpec
 from fleetwake.sources.files import Location
+from fleetwake.sources.streams import file_reader
 
 MOST_DAYS_BY_NAME = 1000
 
-EVERY_FILE_ONCE = {
-    # Spark otherwise silently skips any file dated a week before the newest one it has seen.
-    "maxFileAge": "36500d",
-    # Besides finding subfolders, this lists each path once. Without it, one name with a pattern
-    # character, such as a[1].json, makes Spark read all other files of its batch twice.
-    "recursiveFileLookup": "true",
-}
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read each Parquet file below `path` once, as it appears."""
-    return spark.readStream.schema(schema).options(**EVERY_FILE_ONCE).parquet(path)
-
 
 class Table:
     """One stored table. Given a `database`, it is also known to SQL as `database.name`.
@@ -138,9 +127,13 @@ class Table:
         load = F.regexp_extract("_metadata.file_path", "/load=([^/]+)/[^/]+$", 1)
         return self.read().withColumn("load", load)
 
-    def stream(self) -> DataFrame:
-        """The rows of the current version as a stream that picks up later appends."""
-        return stream_parquet(self.spark, str(self.location), self.schema)
+    def stream(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+        """The rows of the current version as a stream that picks up later appends.
+
+        With a cap, a backlog comes in several batches, oldest files first.
+        """
+        reader = file_reader(self.spark, max_files, max_bytes)
+        return reader.schema(self.schema).parquet(str(self.location))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A crash can leave part of them, so callers must be safe to repeat."""
@@ -201,8 +194,7 @@ class Table:
             writer = by_day.write.partitionBy("day")
         else:
             writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").parquet(str(folder))
+        writer.options(**_commit_options()).mode("append").parquet(str(folder))
 
     def _declare(self, schema: StructType) -> None:
         staged = self._staging_path()
@@ -230,6 +222,17 @@ class Table:
             )
 
 
+def _commit_options() -> dict[str, str]:
+    """How a write shows its files: only when all tasks are done, and only its own."""
+    return {
+        "mapreduce.fileoutputcommitter.algorithm.version": "1",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Writes otherwise share one work folder, and a retry would commit the finished tasks of a
+        # killed write along with its own, doubling their rows.
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
+    }
+
+
 def _version_of(folder: Location) -> int:
     return int(folder.name.removeprefix("v"))
 

@@ -1,7 +1,7 @@
 """Running batch logic on every micro-batch of a stream."""
 
+import hashlib
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -15,16 +15,21 @@ from fleetwake.sources.files import Location
 class Batch(NamedTuple):
     """The identity of a micro-batch. A retry has the same one.
 
-    Numbers start again when a progress record is lost, but the stream id changes with them, so a
-    new batch is never mistaken for an old one.
+    Numbers start again when progress is lost, so a batch is also known by a digest of Spark's
+    record of it, which holds the time at which it was planned.
     """
 
-    stream_id: str
+    digest: str
     number: int
 
+    @classmethod
+    def recorded_in(cls, progress: Location, number: int) -> "Batch":
+        record = (progress / f"offsets/{number}").read_text()
+        return cls(hashlib.sha256(record.encode()).hexdigest()[:16], number)
+
     @property
     def name(self) -> str:
-        return f"{self.stream_id}-{self.number}"
+        return f"{self.digest}-{self.number}"
 
     @staticmethod
     def number_in(name: Column | str) -> Column:
@@ -45,16 +50,13 @@ def start_stream(
     running on that timer instead. A batch is handled at least once, so `handle` must be safe to
     repeat.
     """
-    stream_id: Future[str] = Future()
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle(rows, Batch(stream_id.result(), number)))
+        .foreachBatch(lambda rows, number: handle(rows, Batch.recorded_in(progress, number)))
         .trigger(**trigger)
         .start(checkpointLocation=str(progress))
     )
-    stream_id.set_result(query.id)
-    return query
 
 
 def has_started(progress: Location) -> bool:

@@ -62,6 +62,17 @@ def test_losing_all_progress_repeats_bronze_and_nothing_else(env, caplog):
     assert contents(env)[1:] == others
 
 
+def test_no_file_is_skipped_when_only_the_stream_id_is_left_of_the_progress(env):
+    land(env, "1.json", line("A", 1))
+    run_bronze(env)
+    damaged = env.without_progress()
+    stream_id = (env.progress_of("bronze") / "metadata").read_text()
+    (damaged.progress_of("bronze") / "metadata").write_text(stream_id)
+    land(env, "2.json", line("B", 1))
+    run_bronze(damaged)
+    assert set(tuples(env.bronze.read().select("truck_id"))) == {("A",), ("B",)}
+
+
 def test_a_crash_after_the_bronze_write_doubles_no_row(env):
     land(env, "1.json", line("A", 1))
     assert faults.await_crash(start_bronze(faults.crashing_after_bronze_write(env)))
@@ -82,6 +93,14 @@ def test_a_crash_between_the_two_cleaning_writes_is_completed(env):
     assert tuples(env.silver.read()) == silver
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_with_the_retry(spark, env):
+    finished_task = env.silver.location / "_temporary/0/task_202503030000_0001_m_000000"
+    pings_of(spark, ("A", 41.85, -87.65, at(1))).write.parquet(f"{finished_task}/day=2025-03-03")
+    land(env, "1.json", line("A", 1))
+    run_job(env)
+    assert sizes(env) == (1, 1, 0, 1)
+
+
 def test_old_nested_and_oddly_named_files_are_each_ingested_once(env):
     land(env, "new.json", line("A", 1))
     run_bronze(env)
@@ -93,6 +112,16 @@ def test_old_nested_and_oddly_named_files_are_each_ingested_once(env):
     assert tuples(env.bronze.read().select("truck_id")) == [("A",), ("B",), ("C",), ("D",)]
 
 
+def test_a_backlog_is_cleaned_in_capped_batches_oldest_first(env):
+    for name, latitude in {"b.json": 1.0, "a.json": 2.0}.items():
+        land(env, name, line("A", 1, latitude))
+        run_bronze(env)
+    query = start_silver(env, env.bronze.stream(max_files=1))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    assert tuples(env.silver.read().select("latitude")) == [(1.0,)]
+
+
 def test_a_refused_roster_stops_gold_but_not_the_cleaning(spark, env):
     land(env, "1.json", line("A", 1))
     with pytest.raises(ValueError, match="unique"):

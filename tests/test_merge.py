@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetwake.operators.dedupe import first_per_key, latest_per_key
-from fleetwake.operators.joins import enrich, measured_bytes, narrow_to_keys, narrow_to_values
+from fleetwake.operators.joins import (
+    FILTER_VALUES,
+    enrich,
+    measured_bytes,
+    narrow_to_keys,
+    narrow_to_values,
+)
 from fleetwake.operators.merge import missing_from, require_unique_key, upsert_changed, upsert_newer
 from fleetwake.session import local_table
 from tests.support import assert_rows, physical_plan, setting
@@ -97,11 +103,13 @@ def test_narrowing_to_values_gives_the_same_rows_however_many_there_are(spark, w
     assert_rows(narrowed, [row for row in stored if row[0] in wanted])
 
 
-def test_a_few_values_are_pushed_down_to_the_scan(spark, tmp_path):
-    rows = spark.range(100).select(F.col("id").cast("string").alias("key"))
-    rows.write.parquet(str(tmp_path / "stored"))
-    narrowed = narrow_to_values(spark.read.parquet(str(tmp_path / "stored")), rows.limit(20), "key")
+def test_values_up_to_the_limit_are_pushed_down_to_the_scan(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    rows = spark.range(2 * FILTER_VALUES).selectExpr("string(id) AS key")
+    rows.write.parquet(path)
+    narrowed = narrow_to_values(spark.read.parquet(path), rows.limit(FILTER_VALUES), "key")
     assert "PushedFilters: [In(key" in physical_plan(narrowed)
+    assert narrowed.count() == FILTER_VALUES
 
 
 def test_only_a_batch_within_the_limit_is_broadcast_to_narrow_by_key(spark):
