@@ -20,8 +20,9 @@ from fleetwake.sources.streams import stream_parquet
 
 RENAMES_AT_ONCE = 8
 
-# What would hide a file from Spark or cannot be in its name, and the escape character itself.
-_NEEDS_ESCAPE = re.compile("^[_.]|[:/%]")
+# What would hide a file from Spark, cannot be in its name or would make it pass for compressed,
+# and the escape character itself.
+_NEEDS_ESCAPE = re.compile(r"^[_.]|[:/%]|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zstd?)$)")
 
 
 class Replay:

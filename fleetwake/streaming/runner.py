@@ -1,6 +1,8 @@
 """Running batch logic on every micro-batch of a stream."""
 
 import hashlib
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -11,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """The identity of a micro-batch. A retry has the same one.
@@ -50,10 +54,16 @@ def start_stream(
     running on that timer instead. A batch is handled at least once, so `handle` must be safe to
     repeat.
     """
+
+    def handle_and_log(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        handle(rows, Batch.recorded_in(progress, number))
+        log.info("%s: batch %d took %.1f s.", progress.name, number, time.monotonic() - started)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle(rows, Batch.recorded_in(progress, number)))
+        .foreachBatch(handle_and_log)
         .trigger(**trigger)
         .start(checkpointLocation=str(progress))
     )

@@ -10,6 +10,7 @@ from fleetwake import Environment
 from fleetwake.plans.job import run_continuously, run_job
 from fleetwake.plans.migrations import migrate
 from fleetwake.plans.roster import create_live_view, merge_roster
+from fleetwake.queries.drills import checkpoint_loss_replay
 from fleetwake.reports.tables import layer_sizes, row_counts, violations
 from fleetwake.streaming import faults
 from fleetwake.streaming.bronze import run_bronze, start_bronze
@@ -101,6 +102,12 @@ def test_what_a_killed_write_left_behind_is_not_committed_with_the_retry(spark,
     assert sizes(env) == (1, 1, 0, 1)
 
 
+def test_the_replay_drill_notices_a_merge_that_inserts_again(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("fleetwake.streaming.silver.missing_from", lambda _, new, *a, **k: new)
+    rows = checkpoint_loss_replay(spark, awkward_dir).collect()
+    assert all(2 * row.changed_rows == row.silver_rows + row.quarantine_rows > 0 for row in rows)
+
+
 def test_old_nested_and_oddly_named_files_are_each_ingested_once(env):
     land(env, "new.json", line("A", 1))
     run_bronze(env)

@@ -125,7 +125,7 @@ def test_archived_lines_land_in_their_order_under_their_file_name(spark, env):
 
 
 def test_archived_names_that_spark_would_skip_or_refuse_survive_ingest(spark, env):
-    names = [(".hidden",), ("100%",), ("12:00",), ("_a.json",), ("a/b",)]
+    names = [(".hidden",), ("100%",), ("12:00",), ("_a.json",), ("a.json.gz",), ("a/b",)]
     lines = table_of(spark, LANDED_LINES, *((*name, 1, at(), "{}") for name in names))
     land_files(lines, env.landing)
     run_bronze(env)

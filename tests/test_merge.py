@@ -1,5 +1,7 @@
 """Keyed writes, deduplication and lookups, against plain Python."""
 
+from operator import itemgetter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,12 +17,16 @@ from fleetwake.operators.joins import (
 )
 from fleetwake.operators.merge import missing_from, require_unique_key, upsert_changed, upsert_newer
 from fleetwake.session import local_table
-from tests.support import assert_rows, physical_plan, setting
+from fleetwake.streaming.silver import new_pings
+from tests.support import assert_rows, at, physical_plan, pings_of, setting, tuples
 
 COLUMNS = "key string, time int, value string"
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 values = st.tuples(st.none() | st.integers(0, 2), st.sampled_from([None, "", "x", "X"]))
 tables = st.dictionaries(st.sampled_from("abcdefghAB"), values, min_size=4)
+names, degrees = st.sampled_from("abA"), st.sampled_from([-1.0, 2.0, 10.0])
+minutes = st.integers(0, 3).map(at)
+reports = st.tuples(names, degrees, degrees, minutes, names, minutes)
 
 
 def rows_of(spark, table: dict):
@@ -56,6 +62,19 @@ def test_only_a_change_in_a_tracked_column_replaces(spark, stored, incoming):
     assert_rows(result, merged(stored, incoming, lambda old, new: old[1] != new[1]))
 
 
+@few_examples
+@given(st.lists(reports, min_size=12), st.integers(1, 3))
+def test_silver_keeps_the_first_report_wherever_batches_are_cut(spark, offered, cut):
+    pings = pings_of(spark, *offered)
+    early = F.col("_ingested_at") < at(cut)
+    silver = pings.limit(0)
+    for batch in (pings.where(early), pings.where(~early), pings):
+        silver = pings_of(spark, *tuples(silver.union(new_pings(silver, batch))))
+
+    last_to_first = sorted(offered, key=itemgetter(5, 4, 1, 2), reverse=True)
+    assert_rows(silver, {(row[0], row[3]): (*row, None) for row in last_to_first}.values())
+
+
 def test_null_keys_match_only_when_asked_and_still_by_equi_join(spark):
     stored = local_table(spark, [("a", 1, "old"), ("a", None, "old")], COLUMNS)
     incoming = local_table(spark, [("a", 1, "new"), ("a", None, "new"), ("a", 0, "new")], COLUMNS)

@@ -6,6 +6,7 @@ import pytest
 
 from fleetwake import queries
 from fleetwake.operators.slices import SLICE_ROWS_SETTING
+from fleetwake.sources.extracts import read_extract
 from tests.support import TINY_SLICE_ROWS, assert_matches_sql, physical_plan, sql_for
 
 QUERIES = queries.by_name()
@@ -50,6 +51,14 @@ def test_query_matches_its_sql(checks, name, extracts):
     checks[name, extracts].result()
 
 
+def test_extracts_may_be_folders_of_many_files(spark, sample_dir, tmp_path):
+    for name in ("ping_history", "truck_details", "stored_positions"):
+        rows = read_extract(spark, sample_dir, name)
+        rows.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    query = QUERIES["gold_current_position"]
+    assert_matches_sql(query(spark, f"{tmp_path}/"), sample_dir, sql_for(query))
+
+
 def test_position_report_comes_in_truck_order(spark, awkward_dir):
     rows = QUERIES["position_report"](spark, awkward_dir).collect()
     assert [row.truck_id for row in rows] == sorted(row.truck_id for row in rows)
