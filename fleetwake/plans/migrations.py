@@ -29,9 +29,11 @@ def backfill(table: Table, column: str, value: Column) -> None:
     """Fill `column` where it is null. The table is rewritten only if that changes a row."""
     if not table.has_files():
         return
-    rows = table.read()
-    if not rows.where(F.col(column).isNull() & value.isNotNull()).isEmpty():
-        table.replace(rows.withColumn(column, F.coalesce(column, value)))
+    rows, unset = table.read(), F.col(column).isNull()
+    if not rows.where(unset & value.isNotNull()).isEmpty():
+        # Inside `coalesce`, Spark would compute every repeated part of `value` again.
+        filled = F.get(F.array(column, value), unset.cast("int"))
+        table.replace(rows.withColumn(column, filled))
 
 
 def add_yard_flag(env: Environment) -> None:
