@@ -73,21 +73,27 @@ class Location:
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, data: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     @property
     def _hadoop_path(self) -> JavaObject:
         return _path_class()(self.path)
