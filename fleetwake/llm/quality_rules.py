@@ -110,8 +110,10 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_digits": F.regexp_count(text, F.lit("[0-9]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _n_repeated(words),
+        "n_repeat_words": bind(words, _n_repeated),
     }
+    # Filters stay above a generator. Pushed below it, each would count everything once more.
+    signals = F.inline(F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items()))))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return (
         docs.select(
@@ -121,12 +123,7 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         )
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .select(
-            "doc_key.doc_id",
-            "doc_key",
-            "stratum",
-            *(count.cast("long").alias(name) for name, count in counts.items()),
-        )
+        .select("doc_key.doc_id", "doc_key", "stratum", signals)
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     )
 
