@@ -93,7 +93,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordCache:
+def encoder_for(definition: str) -> WordCache:
     """One encoder per Python worker, so that its tasks share what they have seen."""
     # Spark already gives each task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -142,7 +142,7 @@ def _blanks_after_words(data: np.ndarray) -> np.ndarray:
 def _count_ids(definition: Broadcast, end_id: int, batches: Batches) -> Batches:
     uses = np.zeros(end_id + 1, np.int64)
     for batch in batches:
-        seen = np.bincount(_encoder(definition.value).encode(batch["text"])[0], minlength=len(uses))
+        seen = np.bincount(encoder_for(definition.value).encode(batch["text"])[0], minlength=len(uses))
         seen[: len(uses)] += uses
         seen[end_id] += len(batch)
         uses = seen
@@ -161,7 +161,7 @@ def _write_shard(
     task, start = TaskContext.get(), 0
     with task_output(_shard_path(folder, task.partitionId()), task.taskAttemptId()) as shard:
         for batch in chain([first], batches):
-            ids, offsets = _encoder(definition.value).encode(batch["text"])
+            ids, offsets = encoder_for(definition.value).encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             block = _block(batch["doc_id"], np.diff(offsets) + 1, rank_by_id[ids])
             yield pa.record_batch(

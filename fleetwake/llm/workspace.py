@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from importlib import resources
 from itertools import count
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 Stage = Callable[[DataFrame], DataFrame]
 
 _equipped: WeakSet[SparkContext] = WeakSet()
+_equipping = Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -33,22 +35,24 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def equip_executors(spark: SparkSession) -> None:
     """Send the library's source to all present and future executors, once per application."""
-    if spark.sparkContext in _equipped:
-        return
-    package = resources.files("fleetwake")
-    archive = io.BytesIO()
+    with _equipping:
+        if spark.sparkContext not in _equipped:
+            archive = Location.scratch(spark) / "fleetwake-sources.zip"
+            archive.write_bytes(_zipped_sources())
+            spark.sparkContext.addPyFile(str(archive))
+            _equipped.add(spark.sparkContext)
+
+
+def _zipped_sources() -> bytes:
+    archive, pending = io.BytesIO(), [("fleetwake", resources.files("fleetwake"))]
     with zipfile.ZipFile(archive, "w") as sources:
-        pending = [(package.name, package)]
         while pending:
             name, entry = pending.pop()
             if entry.is_dir():
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 sources.writestr(name, entry.read_bytes())
-    target = Location.scratch(spark) / "fleetwake-sources.zip"
-    target.write_bytes(archive.getvalue())
-    spark.sparkContext.addPyFile(str(target))
-    _equipped.add(spark.sparkContext)
+    return archive.getvalue()
 
 
 def store(rows: DataFrame) -> DataFrame:
