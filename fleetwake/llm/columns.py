@@ -23,10 +23,18 @@ def doc_key() -> Column:
     )
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Mark narrow rows for a join with texts.
+
+    They grow with the corpus, so they are never broadcast, and hashing them saves sorting the texts.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_keys(docs: DataFrame, keys: DataFrame, how: str, key: Column | None = None) -> DataFrame:
-    """The rows of `docs` whose key is (`left_semi`) or is not (`left_anti`) a `doc_key` in `keys`."""
+    """The rows of `docs` whose key is (`semi`) or is not (`anti`) a `doc_key` in `keys`."""
     name = unused_name(docs, "doc_key")
-    listed = keys.select(F.col("doc_key").alias(name))
+    listed = beside_texts(keys.select(F.col("doc_key").alias(name)))
     return docs.join(listed, (doc_key() if key is None else key) == F.col(name), how)
 
 

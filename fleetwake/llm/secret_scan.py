@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.llm.columns import bind, running_totals, unused_name, whole_text
+from fleetwake.llm.columns import beside_texts, bind, running_totals, unused_name, whole_text
 from fleetwake.llm.workspace import store, write_table
 from fleetwake.sources.files import Location
 
@@ -163,7 +163,7 @@ def scan_secrets(
     known = store(ledger.findings(rules)).toDF(blob, found)
     return (
         versions.withColumn(blob, _blob())
-        .join(known, blob, "left")
+        .join(beside_texts(known), blob, "left")
         .withColumn(output, F.coalesce(found, F.array()))
         .drop(blob, found)
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm import arrays
-from fleetwake.llm.columns import bind, doc_key, id_and_text
+from fleetwake.llm.columns import beside_texts, bind, doc_key, id_and_text
 from fleetwake.llm.suffix_ranks import (
     RANK_BLOCK,
     Runs,
@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                 break
         spans = store(_covered_spans(ranks, regions, min_bytes))
     return (
-        texts.join(spans.hint("shuffle_hash"), "doc_key", "left")
+        texts.join(beside_texts(spans), "doc_key", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select(
             "doc_key.doc_id",
@@ -108,7 +108,7 @@ def _suspect_regions(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
         .agg(F.sort_array(F.collect_set("windows")).alias("windows"))
     )
     return map_batches(
-        texts.join(suspects.hint("shuffle_hash"), "owner").select("doc_key", "text", "windows"),
+        texts.join(beside_texts(suspects), "owner").select("doc_key", "text", "windows"),
         partial(_cut_regions, window),
         "doc_key struct<doc_id: long, text_hash: long>, start long, position long, text binary",
     )
