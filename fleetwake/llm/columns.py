@@ -24,7 +24,7 @@ def doc_key() -> Column:
 
 
 def beside_texts(findings: DataFrame) -> DataFrame:
-    """Mark narrow rows for a join with texts.
+    """Mark narrow rows for a join with texts, or with rows as wide.
 
     They grow with the corpus, so they are never broadcast, and hashing them saves sorting the texts.
     """

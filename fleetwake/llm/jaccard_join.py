@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetwake.llm import arrays
-from fleetwake.llm.columns import doc_key, unused_name, whole_text
+from fleetwake.llm.columns import beside_texts, doc_key, unused_name, whole_text
 from fleetwake.llm.parity_sketches import banded_sketches, shingle_sets, spanning_links
 from fleetwake.llm.workspace import Batches, Stage, map_batches, staging, store
 from fleetwake.operators.components import connected_components
@@ -59,8 +59,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     firsts = _components(docs, shingle_words, threshold).where(F.col("doc_key") == F.col("first"))
     return (
         docs.withColumn(key, doc_key())
+        .join(beside_texts(firsts.select(F.col("first").alias(key)).distinct()), key, "semi")
         .dropDuplicates([key])
-        .join(firsts.select(F.col("first").alias(key)).distinct(), key, "left_semi")
         .drop(key)
     )
 
@@ -73,14 +73,15 @@ def _components(docs: DataFrame, shingle_words: int, similarity: float) -> DataF
     sketch = partial(_sketch, shingle_words, threshold)
     with staging(docs.sparkSession) as stage:
         sketched = stage(map_batches(texts, partial(sketch, False), SKETCH_SCHEMA))
-        wanted = texts.dropDuplicates(["doc_key"]).join(stage(_sociable(sketched)), "doc_key", "semi")
+        sociable = beside_texts(stage(_sociable(sketched)))
+        wanted = texts.join(sociable, "doc_key", "semi").dropDuplicates(["doc_key"])
         sets = map_batches(wanted, partial(sketch, True), f"{SKETCH_SCHEMA}, shingles array<long>")
         sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
         members = stage(_rarest_segments(sets))
         placed = stage(_verify_against_hubs(sets, stage(_hubs(members)), threshold))
         spokes = placed.where(_is_core("side")).select("node", F.col("label").alias("other"))
         links = spokes.unionByName(_tile_links(sets, members, placed, threshold))
-        return store(_label(sketched, sets, connected_components(links, "node", "other")))
+        return store(_label(sketched, sets, connected_components(links, "node", "other"), stage))
 
 
 def _sketch(width: int, threshold: Fraction, with_shingles: bool, batches: Batches) -> Batches:
@@ -163,11 +164,12 @@ def _verify_against_hubs(sets: DataFrame, hubs: DataFrame, threshold: Fraction)
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     share, whole = threshold.as_integer_ratio()
     links = common * (whole + share) >= share * (F.col("n_shingles") + F.size("hub_shingles"))
+    spokes = hubs.toDF("node", "nearest").join(hubs.toDF("nearest", "hub"), "nearest")
+    contents = sets.select("node", "shingles")
     return (
-        hubs.toDF("node", "nearest")
-        .join(hubs.toDF("nearest", "hub"), "nearest")
-        .join(sets.select("node", "n_shingles", "shingles"), "node")
-        .join(sets.select("node", "shingles").toDF("hub", "hub_shingles"), "hub")
+        contents.join(beside_texts(spokes), "node")
+        .join(contents.toDF("hub", "hub_shingles").hint("merge"), "hub")
+        .withColumn("n_shingles", F.size("shingles").cast("long"))
         .withColumn("side", 2 * F.col("hub") + links.cast("long"))
         .withColumn("label", F.when(_is_core("side"), F.col("hub")).otherwise(F.col("node")))
         .select("node", "n_shingles", "side", "label")
@@ -193,7 +195,6 @@ def _tile_links(
         .join(sides, "side")
         .join(sides.toDF("host", "n_host_blocks"), "host")
         .join(placed.select("node", "label"), "node")
-        .join(sets.select("node", "shingles"), "node")
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("n_host_blocks") - 1)))
     )
     own = F.xxhash64("side", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
@@ -207,23 +208,26 @@ def _tile_links(
 
     tile = F.xxhash64(F.least(own, visited), F.greatest(own, visited))
     return (
-        visits.select(tile.alias("tile"), (own < visited).alias("is_first"), "label", "shingles")
+        sets.select("node", "shingles")
+        .join(beside_texts(visits), "node")
+        .select(tile.alias("tile"), (own < visited).alias("is_first"), "label", "shingles")
         .groupBy("tile")
         .applyInArrow(link, "node long, other long")
     )
 
 
-def _label(sketched: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _label(sketched: DataFrame, sets: DataFrame, components: DataFrame, stage: Stage) -> DataFrame:
     """Every document with the key of the `first` document of its component, and their number."""
     nodes = sets.select("node", "set_id")
     roots = components.join(nodes, "node").join(nodes.toDF("component", "root_id"), "component")
-    grouped = (
+    grouped = stage(
         sketched.where("n_shingles > 0")
         .join(roots.select("set_id", "root_id"), "set_id", "left")
         .select("doc_key", "n_shingles", F.coalesce("root_id", "set_id").alias("group"))
     )
     first = F.min(F.struct(F.isnull("doc_key.doc_id"), "doc_key"))["doc_key"].alias("first")
-    groups = grouped.groupBy("group").agg(first, F.count("*").alias("component_size"))
+    # Read back from a table, the groups join in a way that lets Spark split a large one.
+    groups = stage(grouped.groupBy("group").agg(first, F.count("*").alias("component_size")))
     wordless = sketched.where("n_shingles = 0").select(
         "doc_key", "n_shingles", F.col("doc_key").alias("first"), F.lit(1).alias("component_size")
     )
