@@ -45,6 +45,12 @@ def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches, one by one."""
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 

@@ -4,34 +4,35 @@ Ids are replaced by their rank in the corpus's frequency order, so that the comm
 single byte of Stream VByte. A data set is a folder of:
 
 - `ids_by_rank.bin`: the token id of each rank, as little-endian 32-bit numbers.
-- `shard-NNNNNN.bin`: documents by ascending `doc_id`, within and across shards, in blocks. A block
-  is its number of documents and the CRC-32 of the rest (32 bits each), a `DOCUMENT` entry for
-  each, and the Stream VByte code of all their ranks.
+- `shard-N.bin`, where N counts the ids before it: documents by ascending `doc_id`, within and across
+  shards, in blocks. A block is its number of documents and the CRC-32 of the rest (32 bits each), a
+  `DOCUMENT` entry for each, and the Stream VByte code of all their ranks.
 - `blocks/`: a Parquet index of the blocks. It is written last, so it marks the set as complete.
 """
 
-import json
-import os
 import struct
 import zlib
-from functools import lru_cache, partial
-from itertools import chain
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetwake.llm import arrays, stream_vbyte
 from fleetwake.llm.columns import id_and_text
-from fleetwake.llm.word_cache import WordCache
+from fleetwake.llm.token_encoder import encoder_for
 from fleetwake.llm.workspace import (
     Batches,
     map_batches,
     new_folder,
+    staging,
     task_input,
     task_output,
     write_table,
@@ -40,7 +41,11 @@ from fleetwake.session import shuffle_partitions
 from fleetwake.sources.files import Location
 
 RANKS_FILE, INDEX_FOLDER = "ids_by_rank.bin", "blocks"
-INDEX_SCHEMA = "shard int, offset long, n_bytes long, start_in_shard long, n_tokens long"
+INDEX_SCHEMA = "file string, offset long, n_bytes long, start long, n_tokens long"
+DRAFT_SCHEMA = (
+    "task long, start long, n_tokens long, documents binary, ids binary,"
+    " counts array<struct<id: long, uses: long>>"
+)
 BLOCK_HEADER = struct.Struct("<II")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
@@ -54,20 +59,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     folder = new_folder(spark, path)
-    texts = id_and_text(docs)
-    counts = map_batches(texts, partial(_count_ids, definition, end_id), "id long, uses long")
-    totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
-    ids_by_rank = totals.sort_by([("uses", "descending"), ("id", "ascending")])["id"].to_numpy()
-    (folder / RANKS_FILE).write_bytes(ids_by_rank.astype("<u4").tobytes())
-    rank_by_id = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
-    rank_by_id[ids_by_rank] = np.arange(len(ids_by_rank))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    blocks = map_batches(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order),
-        partial(_write_shard, str(folder), definition, end_id, rank_by_id),
-        INDEX_SCHEMA,
-    )
-    write_table(blocks, folder / INDEX_FOLDER)
+    in_order = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    with staging(spark) as stage:
+        # Ranks are known only when all is encoded, so the ids wait in a compressed draft.
+        drafts = stage(map_batches(in_order, partial(_draft, definition, end_id), DRAFT_SCHEMA))
+        uses = drafts.select(F.inline("counts")).groupBy("id").agg(F.sum("uses").alias("uses"))
+        ranked = uses.toArrow().sort_by([("uses", "descending"), ("id", "ascending")])
+        ids_by_rank = ranked["id"].to_numpy().astype("<u4")
+        (folder / RANKS_FILE).write_bytes(ids_by_rank.tobytes())
+        sizes = dict(sorted(drafts.groupBy("task").agg(F.sum("n_tokens")).collect()))
+        task_starts = dict(zip(sizes, arrays.offsets_of([*sizes.values()]).tolist()))
+        write = partial(_write_shards, str(folder), ids_by_rank, task_starts)
+        write_table(map_batches(drafts.drop("counts"), write, INDEX_SCHEMA), folder / INDEX_FOLDER)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -79,115 +83,69 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     folder = Location.at(spark, path)
     ids_by_rank = np.frombuffer((folder / RANKS_FILE).read_bytes(), "<u4")
     blocks = spark.read.schema(INDEX_SCHEMA).parquet(str(folder / INDEX_FOLDER))
-    # This window sees one row for each task that wrote, not one for each block or document.
-    before = F.sum("in_shard").over(Window.orderBy("shard")) - F.col("in_shard")
-    shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("in_shard"))
-    placed = blocks.join(shards.select("shard", before.alias("before")), "shard").select(
-        "shard", "offset", "n_bytes", (F.col("before") + F.col("start_in_shard")).alias("start")
-    )
     return map_batches(
-        placed.repartition(shuffle_partitions(spark), "shard", "offset"),
+        blocks.repartition(shuffle_partitions(spark), "start"),
         partial(_read_blocks, str(folder), ids_by_rank, with_ids),
         "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids,
     )
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> WordCache:
-    """One encoder per Python worker, so that its tasks share what they have seen."""
-    # Spark already gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        ids = []
-        for at in range(0, len(words), 4096):
-            some = words[at : at + 4096].cast(pa.string()).to_pylist()
-            ids += [found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    if _splits_at_blanks(json.loads(definition)):
-        return WordCache(_blanks_after_words, encode_words)
-    return WordCache(lambda data: np.zeros(len(data), bool), encode_words)
-
-
-def _splits_at_blanks(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, which encodes each word on its own anyway."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
-            or token["content"] != token["content"].strip()
-            for token in definition.get("added_tokens", [])
-        )
-    )
-
-
-def _blanks_after_words(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds after a visible ASCII character or a Latin, Greek or Cyrillic letter."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xD3)
-    blank = (data == 0x20) | (data == 0x0A)
-    blank[1:] &= visible[:-1]
-    return blank
-
-
-def _count_ids(definition: Broadcast, end_id: int, batches: Batches) -> Batches:
-    uses = np.zeros(end_id + 1, np.int64)
+def _draft(definition: Broadcast, end_id: int, batches: Batches) -> Batches:
+    """A row for each block, with its plain ids and its `start` among those of its task."""
+    start = 0
     for batch in batches:
-        seen = np.bincount(encoder_for(definition.value).encode(batch["text"])[0], minlength=len(uses))
-        seen[: len(uses)] += uses
-        seen[end_id] += len(batch)
-        uses = seen
-    yield pa.record_batch({"id": np.flatnonzero(uses), "uses": uses[uses > 0]})
-
-
-def _shard_path(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:06d}.bin"
+        ids, offsets = encoder_for(definition.value).encode(batch["text"])
+        ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
+        documents = np.empty(len(batch), DOCUMENT)
+        documents["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
+        documents["has_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+        documents["n_tokens"] = np.diff(offsets) + 1
+        uses = np.bincount(ids)
+        counts = pa.StructArray.from_arrays([np.flatnonzero(uses), uses[uses > 0]], ["id", "uses"])
+        yield pa.record_batch(
+            {
+                "task": [TaskContext.get().partitionId()],
+                "start": [start],
+                "n_tokens": [len(ids)],
+                "documents": [documents.tobytes()],
+                "ids": [zstandard.compress(stream_vbyte.encode(ids), 1)],
+                "counts": arrays.list_column(counts, np.array([0, len(counts)])),
+            }
+        )
+        start += len(ids)
 
 
-def _write_shard(
-    folder: str, definition: Broadcast, end_id: int, rank_by_id: np.ndarray, batches: Batches
+def _write_shards(
+    folder: str, ids_by_rank: np.ndarray, task_starts: dict[int, int], batches: Batches
 ) -> Batches:
-    if (first := next(batches, None)) is None:
-        return
-    task, start = TaskContext.get(), 0
-    with task_output(_shard_path(folder, task.partitionId()), task.taskAttemptId()) as shard:
-        for batch in chain([first], batches):
-            ids, offsets = encoder_for(definition.value).encode(batch["text"])
-            ids = np.insert(ids, offsets[1:], end_id)
-            block = _block(batch["doc_id"], np.diff(offsets) + 1, rank_by_id[ids])
-            yield pa.record_batch(
-                {
-                    "shard": pa.array([task.partitionId()], pa.int32()),
-                    "offset": [shard.tell()],
-                    "n_bytes": [shard.write(block)],
-                    "start_in_shard": [start],
-                    "n_tokens": [len(ids)],
-                }
-            )
-            start += len(ids)
-
-
-def _block(doc_ids: pa.Array, lengths: np.ndarray, ranks: np.ndarray) -> bytes:
-    documents = np.empty(len(lengths), DOCUMENT)
-    documents["doc_id"] = doc_ids.fill_null(0).to_numpy()
-    documents["has_id"] = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-    documents["n_tokens"] = lengths
-    body = documents.tobytes() + stream_vbyte.encode(ranks)
-    return BLOCK_HEADER.pack(len(documents), zlib.crc32(body)) + body
+    rank_by_id = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
+    rank_by_id[ids_by_rank] = np.arange(len(ids_by_rank))
+    for name, drafts in groupby(_placed(batches, task_starts), itemgetter("file")):
+        with task_output(f"{folder}/{name}", TaskContext.get().taskAttemptId()) as shard:
+            for draft in drafts:
+                ids = stream_vbyte.decode(zstandard.decompress(draft["ids"]), draft["n_tokens"])
+                body = draft["documents"] + stream_vbyte.encode(rank_by_id[ids])
+                n_documents = len(draft["documents"]) // DOCUMENT.itemsize
+                block = BLOCK_HEADER.pack(n_documents, zlib.crc32(body)) + body
+                place = {"file": name, "offset": shard.tell(), "n_bytes": shard.write(block)}
+                tokens = {"start": draft["start"], "n_tokens": draft["n_tokens"]}
+                yield pa.RecordBatch.from_pylist([place | tokens])
+
+
+def _placed(batches: Batches, task_starts: dict[int, int]) -> Iterator[dict]:
+    """The drafts with their `start` among all ids, and one `file` for each unbroken run of them."""
+    name = end = None
+    for draft in arrays.records(batches):
+        start = task_starts[draft["task"]] + draft["start"]
+        if start != end:
+            name = f"shard-{start:016d}.bin"
+        end = start + draft["n_tokens"]
+        yield draft | {"start": start, "file": name}
 
 
 def _read_blocks(folder: str, ids_by_rank: np.ndarray, with_ids: bool, batches: Batches) -> Batches:
-    for place in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with task_input(path := _shard_path(folder, place["shard"])) as shard:
+    for place in arrays.records(batches):
+        with task_input(path := f"{folder}/{place['file']}") as shard:
             block = memoryview(shard.read_at(place["n_bytes"], place["offset"]))
         (n_documents, checksum), body = BLOCK_HEADER.unpack_from(block), block[BLOCK_HEADER.size :]
         if zlib.crc32(body) != checksum:
