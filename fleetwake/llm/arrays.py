@@ -31,7 +31,7 @@ def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    buffers = [None, *map(pa.py_buffer, (offsets.astype(np.int32), np.ascontiguousarray(data)))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -117,7 +117,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.R
 def over_windows(
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int
 ) -> np.ndarray:
-    """One value for each `width` values in a row, made by combining ever wider, overlapping parts."""
+    """One value for each `width` values in a row, from ever wider, overlapping parts."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -1,9 +1,9 @@
 """A BM25 inverted index that finds all entries above a threshold, by block-max WAND.
 
-Blocks are ranges of entry numbers, the same for every term. Summing a query's block maxima rules out
-most blocks at once (Dimopoulos, Nepomnyachiy and Suel, 2013). In the others, WAND cursors skip to
-the first entry whose bounds reach the threshold (Ding and Suel, 2011). All queries of a batch move
-in step, so the work stays in NumPy.
+Blocks are ranges of entry numbers, the same for every term. Summing a query's block maxima rules
+out most blocks at once (Dimopoulos, Nepomnyachiy and Suel, 2013). In the others, WAND cursors skip
+to the first entry whose bounds reach the threshold (Ding and Suel, 2011). All queries of a batch
+move in step, so the work stays in NumPy.
 """
 
 from collections.abc import Iterator, Sequence
@@ -51,7 +51,7 @@ class Bm25Index:
         self._first_section = offsets_of(self._n_sections)
 
     def search(self, query: np.ndarray, term: np.ndarray, min_share: float) -> Hits:
-        """Every query, entry and score of `min_share` or more, from distinct pairs sorted by query."""
+        """Each query, entry and score of `min_share` up, from distinct pairs sorted by query."""
         first = np.flatnonzero(changes(query))
         edges = np.append(first, len(query))
         cost = np.add.reduceat(self._n_sections[term], first) + self._n_blocks
@@ -93,7 +93,8 @@ class Bm25Index:
             wanted = self._postings[at[behind]] - entry[behind] + target[group[behind]]
             at[behind] = np.searchsorted(self._postings, wanted)
             end = self._section_offsets[section + 1]
-            there = np.flatnonzero((at < end) & (self._entry.take(at, mode="clip") == target[group]))
+            on_pivot = self._entry.take(at, mode="clip") == target[group]
+            there = np.flatnonzero((at < end) & on_pivot)
             score = np.bincount(group[there], self._weight[at[there]], len(first))
             yield lanes[score >= threshold], target[score >= threshold], score[score >= threshold]
             at[there] += 1

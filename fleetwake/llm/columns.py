@@ -26,7 +26,8 @@ def doc_key() -> Column:
 def beside_texts(findings: DataFrame) -> DataFrame:
     """Mark narrow rows for a join with texts, or with rows as wide.
 
-    They grow with the corpus, so they are never broadcast, and hashing them saves sorting the texts.
+    They grow with the corpus, so they are never broadcast, and hashing them saves sorting the
+    texts.
     """
     return findings.hint("shuffle_hash")
 
@@ -47,7 +48,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once. Inside a lambda, Spark would repeat it per element."""
+    """`body(value)`, with `value` computed once, not again for each element of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -64,6 +65,7 @@ def running_totals(numbers: Column) -> Column:
 
     def scan(bound: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int"))
-        return F.aggregate(F.transform(passes, lambda p: F.pow(2, p).cast("int")), bound, add_earlier)
+        distances = F.transform(passes, lambda number: F.pow(2, number).cast("int"))
+        return F.aggregate(distances, bound, add_earlier)
 
     return bind(numbers, scan)

@@ -1,8 +1,9 @@
 """Finds the documents that give away a benchmark's test items.
 
 The items go into a BM25 index, which every task gets. Each passage of each document is a query for
-all items that score above a threshold. That is only a likeness of vocabulary, so each retrieved item
-is then verified: how much of its question, and of its answer, does the document hold word for word?
+all items that score above a threshold. That is only a likeness of vocabulary, so each retrieved
+item is then verified: how much of its question, and of its answer, does the document hold word for
+word?
 """
 
 import re
@@ -24,8 +25,8 @@ from fleetwake.llm.word_cache import WordCache
 from fleetwake.llm.workspace import Batches, equip_executors, map_batches, store
 from fleetwake.operators.joins import measured_bytes, stack
 
-# A term is a run of letters and digits, or one character of a script that is written without spaces.
-UNSPACED = "฀-๿぀-ヿ㐀-鿿"
+# A term is a run of letters and digits, or one character of Thai, kana or Han, which use no spaces.
+UNSPACED = "\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 TERM = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 # Entries have at most this many terms. Passages have twice as many and overlap by half, so that
 # every copy of an entry lies whole in one of them.
@@ -90,7 +91,8 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()
 ) -> DataFrame:
     """The rows of `docs` that leak no item."""
-    return with_keys(docs, find_leaks(docs, benchmark, criteria).select("doc_key").distinct(), "anti")
+    leaking = find_leaks(docs, benchmark, criteria).select("doc_key").distinct()
+    return with_keys(docs, leaking, "anti")
 
 
 def terms_of(text: str) -> list[str]:
@@ -113,7 +115,7 @@ class LeakFinder:
         self._index = Bm25Index(entries, len(self._numbers)) if entries else None
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """The row of the text, the item's id, its best score and its two overlaps, for each leak."""
+        """For each leak: the row of the text, the item's id, its best score and its overlaps."""
         if self._index is None:
             return
         terms, offsets = self._words.encode(texts)
@@ -138,7 +140,7 @@ class LeakFinder:
         n_halves = -(-lengths // ENTRY_TERMS)
         row_of_half, place = arrays.owners(n_halves), arrays.ranges(0, n_halves)
         half = arrays.owners(np.minimum(ENTRY_TERMS, lengths[row_of_half] - place * ENTRY_TERMS))
-        # A passage has the number of its first half. A text's last half begins one only if it is alone.
+        # A passage has the number of its first half. A text's last half begins one only if alone.
         halves = np.arange(len(place))
         as_second = halves - (place > 0)
         as_first = np.where(place + 1 < n_halves[row_of_half], halves, as_second)
@@ -155,7 +157,7 @@ class LeakFinder:
 
     def _number(self, text: str) -> np.ndarray:
         numbers = self._numbers
-        return np.array([numbers.setdefault(term, len(numbers)) for term in terms_of(text)], np.int32)
+        return np.int32([numbers.setdefault(term, len(numbers)) for term in terms_of(text)])
 
     @cached_property
     def _words(self) -> WordCache:

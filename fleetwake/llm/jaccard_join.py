@@ -36,21 +36,28 @@ SKETCH_SCHEMA = (
 )
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Each document's `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     Words end at ASCII white space, and A to Z count as lower case. A text with fewer words than a
-    shingle is one shingle. Documents link if the Jaccard similarity of their sets of shingles, which
-    are compared as 64-bit hashes, reaches `threshold`. A component's id is the least `doc_id` that
-    links connect; it is null only if all of them are. A null or wordless text links with nothing,
-    while other repeated rows link with each other.
+    shingle is one shingle. Documents link if the Jaccard similarity of their sets of shingles,
+    which are compared as 64-bit hashes, reaches `threshold`. A component's id is the least `doc_id`
+    that links connect; it is null only if all of them are. A null or wordless text links with
+    nothing, while other repeated rows link with each other.
     """
     return _components(docs, shingle_words, threshold).select(
-        "doc_key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"
+        "doc_key.doc_id",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        "component_size",
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """One row of `docs` for each of their `jaccard_components`: the one with the least id.
 
     The text's hash decides between rows with that id. Of rows equal in id and text, any one stays.

@@ -95,7 +95,7 @@ def _term_weights(texts: DataFrame, key: str) -> DataFrame:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    wording = F.replace(F.regexp_replace("text", COPYRIGHT_CLAIM, " "), F.lit("licence"), F.lit("license"))
+    wording = F.regexp_replace(F.regexp_replace("text", COPYRIGHT_CLAIM, " "), "licence", "license")
     words = F.regexp_extract_all(wording, F.lit(r"[\p{L}\p{N}]+"), 0)
     terms = texts.select(key, F.explode(bind(words, with_pairs)).alias("term"))
     return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -127,7 +127,7 @@ def _best_matches(
 
 
 def cosines(passages: DataFrame, templates: DataFrame, stage: Stage = store) -> DataFrame:
-    """The `similarity` of each `passage` to each template, by `license`, that shares a term with it.
+    """The `similarity` of each `passage` to each `license` template that shares a term with it.
 
     A term is as rare as the licences that use it are few; one that none uses is rarest, and only
     lengthens the passage's vector.
@@ -145,7 +145,7 @@ def cosines(passages: DataFrame, templates: DataFrame, stage: Stage = store) ->
         return (
             terms.join(users, "term", "left")
             .groupBy(key)
-            .agg(F.sqrt(F.sum(weight * weight)).alias("norm"), F.collect_list(entry).alias("entries"))
+            .agg(F.sqrt(F.sum(weight**2)).alias("norm"), F.collect_list(entry).alias("entries"))
             .select(key, "norm", F.inline("entries"))
             .select(key, "term", (F.col("weight") / F.col("norm")).alias(f"{key}_weight"))
         )

@@ -2,8 +2,8 @@
 
 Every shingle is XORed into one place of a sketch. Shingles that two sets share cancel out, so the
 number of places in which their sketches differ, their Hamming distance, is never more than the size
-of their symmetric difference. With places of 64 bits, called segments, an equal place is rare enough
-to join on. With places of one bit, the distance is cheap to count.
+of their symmetric difference. With places of 64 bits, called segments, an equal place is rare
+enough to join on. With places of one bit, the distance is cheap to count.
 """
 
 from collections.abc import Iterator
@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def banded_sketches(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> pa.Array:
-    """For each set, a `limit` and the `keys` of its segments in each band where it may find a partner.
+    """For each set, a `limit` and the `keys` of its segments in each band of a possible partner.
 
     Two similar sets meet in the band of the smaller, and differ there in at most `limit` segments.
     There are a quarter more than the `limit + 1` that the pigeonhole principle needs, so that the
@@ -75,7 +75,11 @@ def bit_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(
-    shingles: np.ndarray, offsets: np.ndarray, side: np.ndarray, label: np.ndarray, threshold: Fraction
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    side: np.ndarray,
+    label: np.ndarray,
+    threshold: Fraction,
 ) -> Iterator[tuple[int, int]]:
     """Verified pairs of rows that connect all that the similar pairs connect, and no more pairs.
 
@@ -110,6 +114,7 @@ def _places(shingles: np.ndarray, offsets: np.ndarray, widths: np.ndarray) -> np
 
 
 def _parities(shingles: np.ndarray, offsets: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    edges = arrays.offsets_of(np.bincount(_places(shingles, offsets, widths), minlength=widths.sum()))
+    sizes = np.bincount(_places(shingles, offsets, widths), minlength=widths.sum())
+    edges = arrays.offsets_of(sizes)
     so_far = np.append(np.uint64(0), np.bitwise_xor.accumulate(shingles))[edges]
     return so_far[1:] ^ so_far[:-1]

@@ -83,7 +83,7 @@ class Segmenter:
     def _relax(
         self, start: np.ndarray, piece: np.ndarray, steps: np.ndarray, n_bytes: int
     ) -> np.ndarray:
-        """The last piece of the best path to each position. A step has one position of each word."""
+        """The last piece of the best path to each position. A step has one place of each word."""
         best = np.full(n_bytes + 1, -np.inf)
         last_piece = np.zeros(n_bytes + 1, np.int64)
         end = start + self._lengths[piece]
@@ -103,7 +103,8 @@ class Segmenter:
         verdict = self._verdicts[pair % VERDICT_SLOTS]
         if len(unknown := np.flatnonzero(verdict >> 1 != pair)):
             asked, asked_as = np.unique(pair[unknown], return_inverse=True)
-            found = asked << 1 | self._model.merges.stay_apart(*np.divmod(asked, len(self._lengths)))
+            apart = self._model.merges.stay_apart(*np.divmod(asked, len(self._lengths)))
+            found = asked << 1 | apart
             self._verdicts[asked % VERDICT_SLOTS] = found
             verdict[unknown] = found[asked_as]
         return verdict & 1 == 1

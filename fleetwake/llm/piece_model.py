@@ -25,8 +25,8 @@ class Merges:
     """How byte-pair encoding builds each piece from its characters.
 
     After `k` merges, piece `p` begins with the piece `first[p, k]` and ends with `last[p, k]`, and
-    its next merge has `next_score[p, k]`. `pairs` lists in order the two pieces that make any third,
-    as `left * n_pieces + right`, and `pair_scores` the score of that third.
+    its next merge has `next_score[p, k]`. `pairs` lists in order the two pieces that make any
+    third, as `left * n_pieces + right`, and `pair_scores` the score of that third.
     """
 
     first: np.ndarray
@@ -75,7 +75,8 @@ class PieceModel:
     def load(cls, path: str) -> "PieceModel":
         """Read a lossless BPE or unigram model: one with byte fallback and no normalisation."""
         model = _message(Path(path).read_bytes())
-        trainer, normalizer = (_last_values(b"".join(model[part])) for part in (TRAINER, NORMALIZER))
+        trainer = _last_values(b"".join(model[TRAINER]))
+        normalizer = _last_values(b"".join(model[NORMALIZER]))
         entries = [_last_values(entry) for entry in model[PIECES]]
         texts = [entry[PIECE_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries]
         scores = [struct.unpack("<f", entry.get(PIECE_SCORE, bytes(4)))[0] for entry in entries]
@@ -83,7 +84,7 @@ class PieceModel:
         ids = {texts[i]: i for i, kind in enumerate(kinds) if kind == NORMAL}
         _refuse_unsupported(trainer, normalizer, kinds, ids)
         surfaces = [_surface(text, kind) for text, kind in zip(texts, kinds, strict=True)]
-        byte_ids = sorted((i for i, kind in enumerate(kinds) if kind == BYTE), key=surfaces.__getitem__)
+        byte_ids = [texts.index(f"<0x{byte:02X}>") for byte in range(256)]
         matchable, merges = list(ids.values()), None
         if trainer.get(MODEL_KIND) == BPE:
             matchable, merges = _replay_merges(ids, scores)

@@ -149,9 +149,10 @@ def _with_strengths(described: DataFrame, ranker: Ranker) -> DataFrame:
 
 
 def _quantiles(ranked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each bin that holds a strength, the share of all documents below it and its lower edge."""
+    """For each bin that holds a strength, the share of documents below it and its lower edge."""
     bounded = F.least(F.greatest("strength", F.lit(-MAX_STRENGTH)), F.lit(MAX_STRENGTH))
-    bins = ranked.groupBy(F.round(bounded / BIN_WIDTH).alias("bin")).count().toArrow().sort_by("bin")
+    counts = ranked.groupBy(F.round(bounded / BIN_WIDTH).alias("bin")).count()
+    bins = counts.toArrow().sort_by("bin")
     below = arrays.offsets_of(bins["count"].to_numpy())
     return below[:-1] / below[-1], (bins["bin"].to_numpy() - 0.5) * BIN_WIDTH
 

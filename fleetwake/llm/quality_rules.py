@@ -68,7 +68,8 @@ def judge_quality(
 
     `labels` has `doc_id` and `quality` (1 is good) for a random holdout of the documents. A null
     stratum is one of its own. A stratum with too few labels for the guarantee has no level, and
-    only the base checks apply to it. Null and empty texts fail those. Repeated rows are judged alike.
+    only the base checks apply to it. Null and empty texts fail those. Repeated rows are judged
+    alike.
     """
     signals = store(text_signals(docs, guarantee.stratum))
     levels = store(calibrate(signals, labels, guarantee))
@@ -112,8 +113,9 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": bind(words, _n_repeated),
     }
+    named = (count.cast("long").alias(name) for name, count in counts.items())
     # Filters stay above a generator. Pushed below it, each would count everything once more.
-    signals = F.inline(F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items()))))
+    signals = F.inline(F.array(F.struct(*named)))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return (
         docs.select(
@@ -129,7 +131,7 @@ def text_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def _n_repeated(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, with no shuffle and no quadratic search."""
+    """Sorting a text's windows puts equal ones side by side, with no shuffle and no search."""
     n_windows = F.size(words) - 2
     windows = F.transform(
         F.slice(words, 1, n_windows),

@@ -1,9 +1,9 @@
 """Incremental secret scans over a content-addressed ledger. Only built-in functions are used.
 
-Every version of every file is reduced to the SHA-256 of its text, its blob. The ledger records which
-versions of which rules have run on a blob and what they found, as places and never as the secrets
-themselves. A scan runs only the pairs of blob and rule version that the ledger lacks, so a text
-that a million paths or commits share is read by each rule once, ever.
+Every version of every file is reduced to the SHA-256 of its text, its blob. The ledger records
+which versions of which rules have run on a blob and what they found, as places and never as the
+secrets themselves. A scan runs only the pairs of blob and rule version that the ledger lacks, so a
+text that a million paths or commits share is read by each rule once, ever.
 """
 
 import hashlib
@@ -37,7 +37,7 @@ class SecretRule:
 
     @property
     def version(self) -> str:
-        """Changes whenever the rule does, so that an edit cannot be mistaken for a finished scan."""
+        """Changes whenever the rule does, so that an edited rule always runs again."""
         definition = f"{self.group}:{self.min_length}:{self.pattern}"
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
@@ -82,10 +82,12 @@ RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]*+-----(?<=PRIVATE KEY-----)(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]*+-----)?",
+        r"-----BEGIN [A-Z ]*+-----(?<=PRIVATE KEY-----)"
+        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]*+-----)?",
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("service_token", r"[gx](?:(?<=g)h[pousr]_[A-Za-z0-9]{36,}|(?<=x)ox[abprs]-[\w-]{10,})"),
+    SecretRule("repository_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("chat_token", r"xox[abprs]-[\w-]{10,}"),
     SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
 )
 
@@ -187,13 +189,14 @@ def _blob() -> Column:
 
 
 def _masked(text: Column, findings: Column) -> Column:
-    """With starts and ends sorted apart, a gap lies wherever the i-th end precedes the next start."""
+    """With starts and ends sorted apart, a gap lies wherever an end precedes the next start."""
     starts = F.concat(F.array(F.lit(0)), F.sort_array(findings["end"]))
     ends = F.concat(findings["start"], F.array(F.length(text)))
 
     def gaps(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.when(start <= end, F.array_join(F.slice(characters, start + 1, end - start), ""))
+            gap = F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.when(start <= end, gap)
 
         return F.zip_with(starts, ends, between)
 

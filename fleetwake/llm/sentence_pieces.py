@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole tables, with no shuffle.
 
-The ids equal those of the `sentencepiece` library, which is not needed here: `piece_model` reads the
-model file and `piece_lattice` does the matching.
+The ids equal those of the `sentencepiece` library, which is not needed here: `piece_model` reads
+the model file and `piece_lattice` does the matching.
 """
 
 from functools import cached_property
@@ -48,15 +48,16 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """The `doc_id` and `text` of rows with `doc_id` and `ids`.
 
-    Null lists, null ids and control ids give no text, and bytes that are no UTF-8 give U+FFFD. An id
-    that the model lacks is an error.
+    Null lists, null ids and control ids give no text, and bytes that are no UTF-8 give U+FFFD. An
+    id that the model lacks is an error.
     """
     equip_executors(encoded.sparkSession)
     codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model))
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.value.decode(batch["ids"])})
+            texts = codec.value.decode(batch["ids"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     ids = F.array_compact(F.col("ids").cast("array<int>")).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
@@ -72,7 +73,8 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         if self._model.dummy_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+            prefixed = pc.binary_join_element_wise("", texts, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         return arrays.list_column(*self._words.encode(texts))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -80,7 +82,7 @@ class PieceCodec:
         data, piece_offsets = arrays.flat_bytes(self._surfaces.take(ids))
         texts = arrays.binary_column(data, piece_offsets[offsets])
         if self._model.dummy_prefix and len(data):
-            first_visible = np.searchsorted(piece_offsets[:-1], piece_offsets[offsets[:-1]], "right") - 1
+            first_visible = piece_offsets[:-1].searchsorted(piece_offsets[offsets[:-1]] + 1) - 1
             prefixed = self._opens_word[ids[first_visible]]
             texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         try:

@@ -53,10 +53,10 @@ HASHED_BYTES = 32 << 10
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """Cut from each text every UTF-8 byte that lies in a string of `min_bytes` found twice.
 
-    Returns `doc_id`, `n_bytes`, the removed `spans` (`start`, exclusive `end`) and the `kept` bytes,
-    which may break off within a character. All occurrences go, also those that overlap or lie in
-    one text, and so repeated rows remove each other. No match runs from one text into another.
-    Null, empty and short texts have no spans.
+    Returns `doc_id`, `n_bytes`, the removed `spans` (`start`, exclusive `end`) and the `kept`
+    bytes, which may break off within a character. All occurrences go, also those that overlap or
+    lie in one text, and so repeated rows remove each other. No match runs from one text into
+    another. Null, empty and short texts have no spans.
     """
     if not 1 <= min_bytes <= MAX_THRESHOLD:
         raise ValueError(f"min_bytes must be between 1 and {MAX_THRESHOLD}.")
@@ -145,7 +145,7 @@ def _cut_regions(window: int, batches: Batches) -> Batches:
         n_regions += len(row)
         if n_regions >> REGION_BITS:
             raise OverflowError("Too much text for one task; raise spark.sql.shuffle.partitions.")
-        cuts = zip(row.tolist(), start.tolist(), (start + length + window - 1).tolist(), strict=True)
+        cuts = zip(row, start, start + length + window - 1, strict=True)
         yield pa.record_batch(
             {
                 "doc_key": batch["doc_key"].take(row),
@@ -167,7 +167,7 @@ def _seed_ranks(regions: DataFrame, depth: int, stage: Stage) -> DataFrame:
     kinds = stage(_merged(pieces, "bucket", "piece")).withColumn("kind", kind)
     crowded = stage(kinds.groupBy("bucket").count().where(F.col("count") > MAX_BUCKET_PIECES))
     ranked = map_batches(
-        kinds.join(crowded, "bucket", "left_anti").repartition("bucket").sortWithinPartitions("bucket"),
+        kinds.join(crowded, "bucket", "anti").repartition("bucket").sortWithinPartitions("bucket"),
         partial(_rank_pieces, depth),
         "bucket long, kind long, offset long, new_rank long, new_length long",
     )
@@ -217,7 +217,8 @@ def _paired(ranks: DataFrame, offset: int) -> DataFrame:
     def pair(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "region"):
             runs = Runs(*arrays.numbers(batch, "region", "position", "length", "rank"))
-            yield pa.record_batch([*pair_ranks(runs, offset)], ["position", "length", "rank", "gap"])
+            pairs = pair_ranks(runs, offset)
+            yield pa.record_batch(list(pairs), ["position", "length", "rank", "gap"])
 
     in_text_order = ranks.repartition(_region()).sortWithinPartitions("position")
     return map_batches(
@@ -304,7 +305,7 @@ def _without(text: Column, spans: Column) -> Column:
     def rest(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
         ends = F.concat(spans["start"], F.array(F.length(data).cast("long")))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
     return bind(text, rest)

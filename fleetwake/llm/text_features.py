@@ -30,7 +30,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     n_bytes, n_words, n_lines = map(np.diff, (offsets, word_offsets, line_offsets))
     n_triples = np.maximum(n_words - 2, 0)
     triples = arrays.over_windows(arrays.hash_pair, words, 3)
-    byte_counts = np.array([np.bincount(own, minlength=256) for own in np.split(data, offsets[1:-1])])
+    own_bytes = np.split(data, offsets[1:-1])
+    byte_counts = np.array([np.bincount(own, minlength=256) for own in own_bytes])
     shares = [
         *(_ratio(byte_counts[:, list(kind)].sum(axis=1), n_bytes) for kind in BYTE_KINDS.values()),
         *_repetition(triples[arrays.ranges(word_offsets[:-1], n_triples)], n_triples),

@@ -54,7 +54,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _blanks_after_words(data: np.ndarray) -> np.ndarray:
-    """Spaces and line feeds after a visible ASCII character or a Latin, Greek or Cyrillic letter."""
+    """Spaces and line feeds after visible ASCII or a Latin, Greek or Cyrillic letter."""
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xD3)
     blank = (data == 0x20) | (data == 0x0A)

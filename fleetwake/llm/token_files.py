@@ -4,7 +4,7 @@ Ids are replaced by their rank in the corpus's frequency order, so that the comm
 single byte of Stream VByte. A data set is a folder of:
 
 - `ids_by_rank.bin`: the token id of each rank, as little-endian 32-bit numbers.
-- `shard-N.bin`, where N counts the ids before it: documents by ascending `doc_id`, within and across
+- `shard-N.bin`, where N counts the ids before it: documents by rising `doc_id`, within and across
   shards, in blocks. A block is its number of documents and the CRC-32 of the rest (32 bits each), a
   `DOCUMENT` entry for each, and the Stream VByte code of all their ranks.
 - `blocks/`: a Parquet index of the blocks. It is written last, so it marks the set as complete.

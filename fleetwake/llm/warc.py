@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetwake.llm import arrays
 from fleetwake.llm.workspace import (
     BATCH_BYTES,
     Batches,
@@ -47,7 +48,7 @@ RECORD_SCHEMA = (
     " payload binary"
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# The punctuation that a URI may hold. Anything else is percent-encoded, so no URL can break a header.
+# The punctuation that a URI may hold. All else is percent-encoded, so no URL can break a header.
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 # One read skips over gaps of up to this size, and stops growing at the second.
 MAX_GAP_BYTES, MAX_READ_BYTES = 64 << 10, 8 << 20
@@ -204,7 +205,9 @@ def _record_id(page: dict, digest: str, date: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 
-def _write_archive(folder: str, date: str, level: int, schema: pa.Schema, batches: Batches) -> Batches:
+def _write_archive(
+    folder: str, date: str, level: int, schema: pa.Schema, batches: Batches
+) -> Batches:
     """Attempts may see their rows in another order, so each writes a file under a name of its own.
 
     Spark commits the index rows of one attempt, and only what the index names is ever read.
@@ -227,7 +230,7 @@ def _write_archive(folder: str, date: str, level: int, schema: pa.Schema, batche
 def _read_records(folder: str, schema: pa.Schema, batches: Batches) -> Batches:
     """The record at each place. Fields that come with the place stand in for the record's own."""
     records, n_bytes = [], 0
-    for place, member in _members(folder, chain.from_iterable(b.to_pylist() for b in batches)):
+    for place, member in _members(folder, arrays.records(batches)):
         record = zlib.decompress(member, wbits=zlib.MAX_WBITS | 16)
         records.append(parse_record(record) | place)
         n_bytes += len(record)

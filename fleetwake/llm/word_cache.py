@@ -44,7 +44,8 @@ class WordCache:
         entry[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         unknown = words.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_words(unknown)]) if len(unknown) else self._ids
+        added = [self._encode_words(unknown)] if len(unknown) else []
+        ids = pa.concat_arrays([self._ids, *added])
         if ids.nbytes + self._words.nbytes + unknown.nbytes <= MAX_CACHE_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return ids.take(entry)

@@ -19,7 +19,8 @@ def prose(seed: object, n_words: int) -> str:
     chance = random.Random(str(seed))
     syllables = "ba de ki lo mu né pra sto tü ven wix zo".split()
     words = ("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(n_words))
-    return "".join(word + chance.choices([" ", ", ", ".\n"], [12, 1, 1])[0] for word in words).strip()
+    spaced = (word + chance.choices([" ", ", ", ".\n"], [12, 1, 1])[0] for word in words)
+    return "".join(spaced).strip()
 
 
 def edited(text: str, seed: object, n_edits: int) -> str:
@@ -37,7 +38,7 @@ def odd_docs() -> list[tuple]:
         (-2, ""),
         (-3, " \t\r\n\x0b"),
         (-4, "one"),
-        (-5, "\x00 NUL, 😀 astral, 漢字 and a no-break  space \n\n end "),
+        (-5, "\x00 NUL, 😀 astral, 漢字 and a\u00a0no-break  space \n\n end "),
         (-6, prose("long", 60_000)),
         (-7, prose("repeated row", 90)),
         (-7, prose("repeated row", 90)),

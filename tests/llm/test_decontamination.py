@@ -75,5 +75,6 @@ def test_questions_and_answers_are_verified_apart(spark):
 
 
 def test_an_empty_benchmark_removes_nothing(spark):
-    docs, benchmark = docs_of(spark, odd_docs()), local_table(spark, [], "item_id long, text string")
+    docs = docs_of(spark, odd_docs())
+    benchmark = local_table(spark, [], "item_id long, text string")
     assert decontaminate(docs, benchmark).count() == docs.count()

@@ -45,7 +45,8 @@ def test_the_signals_are_those_of_plain_python(spark):
     ]
     docs = [(*doc, None) for doc in [*enumerate(texts), *odd_docs()]]
     signals = text_signals(docs_of(spark, docs, ", lang string"))
-    assert_rows(signals.select("doc_id", *BASE_COLUMNS), [(i, *base_signals(t)) for i, t, _ in docs])
+    expected = [(doc_id, *base_signals(text)) for doc_id, text, _ in docs]
+    assert_rows(signals.select("doc_id", *BASE_COLUMNS), expected)
 
 
 def test_the_binomial_tail_is_exact(spark):
@@ -80,6 +81,6 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
 
     kept = keep_quality(docs, labels)
     rejected = {text for text, lang, quality in rows if lang in ("plain", None) and not quality}
-    expected = [row for row in tuples(docs) if row[1] not in rejected and not base_signals(row[1])[-1]]
+    expected = [row for row in tuples(docs) if not (row[1] in rejected or base_signals(row[1])[-1])]
     assert kept.columns == docs.columns
     assert_rows(kept, expected)

@@ -57,7 +57,7 @@ def test_nulls_control_ids_and_broken_bytes_decode_to_defined_text(spark, model,
     word, half_a_letter = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
     lists = [None, [], [1, word, None, word, 2], [word, half_a_letter], [0], [1]]
     encoded = local_table(spark, enumerate(lists), "doc_id long, ids array<int>")
-    texts = ["", "", "word word", "word�", library.decode([0]), ""]
+    texts = ["", "", "word word", "word\ufffd", library.decode([0]), ""]
     assert_rows(decode_pieces(encoded.coalesce(1), model), enumerate(texts))
 
 

@@ -41,7 +41,7 @@ def test_any_numbers_survive_the_coding(values):
 
 
 @examples
-@given(st.lists(st.text() | st.text("as'é1. \n\t \u0085 "), min_size=1, max_size=30))
+@given(st.lists(st.text() | st.text("as'é1. \n\t\u00a0\u0085\u2003"), min_size=1, max_size=30))
 def test_encoding_word_by_word_equals_encoding_whole_texts(byte_bpe, texts):
     encoder, tokenizer = byte_bpe
     ids, offsets = encoder.encode(pa.array(texts))
@@ -61,7 +61,8 @@ def test_shards_hold_every_documents_ids_in_order(spark, tmp_path, vocabulary):
 
     expected = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for i, t in docs]
     assert in_order((row.doc_id, row.ids) for row in rows) == in_order(expected)
-    assert [row.doc_id for row in rows] == [None, None, *sorted(i for i, _ in docs if i is not None)]
+    numbered = sorted(doc_id for doc_id, _ in docs if doc_id is not None)
+    assert [row.doc_id for row in rows] == [None, None, *numbered]
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
     assert all(row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4")) for row in rows)
     assert len(list(Path(path).glob("shard-*"))) > 1

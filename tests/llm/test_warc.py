@@ -1,4 +1,4 @@
-"""WARC archives: the records as written, their index, and reads of byte ranges. Pages are made up."""
+"""WARC archives: the records as written, their index, and range reads. Pages are made up."""
 
 import gzip
 import re
@@ -28,7 +28,7 @@ PAGES = [
     ((0, "http://a.example/0", SHARED), ("http://a.example/0", "response", None)),
     ((0, "http://b.example/0", SHARED), ("http://b.example/0", "revisit", 0)),
     ((None, None, SHARED), (None, "revisit", 0)),
-    ((6, "http://a.example/é\r\nX: 1", SMALL), ("http://a.example/%C3%A9%0D%0AX:%201", "response", None)),
+    ((6, "/é\r\nX: 1", SMALL), ("/%C3%A9%0D%0AX:%201", "response", None)),
     ((7, "", SMALL), ("", "response", None)),
     ((8, None, None), (None, "response", None)),
     ((9, None, ""), (None, "response", None)),
@@ -47,7 +47,7 @@ def archives(spark, tmp_path_factory) -> str:
 
 def test_every_page_comes_back_with_its_whole_payload(spark, archives):
     expected = [
-        (page_id, url, sha256(payload := (html or "").encode()).hexdigest(), kind, original, payload)
+        (page_id, url, sha256(body := (html or "").encode()).hexdigest(), kind, original, body)
         for (page_id, _, html), (url, kind, original) in PAGES
     ]
     assert_rows(read_warc(read_index(spark, archives), archives), expected)
@@ -55,7 +55,8 @@ def test_every_page_comes_back_with_its_whole_payload(spark, archives):
 
 def test_a_selected_revisit_gets_the_payload_of_an_unselected_response(spark, archives):
     selected = read_index(spark, archives).where("url = 'http://a.example/5'")
-    assert tuples(read_warc(selected, archives).select("page_id", "payload")) == [(5, SHARED.encode())]
+    records = read_warc(selected, archives)
+    assert tuples(records.select("page_id", "payload")) == [(5, SHARED.encode())]
 
 
 def test_the_index_tiles_archives_of_well_formed_records(spark, archives):
@@ -92,4 +93,5 @@ def test_the_query_matches_its_sql(spark, tmp_path):
     local_table(spark, rows, COLUMNS).write.parquet(str(tmp_path / "pages.parquet"))
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
-        assert_rows(warc_round_trip(spark, str(tmp_path)), connection.sql(WARC_ROUND_TRIP).fetchall())
+        expected = connection.sql(WARC_ROUND_TRIP).fetchall()
+    assert_rows(warc_round_trip(spark, str(tmp_path)), expected)
