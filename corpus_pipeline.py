@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact, encode.
 
-Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before kept and `sf_dir`
-holds the `labels` and the `benchmark`. All but the last return the columns of `docs`, extra ones
-included. Null and empty texts go in the first stage, and repeated rows in the second. An empty
-table passes through all of them.
+Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before kept and
+`sf_dir` holds the `labels` and the `benchmark`. All but the last return the columns of `docs`,
+extra ones included. Null and empty texts go in the first stage, and repeated rows in the second. An
+empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`. Each reads the table that the one before wrote."""
     docs = read_corpus(spark, sf_dir)
     with staging(spark) as write:
         for _, stage in STAGES[:-1]:
