@@ -6,23 +6,28 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.operators.slices import SLICE, Slices
+from fleetwake.operators.joins import broadcast_if_small, stack
+from fleetwake.operators.slices import SLICE_ROWS_SETTING
 from fleetwake.schemas import PING
+from fleetwake.session import materialize
 
 # Tasks receive the functions below as code, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_PIECE_PINGS = 10_000
+MAX_PIECE_PINGS = 500_000
+# A piece of a track is known by the time, in microseconds, of the ping at which it was split off.
+PIECE = ["truck_id", "day", "split_at"]
+NEVER_SPLIT = -(2**63) + 1
 
 
 def simplify_daily_tracks(pings: DataFrame, tolerance_degrees: float = 0.001) -> DataFrame:
     """The pings needed to draw each truck's day to within a tolerance, on the plane of degrees.
 
-    A day too long for one task is thinned in pieces. That keeps the tolerance, and costs about two
-    extra pings per piece of `MIN_PIECE_PINGS` or more.
+    For a day too long for one task, the first levels of the recursion are aggregations. They split
+    at the very pings at which a task would, so the result does not depend on the size of a piece.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,18 +36,60 @@ def simplify_daily_tracks(pings: DataFrame, tolerance_degrees: float = 0.001) ->
             last = np.append(first[1:], len(pieces)) - 1
             x, y = pieces["longitude"].to_numpy(), pieces["latitude"].to_numpy()
             keep = douglas_peucker(x, y, first, last, tolerance_degrees)
-            yield from pieces.drop_columns("starts_piece").filter(keep).to_batches()
+            yield from pieces.filter(keep).to_batches()
 
-    track = ["truck_id", "day"]
     days = pings.select(*PING, F.to_date("event_ts").alias("day"))
-    slices = Slices(days, track, "event_ts", min_rows=MIN_PIECE_PINGS)
-    return (
-        slices.assign(days)
-        .withColumn("starts_piece", F.row_number().over(slices.window()) == 1)
-        .sortWithinPartitions(*track, SLICE, "event_ts")
-        .select(*PING, "starts_piece")
-        .mapInArrow(thin, pings.select(*PING).schema)
+    in_piece = Window.partitionBy(*PIECE).orderBy("event_ts")
+    pieces = (
+        _fitting_pieces(days.withColumn("split_at", F.lit(NEVER_SPLIT)), tolerance_degrees)
+        .withColumn("starts_piece", F.row_number().over(in_piece) == 1)
+        .sortWithinPartitions(*PIECE, "event_ts")
+        .drop("day")
     )
+    # The ping at a split ends one piece and starts the next.
+    is_own = F.unix_micros("event_ts") != F.col("split_at")
+    return pieces.mapInArrow(thin, pieces.schema).where(is_own).select(*PING)
+
+
+def _fitting_pieces(pieces: DataFrame, tolerance: float) -> DataFrame:
+    """Split each oversized piece at its farthest ping, or keep just its ends if none is far."""
+    limit = max(2, int(pieces.sparkSession.conf.get(SLICE_ROWS_SETTING, None) or MAX_PIECE_PINGS))
+    time, fix = F.unix_micros("event_ts"), F.struct("event_ts", "latitude", "longitude")
+    distance = _distance_from_chord(F.col("first"), F.col("last"))
+    farthest = F.max(F.struct(distance.alias("distance"), (-time).alias("earliness")))
+    split = F.when(farthest["distance"] > tolerance, -farthest["earliness"]).alias("split")
+    is_end = (fix == F.col("first")) | (fix == F.col("last"))
+    homes = F.array(
+        F.when(F.coalesce(time <= F.col("split"), is_end), F.col("split_at")),
+        F.when(time >= F.col("split"), F.col("split")),
+    )
+    fitting = []
+    while True:
+        chords = pieces.groupBy(*PIECE).agg(
+            F.count("*").alias("pings"), F.min(fix).alias("first"), F.max(fix).alias("last")
+        )
+        oversized = materialize(chords.where(F.col("pings") > limit))
+        if oversized.isEmpty():
+            return stack([*fitting, pieces])
+        oversized = broadcast_if_small(oversized)
+        fitting.append(pieces.join(oversized, PIECE, "left_anti"))
+        measured = pieces.join(oversized, PIECE)
+        pieces = materialize(
+            measured.join(measured.groupBy(*PIECE).agg(split), PIECE)
+            .withColumn("split_at", F.explode(F.array_compact(homes)))
+            .select(*pieces.columns)
+        )
+
+
+def _distance_from_chord(first: Column, last: Column) -> Column:
+    """`_distance_to_segment` for the row's position, step for step, so that both round alike."""
+    along_x, along_y = (last[name] - first[name] for name in ("longitude", "latitude"))
+    offset_x, offset_y = (F.col(name) - first[name] for name in ("longitude", "latitude"))
+    projection = offset_x * along_x + offset_y * along_y
+    share = F.zeroifnull(F.try_divide(projection, along_x * along_x + along_y * along_y))
+    share = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    off_x, off_y = offset_x - share * along_x, offset_y - share * along_y
+    return F.sqrt(off_x * off_x + off_y * off_y)
 
 
 def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -92,4 +139,4 @@ def _distance_to_segment(
     squared_length = along_x**2 + along_y**2
     share = (offset_x * along_x + offset_y * along_y) / np.where(squared_length, squared_length, 1)
     share = np.clip(share, 0, 1)
-    return np.hypot(offset_x - share * along_x, offset_y - share * along_y)
+    return np.sqrt((offset_x - share * along_x) ** 2 + (offset_y - share * along_y) ** 2)

@@ -33,14 +33,7 @@ class Slices:
     bounds the sample and everything that is kept or broadcast per slice.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: str,
-        reach: int = 0,
-        min_rows: int = MIN_SLICE_ROWS,
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str, reach: int = 0):
         if reach > SAMPLES_PER_SLICE // 2:
             raise ValueError(f"Slices overlap by at most {SAMPLES_PER_SLICE // 2} rows.")
         self.keys = list(keys)
@@ -49,7 +42,7 @@ class Slices:
         self._most_cuts = 0
 
         total = rows.count()
-        slice_rows = _slice_rows(rows, total, min_rows)
+        slice_rows = _slice_rows(rows, total)
         if total > slice_rows:
             found = self._find_cuts(rows, slice_rows, reach).toArrow()
             self._most_cuts = max(map(len, found["_cuts"]), default=0)
@@ -120,9 +113,10 @@ class Slices:
         return rows
 
 
-def _slice_rows(rows: DataFrame, total: int, min_rows: int) -> int:
+def _slice_rows(rows: DataFrame, total: int) -> int:
     """The size to aim for: a fraction of a shuffle partition, unless the session sets one."""
     spark = rows.sparkSession
     share = total // (SLICES_PER_PARTITION * shuffle_partitions(spark))
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(share, min_rows), MAX_SLICE_ROWS)
+    share = min(max(share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or share
     return max(int(wanted), total // MAX_SLICES)

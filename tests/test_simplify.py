@@ -2,8 +2,11 @@
 
 import math
 from collections import defaultdict
-from itertools import pairwise
 
+import pytest
+
+from fleetwake.operators.simplify import simplify_daily_tracks
+from fleetwake.operators.slices import SLICE_ROWS_SETTING
 from fleetwake.queries.tracks import track_simplification
 from tests.support import run_sql, setting, tuples
 
@@ -45,12 +48,15 @@ def test_whole_days_are_thinned_as_by_the_recursion(spark, sample_dir):
     assert kept == {key: thinned(track) for key, track in stored_tracks(sample_dir).items()}
 
 
-def test_days_cut_into_pieces_keep_their_ends_and_the_tolerance(spark, awkward_dir, tiny_slices):
-    kept = tracks_of(track_simplification(spark, awkward_dir))
-    for key, track in stored_tracks(awkward_dir).items():
-        places = [track.index(fix) for fix in kept[key]]
-        assert (places[0], places[-1]) == (0, len(track) - 1)
-        for start, end in pairwise(places):
-            assert start < end
-            for fix in track[start:end]:
-                assert off_segment(fix, track[start], track[end]) <= TOLERANCE
+@pytest.mark.parametrize("piece_pings", ["20", "150"])
+def test_days_too_long_for_a_task_are_thinned_just_the_same(spark, awkward_dir, piece_pings):
+    with setting(spark, SLICE_ROWS_SETTING, piece_pings):
+        kept = tracks_of(track_simplification(spark, awkward_dir))
+    assert kept == {key: thinned(track) for key, track in stored_tracks(awkward_dir).items()}
+
+
+def test_a_straight_day_keeps_only_its_ends(spark, tiny_slices):
+    pings = spark.range(86_400).selectExpr(
+        "'A' truck_id", "id / 1e4 latitude", "id / 1e3 longitude", "timestamp(id) event_ts"
+    )
+    assert simplify_daily_tracks(pings).count() == 2
