@@ -7,8 +7,7 @@ trucks drive alike in every direction.
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +19,19 @@ from fleetwake.session import materialize
 
 HORIZON_SECONDS = 15 * MINUTE
 COORDINATES = ("latitude", "longitude")
-MIN_EXAMPLES = 50
+# The weights that keep the last velocity, and how many average examples that belief is worth.
+PRIOR_WEIGHTS, PRIOR_EXAMPLES = (1.0, 0.0, 0.0, 0.0), 0.5
 
 
 @dataclass(frozen=True)
 class NextPositionModel:
     """The weights of the `drifts`. Untrained, it keeps the last velocity."""
 
-    weights: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = PRIOR_WEIGHTS
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "NextPositionModel":
+        """Least squares, drawn towards the prior weights, so any number of examples will do."""
         # A degree of longitude is shorter than one of latitude, so its errors count for less.
         lengths = {"latitude": F.lit(1.0), "longitude": F.cos(F.radians("latitude"))}
         per_coordinate = [
@@ -42,13 +43,14 @@ class NextPositionModel:
             for name, length in lengths.items()
         ]
         rows = examples.select(F.inline(F.array(*per_coordinate)))
-        if rows.where(F.col("label") != 0).limit(MIN_EXAMPLES).count() < MIN_EXAMPLES:
-            return cls()
-        regression = LinearRegression(
-            weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-9
-        )
-        fitted = regression.fit(rows.withColumn("features", array_to_vector("drifts")))
-        return cls(tuple(fitted.coefficients.toArray().tolist()))
+        size = len(PRIOR_WEIGHTS)
+        terms = [*(f"drifts[{index}]" for index in range(size)), "label"]
+        sums = (f"zeroifnull(sum(weight * {a} * {b}))" for a in terms[:size] for b in terms)
+        n_rows, *products = rows.selectExpr("count(*)", *sums).first()
+        gram, moments = np.hsplit(np.reshape(products, (size, size + 1)), [size])
+        ridge = PRIOR_EXAMPLES * np.trace(gram) / size / max(n_rows, 1) * np.eye(size)
+        shift = np.linalg.lstsq(gram + ridge, moments[:, 0] - gram @ PRIOR_WEIGHTS)[0]
+        return cls(tuple((PRIOR_WEIGHTS + shift).tolist()))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_latitude` and `predicted_longitude`."""

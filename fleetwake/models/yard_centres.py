@@ -1,73 +1,53 @@
 """Where the yards would best lie: k-means on the pings, starting from where the yards are."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.geo import PLANE, here, squared_degrees
+from fleetwake.functions.geo import here, squared_degrees
 from fleetwake.operators.boxes import box_centres, usable_boxes
-from fleetwake.operators.nearest import nearest
+from fleetwake.operators.joins import BROADCAST_BYTES, measured_bytes
 from fleetwake.session import cached, materialize
 
-INLINE_YARDS = 100
-
 # A spot is a position and the number of pings that it stands for.
 SPOT = ["latitude", "longitude", "pings"]
 
 
 def relocate_yards(
-    pings: DataFrame,
-    geofences: DataFrame,
-    passes: int = 10,
-    reach_degrees: float = 2,
-    inline_yards: int = INLINE_YARDS,
+    pings: DataFrame, geofences: DataFrame, passes: int = 10, reach_degrees: float = 2
 ) -> DataFrame:
     """Move each yard, `passes` times, to the mean of the pings nearest to it on the plane.
 
     Only pings within `reach_degrees` of some yard take part. Ties go to the least id, and a yard
-    without pings stays. Up to `inline_yards` centres become part of the query, so that a pass
-    shuffles no ping. More are matched by a nearest-neighbour join.
+    without pings stays. Every task gets all the centres, so a pass shuffles only sums per yard.
     """
-
-    def assigned(spots: DataFrame, centres: DataFrame) -> DataFrame:
-        few = centres.orderBy("geofence_id").take(inline_yards + 1)
-        fits = 0 < len(few) <= inline_yards
-        return _assign_inline(spots, few) if fits else _assign_by_join(spots, centres)
-
     starts = box_centres(usable_boxes(geofences, "yard"))
+    if measured_bytes(starts) > BROADCAST_BYTES:
+        raise ValueError("There are too many yards to send their centres to every task.")
     spots = pings.select("latitude", "longitude", F.lit(1).alias("pings"))
-    in_reach = assigned(spots, starts).where(F.sqrt("distance") <= reach_degrees)
+    in_reach = _assign(spots, starts).where(F.sqrt("distance") <= reach_degrees)
     centres = starts.withColumn("pings", F.lit(0).cast("bigint"))
     with cached(in_reach.select(*SPOT)) as spots:
         for _ in range(passes):
-            centres = materialize(_move_centres(centres, assigned(spots, centres)))
+            centres = materialize(_move_centres(centres, _assign(spots, centres)))
 
     moved = F.sqrt(squared_degrees(F.col("start"), here()))
     with_start = centres.join(starts.select("geofence_id", here().alias("start")), "geofence_id")
     return with_start.select("geofence_id", *SPOT, moved.alias("moved_degrees"))
 
 
-def _assign_inline(spots: DataFrame, centres: list[Row]) -> DataFrame:
+def _assign(spots: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the `geofence_id` of the first nearest centre, and the squared `distance` to it."""
-    # One SQL string is built in one call to the JVM, where columns would take a dozen per centre.
-    terms = (
-        f"pow(latitude - ({centre.latitude!r}D), 2) + pow(longitude - ({centre.longitude!r}D), 2)"
-        for centre in centres
-    )
-    ids = F.lit([centre.geofence_id for centre in centres]).cast("array<bigint>")
-    position = F.array_position("distances", F.col("distance")).cast("int")
-    return (
-        spots.withColumn("distances", F.expr(f"array({', '.join(terms)})"))
-        .withColumn("distance", F.array_min("distances"))
-        .select(*SPOT, F.element_at(ids, position).alias("geofence_id"), "distance")
-    )
 
+    def choice(centre: Column) -> Column:
+        distance = squared_degrees(here(), centre).alias("distance")
+        return F.struct(distance, centre["geofence_id"].alias("geofence_id"))
 
-def _assign_by_join(spots: DataFrame, centres: DataFrame) -> DataFrame:
-    """Like `_assign_inline`, for any number of centres. Spots in one position are merged."""
-    merged = spots.groupBy("latitude", "longitude").agg(F.sum("pings").alias("pings"))
-    origins = merged.withColumn("spot", F.struct(*SPOT))
-    matched = nearest(origins, "spot", centres, "geofence_id", 1, PLANE)
-    return matched.select("spot.*", "geofence_id", "distance")
+    everywhere = centres.select(F.collect_list(F.struct("geofence_id", "latitude", "longitude")))
+    return (
+        spots.withColumn("centres", everywhere.scalar())
+        .withColumn("nearest", F.array_min(F.transform("centres", choice)))
+        .select(*SPOT, "nearest.geofence_id", "nearest.distance")
+    )
 
 
 def _move_centres(centres: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwake.models.anomalies import score_trackers
-from fleetwake.models.next_position import predict_held_out_positions
+from fleetwake.models.next_position import (
+    NextPositionModel,
+    position_examples,
+    predict_held_out_positions,
+)
 from fleetwake.models.routes import assign_routes, trips_between_places
 from fleetwake.models.site_dwell import predict_dwell
 from fleetwake.models.yard_arrival import predict_held_out_arrivals
@@ -15,7 +20,7 @@ from fleetwake.queries import predictions, predictions_sql
 from fleetwake.queries.shared_sql import NOW, VISITS
 from fleetwake.schemas import BRONZE, TRUCKS
 from fleetwake.session import local_table
-from fleetwake.sources.extracts import read_extract, read_extracts
+from fleetwake.sources.extracts import read_extract
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -104,10 +109,27 @@ def test_an_unseen_site_is_predicted_like_the_fleet(spark):
     assert predicted == pytest.approx({1: 10, 2: 40, 3: 20}, rel=0.05)
 
 
-def test_many_yards_are_relocated_by_join_just_as_few_are_inline(spark, awkward_dir):
-    pings, geofences = read_extracts(spark, awkward_dir, "ping_history", "geofences")
-    by_join = relocate_yards(pings, geofences, passes=2, inline_yards=1)
-    assert_rows(by_join, tuples(relocate_yards(pings, geofences, passes=2)))
+def test_many_yards_move_as_in_plain_k_means(spark):
+    random = np.random.default_rng(0)
+    centres, spots = random.uniform(0, 9, (150, 2)), random.uniform(0, 9, (3000, 2))
+    yards = [(i, "", "yard", lat, lat, lon, lon) for i, (lat, lon) in enumerate(centres.tolist())]
+    pings = pings_of(spark, *(("A", *spot, at(i)) for i, spot in enumerate(spots.tolist())))
+    moved = relocate_yards(pings, boxes_of(spark, *yards), passes=3)
+    for _ in range(3):
+        nearest = ((spots[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        for yard in set(nearest):
+            centres[yard] = spots[nearest == yard].mean(axis=0)
+    expected = [(i, *centre, sum(nearest == i)) for i, centre in enumerate(centres.tolist())]
+    assert_rows(moved.drop("moved_degrees"), expected)
+
+
+def test_the_position_model_learns_from_ten_examples(spark):
+    # Each truck drives on at half of its last speed.
+    steps = list(enumerate([0, 0.01, 0.015]))
+    pings = [(f"T{n}", 41 + step, -87.0, at(minute)) for n in range(10) for minute, step in steps]
+    examples = position_examples(pings_of(spark, *pings))
+    predicted = NextPositionModel.fit(examples).predict(examples).select("predicted_latitude")
+    assert [row[0] for row in predicted.collect()] == pytest.approx([41.015] * 10, abs=2e-4)
 
 
 def test_faulty_trackers_rank_first_but_one_bad_ping_raises_no_alarm(spark):
