@@ -33,12 +33,18 @@ FROM (SELECT *, unnest([1, 10, 100]) AS cells_per_degree FROM ping_history) GROU
 """
 
 COVERAGE_GAPS = f"""
-WITH {LEGS}
+WITH {LEGS},
+driven AS (
+    SELECT * FROM (SELECT *, CASE WHEN usable AND kmh >= 5 THEN kmh END AS pace FROM legs)
+    WINDOW track AS (PARTITION BY truck_id ORDER BY step)
+    QUALIFY kmh BETWEEN 5 AND 200 AND duration <= 270 * 60
+        AND (duration <= 900 OR kmh >= (lag(pace) OVER track + lead(pace) OVER track) / 4)
+)
 SELECT floor(from_lat * 10)::INT AS lat_cell, floor(from_lon * 10)::INT AS lon_cell,
        count(*) AS legs, count(*) FILTER (duration > 900) AS dropouts,
        count(DISTINCT truck_id) FILTER (duration > 900) AS trucks,
        sum(duration) FILTER (duration > 900) AS lost_seconds, dropouts / count(*) AS dropout_share
-FROM legs WHERE kmh BETWEEN 5 AND 200 GROUP BY lat_cell, lon_cell HAVING dropouts > 0
+FROM driven GROUP BY lat_cell, lon_cell HAVING dropouts > 0
 """
 
 GEOFENCE_VISITS = f"WITH {VISITS} SELECT * EXCLUDE (kind) FROM visits"

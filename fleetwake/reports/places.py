@@ -17,7 +17,7 @@ from fleetwake.operators.ordered import (
     with_neighbours,
     with_preceding,
 )
-from fleetwake.operators.tracks import TOP_SPEED_KMH, Leg, along_track, latest_ingest, newest_pings
+from fleetwake.operators.tracks import Leg, along_track, latest_ingest, newest_pings
 from fleetwake.schemas import PING
 from fleetwake.session import materialize
 
@@ -57,19 +57,28 @@ def density_grid(pings: DataFrame, cells_per_degree: Sequence[int] = (1, 10, 100
 
 
 def coverage_gaps(
-    pings: DataFrame, cells_per_degree: int = 10, dropout_minutes: int = 15
+    pings: DataFrame,
+    cells_per_degree: int = 10,
+    dropout_minutes: int = 15,
+    longest_drive_minutes: int = 270,
 ) -> DataFrame:
     """The grid cells in which trucks lose their signal, and how often that happens there.
 
-    A dropout is a leg of over `dropout_minutes` across which the truck kept up a driving speed, so
-    it was not parked and switched off. It counts in the cell where the truck was last heard.
+    A dropout is a leg of over `dropout_minutes` that the truck drove through: it was moving just
+    before and just after, kept up at least half of that pace, and was not unheard for longer than
+    anyone drives without a break. It counts in the cell where the truck was last heard, among the
+    `legs` that trucks drove from there.
     """
     leg, seconds = Leg.leaving(), F.col("seconds")
+    before, after = Leg.arriving(), Leg(F.col("next"), F.col("second_next"))
+    under_way = before.usable() & before.moving() & after.usable() & after.moving()
+    kept_pace = leg.kmh >= (before.kmh + after.kmh) / 4
     dropout = seconds > dropout_minutes * MINUTE
     return (
-        along_track(pings, next=1)
-        .where(leg.moving() & (leg.kmh <= TOP_SPEED_KMH))
+        along_track(pings, previous=-1, next=1, second_next=2)
         .withColumn("seconds", leg.seconds)
+        .where(leg.moving() & leg.usable(longest_drive_minutes * MINUTE))
+        .where(~dropout | (under_way & kept_pace))
         .groupBy(
             grid_cell("latitude", cells_per_degree).alias("lat_cell"),
             grid_cell("longitude", cells_per_degree).alias("lon_cell"),
