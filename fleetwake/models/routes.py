@@ -23,7 +23,7 @@ SIGNATURE_SIZE = 24
 
 def trips_between_places(pings: DataFrame, geofences: DataFrame) -> DataFrame:
     """Each unbroken drive from one yard or site to another, with the `signature` of its path."""
-    placed = BoxGrid(geofences, *PLACE_KINDS).with_place(pings.select(*PING))
+    placed = materialize(BoxGrid(geofences, *PLACE_KINDS).with_place(pings.select(*PING)))
     leg, left, place = Leg.arriving(), F.col("previous.place"), F.col("place")
     legs = (
         with_neighbours(placed, ["truck_id"], "event_ts", [*FIX, "place"], previous=-1)

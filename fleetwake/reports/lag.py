@@ -21,9 +21,12 @@ def lag_per_run(pings: DataFrame) -> DataFrame:
         F.count_distinct("truck_id").alias("trucks"),
         F.count_if(lag < 0).alias("ahead_pings"),
         F.count_if(arrived_late()).alias("late_pings"),
+        F.min(lag).alias("min_lag"),
+        F.max(lag).alias("max_lag"),
     )
-    percents = {"min_lag": 0, "median_lag": 50, "p95_lag": 95, "max_lag": 100}
-    return counts.join(exact_percentiles(lags, ["_ingested_at"], "lag", percents), "_ingested_at")
+    percents = {"median_lag": 50, "p95_lag": 95}
+    middles = exact_percentiles(lags, ["_ingested_at"], "lag", percents)
+    return counts.join(middles, "_ingested_at").select(*counts.columns[:-1], *percents, "max_lag")
 
 
 def missed_runs(pings: DataFrame, every_minutes: int = 15) -> DataFrame:
