@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwake import queries
 from fleetwake.plans import repairs
 from fleetwake.plans.job import run_continuously, run_job
-from fleetwake.plans.layout import SILVER_BY_TRUCK, cluster_by_truck
+from fleetwake.plans.layout import cluster_by_truck
 from fleetwake.plans.migrations import migrate, promote_rescued_number
 from fleetwake.plans.roster import create_live_view, merge_roster
 from fleetwake.reports.fleet import position_listing
@@ -22,7 +22,7 @@ from fleetwake.schemas import ROSTER_EDITS
 from fleetwake.session import build_session
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.roster import read_roster
-from fleetwake.sources.streams import stream_parquet
+from fleetwake.sources.streams import BatchCap, stream_parquet
 from fleetwake.streaming.bronze import run_bronze
 from fleetwake.streaming.feed_monitors import BoundedDedupe, LagIncidents, RejectRate
 from fleetwake.streaming.gold import run_gold
@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: Namespace) -> None:
     """Take everything new from the landing folder through to Gold, then stop."""
     env = _environment(options)
-    run_job(env, read_roster(env.spark, options.roster) if options.roster else None)
+    run_job(env, read_roster(env.spark, options.roster) if options.roster else None, _cap(options))
     if not options.no_counts:
         print(json.dumps(layer_sizes(env)))
 
@@ -68,7 +68,7 @@ def _run(options: Namespace) -> None:
 def _follow(options: Namespace) -> None:
     """Keep all three streams running on a timer until one fails or the process is stopped."""
     env = _environment(options)
-    with run_continuously(env, options.every):
+    with run_continuously(env, options.every, _cap(options)):
         env.spark.streams.awaitAnyTermination()
 
 
@@ -97,21 +97,21 @@ def _edits(options: Namespace) -> None:
 def _bronze(options: Namespace) -> None:
     """Run only the ingest of landed files."""
     env = migrate(_environment(options))
-    run_bronze(env, options.max_files, options.max_bytes)
+    run_bronze(env, _cap(options))
     print(json.dumps(layer_sizes(env, "bronze")))
 
 
 def _silver(options: Namespace) -> None:
     """Run only the cleaning of new Bronze rows."""
     env = migrate(_environment(options))
-    run_silver(env, env.bronze.stream(options.max_files, options.max_bytes))
+    run_silver(env, cap=_cap(options))
     print(json.dumps(layer_sizes(env, "silver", "quarantined")))
 
 
 def _gold(options: Namespace) -> None:
     """Run only the update of current positions."""
     env = migrate(_environment(options))
-    run_gold(env, env.silver.stream(options.max_files, options.max_bytes))
+    run_gold(env, cap=_cap(options))
     print(json.dumps(layer_sizes(env, "gold")))
 
 
@@ -139,6 +139,11 @@ def _roll_back(options: Namespace) -> None:
     repairs.roll_back_loads(_environment(options), F.to_date("_ingested_at") == options.day)
 
 
+def _add_rule(options: Namespace) -> None:
+    """Add a validation rule, and apply it to all that is stored."""
+    repairs.add_rule(migrate(_environment(options)), options.reason, options.fails_if)
+
+
 def _unfreeze(options: Namespace) -> None:
     """Free the Gold rows whose time is null or far ahead."""
     env = _environment(options)
@@ -152,16 +157,15 @@ def _recover(options: Namespace) -> None:
 
 
 def _cluster(options: Namespace) -> None:
-    """Rewrite Gold, and write a copy of Silver, in truck order for quick lookups."""
-    env = _environment(options)
-    cluster_by_truck(env, env.silver.read(), env.gold.read())
+    """Compact Silver and Gold into files in truck order, so that lookups skip most of them."""
+    cluster_by_truck(_environment(options), options.across_days)
 
 
 def _superseded(options: Namespace) -> None:
     """List the folders of old table versions, for a retention job to remove."""
     env = _environment(options)
     specs = [spec for kind in MONITORS.values() for spec in (kind.spec, kind.state_spec) if spec]
-    for table in [*env.tables, *map(env.table, [SILVER_BY_TRUCK, *specs])]:
+    for table in [*env.tables, *map(env.table, specs)]:
         for folder in table.superseded():
             print(folder)
 
@@ -181,6 +185,11 @@ def _environment(options: Namespace) -> Environment:
     return Environment(build_session(), options.root, options.database)
 
 
+def _cap(options: Namespace) -> BatchCap | None:
+    limits = (options.max_files, options.max_bytes)
+    return None if limits == (None, None) else BatchCap(*limits)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -197,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=20, help="otherwise, how many rows to print")
     capped = argparse.ArgumentParser(add_help=False)
     cap = capped.add_mutually_exclusive_group()
-    cap.add_argument("--max-files", type=int, help="the most files in one batch")
+    cap.add_argument("--max-files", type=int, help="the most landed files in one batch")
     cap.add_argument("--max-bytes", type=int, help="the most bytes in one batch")
 
     parser = argparse.ArgumentParser(prog="fleetwake", description=__doc__)
@@ -211,10 +220,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    run = command("run", _run, located)
+    run = command("run", _run, located, capped)
     run.add_argument("--roster", help="a roster to merge, as .parquet, .csv or .json")
     run.add_argument("--no-counts", action="store_true", help="skip counting the layers afterwards")
-    command("follow", _follow, located).add_argument("--every", default="10 seconds")
+    command("follow", _follow, located, capped).add_argument("--every", default="10 seconds")
     command("migrate", _migrate, located).add_argument(
         "--promote", nargs="+", default=[], metavar="FIELD", help="rescued numbers to make columns"
     )
@@ -227,9 +236,14 @@ def _parser() -> argparse.ArgumentParser:
     command("positions", _positions, located, shown)
     command("verify", _verify, located)
     command("roll-back", _roll_back, located).add_argument("day", type=date.fromisoformat)
+    add_rule = command("add-rule", _add_rule, located)
+    add_rule.add_argument("reason", help="what Quarantine says of the rows that fail")
+    add_rule.add_argument("fails_if", help='a SQL condition, such as "ping.latitude = 0"')
     command("unfreeze", _unfreeze, located)
     command("recover", _recover, located)
-    command("cluster", _cluster, located)
+    command("cluster", _cluster, located).add_argument(
+        "--across-days", action="store_true", help="keep whole tracks together instead of days"
+    )
     command("superseded", _superseded, located)
     command("queries", _queries)
     query = command("query", _query, shown)

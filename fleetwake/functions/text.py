@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What marks a JSON number that neither a decimal of 38 digits nor a double may hold exactly.
+_EXTREME = r"\d(?:[\d.]{37}|[\d.]{16,}+[eE]|[eE][-+]?\d{3})"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def json_value(text: Column) -> Column:
     """Text as a variant if it is exactly one JSON value; otherwise null.
@@ -19,6 +24,24 @@ def json_value(text: Column) -> Column:
     return _only_if(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def has_extreme_number(text: Column) -> Column:
+    """Whether parsing JSON text might round a number. Digits within its strings count too."""
+    return text.rlike(_EXTREME)
+
+
+def quote_extreme_numbers(text: Column) -> Column:
+    """JSON text with each number that parsing might round turned into a marked string."""
+    passed_over = rf'(?:[^"\d-]++|{_STRING}|(?![-\d.]*?{_EXTREME})[-\d][-+.\deE]*+)*+'
+    extreme_value = rf"\G({passed_over})({_NUMBER})(?=\s*+[,\]}}])"
+    return F.regexp_replace(text, extreme_value, r'$1"\\u0000number $2"')
+
+
+def unquote_extreme_numbers(text: Column) -> Column:
+    """Undo `quote_extreme_numbers` in JSON text, or in the value of one marked string."""
+    marked = rf'"\\u0000number ({_NUMBER})"|\A\x00number ({_NUMBER})\z'
+    return F.regexp_replace(text, marked, "$1$2")
+
+
 def json_fields(value: Column) -> Column:
     """The top-level fields of a variant as a map; null unless it is an object."""
     return value.try_cast("map<string,variant>")

@@ -32,9 +32,9 @@ def dedupe_within_watermark(
 ) -> DataFrame:
     """Emit each key once, remembering it only until it falls `delay` behind the newest `time`.
 
-    Rows at or behind that cutoff are dropped. `time` must be one of the keys, and the stream must
-    run in update mode. `dropDuplicates` would emit the same rows, but sends every copy of a key
-    to one task.
+    `time` must be one of the keys, the stream must run in update mode, and each batch must then go
+    through `drop_behind_cutoff`. `dropDuplicates` would emit the same rows, but sends every copy of
+    a key to one task.
     """
     values = [name for name in stream.columns if name not in keys]
     # A watermark starts at the epoch, so even the first batch would lose a clock reset to 1970.
@@ -50,3 +50,11 @@ def dedupe_within_watermark(
         .where("_first_batch")
         .select(*stream.columns)
     )
+
+
+def drop_behind_cutoff(batch: DataFrame, time: str, watermark_ms: int) -> DataFrame:
+    """Drop the rows at or behind a batch's watermark, which is 0 until there is one.
+
+    Spark itself drops by the watermark of the batch before, which lags when batches follow at once.
+    """
+    return batch.where(F.unix_micros(time) > 1000 * watermark_ms) if watermark_ms else batch

@@ -1,15 +1,12 @@
-"""Lookups against tables of unknown size, and narrowing a table to what a batch touches."""
+"""Unions, and lookups against tables of unknown size."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-BROADCAST_HASHES = 1_000_000
-FILTER_VALUES = 10_000
 # A value's slot in a row and the most padding that can follow it.
 BYTES_PER_VALUE = 16
 
@@ -43,44 +40,6 @@ def enrich(
     return facts.join(broadcast_if_small(dimension, max_bytes), key, "left")
 
 
-def few_values(rows: DataFrame, value: Column, limit: int) -> list | None:
-    """The distinct values of an expression, or None if there are more than `limit`."""
-    found = rows.select(value).distinct().take(limit + 1)
-    return [row[0] for row in found] if len(found) <= limit else None
-
-
-def narrow_to_values(
-    stored: DataFrame, batch: DataFrame, column: str, limit: int = FILTER_VALUES
-) -> DataFrame:
-    """The stored rows whose text `column` has a value that the batch has too, null included.
-
-    Up to `limit` values become a filter that Parquet applies to whole row groups. More become a
-    semi join.
-    """
-    value = F.col(column)
-    values = few_values(batch, value, limit)
-    if values is None or None in values:
-        wanted = batch.select(value.alias("_wanted")).distinct()
-        return stored.join(wanted, value.eqNullSafe(F.col("_wanted")), "left_semi")
-    # `isin` would call the JVM several times per value. In hexadecimal, no text needs escaping.
-    texts = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in values)
-    return stored.where(f"`{column}` IN ({texts})" if values else "false")
-
-
-def narrow_to_keys(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], limit: int = BROADCAST_HASHES
-) -> DataFrame:
-    """The stored rows that share their `keys` with a row of the batch, and perhaps others.
-
-    A batch of up to `limit` rows sends the hashes of its keys to the scan, so that a few seconds
-    of pings do not shuffle whole stored days. A larger batch narrows nothing.
-    """
-    if batch.count() > limit:
-        return stored
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
-    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-
-
 def _all_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         name = f"{prefix}`{field.name}`"

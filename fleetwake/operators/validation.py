@@ -30,10 +30,11 @@ def first_failure(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(fails, reason) for reason, fails in rules.items()))
 
 
-def check_pings(raw: DataFrame) -> DataFrame:
+def check_pings(raw: DataFrame, added_rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Add `ping`, the payload typed leniently, and `_reason`, which is null for a valid row.
 
     A value that does not cast becomes null and never fails the job. The raw columns stay.
+    `added_rules` apply after the built-in ones.
     """
     typed = F.struct(
         clean_id("truck_id").alias("truck_id"),
@@ -44,7 +45,7 @@ def check_pings(raw: DataFrame) -> DataFrame:
     # Exploding a one-element array keeps later filters above the casts. Pushed below them, a
     # filter would parse every value again for each rule that mentions it.
     return raw.withColumn("ping", F.explode(F.array(typed))).withColumn(
-        "_reason", first_failure(ping_rules(F.col("ping")))
+        "_reason", first_failure({**ping_rules(F.col("ping")), **(added_rules or {})})
     )
 
 

@@ -9,22 +9,24 @@ from fleetwake.plans.migrations import migrate
 from fleetwake.plans.roster import merge_roster
 from fleetwake.session import run_together
 from fleetwake.sources.environment import Environment
+from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming.bronze import run_bronze, start_bronze
 from fleetwake.streaming.gold import run_gold, start_gold
 from fleetwake.streaming.runner import running
 from fleetwake.streaming.silver import run_silver, start_silver
 
 
-def run_job(env: Environment, roster: DataFrame | None = None) -> None:
+def run_job(env: Environment, roster: DataFrame | None = None, cap: BatchCap | None = None) -> None:
     """Process all that is new in an environment, then stop.
 
     Tables are migrated first. The roster merge runs beside Bronze and Silver, and Gold waits for
-    both. A stage that fails stops those that depend on it. Runs must not overlap.
+    both. A stage that fails stops those that depend on it. Runs must not overlap. With a `cap`,
+    every layer works off its backlog in batches of bounded size.
     """
 
     def clean_pings() -> None:
-        run_bronze(env)
-        run_silver(env)
+        run_bronze(env, cap)
+        run_silver(env, cap=cap)
 
     def update_trucks() -> None:
         if roster is not None:
@@ -32,11 +34,11 @@ def run_job(env: Environment, roster: DataFrame | None = None) -> None:
 
     migrate(env)
     run_together(env.spark, clean_pings, update_trucks)
-    run_gold(env)
+    run_gold(env, cap=cap)
 
 
 @contextmanager
-def run_continuously(env: Environment, every: str) -> Iterator[None]:
+def run_continuously(env: Environment, every: str, cap: BatchCap | None = None) -> Iterator[None]:
     """Keep all three streams running on a timer for the length of a block.
 
     At its end they catch up and stop from Bronze onwards, so nothing is left between layers.
@@ -44,5 +46,5 @@ def run_continuously(env: Environment, every: str) -> Iterator[None]:
     migrate(env)
     with ExitStack() as streams:
         for start in (start_gold, start_silver, start_bronze):
-            streams.enter_context(running(start(env, every=every)))
+            streams.enter_context(running(start(env, every=every, cap=cap)))
         yield

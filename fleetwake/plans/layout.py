@@ -1,57 +1,42 @@
-"""Writing tables in key order, so that a lookup by key can skip nearly every file."""
+"""Putting the live tables in key order, so that a lookup by key can skip nearly every file."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.ordered import with_row_number
-from fleetwake.schemas import PING_KEY, SILVER
+from fleetwake.schemas import PING_KEY
 from fleetwake.session import materialize, run_together
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.tables import Table
+from fleetwake.streaming.gold import store_positions
 
 # About 128 MB of pings.
 FILE_ROWS = 5_000_000
 MIN_FILES = 8
 
-SILVER_BY_TRUCK = replace(
-    SILVER,
-    name="silver_pings_by_truck",
-    comment="Silver in order of truck and time, for looking up whole tracks.",
-    day_of=None,
-)
 
-
-def write_clustered(
-    table: Table, rows: DataFrame, keys: Sequence[str], file_rows: int = FILE_ROWS
+def cluster_by_truck(
+    env: Environment, across_days: bool = False, file_rows: int = FILE_ROWS
 ) -> None:
-    """Replace a table with `rows`, a scan, in sorted files that cover separate ranges of `keys`.
-
-    The ranges span all of the keys, so a truck with many pings is spread over many files.
-    """
-    files = max(MIN_FILES, rows.count() // file_rows)
-    table.replace(rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys))
-
-
-def cluster_by_truck(env: Environment, pings: DataFrame, positions: DataFrame) -> Table:
-    """Write `positions` to Gold in truck order, and `pings` to `SILVER_BY_TRUCK`; return that.
+    """Compact Silver and Gold into sorted files that cover separate ranges of truck and time.
 
-    Silver itself stays in day folders, which suit its merges and which Gold's stream follows.
+    No row or stamp changes, the streams carry on where they were, and Gold stays in order. Silver
+    is ordered within each day, which suits its merges. Ordered `across_days`, it suits lookups of
+    whole tracks, and merges must then skip the reordered rows by Parquet's statistics alone.
     """
-    by_truck = env.table(SILVER_BY_TRUCK).create()
+    n_files, gold = max(MIN_FILES, env.silver.read().count() // file_rows), env.gold.read()
     run_together(
         env.spark,
-        lambda: write_clustered(by_truck, pings, PING_KEY),
-        lambda: write_clustered(env.gold.create(), positions, ["truck_id"]),
+        lambda: env.silver.reorder(PING_KEY, n_files, across_days),
+        lambda: store_positions(env, gold, gold.count(), MIN_FILES),
     )
-    return by_truck
 
 
 def with_file_numbers(table: Table, keys: Sequence[str]) -> DataFrame:
     """The stored rows with `file_no`, which counts the files from 1 in order of their least key."""
-    rows = table.read().withColumn("_file", F.col("_metadata.file_name"))
+    rows = table.read().withColumn("_file", F.col("_metadata.file_path"))
     files = materialize(rows.groupBy("_file").agg(F.min(F.struct(*keys)).alias("_least")))
     numbers = with_row_number(files, "_least", "file_no")
     return rows.join(numbers.select("_file", F.col("file_no").cast("int")), "_file").drop("_file")

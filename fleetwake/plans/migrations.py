@@ -25,6 +25,12 @@ def create_tables(env: Environment) -> None:
         table.create()
 
 
+def partition_tables(env: Environment) -> None:
+    """Rewrite a Silver or Quarantine that an earlier release stored without generations."""
+    for table in (env.silver, env.quarantine):
+        table.adopt_loose_files()
+
+
 def backfill(table: Table, column: str, value: Column) -> None:
     """Fill `column` where it is null. The table is rewritten only if that changes a row."""
     if not table.has_files():
@@ -52,7 +58,7 @@ def promote_rescued_number(env: Environment, field: str) -> None:
     backfill(env.bronze, field, rescued_number(field))
 
 
-MIGRATIONS = (create_tables, add_yard_flag)
+MIGRATIONS = (create_tables, partition_tables, add_yard_flag)
 
 
 def migrate(env: Environment) -> Environment:

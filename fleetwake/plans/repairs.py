@@ -1,38 +1,93 @@
-"""Putting stored data right. Every repair can be repeated, also after a crash halfway."""
+"""Putting stored data right.
+
+Every repair can be repeated, also after a crash halfway. It first records what it has decided (see
+`sources.rulings`), so that no later run or replay undoes it. Only the days of Silver that change
+are rewritten, and the streams that follow Silver carry on where they were.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import in_main_yard
 from fleetwake.functions.times import HOUR, shifted
+from fleetwake.operators.dedupe import first_per_key
+from fleetwake.operators.joins import stack
 from fleetwake.operators.tracks import FIX, current_positions, latest_ingest, newest_pings
-from fleetwake.operators.validation import check_pings, valid_pings
-from fleetwake.schemas import LINEAGE, PING_KEY
-from fleetwake.session import materialize
+from fleetwake.operators.validation import check_pings, ping_rules, rejected_pings, valid_pings
+from fleetwake.schemas import LINEAGE, PING, PING_KEY
+from fleetwake.session import cached, materialize
+from fleetwake.sources import rulings
 from fleetwake.sources.environment import Environment
-from fleetwake.streaming.silver import new_pings
+from fleetwake.streaming.gold import run_gold, store_positions
+from fleetwake.streaming.silver import ARRIVAL_ORDER, insert_rejects, new_pings
 
 
 def roll_back_loads(env: Environment, is_bad: Column) -> None:
-    """Leave Silver and Gold as if the Silver rows where `is_bad` holds had never been loaded.
+    """Leave Silver and Gold as if some files had never been loaded, now and after any replay.
+
+    `is_bad` is a condition on `_source_file` and `_ingested_at`. Bronze and Quarantine keep what
+    landed. To load a voided file after all, land it under another name.
+    """
+    loads = stack(table.read().select(*LINEAGE) for table in (env.bronze, env.silver))
+    rulings.void_loads(env, loads.where(is_bad))
+    _withdraw(env, lambda pings: rulings.flag_voided(env, pings, "is_bad"))
+
+
+def add_rule(env: Environment, reason: str, fails_if: str) -> None:
+    """Leave Silver, Quarantine and Gold as if validation had always ended with one more rule.
+
+    `fails_if` is SQL over `_source_file`, `_ingested_at` and the typed `ping`, such as
+    `ping.latitude = 0`. Bronze is checked again, as a later copy of a failing ping may pass.
+    """
+
+    def flagged(pings: DataFrame) -> DataFrame:
+        typed = pings.withColumn("ping", F.struct(*PING))
+        return typed.withColumn("is_bad", F.expr(fails_if).eqNullSafe(True)).drop("ping")
+
+    if reason in ping_rules(F.col("ping")):
+        raise ValueError(f"{reason!r} is the reason of a built-in rule.")
+    # Planning this filter refuses a condition that is none, before it can break every later run.
+    env.silver.read().select(F.struct(*PING).alias("ping"), *LINEAGE).where(fails_if)
+    rulings.record_rule(env, reason, fails_if)
+    _withdraw(env, flagged)
+    with cached(rejected_pings(_checked_bronze(env)).where(F.col("_reason") == reason)) as rejects:
+        insert_rejects(env, rejects)
+
+
+def _checked_bronze(env: Environment) -> DataFrame:
+    return check_pings(env.bronze.read(), rulings.added_rules(env))
+
+
+def _withdraw(env: Environment, flagged: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace each Silver row that is `flagged` as `is_bad` by the next good report of its ping.
 
     A truck whose position was bad falls back to its newest remaining ping, or leaves Gold if it
     has none. Gold goes first: until Silver is rewritten, a repeat still knows what to undo.
-    Bronze keeps what landed, so roll back again whenever Silver has reread it from its start.
     """
-    silver, gold = env.silver.read(), env.gold.read()
-    bad, good = silver.where(is_bad), silver.where(~is_bad.eqNullSafe(True))
+    stored = flagged(env.silver.read_with_folders())
+    bad = materialize(stored.where("is_bad").select(*PING_KEY, "folder"))
     if bad.isEmpty():
         return
+    reports = rulings.without_voided(env, valid_pings(_checked_bronze(env))).join(bad, PING_KEY)
+    successors = first_per_key(reports, PING_KEY, ARRIVAL_ORDER)
+    successors = materialize(successors.withColumn("_processed_at", env.clock))
+    good = stack([stored.where("NOT is_bad"), successors])
+
+    # Gold's stream would otherwise still find bad pings among the files that it has yet to read.
+    run_gold(env)
+    gold = env.gold.read()
     misplaced = materialize(gold.join(bad, PING_KEY, "left_semi").select("truck_id"))
-    restored = (
-        current_positions(good, env.trucks.read())
-        .join(misplaced, "truck_id", "left_semi")
-        .withColumn("_updated_at", env.clock)
-    )
-    untouched = gold.join(misplaced, "truck_id", "left_anti")
-    env.gold.replace(untouched.unionByName(restored, allowMissingColumns=True))
-    env.silver.replace(good)
+    if not misplaced.isEmpty():
+        restored = (
+            current_positions(rulings.without_overruled(env, good), env.trucks.read())
+            .join(misplaced, "truck_id", "left_semi")
+            .withColumn("_updated_at", env.clock)
+        )
+        with cached(stack([gold.join(misplaced, "truck_id", "left_anti"), restored])) as positions:
+            store_positions(env, positions, positions.count())
+    env.silver.rewrite(good, [folder for (folder,) in bad.select("folder").distinct().collect()])
 
 
 def repair_frozen_positions(env: Environment, pings: DataFrame) -> DataFrame:
@@ -40,9 +95,10 @@ def repair_frozen_positions(env: Environment, pings: DataFrame) -> DataFrame:
 
     A row is frozen if its time is null or over an hour past the latest ingest. It takes the
     position of its truck's newest ping whose clock was at most an hour fast; its details stay.
+    That truck's pings with later times remain in Silver, but are overruled for good.
     """
-    plausible = pings.where(F.col("event_ts") <= shifted("_ingested_at", HOUR))
-    fixes = newest_pings(plausible).select("truck_id", F.struct(*FIX).alias("fix"))
+    is_plausible = (F.col("event_ts") <= shifted("_ingested_at", HOUR)).eqNullSafe(True)
+    fixes = newest_pings(pings.where(is_plausible)).select("truck_id", F.struct(*FIX).alias("fix"))
     frozen = F.col("event_ts").isNull() | (F.col("event_ts") > shifted(latest_ingest(pings), HOUR))
     outcome = F.when(F.col("fix").isNull(), "unrepairable").otherwise("repaired")
     judged = materialize(
@@ -55,9 +111,13 @@ def repair_frozen_positions(env: Environment, pings: DataFrame) -> DataFrame:
         repaired = F.col("action") == "repaired"
         return {name: F.when(repaired, new).otherwise(F.col(name)) for name, new in values.items()}
 
+    repaired = judged.where("action = 'repaired'").select("truck_id", "fix")
+    ahead = pings.where(~is_plausible).join(repaired, "truck_id")
+    rulings.overrule_pings(env, ahead.where(F.col("event_ts") > F.col("fix.event_ts")))
     moved = judged.withColumns(where_repaired(**{name: F.col("fix")[name] for name in FIX}))
     stamped = moved.withColumns(where_repaired(in_geofence=in_main_yard(), _updated_at=env.clock))
-    env.gold.replace(stamped)
+    if not repaired.isEmpty():
+        store_positions(env, stamped, judged.count())
     return judged.select("truck_id", "action")
 
 
@@ -82,7 +142,8 @@ def recover_rejects(env: Environment) -> DataFrame:
 
     Quarantine keeps its rows, as the record of what landed.
     """
-    mended = materialize(valid_pings(check_pings(mend_spellings(env.quarantine.read()))))
-    recovered = materialize(new_pings(env.silver.read_days_of(mended), mended))
+    checked = check_pings(mend_spellings(env.quarantine.read()), rulings.added_rules(env))
+    mended = materialize(rulings.without_voided(env, valid_pings(checked)))
+    recovered = materialize(new_pings(env.silver.read_matching(mended), mended))
     env.silver.append(recovered.withColumn("_processed_at", env.clock))
     return recovered

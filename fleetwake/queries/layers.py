@@ -2,12 +2,16 @@
 
 import logging
 import math
+from collections import Counter
+from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.text import json_fields
 from fleetwake.functions.times import shifted, this_instant
+from fleetwake.operators.joins import stack
 from fleetwake.operators.merge import INSERTED, UPDATED
 from fleetwake.operators.validation import check_pings, valid_pings
 from fleetwake.plans.job import run_job
@@ -15,14 +19,21 @@ from fleetwake.plans.loading import scratch_environment, set_up
 from fleetwake.plans.roster import create_live_view, merge_roster, preview_merge
 from fleetwake.reports.tables import layer_sizes, row_counts, violations
 from fleetwake.schemas import ATTRIBUTES, LINEAGE, PING, PING_KEY, RAW_PING
-from fleetwake.session import local_table, run_together
+from fleetwake.session import local_table, materialize, run_together
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.extracts import read_extract, read_extracts, stream_extract
-from fleetwake.sources.replay import archived_name, land_files, on_latest_day, replay_in_halves
+from fleetwake.sources.replay import (
+    Replay,
+    archived_name,
+    land_files,
+    on_latest_day,
+    replay_in_halves,
+)
+from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming.bronze import run_bronze
 from fleetwake.streaming.gold import run_gold, start_gold
 from fleetwake.streaming.roster_edits import start_roster_edits
-from fleetwake.streaming.runner import Batch, running
+from fleetwake.streaming.runner import Batch, BatchReport, running
 from fleetwake.streaming.silver import run_silver, start_silver
 
 log = logging.getLogger(__name__)
@@ -71,9 +82,9 @@ def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rate_limited_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest a backlog a quarter of the files at a time; return each file's rows and batch."""
-    env = scratch_environment(spark)
-    files = land_files(read_extract(spark, sf_dir, "landing_lines"), env.landing)
-    run_bronze(env, max_files=max(1, math.ceil(files / 4)))
+    env, lines = scratch_environment(spark), read_extract(spark, sf_dir, "landing_lines")
+    land_files(lines, env.landing)
+    run_bronze(env, _a_quarter_of_the_files(lines))
     return (
         env.bronze.read_loads()
         .groupBy(archived_name(), "load")
@@ -202,6 +213,61 @@ def continuous_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return env.gold.read().select(*POSITION_COLUMNS)
 
 
+def capped_backlog_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the job a quarter of the files at a time; return Silver with each ping's batches."""
+    lines, roster = read_extracts(spark, sf_dir, "landing_lines", "truck_roster")
+    env, layers = Environment.scratch(spark), ["bronze", "silver", "gold"]
+    numbers = {layer: count() for layer in layers}
+    taken = [local_table(spark, [], "_source_file string, layer string, batch bigint")]
+
+    def note_files(report: BatchReport) -> None:
+        files = materialize(report.rows.select("_source_file").distinct())
+        batch = {"layer": F.lit(report.stream), "batch": F.lit(next(numbers[report.stream]))}
+        taken.append(files.withColumns(batch))
+
+    env.listeners.append(note_files)
+    land_files(lines, env.landing)
+    run_job(env, roster, _a_quarter_of_the_files(lines))
+    names = [f"{layer}_batch" for layer in layers]
+    batches = stack(taken).groupBy("_source_file").pivot("layer", layers).agg(F.min("batch"))
+    positions = env.gold.read().select(*PING_KEY, F.lit(True).alias("is_position"))
+    return (
+        env.silver.read()
+        .join(batches.toDF("_source_file", *names), "_source_file")
+        .join(positions, PING_KEY, "left")
+        .select(*PING, archived_name(), *names, F.isnotnull("is_position").alias("in_gold"))
+    )
+
+
+def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream Bronze to Gold one ingest day at a time; return what the streams reported of each."""
+    bronze = read_extract(spark, sf_dir, "bronze_pings").drop("_rescued_data")
+    env, replay = scratch_environment(spark), Replay(bronze, F.to_date("_ingested_at"))
+    measures = {
+        "rows_read": ("silver", "read"),
+        "rejected_rows": ("silver", "rejected"),
+        "quarantined_rows": ("silver", "quarantined"),
+        "inserted_rows": ("silver", "inserted"),
+        "gold_inserted": ("gold", INSERTED),
+        "gold_updated": ("gold", UPDATED),
+    }
+    reports, entries = [], []
+    env.listeners.append(reports.append)
+    for day in replay:
+        reports.clear()
+        run_silver(env, replay.stream)
+        run_gold(env)
+        counts = Counter({(r.stream, kind): n for r in reports for kind, n in r.counts.items()})
+        seconds = sum(report.seconds for report in reports)
+        entries.append((date.fromisoformat(day), *(counts[m] for m in measures.values()), seconds))
+    columns = ", ".join(f"{name} bigint" for name in measures)
+    return local_table(spark, entries, f"batch_date date, {columns}, seconds double")
+
+
+def _a_quarter_of_the_files(lines: DataFrame) -> BatchCap:
+    return BatchCap(max_files=max(1, math.ceil(lines.select("source_file").distinct().count() / 4)))
+
+
 def _merged_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver after Bronze is streamed into it. The run's own stamp tells what it `inserted`."""
     stamp = this_instant()

@@ -139,3 +139,35 @@ FROM (VALUES
 """
 
 CONTINUOUS_POSITIONS = f"WITH {validation()} {_positions(first_reports(), 'truck_details')}"
+
+# All of `stream_progress_log` but its seconds.
+COUNTS_PER_INGEST_DAY = f"""
+WITH {validation()},
+newest_per_day AS (
+    SELECT _ingested_at::DATE AS day, max(event_ts) AS newest,
+           max(max(event_ts)) OVER (PARTITION BY truck_id ORDER BY day
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known
+    FROM valid GROUP BY truck_id, day
+),
+events(day, kind) AS (
+    SELECT _ingested_at::DATE, if(reason IS NULL, 'valid', 'rejected') FROM checked
+    UNION ALL SELECT _ingested_at::DATE, 'quarantined' FROM rejected
+    UNION ALL SELECT _ingested_at::DATE, 'inserted' FROM {first_reports()}
+    UNION ALL SELECT day, CASE WHEN known IS NULL THEN 'first' WHEN newest > known THEN 'newer' END
+              FROM newest_per_day
+)
+SELECT day AS batch_date,
+       count(*) FILTER (kind IN ('valid', 'rejected')) AS rows_read,
+       count(*) FILTER (kind = 'rejected') AS rejected_rows,
+       count(*) FILTER (kind = 'quarantined') AS quarantined_rows,
+       count(*) FILTER (kind = 'inserted') AS inserted_rows,
+       count(*) FILTER (kind = 'first') AS gold_inserted,
+       count(*) FILTER (kind = 'newer') AS gold_updated
+FROM events GROUP BY day
+"""
+
+# The lines from which `capped_backlog_run` must choose each ping's values.
+VALID_LANDED_LINES = f"""
+WITH {LANDED}, {validation(_LANDED_AT_ONCE)}
+SELECT truck_id, event_ts, _source_file, latitude, longitude FROM valid
+"""

@@ -3,19 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.functions.text import clean_id
 from fleetwake.operators.joins import stack
 from fleetwake.operators.tracks import FIX
 from fleetwake.plans.layout import cluster_by_truck, with_file_numbers
 from fleetwake.plans.loading import scratch_environment, set_up
 from fleetwake.plans.migrations import YARD_FLAG, add_yard_flag, promote_rescued_number
-from fleetwake.plans.repairs import recover_rejects, repair_frozen_positions, roll_back_loads
+from fleetwake.plans.repairs import (
+    add_rule,
+    recover_rejects,
+    repair_frozen_positions,
+    roll_back_loads,
+)
 from fleetwake.reports.tables import describe_table
 from fleetwake.schemas import PING, PING_KEY
+from fleetwake.session import materialize
 from fleetwake.sources.environment import Environment
-from fleetwake.sources.extracts import read_extract, read_extracts
-from fleetwake.sources.replay import on_latest_day
-from fleetwake.streaming.gold import update_positions
-from fleetwake.streaming.silver import clean_batch
+from fleetwake.sources.extracts import read_extract, read_extracts, stream_extract
+from fleetwake.sources.replay import Replay, on_latest_day
+from fleetwake.sources.tables import Table
+from fleetwake.streaming.gold import run_gold, update_positions
+from fleetwake.streaming.runner import Batch, start_stream
+from fleetwake.streaming.silver import clean_batch, run_silver
 
 
 def create_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,8 +101,65 @@ def quarantine_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recover_rejects(env)
 
 
+def rule_change_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the tables, then also reject pings from fast clocks; return the effect per truck."""
+    env = scratch_environment(spark, bronze=read_extract(spark, sf_dir, "bronze_pings"))
+    run_silver(env)
+    run_gold(env)
+    silver_before = env.silver.read()
+    gold_before = env.gold.read().select("truck_id", F.col("event_ts").alias("old_event_ts"))
+    reason = "event_ts over an hour after ingest"
+    add_rule(env, reason, "ping.event_ts > _ingested_at + INTERVAL 1 HOUR")
+
+    counted = {
+        "pings_before": silver_before,
+        "pings_after": env.silver.read(),
+        "new_rejects": env.quarantine.read().where(F.col("_reason") == reason),
+    }
+    mentions = stack(
+        rows.select(clean_id("truck_id").alias("truck_id"), F.lit(name).alias("kind"))
+        for name, rows in counted.items()
+    )
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in counted]
+    return (
+        gold_before.join(mentions.groupBy("truck_id").agg(*counts), "truck_id")
+        .join(env.gold.read(), "truck_id", "left")
+        .select("truck_id", *counted, "old_event_ts", *FIX)
+    )
+
+
 def clustered_silver_write(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write Silver and Gold in key order; return Silver's rows with the number of their file."""
+    """Put Silver and Gold in key order; return Silver's rows with the number of their file."""
     history, stored = read_extracts(spark, sf_dir, "ping_history", "stored_positions")
-    by_truck = cluster_by_truck(Environment.scratch(spark), history, stored)
-    return with_file_numbers(by_truck, PING_KEY)
+    env = set_up(Environment.scratch(spark), silver=history, gold=stored)
+    cluster_by_truck(env, across_days=True)
+    return with_file_numbers(env.silver, PING_KEY)
+
+
+def live_table_maintenance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reorder Silver and Gold between two runs; return each ping's files and if Gold reread it."""
+    history, env = read_extract(spark, sf_dir, "ping_history"), scratch_environment(spark)
+
+    def append(day: DataFrame, _: Batch) -> None:
+        env.silver.append(day)
+
+    by_day = Replay(history, F.to_date("_ingested_at"))
+    by_day.run(lambda stream: start_stream(stream, append, env.progress_of("history")))
+    run_gold(env)
+    cluster_by_truck(env)
+
+    taken = [history.select(*PING_KEY).limit(0)]
+    run_silver(env, stream_extract(spark, sf_dir, "bronze_pings"))
+    env.listeners.append(lambda report: taken.append(materialize(report.rows.select(*PING_KEY))))
+    run_gold(env)
+
+    def with_file(table: Table, name: str) -> DataFrame:
+        in_table = F.substring_index("_metadata.file_path", f"/{table.spec.name}/", -1)
+        return table.read().withColumn(name, in_table)
+
+    return (
+        with_file(env.silver, "silver_file")
+        .join(stack(taken).withColumn("taken", F.lit(True)), PING_KEY, "left")
+        .join(with_file(env.gold, "gold_file").select(*PING_KEY, "gold_file"), PING_KEY, "left")
+        .select(*PING, F.isnotnull("taken").alias("delivered"), "silver_file", "gold_file")
+    )

@@ -88,3 +88,27 @@ SELECT * FROM {first_reports("mended_valid")}
 ANTI JOIN ping_history USING (truck_id, event_ts)
 ANTI JOIN valid USING (truck_id, event_ts)
 """
+
+RULE_CHANGE_REBUILD = f"""
+WITH {validation()},
+timely AS (SELECT * FROM valid WHERE event_ts <= _ingested_at + INTERVAL 1 HOUR),
+counts AS (
+    SELECT id AS truck_id,
+           count(DISTINCT ts) AS pings_before,
+           count(DISTINCT ts) FILTER (NOT fast) AS pings_after,
+           count(DISTINCT (raw.truck_id, {FIX}, _source_file)) FILTER (fast) AS new_rejects,
+           max(ts) AS old_event_ts
+    FROM (SELECT *, ts > _ingested_at + INTERVAL 1 HOUR AS fast FROM checked) AS raw
+    WHERE reason IS NULL GROUP BY id
+)
+SELECT counts.*, {FIX} FROM counts LEFT JOIN {newest(first_reports("timely"))} USING (truck_id)
+"""
+
+# All of `live_table_maintenance` but its file names.
+PINGS_AFTER_REORDERING = f"""
+WITH {validation()}
+SELECT truck_id, {FIX}, false AS delivered FROM ping_history
+UNION ALL
+SELECT truck_id, {FIX}, true
+FROM {first_reports()} ANTI JOIN ping_history USING (truck_id, event_ts)
+"""

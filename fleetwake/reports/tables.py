@@ -11,6 +11,7 @@ from fleetwake.operators.merge import missing_from
 from fleetwake.operators.validation import check_pings, rejected_pings, valid_pings
 from fleetwake.schemas import PING_KEY, REJECT_KEY
 from fleetwake.sources.environment import Environment
+from fleetwake.sources.rulings import added_rules, without_overruled, without_voided
 from fleetwake.sources.tables import Table
 
 
@@ -45,12 +46,13 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def violations(env: Environment) -> dict[str, DataFrame]:
     """The keys that break each promise of the job. After a complete run there are none."""
-    checked = check_pings(env.bronze.read())
+    checked = check_pings(env.bronze.read(), added_rules(env))
     silver, quarantine, gold = env.silver.read(), env.quarantine.read(), env.gold.read()
-    pings = valid_pings(checked).select(*PING_KEY).distinct()
+    pings = without_voided(env, valid_pings(checked)).select(*PING_KEY).distinct()
     rejects = rejected_pings(checked).select(*REJECT_KEY).distinct()
     unrecorded = missing_from(quarantine, rejects, REJECT_KEY, null_safe=True)
-    newest = silver.groupBy("truck_id").agg(F.max("event_ts").alias("newest_ts"))
+    trusted = without_overruled(env, silver)
+    newest = trusted.groupBy("truck_id").agg(F.max("event_ts").alias("newest_ts"))
     behind = gold.join(newest, "truck_id").where(F.col("event_ts") < F.col("newest_ts"))
     misflagged = gold.where(~F.col("in_geofence").eqNullSafe(in_main_yard()))
     return {

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -23,18 +24,35 @@ TIMESTAMP = TimestampType()
 
 
 @dataclass(frozen=True)
-class TableSpec:
-    """The declaration of a stored table.
+class Partitioning:
+    """One folder for each `value`, a SQL expression of `column`, with files sorted by `column`.
 
-    `required` columns refuse nulls. With `day_of`, files are kept in one folder per UTC day of
-    that column, so that a merge can read only the days it may collide with.
+    A lookup by that column then opens only some folders, and skips most row groups in them.
     """
 
+    column: str
+    name: str
+    data_type: DataType
+    value: str
+
+    @classmethod
+    def by_day(cls, column: str) -> "Partitioning":
+        return cls(column, "day", DateType(), f"to_date(`{column}`)")
+
+    @classmethod
+    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
+        return cls(column, "bucket", INT, f"pmod(hash(`{column}`), {buckets})")
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """The declaration of a stored table. `required` columns refuse nulls."""
+
     name: str
     columns: dict[str, DataType]
     comment: str
     required: tuple[str, ...] = ()
-    day_of: str | None = None
+    partitioning: Partitioning | None = None
 
     @property
     def schema(self) -> StructType:
@@ -72,12 +90,13 @@ SILVER = TableSpec(
     {**PING, **LINEAGE, "_processed_at": TIMESTAMP},
     "Valid, typed pings: one row per truck and instant.",
     required=tuple(PING),
-    day_of="event_ts",
+    partitioning=Partitioning.by_day("event_ts"),
 )
 QUARANTINE = TableSpec(
     "silver_pings_quarantine",
     {**RAW_PING, "_reason": STRING, **LINEAGE, "_quarantined_at": TIMESTAMP},
     "Rejected pings as they landed, with the first rule that each one fails.",
+    partitioning=Partitioning.by_hash("_source_file", buckets=8),
 )
 TRUCKS = TableSpec(
     "truck_details",
@@ -92,6 +111,23 @@ GOLD = TableSpec(
     required=("truck_id",),
 )
 
+# What repairs have decided. Each table is made by the first repair that needs it.
+VOIDED_LOADS = TableSpec(
+    "voided_loads",
+    {"voided_file": STRING, "voided_from": TIMESTAMP},
+    "Files whose pings were rolled back, with the first ingest of each that no longer counts.",
+)
+OVERRULED_PINGS = TableSpec(
+    "overruled_pings",
+    {"truck_id": STRING, "event_ts": TIMESTAMP},
+    "Silver pings with a wrong clock, which must never become a truck's position.",
+)
+ADDED_RULES = TableSpec(
+    "added_rules",
+    {"rule_no": INT, "reason": STRING, "fails_if": STRING},
+    "Validation rules that apply after the built-in ones, as SQL conditions.",
+)
+
 ROSTER = TableSpec(
     "truck_roster",
     {"truck_id": STRING, **ATTRIBUTES},

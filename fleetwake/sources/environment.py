@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake import schemas
 from fleetwake.session import configure
 from fleetwake.sources.files import Location
+from fleetwake.sources.partitions import PartitionedTable
 from fleetwake.sources.tables import Table
 
 
@@ -16,7 +18,8 @@ class Environment:
     """Everything that one deployment, such as dev or prod, keeps below `root`.
 
     With a `database`, which no other environment may use, SQL finds the tables under that name.
-    `clock` supplies the audit stamps.
+    `clock` supplies the audit stamps. The `listeners` are called with a `runner.BatchReport` each
+    time a stream finishes a batch.
     """
 
     def __init__(
@@ -30,6 +33,7 @@ class Environment:
         self.root = Location.at(spark, root)
         self.database = database
         self.clock = F.current_timestamp() if clock is None else clock
+        self.listeners: list[Callable] = []
         self.landing = self.root / "landing"
         self.progress = self.root / "progress"
         self.bronze = self.table(schemas.BRONZE)
@@ -37,6 +41,9 @@ class Environment:
         self.quarantine = self.table(schemas.QUARANTINE)
         self.trucks = self.table(schemas.TRUCKS)
         self.gold = self.table(schemas.GOLD)
+        self.voided_loads = self.table(schemas.VOIDED_LOADS)
+        self.overruled_pings = self.table(schemas.OVERRULED_PINGS)
+        self.added_rules = self.table(schemas.ADDED_RULES)
 
     @classmethod
     def scratch(
@@ -50,8 +57,9 @@ class Environment:
     def tables(self) -> list[Table]:
         return [self.bronze, self.silver, self.quarantine, self.trucks, self.gold]
 
-    def table(self, spec: schemas.TableSpec, kind: type[Table] = Table) -> Table:
+    def table(self, spec: schemas.TableSpec, kind: type[Table] | None = None) -> Table:
         """The table that `spec` declares in this environment, whether or not it exists yet."""
+        kind = kind or (PartitionedTable if spec.partitioning else Table)
         return kind(self.spark, self.root / "tables", spec, self.database)
 
     def progress_of(self, stream_name: str, source: Table | None = None) -> Location:

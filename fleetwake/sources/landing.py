@@ -1,6 +1,6 @@
 """Newline-delimited JSON files as raw rows that lose nothing of what landed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +8,25 @@ from pyspark.sql import functions as F
 from fleetwake.functions.text import (
     decoded_path,
     finite_number,
+    has_extreme_number,
     json_field,
     json_fields,
     json_value,
+    quote_extreme_numbers,
+    unquote_extreme_numbers,
 )
-from fleetwake.sources.streams import file_reader
+from fleetwake.sources.replay import with_archived_name
+from fleetwake.sources.streams import BatchCap, file_reader
 
 CORRUPT_RECORD = "_corrupt_record"
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, max_files: int | None = None, max_bytes: int | None = None
-) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, cap: BatchCap | None = None) -> DataFrame:
     """Read each file below `folder` once, as `line` and `_source_file`."""
-    lines = file_reader(spark, max_files, max_bytes).text(folder)
+    lines = file_reader(spark, cap).text(folder)
     return lines.select(
         F.col("value").alias("line"),
-        decoded_path(F.col("_metadata.file_path")).alias("_source_file"),
+        with_archived_name(decoded_path(F.col("_metadata.file_path"))).alias("_source_file"),
     )
 
 
@@ -41,13 +43,20 @@ def parse_lines(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     may_hold_more = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) >= found
     others = F.map_filter(json_fields(record), lambda name, _: ~name.isin(*declared))
     rescued = F.when(undeclared.isNull(), F.to_json(F.struct(line.alias(CORRUPT_RECORD))))
+
+    def if_extreme(change: Callable[[Column], Column], text: Column) -> Column:
+        return F.when(F.col("_extreme"), change(text)).otherwise(text)
+
     return (
         lines.where(F.btrim(line, F.lit(" \t")) != "")
-        .withColumn("_record", json_value(line))
+        .withColumn("_extreme", has_extreme_number(line))
+        .withColumn("_text", if_extreme(quote_extreme_numbers, line))
+        .withColumn("_record", json_value(F.col("_text")))
         .withColumns({name: json_field(record, name) for name in declared})
         .withColumn("_undeclared", F.when(may_hold_more, F.to_json(others)).otherwise("{}"))
+        .withColumn("_undeclared", if_extreme(unquote_extreme_numbers, undeclared))
         .select(
-            *declared,
+            *(if_extreme(unquote_extreme_numbers, F.col(name)).alias(name) for name in declared),
             rescued.when(undeclared != "{}", undeclared).alias("_rescued_data"),
             *(name for name in lines.columns if name != "line"),
         )

@@ -4,25 +4,21 @@ Spark writes all deliveries in one pass. Each then arrives through a rename, so
 stream never sees half a file.
 """
 
-import re
+import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.functions.text import decoded_path, file_name
+from fleetwake.functions.text import decoded_path
 from fleetwake.session import shuffle_partitions
 from fleetwake.sources.files import Location
 from fleetwake.sources.streams import stream_parquet
 
-RENAMES_AT_ONCE = 8
-
-# What would hide a file from Spark, cannot be in its name or would make it pass for compressed,
-# and the escape character itself.
-_NEEDS_ESCAPE = re.compile(r"^[_.]|[:/%]|\.(?=(bz2|deflate|gz|gzip|lz4|snappy|zstd?)$)")
+# How the path of a replayed file ends. The tasks that write it put its escaped name on its folder,
+# where no name can hide it from Spark or make it pass for compressed.
+_REPLAYED_FILE = r"/replayed/[0-9a-f]{32}/name=([^/]*)\.file/[^/]+\z"
 
 
 class Replay:
@@ -72,28 +68,31 @@ def on_latest_day(rows: DataFrame, time: str) -> Column:
     return F.to_date(time) == rows.select(F.to_date(F.max(time))).scalar()
 
 
-def land_files(lines: DataFrame, landing: Location) -> int:
-    """Write archived lines back out as one file per `source_file`; return how many landed."""
+def land_files(lines: DataFrame, landing: Location) -> None:
+    """Write archived lines back out as one file per `source_file`, and land all with one rename."""
     spark = lines.sparkSession
     staging = Location.scratch(spark) / "files"
     (
-        lines.repartition(shuffle_partitions(spark), "source_file")
-        .sortWithinPartitions("source_file", "line_no")
-        .select("source_file", "line_text")
-        .write.partitionBy("source_file")
+        lines.withColumn("name", F.concat("source_file", F.lit(".file")))
+        .repartition(shuffle_partitions(spark), "name")
+        .sortWithinPartitions("name", "line_no")
+        .select("name", "line_text")
+        .write.partitionBy("name")
         .options(maxRecordsPerFile=0, compression="none")
         .text(str(staging))
     )
-    landing.make_folder()
+    (landing / "replayed").make_folder()
+    staging.move_to(landing / f"replayed/{uuid.uuid4().hex}")
 
-    def land(file: Location) -> None:
-        name = unquote(str(file).split("/")[-2].removeprefix("source_file="))
-        file.move_to(landing / _NEEDS_ESCAPE.sub(lambda found: f"%{ord(found[0]):02X}", name))
 
-    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        return len(list(pool.map(land, staging.glob("source_file=*/part-*"))))
+def with_archived_name(path: Column) -> Column:
+    """A landed file's path. That of a replayed one ends in its true name, which breaks ties."""
+    parts = F.split(path, _REPLAYED_FILE, 2)
+    name = decoded_path(F.regexp_extract(path, _REPLAYED_FILE, 1))
+    replayed = path.contains("/name=") & (F.size(parts) == 2)
+    return F.when(replayed, F.concat(parts[0], F.lit("/replayed/"), name)).otherwise(path)
 
 
 def archived_name() -> Column:
     """The `source_file` of the archive that `land_files` turned into a row's `_source_file`."""
-    return decoded_path(file_name("_source_file")).alias("source_file")
+    return F.regexp_extract("_source_file", "(?s)/landing/replayed/(.*)", 1).alias("source_file")

@@ -1,5 +1,7 @@
 """Reading the files below a folder as a stream, each exactly once."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,15 +15,26 @@ EVERY_FILE_ONCE = {
 }
 
 
-def file_reader(
-    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = None
-) -> DataStreamReader:
-    """A reader of files as they appear. A batch may be capped; no file is split between two."""
-    caps = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
-    caps = {option: value for option, value in caps.items() if value is not None}
-    if len(caps) > 1:
-        raise ValueError("Cap a batch by files or by bytes, not by both.")
-    return spark.readStream.options(**caps, **EVERY_FILE_ONCE)
+@dataclass(frozen=True)
+class BatchCap:
+    """The most landed files, or about the most bytes, that a batch takes. No file is ever split."""
+
+    max_files: int | None = None
+    max_bytes: int | None = None
+
+    def __post_init__(self) -> None:
+        if None not in (self.max_files, self.max_bytes):
+            raise ValueError("Cap a batch by files or by bytes, not by both.")
+        if (self.max_files or self.max_bytes or 0) < 1:
+            raise ValueError("A cap needs a positive number of files or bytes.")
+
+
+def file_reader(spark: SparkSession, cap: BatchCap | None = None) -> DataStreamReader:
+    """A reader of files as they appear."""
+    reader = spark.readStream.options(**EVERY_FILE_ONCE)
+    if cap and cap.max_files:
+        return reader.option("maxFilesPerTrigger", cap.max_files)
+    return reader.option("maxBytesPerTrigger", cap.max_bytes) if cap else reader
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

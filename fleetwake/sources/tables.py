@@ -3,9 +3,9 @@
 Plain Parquet has neither MERGE nor UPDATE, and Spark cannot overwrite a folder that it is reading.
 A table is therefore a series of numbered folders, and the newest finished one is the table:
 
-    silver_pings/_declared/0007.json      the comment and the seven columns
-    silver_pings/v00000000/day=2025-03-03/part-....parquet
-    silver_pings/v00000001/...            written by `replace`
+    truck_details/_declared/0008.json     the comment and the eight columns
+    truck_details/v00000000/part-....parquet
+    truck_details/v00000001/...           written by `replace`
 
 Each table has one writer at a time.
 """
@@ -16,17 +16,14 @@ import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetwake.operators.joins import few_values
 from fleetwake.operators.validation import conform
 from fleetwake.schemas import TableSpec
 from fleetwake.sources.files import Location
-from fleetwake.sources.streams import file_reader
-
-MOST_DAYS_BY_NAME = 1000
+from fleetwake.sources.streams import stream_parquet
 
 
 class Table:
@@ -104,18 +101,6 @@ class Table:
         """The rows stored now. Later writes do not change what the DataFrame returns."""
         return self._read([self.location])
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which `rows` fall; other folders are not even listed.
-
-        If `rows` fall on more than `MOST_DAYS_BY_NAME` days, it is the whole table.
-        """
-        if not self.has_files():
-            return self.read().limit(0)
-        days = few_values(rows, self._day().cast("string"), MOST_DAYS_BY_NAME)
-        if days is None:
-            return self.read()
-        return self._read(self.location.glob("day={" + ",".join(days) + "}"))
-
     def read_versions(self) -> DataFrame:
         """The rows of every finished version still on disk, told apart by `version`."""
         number = F.regexp_extract("_metadata.file_path", r".*/v(\d+)/", 1)
@@ -127,35 +112,31 @@ class Table:
         load = F.regexp_extract("_metadata.file_path", "/load=([^/]+)/[^/]+$", 1)
         return self.read().withColumn("load", load)
 
-    def stream(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
-        """The rows of the current version as a stream that picks up later appends.
-
-        With a cap, a backlog comes in several batches, oldest files first.
-        """
-        reader = file_reader(self.spark, max_files, max_bytes)
-        return reader.schema(self.schema).parquet(str(self.location))
+    def stream(self, progress: Location | None = None) -> DataFrame:
+        """The current version and later appends, for the stream whose record is in `progress`."""
+        return stream_parquet(self.spark, str(self.location), self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A crash can leave part of them, so callers must be safe to repeat."""
-        self._write(rows, self.location)
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and count them. A crash can leave a part, so callers must be safe to repeat."""
+        written = self._write(rows, self.location)
         self._publish()
+        return written
 
-    def append_once(self, rows: DataFrame, load: str) -> bool:
-        """Add all of `rows` or none; return False if a load of this name was added before.
+    def append_once(self, rows: DataFrame, load: str) -> int | None:
+        """Add all of `rows` or none, and count them; None if a load of this name was added before.
 
         The load appears through one folder rename, which must be atomic, as it must for Spark's
         own stream checkpoints.
         """
-        if self.spec.day_of:
-            raise ValueError(f"{self.spec.name} is kept by day, not by load.")
-        target = self.location / f"load={load}"
-        is_new = not target.exists()
-        if is_new:
+        if self.spec.partitioning:
+            raise ValueError(f"{self.spec.name} is kept by partition, not by load.")
+        target, written = self.location / f"load={load}", None
+        if not target.exists():
             staged = self._staging_path()
-            self._write(rows, staged)
+            written = self._write(rows, staged)
             staged.move_to(target)
         self._publish()
-        return is_new
+        return written
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content."""
@@ -179,22 +160,14 @@ class Table:
     def _staging_path(self) -> Location:
         return self._home / f"_staging/{uuid.uuid4().hex}"
 
-    def _day(self) -> Column:
-        return F.to_date(self.spec.day_of)
-
     def _read(self, folders: Iterable[Location]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(str, folders))
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows = conform(rows, self.schema)
-        if self.spec.day_of:
-            # Rebalancing splits a busy day over many tasks and gives a quiet day a single file.
-            by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
-            writer = by_day.write.partitionBy("day")
-        else:
-            writer = rows.write
-        writer.options(**_commit_options()).mode("append").parquet(str(folder))
+    def _write(self, rows: DataFrame, folder: Location) -> int:
+        rows, counter = counted(conform(rows, self.schema))
+        write_parquet(rows, folder)
+        return counter.get["rows"]
 
     def _declare(self, schema: StructType) -> None:
         staged = self._staging_path()
@@ -203,9 +176,11 @@ class Table:
 
     def _publish(self) -> None:
         """Point the table's name in SQL, if it has one, at its present files and columns."""
-        if not self.database:
-            return
-        spark, name, folder = self.spark, self.sql_name, str(self.location)
+        if self.database:
+            self._name_in_sql(self.sql_name)
+
+    def _name_in_sql(self, name: str) -> None:
+        spark, folder = self.spark, str(self.location)
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
             known = spark.table(name).columns
@@ -222,15 +197,22 @@ class Table:
             )
 
 
-def _commit_options() -> dict[str, str]:
-    """How a write shows its files: only when all tasks are done, and only its own."""
-    return {
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds their number once they have been written."""
+    counter = Observation()
+    return rows.observe(counter, F.count("*").alias("rows")), counter
+
+
+def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None:
+    """Add files to a folder. They show only when all tasks are done, and only this write's do."""
+    options = {
         "mapreduce.fileoutputcommitter.algorithm.version": "1",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         # Writes otherwise share one work folder, and a retry would commit the finished tasks of a
         # killed write along with its own, doubling their rows.
         "mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30)),
     }
+    rows.write.options(**options).parquet(str(folder), "append", list(partition_by) or None)
 
 
 def _version_of(folder: Location) -> int:

@@ -8,18 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwake.schemas import BRONZE, RAW_PING
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.landing import parse_lines, rescued_number, stream_lines
+from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming.runner import Batch, has_started, start_stream
 
 log = logging.getLogger(__name__)
 
 
 def start_bronze(
-    env: Environment,
-    every: str | None = None,
-    max_files: int | None = None,
-    max_bytes: int | None = None,
+    env: Environment, every: str | None = None, cap: BatchCap | None = None
 ) -> StreamingQuery:
-    """Start ingesting the landing folder, in batches of at most `max_files` or `max_bytes`.
+    """Start ingesting the landing folder, in batches within the `cap`.
 
     Each batch is one named load, so a retry adds nothing. If the progress record is lost, every
     landed file is ingested again: Bronze then holds repeats, which Silver and Quarantine drop.
@@ -30,17 +28,16 @@ def start_bronze(
 
     promoted = [name for name in env.bronze.schema.names if name not in BRONZE.columns]
 
-    def append(lines: DataFrame, batch: Batch) -> None:
+    def append(lines: DataFrame, batch: Batch) -> dict[str, int]:
         added = {"_ingested_at": env.clock} | {name: rescued_number(name) for name in promoted}
-        env.bronze.append_once(parse_lines(lines, list(RAW_PING)).withColumns(added), batch.name)
+        rows = parse_lines(lines, list(RAW_PING)).withColumns(added)
+        return {"inserted": env.bronze.append_once(rows, batch.name) or 0}
 
     env.landing.make_folder()
-    lines = stream_lines(env.spark, str(env.landing), max_files, max_bytes)
-    return start_stream(lines, append, progress, every)
+    lines = stream_lines(env.spark, str(env.landing), cap)
+    return start_stream(lines, append, progress, every, listeners=env.listeners)
 
 
-def run_bronze(
-    env: Environment, max_files: int | None = None, max_bytes: int | None = None
-) -> None:
+def run_bronze(env: Environment, cap: BatchCap | None = None) -> None:
     """Ingest all new files, then stop."""
-    start_bronze(env, max_files=max_files, max_bytes=max_bytes).awaitTermination()
+    start_bronze(env, cap=cap).awaitTermination()

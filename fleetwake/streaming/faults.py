@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.sources.environment import Environment
+from fleetwake.sources.partitions import PartitionedTable
 from fleetwake.sources.tables import Table
 
 
@@ -15,13 +16,13 @@ class PlannedCrash(Exception):
 
 
 class _CrashesAfterLoad(Table):
-    def append_once(self, rows: DataFrame, load: str) -> bool:
+    def append_once(self, rows: DataFrame, load: str) -> int | None:
         super().append_once(rows, load)
         raise PlannedCrash
 
 
-class _CrashesBeforeAppend(Table):
-    def append(self, rows: DataFrame) -> None:
+class _CrashesBeforeAppend(PartitionedTable):
+    def append(self, rows: DataFrame) -> int:
         raise PlannedCrash
 
 

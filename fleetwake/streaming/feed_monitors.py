@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from fleetwake.functions.times import arrived_late
-from fleetwake.operators.dedupe import dedupe_within_watermark
+from fleetwake.operators.dedupe import dedupe_within_watermark, drop_behind_cutoff
 from fleetwake.operators.ordered import collapse_runs, with_neighbours
 from fleetwake.operators.validation import check_pings, is_valid, valid_pings
 from fleetwake.schemas import BIGINT, BRONZE, PING, PING_KEY, TIMESTAMP, TableSpec
@@ -132,3 +132,6 @@ class BoundedDedupe(Monitor):
             .select(*PING, F.to_date("_ingested_at").alias("batch_date"))
         )
         return dedupe_within_watermark(timely, PING_KEY, "event_ts", self.delay)
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        super().update(drop_behind_cutoff(rows, "event_ts", batch.watermark_ms), batch)

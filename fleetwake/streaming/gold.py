@@ -3,28 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwake.operators.merge import upsert_newer
+from fleetwake.operators.merge import INSERTED, UPDATED, upsert_newer
 from fleetwake.operators.tracks import current_positions
-from fleetwake.schemas import PING
+from fleetwake.schemas import LINEAGE, PING
+from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
-from fleetwake.streaming.runner import start_stream
+from fleetwake.sources.rulings import without_overruled
+from fleetwake.sources.streams import BatchCap
+from fleetwake.streaming.runner import Batch, start_stream
 
+TRUCKS_PER_FILE = 250_000
 
-def update_positions(env: Environment, pings: DataFrame) -> None:
-    """Upsert the trucks that have a strictly newer ping, with the dimension as it stands now."""
-    offered = current_positions(pings, env.trucks.read()).withColumn("_updated_at", env.clock)
-    env.gold.replace(upsert_newer(env.gold.read(), offered, "truck_id", "event_ts"))
+
+def store_positions(
+    env: Environment, positions: DataFrame, n_trucks: int, min_files: int = 1
+) -> None:
+    """Make `positions` Gold, in truck order, and in at least as many files as it has now."""
+    n_files = max(min_files, len(env.gold.read().inputFiles()), -(-n_trucks // TRUCKS_PER_FILE))
+    in_ranges = positions.repartitionByRange(n_files, "truck_id")
+    env.gold.replace(in_ranges.sortWithinPartitions("truck_id"))
+
+
+def update_positions(env: Environment, pings: DataFrame) -> dict[str, int]:
+    """Upsert the trucks that have a strictly newer ping, with the dimension as it stands now.
+
+    Returns how many were `inserted` and `updated`. If none was, Gold is not written.
+    """
+    offered = current_positions(without_overruled(env, pings), env.trucks.read())
+    offered = offered.withColumn("_updated_at", env.clock)
+    with cached(upsert_newer(env.gold.read(), offered, "truck_id", "event_ts")) as merged:
+        actions = dict(merged.groupBy("action").count().collect())
+        changes = {action: actions.get(action, 0) for action in (INSERTED, UPDATED)}
+        if any(changes.values()):
+            store_positions(env, merged, sum(actions.values()))
+    return changes
 
 
 def start_gold(
-    env: Environment, source: DataFrame | None = None, every: str | None = None
+    env: Environment,
+    source: DataFrame | None = None,
+    every: str | None = None,
+    cap: BatchCap | None = None,
 ) -> StreamingQuery:
     """Start following a stream of Silver rows, by default the environment's own."""
-    pings = (env.silver.stream() if source is None else source).select(*PING)
+
+    def update(pings: DataFrame, _: Batch) -> dict[str, int]:
+        return update_positions(env, pings)
+
     progress = env.progress_of("gold", env.silver)
-    return start_stream(pings, lambda batch, _: update_positions(env, batch), progress, every)
+    stream = env.silver.stream(progress) if source is None else source
+    stream = stream.select(*PING, *(LINEAGE if cap else ()))
+    return start_stream(stream, update, progress, every, "append", env.listeners, cap)
 
 
-def run_gold(env: Environment, source: DataFrame | None = None) -> None:
+def run_gold(
+    env: Environment, source: DataFrame | None = None, cap: BatchCap | None = None
+) -> None:
     """Take in all new Silver rows, then stop."""
-    start_gold(env, source).awaitTermination()
+    start_gold(env, source, cap=cap).awaitTermination()

@@ -25,6 +25,7 @@ class Monitor:
         self.table = env.table(self.spec).create()
         self.state = env.table(self.state_spec).create() if self.state_spec else None
         self.progress = env.progress_of(self.spec.name, self.source)
+        self.listeners = env.listeners
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark's streaming operators do."""
@@ -32,7 +33,7 @@ class Monitor:
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         """Take in one prepared micro-batch. A second call for the same batch changes nothing."""
-        if not self.table.append_once(rows, batch.name):
+        if self.table.append_once(rows, batch.name) is None:
             # Spark commits the state of a retried batch only if all its rows are computed again.
             rows.write.format("noop").mode("append").save()
 
@@ -51,5 +52,7 @@ class Monitor:
                 f"{self.follows.name}, and would count its input twice. Move its table and state "
                 "aside to rebuild it."
             )
-        prepared = self.prepare(self.source.stream() if stream is None else stream)
-        return start_stream(prepared, self.update, self.progress, every, self.output_mode)
+        prepared = self.prepare(self.source.stream(self.progress) if stream is None else stream)
+        return start_stream(
+            prepared, self.update, self.progress, every, self.output_mode, self.listeners
+        )

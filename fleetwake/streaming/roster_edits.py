@@ -46,4 +46,5 @@ def start_roster_edits(
         lambda batch, _: env.trucks.replace(apply_edits(env.trucks.read(), batch)),
         env.progress_of("roster_edits"),
         every,
+        listeners=env.listeners,
     )

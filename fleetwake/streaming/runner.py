@@ -1,9 +1,10 @@
 """Running batch logic on every micro-batch of a stream."""
 
 import hashlib
+import json
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.sources.files import Location
+from fleetwake.sources.streams import BatchCap
+from fleetwake.streaming.caps import capped_steps, file_mentions
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +23,19 @@ class Batch(NamedTuple):
     """The identity of a micro-batch. A retry has the same one.
 
     Numbers start again when progress is lost, so a batch is also known by a digest of Spark's
-    record of it, which holds the time at which it was planned.
+    record of it, which holds the time at which it was planned. `watermark_ms` is the cutoff that
+    the batches before it have led to, or 0 if there is none.
     """
 
     digest: str
     number: int
+    watermark_ms: int
 
     @classmethod
     def recorded_in(cls, progress: Location, number: int) -> "Batch":
         record = (progress / f"offsets/{number}").read_text()
-        return cls(hashlib.sha256(record.encode()).hexdigest()[:16], number)
+        watermark_ms = json.loads(record.splitlines()[1])["batchWatermarkMs"]
+        return cls(hashlib.sha256(record.encode()).hexdigest()[:16], number, watermark_ms)
 
     @property
     def name(self) -> str:
@@ -41,29 +47,54 @@ class Batch(NamedTuple):
         return F.substring_index(name, "-", -1).try_cast("bigint")
 
 
+class BatchReport(NamedTuple):
+    """What a stream did with one batch, or under a cap with one `step` of it.
+
+    The `counts`, such as `read` and `inserted`, are taken in passing; no table is counted for them.
+    `rows` are the batch's input, and can be used only while the listener is being called.
+    """
+
+    stream: str
+    number: int
+    step: int
+    seconds: float
+    counts: dict[str, int]
+    rows: DataFrame
+
+
 def start_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
+    handle: Callable[[DataFrame, Batch], dict[str, int] | None],
     progress: Location,
     every: str | None = None,
     output_mode: str = "append",
+    listeners: Sequence[Callable[[BatchReport], None]] = (),
+    cap: BatchCap | None = None,
 ) -> StreamingQuery:
-    """Call `handle` on each micro-batch, resuming from what `progress` records.
+    """Call `handle` on each micro-batch, resuming from what `progress` records, and report it.
 
     The stream takes all that is new and then stops. With `every`, such as "10 seconds", it keeps
     running on that timer instead. A batch is handled at least once, so `handle` must be safe to
-    repeat.
+    repeat. A `cap` is for a stream of Parquet files with lineage columns; see `caps`.
     """
-
-    def handle_and_log(rows: DataFrame, number: int) -> None:
-        started = time.monotonic()
-        handle(rows, Batch.recorded_in(progress, number))
-        log.info("%s: batch %d took %.1f s.", progress.name, number, time.monotonic() - started)
+    name, schema = progress.name.partition("-")[0], stream.schema
+
+    def handle_and_report(arrived: DataFrame, number: int) -> None:
+        batch = Batch.recorded_in(progress, number)
+        done = progress / f"steps/{batch.name}"
+        for step, rows in capped_steps(arrived, schema, cap, done) if cap else [(0, arrived)]:
+            started = time.monotonic()
+            counts = handle(rows, batch) or {}
+            seconds = time.monotonic() - started
+            log.info("%s: batch %d.%d took %.1f s: %s", name, number, step, seconds, counts)
+            for listener in listeners:
+                listener(BatchReport(name, number, step, seconds, counts, rows))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_and_log)
+        (file_mentions(stream) if cap else stream)
+        .writeStream.outputMode(output_mode)
+        .foreachBatch(handle_and_report)
         .trigger(**trigger)
         .start(checkpointLocation=str(progress))
     )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwake.operators.dedupe import first_per_key
-from fleetwake.operators.joins import narrow_to_keys, narrow_to_values
 from fleetwake.operators.merge import missing_from
 from fleetwake.operators.validation import check_pings, is_valid
-from fleetwake.schemas import LINEAGE, PING_KEY, RAW_PING, REJECT_KEY
+from fleetwake.schemas import LINEAGE, RAW_PING, REJECT_KEY
 from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
+from fleetwake.sources.rulings import added_rules, without_voided
+from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming.runner import start_stream
 
 # Of several reports of one ping the earliest wins, as it would if each came in a batch of its own.
@@ -34,43 +35,51 @@ def new_rejects(stored: DataFrame, rejects: DataFrame) -> DataFrame:
     return missing_from(stored, distinct, REJECT_KEY, null_safe=True)
 
 
-def insert_pings(env: Environment, pings: DataFrame) -> None:
-    """Insert the valid pings that Silver lacks.
+def insert_pings(env: Environment, pings: DataFrame) -> int:
+    """Insert the valid pings that Silver lacks and no rollback has voided; return how many.
 
-    Time is part of the key, so only the days that the pings fall on can hold a repeat.
+    Time is part of the key, so only the days and times that the pings fall on can hold a repeat.
     """
-    stored = env.silver.read_days_of(pings)
-    if env.silver.has_files():
-        stored = narrow_to_keys(stored, pings, PING_KEY)
-    env.silver.append(new_pings(stored, pings).withColumn("_processed_at", env.clock))
+    pings = without_voided(env, pings)
+    missing = new_pings(env.silver.read_matching(pings), pings)
+    return env.silver.append(missing.withColumn("_processed_at", env.clock))
 
 
-def insert_rejects(env: Environment, rejects: DataFrame) -> None:
-    """Insert the rejects that Quarantine lacks, comparing only with those of the same files."""
-    stored = env.quarantine.read()
-    if env.quarantine.has_files():
-        stored = narrow_to_values(stored, rejects, "_source_file")
-    env.quarantine.append(new_rejects(stored, rejects).withColumn("_quarantined_at", env.clock))
+def insert_rejects(env: Environment, rejects: DataFrame) -> int:
+    """Insert the rejects that Quarantine lacks, looking only where their files' rejects lie."""
+    missing = new_rejects(env.quarantine.read_matching(rejects), rejects)
+    return env.quarantine.append(missing.withColumn("_quarantined_at", env.clock))
 
 
-def clean_batch(env: Environment, raw: DataFrame) -> None:
-    """Send each Bronze row to Silver or to Quarantine."""
+def clean_batch(env: Environment, raw: DataFrame) -> dict[str, int]:
+    """Send each Bronze row to Silver or to Quarantine, and count what went where."""
     # Caching is paid per value, so only rejects keep their raw text.
     reject = F.when(~is_valid(), F.struct(*RAW_PING, "_reason")).alias("reject")
-    with cached(check_pings(raw).select("ping.*", *LINEAGE, reject)) as rows:
-        insert_pings(env, rows.where(F.isnull("reject")).drop("reject"))
-        insert_rejects(env, rows.where(F.isnotnull("reject")).select("reject.*", *LINEAGE))
+    with cached(check_pings(raw, added_rules(env)).select("ping.*", *LINEAGE, reject)) as rows:
+        seen = rows.select(F.count("*").alias("read"), F.count("reject").alias("rejected")).first()
+        rejects = rows.where(F.isnotnull("reject")).select("reject.*", *LINEAGE)
+        return seen.asDict() | {
+            "inserted": insert_pings(env, rows.where(F.isnull("reject")).drop("reject")),
+            "quarantined": insert_rejects(env, rejects),
+        }
 
 
 def start_silver(
-    env: Environment, source: DataFrame | None = None, every: str | None = None
+    env: Environment,
+    source: DataFrame | None = None,
+    every: str | None = None,
+    cap: BatchCap | None = None,
 ) -> StreamingQuery:
     """Start cleaning a stream of Bronze rows, by default the environment's own."""
-    stream = env.bronze.stream() if source is None else source
     progress = env.progress_of("silver", env.bronze)
-    return start_stream(stream, lambda raw, _: clean_batch(env, raw), progress, every)
+    stream = (env.bronze.stream(progress) if source is None else source).select(*RAW_PING, *LINEAGE)
+    return start_stream(
+        stream, lambda raw, _: clean_batch(env, raw), progress, every, "append", env.listeners, cap
+    )
 
 
-def run_silver(env: Environment, source: DataFrame | None = None) -> None:
+def run_silver(
+    env: Environment, source: DataFrame | None = None, cap: BatchCap | None = None
+) -> None:
     """Clean all new Bronze rows, then stop."""
-    start_silver(env, source).awaitTermination()
+    start_silver(env, source, cap=cap).awaitTermination()

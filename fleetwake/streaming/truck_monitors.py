@@ -16,7 +16,7 @@ from fleetwake.functions.times import HOUR, MINUTE, floor_to, shifted
 from fleetwake.operators.dedupe import latest_per_key
 from fleetwake.operators.joins import enrich, stack
 from fleetwake.operators.ordered import with_preceding
-from fleetwake.schemas import BIGINT, BOOLEAN, PING, STRING, TIMESTAMP, TableSpec
+from fleetwake.schemas import BIGINT, BOOLEAN, PING, STRING, TIMESTAMP, Partitioning, TableSpec
 from fleetwake.session import cached
 from fleetwake.sources.environment import Environment
 from fleetwake.streaming.monitor import Monitor
@@ -45,7 +45,7 @@ class RegionActivity(Monitor):
         "region_activity_state",
         {"window_start": TIMESTAMP, "truck_id": STRING, "in_yard": BOOLEAN},
         "The trucks already counted in each quarter hour.",
-        day_of="window_start",
+        partitioning=Partitioning.by_day("window_start"),
     )
 
     def __init__(self, env: Environment):
@@ -63,7 +63,7 @@ class RegionActivity(Monitor):
             F.count("*").alias("pings"), F.max(in_yard).alias("in_yard")
         )
         with cached(by_truck) as present:
-            stored = self.state.read_days_of(present)
+            stored = self.state.read_matching(present)
             counted = stored.groupBy(*key).agg(F.max(in_yard).alias("counted_in_yard"))
             regions = self.trucks.read().select("truck_id", "region")
             added = (
@@ -105,28 +105,29 @@ class YardEvents(Monitor):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         # The stored state acts as a run before all others: its null ingest time sorts first.
-        pings = stack([rows, self.state.read()])
-        arrivals = pings.withColumn("arrival", F.struct("_ingested_at", "event_ts"))
-        newest = (F.max, F.struct("event_ts", "inside"))
-        inside, previous = F.col("inside"), F.col("previous")
-        events = (
-            with_preceding(arrivals, ["truck_id"], "arrival", previous=newest)
-            .where((F.col("event_ts") > previous["event_ts"]) & (inside != previous["inside"]))
-            .select(
-                *PING,
-                F.when(inside, "enter").otherwise("exit").alias("event"),
-                previous["event_ts"].alias("previous_ts"),
+        with cached(stack([rows, self.state.read()])) as pings:
+            arrivals = pings.withColumn("arrival", F.struct("_ingested_at", "event_ts"))
+            newest = (F.max, F.struct("event_ts", "inside"))
+            inside, previous = F.col("inside"), F.col("previous")
+            events = (
+                with_preceding(arrivals, ["truck_id"], "arrival", previous=newest)
+                .where((F.col("event_ts") > previous["event_ts"]) & (inside != previous["inside"]))
+                .select(
+                    *PING,
+                    F.when(inside, "enter").otherwise("exit").alias("event"),
+                    previous["event_ts"].alias("previous_ts"),
+                )
             )
-        )
-        self.table.append_once(events, batch.name)
-        statuses = pings.select(*self.state_spec.columns)
-        self.state.replace(latest_per_key(statuses, ["truck_id"], "event_ts"))
+            self.table.append_once(events, batch.name)
+            statuses = pings.select(*self.state_spec.columns)
+            self.state.replace(latest_per_key(statuses, ["truck_id"], "event_ts"))
 
 
 class SilenceAlerts(Monitor):
     """An alert when a truck has not been heard for `hours`, completed when it is heard again.
 
     The clock is the greatest ingest time seen, so an alert does not wait for the truck's return.
+    Pings from before a truck was last heard, such as recovered rejects, change nothing.
     """
 
     spec = TableSpec(
@@ -149,7 +150,12 @@ class SilenceAlerts(Monitor):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         stored = self.state.read()
-        heard = _spans(rows, ["truck_id"], "_ingested_at", self.seconds)
+        heard = (
+            _spans(rows, ["truck_id"], "_ingested_at", self.seconds)
+            .join(stored.withColumnRenamed("end_ts", "known_until"), "truck_id", "left")
+            .where(F.isnull("known_until") | (F.col("end_ts") > F.col("known_until")))
+            .drop("known_until")
+        )
         with cached(stack([heard, stored])) as spans:
             clock_before = stored.select(F.max("end_ts")).scalar()
             clock = spans.select(F.max("end_ts")).scalar()
@@ -187,7 +193,7 @@ class ReportingSessions(Monitor):
             "revision": BIGINT,
         },
         "The sessions within each truck's day, once for every batch that touched it.",
-        day_of="start_ts",
+        partitioning=Partitioning.by_day("start_ts"),
     )
 
     def __init__(self, env: Environment, gap_minutes: int = 30):
@@ -200,7 +206,8 @@ class ReportingSessions(Monitor):
     def update(self, rows: DataFrame, batch: Batch) -> None:
         truck_day = ["truck_id", "day"]
         with cached(_spans(rows, truck_day, "event_ts", self.seconds)) as spans:
-            earlier = self.table.read_days_of(spans).where(F.col("revision") < batch.number)
+            stored = self.table.read_matching(spans, whole_partitions=True)
+            earlier = stored.where(F.col("revision") < batch.number)
             touched = self._newest_revisions(earlier).join(spans, truck_day, "left_semi")
             sessions = _join_spans(stack([touched, spans]), truck_day, self.seconds)
             self.table.append(sessions.withColumn("revision", F.lit(batch.number)))

@@ -21,6 +21,7 @@ from fleetwake.sources.extracts import EXTRACTS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 TINY_SLICE_ROWS = "20"
+NEVER_PLANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def at(minutes: float = 0, **more: float) -> datetime:
@@ -68,6 +69,18 @@ def land(env: Environment, name: str, *lines: str) -> None:
     (env.root / name).move_to(env.landing / name)
 
 
+def listen(env: Environment) -> list:
+    """A list that grows by the report of each batch that the environment's streams finish."""
+    reports = []
+    env.listeners.append(reports.append)
+    return reports
+
+
+def files_read(rows: DataFrame) -> set[str]:
+    """The files from which a scan gets its rows."""
+    return {path for (path,) in rows.select("_metadata.file_path").distinct().collect()}
+
+
 def contents(env: Environment) -> list[list[tuple]]:
     """Every row of the five tables, stamps included."""
     return [tuples(table.read()) for table in env.tables]

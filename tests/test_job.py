@@ -12,10 +12,11 @@ from fleetwake.plans.migrations import migrate
 from fleetwake.plans.roster import create_live_view, merge_roster
 from fleetwake.queries.drills import checkpoint_loss_replay
 from fleetwake.reports.tables import layer_sizes, row_counts, violations
+from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming import faults
 from fleetwake.streaming.bronze import run_bronze, start_bronze
 from fleetwake.streaming.silver import run_silver, start_silver
-from tests.support import at, contents, land, line, pings_of, roster_of, tuples
+from tests.support import at, contents, land, line, listen, pings_of, roster_of, tuples
 
 REJECT = line("A", 3, latitude=None)
 
@@ -95,7 +96,8 @@ def test_a_crash_between_the_two_cleaning_writes_is_completed(env):
 
 
 def test_what_a_killed_write_left_behind_is_not_committed_with_the_retry(spark, env):
-    finished_task = env.silver.location / "_temporary/0/task_202503030000_0001_m_000000"
+    work_folder = env.silver.location / "generation=0/_temporary/0"
+    finished_task = work_folder / "task_202503030000_0001_m_000000"
     pings_of(spark, ("A", 41.85, -87.65, at(1))).write.parquet(f"{finished_task}/day=2025-03-03")
     land(env, "1.json", line("A", 1))
     run_job(env)
@@ -123,12 +125,28 @@ def test_a_backlog_is_cleaned_in_capped_batches_oldest_first(env):
     for name, latitude in {"b.json": 1.0, "a.json": 2.0}.items():
         land(env, name, line("A", 1, latitude))
         run_bronze(env)
-    query = start_silver(env, env.bronze.stream(max_files=1))
-    query.awaitTermination()
-    assert query.lastProgress["batchId"] == 1
+    reports = listen(env)
+    run_silver(env, cap=BatchCap(max_files=1))
+    assert [report.counts["inserted"] for report in reports] == [1, 0]
     assert tuples(env.silver.read().select("latitude")) == [(1.0,)]
 
 
+def test_every_batch_is_reported_and_late_pings_leave_gold_unwritten(env):
+    reports = listen(env)
+    land(env, "1.json", line("A", 5), line("A", 5), line("B", 5), REJECT, REJECT)
+    run_job(env)
+    assert {report.stream: report.counts for report in reports} == {
+        "bronze": {"inserted": 5},
+        "silver": {"read": 5, "rejected": 2, "inserted": 2, "quarantined": 1},
+        "gold": {"inserted": 2, "updated": 0},
+    }
+    version = env.gold.version
+    land(env, "2.json", line("A", 1))
+    run_job(env)
+    assert (reports[-1].number, reports[-1].counts) == (1, {"inserted": 0, "updated": 0})
+    assert env.gold.version == version
+
+
 def test_a_refused_roster_stops_gold_but_not_the_cleaning(spark, env):
     land(env, "1.json", line("A", 1))
     with pytest.raises(ValueError, match="unique"):

@@ -3,16 +3,26 @@
 import json
 import math
 from collections import Counter
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from fleetwake.queries.layers import bronze_ingest, rate_limited_ingest
+from fleetwake.queries.drills import bronze_checkpoint_loss
+from fleetwake.queries.layers import (
+    bronze_ingest,
+    incremental_run,
+    landing_to_gold,
+    rate_limited_ingest,
+)
 from fleetwake.schemas import LANDED_LINES, RAW_PING
 from fleetwake.session import local_table
-from fleetwake.sources.landing import parse_lines, rescued_number, stream_lines
+from fleetwake.sources.files import Location
+from fleetwake.sources.landing import parse_lines, rescued_number
 from fleetwake.sources.replay import archived_name, land_files
+from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming.bronze import run_bronze
-from tests.support import at, land, line, run_sql, table_of, tuples
+from tests.support import at, land, line, run_sql, table_of, tuples, write_extracts
 
 NOTHING = (None, None, None, None)
 PARSED = {
@@ -50,6 +60,16 @@ def test_rescued_data_stays_readable_with_a_number_beyond_doubles(spark):
     assert parse_lines(lines, list(RAW_PING)).select(rescued_number("speed")).first() == (5,)
 
 
+def test_numbers_that_parsing_would_round_keep_their_value(spark):
+    extra = '"a":-1e999,"b":[1.5,%s,{"c":1e-999}],"d":"1e999 \\" 2e999,"' % ("7" * 43)
+    texts = [('{"latitude":1E+400,%s}' % extra,), ("{1e999:1}",)]
+    parsed = parse_lines(local_table(spark, texts, "line string"), list(RAW_PING))
+    rescued = dict(parsed.select("latitude", "_rescued_data").collect())
+    exactly = partial(json.loads, parse_float=Decimal)
+    assert exactly(rescued["1E+400"]) == exactly("{%s}" % extra)
+    assert exactly(rescued[None]) == {"_corrupt_record": "{1e999:1}"}
+
+
 def test_blank_lines_give_no_row(spark):
     assert parse(spark, ["", " ", "\t \t"]) == {}
 
@@ -108,24 +128,43 @@ def test_a_capped_ingest_takes_each_file_whole_and_once(spark, data_dir):
 def test_batches_can_be_capped_by_bytes(env):
     for minute in range(4):
         land(env, f"{minute}.json", line("A", minute))
-    run_bronze(env, max_bytes=2 * len(line("A", 0)) + 10)
+    run_bronze(env, BatchCap(max_bytes=2 * len(line("A", 0)) + 10))
     loads = env.bronze.read_loads().groupBy("load").count()
     assert [size for _, size in loads.collect()] == [2, 2]
 
 
-def test_two_caps_at_once_are_refused(spark, tmp_path):
+def test_two_caps_at_once_are_refused():
     with pytest.raises(ValueError, match="not by both"):
-        stream_lines(spark, str(tmp_path), max_files=1, max_bytes=1)
+        BatchCap(max_files=1, max_bytes=1)
 
 
 def test_archived_lines_land_in_their_order_under_their_file_name(spark, env):
     lines = [("a b=c.json", number, at(), f"line {number}") for number in (3, 1, 2)]
-    assert land_files(table_of(spark, LANDED_LINES, *lines), env.landing) == 1
-    assert (env.landing / "a b=c.json").read_text() == "line 1\nline 2\nline 3\n"
+    land_files(table_of(spark, LANDED_LINES, *lines), env.landing)
+    (landed,) = env.landing.glob("replayed/*/*/part-*")
+    assert landed.read_text() == "line 1\nline 2\nline 3\n"
+    run_bronze(env)
+    assert set(tuples(env.bronze.read().select(archived_name()))) == {("a b=c.json",)}
+
+
+def test_any_number_of_files_land_with_one_rename(spark, env, monkeypatch):
+    renames, move_to = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda *ends: renames.append(move_to(*ends)))
+    lines = [(f"{number}.json", 1, at(), "{}") for number in range(30)]
+    land_files(table_of(spark, LANDED_LINES, *lines), env.landing)
+    assert (len(renames), len(list(env.landing.glob("replayed/*/*/part-*")))) == (1, 30)
+
+
+@pytest.mark.parametrize("query", [landing_to_gold, incremental_run, bronze_checkpoint_loss])
+def test_ties_between_files_go_by_their_true_names(spark, tmp_path, query):
+    latitudes = {"gw:1.json": 1.0, "gw-1.json": 2.0, "gw-1.json-again": 0.0}
+    lines = [(name, 1, at(), line("A", 1, latitude)) for name, latitude in latitudes.items()]
+    result = query(spark, write_extracts(tmp_path, landing_lines=lines))
+    assert tuples(result.select("latitude")) == [(2.0,)]
 
 
 def test_archived_names_that_spark_would_skip_or_refuse_survive_ingest(spark, env):
-    names = [(".hidden",), ("100%",), ("12:00",), ("_a.json",), ("a.json.gz",), ("a/b",)]
+    names = [("",), (".hidden",), ("100%",), ("12:00",), ("_a.json",), ("a.json.gz",), ("a/b",)]
     lines = table_of(spark, LANDED_LINES, *((*name, 1, at(), "{}") for name in names))
     land_files(lines, env.landing)
     run_bronze(env)

@@ -1,21 +1,52 @@
 """Migrations, repairs and file layout. The pings, misspelt ones included, are made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetwake.plans.job import run_job
-from fleetwake.plans.layout import write_clustered
+from fleetwake.plans.layout import cluster_by_truck
 from fleetwake.plans.migrations import add_yard_flag, promote_rescued_number
-from fleetwake.plans.repairs import recover_rejects, repair_frozen_positions, roll_back_loads
-from fleetwake.queries.maintenance import clustered_silver_write
-from fleetwake.schemas import GOLD
+from fleetwake.plans.repairs import (
+    add_rule,
+    recover_rejects,
+    repair_frozen_positions,
+    roll_back_loads,
+)
+from fleetwake.queries.maintenance import clustered_silver_write, live_table_maintenance
+from fleetwake.queries.maintenance_sql import PINGS_AFTER_REORDERING
+from fleetwake.reports.tables import row_counts, violations
+from fleetwake.schemas import GOLD, PING_KEY
 from fleetwake.session import local_table
 from fleetwake.streaming.faults import PlannedCrash
 from fleetwake.streaming.gold import run_gold
-from tests.support import at, contents, land, line, pings_of, run_sql, table_of, tuples
+from fleetwake.streaming.truck_monitors import YardEvents
+from tests.support import (
+    assert_matches_sql,
+    at,
+    contents,
+    files_read,
+    land,
+    line,
+    listen,
+    pings_of,
+    run_sql,
+    table_of,
+    tuples,
+)
+
+
+def assert_lasts(env) -> None:
+    """Check that a run without progress records changes only Bronze, and that the layers agree."""
+    before = contents(env)[1:]
+    run_job(env.without_progress())
+    assert contents(env)[1:] == before
+    assert set(row_counts(violations(env)).values()) == {0}
 
 
 def test_the_backfill_fills_only_null_flags_and_only_once(spark, env):
@@ -49,11 +80,11 @@ def test_a_rollback_survives_a_crash_halfway_and_a_repeat(spark, env, monkeypatc
     run_gold(env)
     is_bad = F.col("_source_file") == "bad"
 
-    def crash(_):
+    def crash(*_):
         raise PlannedCrash
 
     with monkeypatch.context() as patched, pytest.raises(PlannedCrash):
-        patched.setattr(env.silver, "replace", crash)
+        patched.setattr(env.silver, "rewrite", crash)
         roll_back_loads(env, is_bad)
     roll_back_loads(env, is_bad)
     remaining = [("Kept", at(2)), ("Restored", at(1)), ("Unsourced", at(3))]
@@ -66,6 +97,61 @@ def test_a_rollback_survives_a_crash_halfway_and_a_repeat(spark, env, monkeypatc
     assert contents(env) == before
 
 
+def test_a_rollback_lasts_touches_only_its_days_and_disturbs_no_stream(env):
+    other_day = line("A", -5000)
+    loads = {
+        "good.json": [other_day, line("A", 1)],
+        "bad.json": [line("A", 2, 1.0), line("A", 3), line("B", 5000)],
+        "bad again.json": [line("A", 3)],
+        "later.json": [line("A", 2, 2.0)],
+    }
+    for name, lines in loads.items():
+        land(env, name, *lines)
+    run_job(env)
+    YardEvents(env).start().awaitTermination()
+    untouched, reports = files_read(env.silver.read().where(F.col("event_ts") < at())), listen(env)
+
+    roll_back_loads(env, F.col("_source_file").rlike("/bad[^/]*$"))
+    assert tuples(env.gold.read().select("latitude", "event_ts")) == [(2.0, at(2))]
+    assert env.silver.read().count() == 3 and untouched < files_read(env.silver.read())
+    run_gold(env)
+    YardEvents(env).start().awaitTermination()
+    assert not any(any(report.counts.values()) for report in reports)
+    assert_lasts(env)
+
+
+def test_a_rollback_also_stops_the_pings_that_gold_has_yet_to_read(spark, env):
+    env.silver.append(pings_of(spark, ("A", 0, 0, at(1), "good")))
+    run_gold(env)
+    env.silver.append(pings_of(spark, ("A", 0, 0, at(2), "bad")))
+    roll_back_loads(env, F.col("_source_file") == "bad")
+    run_gold(env)
+    assert tuples(env.gold.read().select("event_ts")) == [(at(1),)]
+
+
+def test_unfreezing_lasts(env):
+    land(env, "1.json", line("A", 1), line("A", 0, event_ts="2252-01-01"))
+    run_job(env)
+    repair_frozen_positions(env, env.silver.read())
+    assert tuples(env.gold.read().select("event_ts")) == [(at(1),)]
+    assert_lasts(env)
+
+
+def test_an_added_rule_holds_for_stored_and_later_pings(env):
+    land(env, "1.json", line("A", 1), line("A", 2, 0), line("B", 1, 0), line("C", 1, "0,0"))
+    run_job(env)
+    with pytest.raises(AnalysisException):
+        add_rule(env, "on the equator", "ping.lattitude = 0")
+    for _ in range(2):
+        add_rule(env, "on the equator", "ping.latitude = 0")
+    land(env, "2.json", line("A", 3, 0))
+    run_job(env)
+    assert recover_rejects(env).isEmpty()
+    assert tuples(env.gold.read().select("truck_id", "event_ts")) == [("A", at(1))]
+    assert env.quarantine.read().where("_reason = 'on the equator'").count() == 3
+    assert_lasts(env)
+
+
 def test_unfreezing_keeps_details_and_stamps_only_repaired_rows(spark, env):
     times = {"Ahead": at(days=999), "Null": None, "Sound": at(1), "Unheard": None}
     stored = [(truck, 1, 1, time, *[None] * 5, "Ada", at()) for truck, time in times.items()]
@@ -102,9 +188,36 @@ def test_clustered_files_cover_separate_even_ranges(spark, data_dir):
     assert max(sizes.values()) <= 2 * len(rows) / len(sizes)
 
 
-def test_each_clustered_file_is_sorted(spark, env):
-    trucks = spark.range(500).select(F.hash("id").cast("string").alias("truck_id"))
-    write_clustered(env.trucks, trucks, ["truck_id"], file_rows=50)
-    files = [pq.read_table(path)["truck_id"].to_pylist() for path in env.trucks.read().inputFiles()]
-    assert len(files) == 10
-    assert all(ids == sorted(ids) for ids in files)
+@pytest.mark.parametrize("across_days", [False, True])
+def test_merges_carry_on_in_the_sorted_files(spark, env, across_days):
+    trucks = [f"T{number * 7919 % 500}" for number in range(500)]
+    land(env, "1.json", *(line(truck, 1) for truck in trucks))
+    run_job(env)
+    before = contents(env)
+    cluster_by_truck(env, across_days, file_rows=50)
+    assert contents(env) == before
+
+    land(env, "2.json", line("T1", 1, latitude=1.0), line("T1", 2))
+    run_job(env)
+    assert (env.silver.read().count(), env.silver.read().where("latitude = 1").count()) == (501, 0)
+    for table, n_files in ((env.silver, 11), (env.gold, 8)):
+        files = [pq.read_table(path)["truck_id"].to_pylist() for path in files_read(table.read())]
+        assert len(files) == n_files
+        assert all(ids == sorted(ids) for ids in files)
+    assert sum(sorted(files), []) == sorted(trucks)
+
+
+def test_after_reordering_gold_reads_only_new_pings(spark, data_dir):
+    def stretches(files: list[str]) -> int:
+        assert len(list(groupby(files))) == len(set(files))
+        return len(set(files))
+
+    result = live_table_maintenance(spark, data_dir)
+    assert_matches_sql(result.drop("silver_file", "gold_file"), data_dir, PINGS_AFTER_REORDERING)
+    rows = sorted(result.toArrow().to_pylist(), key=itemgetter(*PING_KEY))
+    old_files = defaultdict(list)
+    for row in (row for row in rows if not row["delivered"]):
+        old_files[row["event_ts"].date()].append(row["silver_file"])
+    gold_files = list({row["truck_id"]: row["gold_file"] for row in rows}.values())
+    assert max(map(stretches, old_files.values())) > 1 and stretches(gold_files) > 1
+    assert gold_files == [row["gold_file"] for row in rows if row["gold_file"]]

@@ -8,13 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetwake.operators.dedupe import first_per_key, latest_per_key
-from fleetwake.operators.joins import (
-    FILTER_VALUES,
-    enrich,
-    measured_bytes,
-    narrow_to_keys,
-    narrow_to_values,
-)
+from fleetwake.operators.joins import enrich, measured_bytes
 from fleetwake.operators.merge import missing_from, require_unique_key, upsert_changed, upsert_newer
 from fleetwake.session import local_table
 from fleetwake.streaming.silver import new_pings
@@ -111,27 +105,3 @@ def test_a_dimension_is_broadcast_by_its_measured_size_not_its_file_size(spark,
         assert_rows(joined.select(F.length("name")), [(1000,), (1000,), (None,), (None,)])
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "Broadcast" not in physical_plan(enrich(facts, dimension, "id"))
-
-
-@pytest.mark.parametrize("wanted", [["a", "c", "é'\\", ""], ["a", None], []])
-@pytest.mark.parametrize("limit", [1, 10])
-def test_narrowing_to_values_gives_the_same_rows_however_many_there_are(spark, wanted, limit):
-    stored = [("a",), ("a",), ("b",), ("é'\\",), ("",), (None,)]
-    batch = local_table(spark, [(key,) for key in wanted], "key string")
-    narrowed = narrow_to_values(local_table(spark, stored, "key string"), batch, "key", limit)
-    assert_rows(narrowed, [row for row in stored if row[0] in wanted])
-
-
-def test_values_up_to_the_limit_are_pushed_down_to_the_scan(spark, tmp_path):
-    path = str(tmp_path / "stored")
-    rows = spark.range(2 * FILTER_VALUES).selectExpr("string(id) AS key")
-    rows.write.parquet(path)
-    narrowed = narrow_to_values(spark.read.parquet(path), rows.limit(FILTER_VALUES), "key")
-    assert "PushedFilters: [In(key" in physical_plan(narrowed)
-    assert narrowed.count() == FILTER_VALUES
-
-
-def test_only_a_batch_within_the_limit_is_broadcast_to_narrow_by_key(spark):
-    stored, batch = spark.range(100), spark.range(98, 103)
-    assert_rows(narrow_to_keys(stored, batch, ["id"], limit=5), [(98,), (99,)])
-    assert narrow_to_keys(stored, batch, ["id"], limit=4) is stored

@@ -10,6 +10,7 @@ from fleetwake.queries.shared_sql import validation
 from fleetwake.schemas import BRONZE, ROSTER_EDITS
 from fleetwake.sources.extracts import read_extracts
 from fleetwake.sources.replay import Replay
+from fleetwake.sources.streams import BatchCap, file_reader
 from fleetwake.streaming.faults import PlannedCrash, await_crash
 from fleetwake.streaming.feed_monitors import BoundedDedupe, LagIncidents, RejectRate
 from fleetwake.streaming.monitor import Monitor
@@ -67,6 +68,14 @@ def test_a_silence_is_raised_before_the_truck_returns(spark, env):
     assert hear("A", hours=3) == [("A", at(), at(hours=2), at(hours=3))]
 
 
+def test_a_ping_from_an_old_ingest_raises_no_false_silence(spark, env):
+    for hours in (range(9), [0.5]):
+        heard = [("A", 0, 0, at(hours=hour), "", at(hours=hour)) for hour in hours]
+        env.silver.append(pings_of(spark, *heard, ("A", 0, 0, at(len(heard)), "", at(hours=8))))
+        SilenceAlerts(env).start().awaitTermination()
+    assert SilenceAlerts(env).read().isEmpty()
+
+
 def test_a_late_ping_joins_two_sessions_across_midnight(spark, env):
     sessions = ReportingSessions(env)
     for minutes, count in (([-30, 30], 2), ([0], 1)):
@@ -115,6 +124,15 @@ def test_bounded_deduplication_drops_at_the_cutoff_and_forgets_old_keys(spark, e
     assert tuples(emitted) == [("InTime",), ("Old",), ("Repeated",)]
 
 
+def test_batches_that_follow_at_once_drop_by_the_current_cutoff(spark, env):
+    for truck, minutes in {"First": 600, "Late": 10, "InTime": 595}.items():
+        ping = (truck, "1", "1", str(at(minutes)), None, "", at(999))
+        env.bronze.append(table_of(spark, BRONZE, ping))
+    reader = file_reader(spark, BatchCap(max_files=1)).schema(BRONZE.schema)
+    BoundedDedupe(env).start(reader.parquet(str(env.bronze.location))).awaitTermination()
+    assert tuples(BoundedDedupe(env).read().select("truck_id")) == [("First",), ("InTime",)]
+
+
 def test_roster_edits_may_arrive_in_reverse_order(spark, env):
     edits = [(1, "Cy", at(9)), (2, "Ada", at(9)), (3, "Bo", at(5))]
     rows = table_of(spark, ROSTER_EDITS, *((n, "A", *[None] * 5, *rest) for n, *rest in edits))

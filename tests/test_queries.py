@@ -7,7 +7,7 @@ import pytest
 from fleetwake import queries
 from fleetwake.operators.slices import SLICE_ROWS_SETTING
 from fleetwake.sources.extracts import read_extract
-from tests.support import TINY_SLICE_ROWS, assert_matches_sql, physical_plan, sql_for
+from tests.support import NEVER_PLANNED, TINY_SLICE_ROWS, assert_matches_sql, physical_plan, sql_for
 
 QUERIES = queries.by_name()
 # A query without SQL has tests of its own elsewhere; here it only has to cope with no input.
@@ -17,7 +17,6 @@ CASES = [
     for name, query in QUERIES.items()
     if sql_for(query) or extracts == "empty"
 ]
-NEVER_PLANNED = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def check(query, spark, data_dir: str) -> None:

@@ -77,11 +77,11 @@ def test_reading_by_day_opens_no_other_day(spark, env):
     times = [ancient, at(-1), at(), at(days=1, microseconds=-1), at(days=1)]
     env.silver.append(pings_of(spark, *(("A", 0.0, 0.0, time) for time in times)))
     batch = pings_of(spark, *(("B", 0.0, 0.0, time) for time in (ancient, at(5), at(days=9))))
-    stored = env.silver.read_days_of(batch)
+    stored = env.silver.read_matching(batch, whole_partitions=True)
     assert tuples(stored.select("event_ts")) == [(ancient,), (times[2],), (times[3],)]
     days = {path.split("/")[-2] for path in stored.inputFiles()}
     assert days == {"day=0001-03-03", "day=2025-03-03"}
-    assert env.silver.read_days_of(batch.limit(0)).isEmpty()
+    assert env.silver.read_matching(batch.limit(0)).isEmpty()
 
 
 def test_sql_follows_appends_replacements_and_new_columns(spark):
