@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOC_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def whole_text() -> Column:
     """The `text` column, with null read as empty."""
@@ -18,9 +20,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def doc_key() -> Column:
     """Tells documents apart even where ids are null or repeat. Never null, and good for joins."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    return F.struct(F.col("doc_id"), F.xxhash64(whole_text())).cast(DOC_KEY_TYPE)
 
 
 def beside_texts(findings: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm import arrays
 from fleetwake.llm.bm25 import Bm25Index
-from fleetwake.llm.columns import doc_key, whole_text, with_keys
+from fleetwake.llm.columns import DOC_KEY_TYPE, doc_key, whole_text, with_keys
 from fleetwake.llm.word_cache import WordCache
 from fleetwake.llm.workspace import Batches, equip_executors, map_batches, store
 from fleetwake.operators.joins import measured_bytes, stack
@@ -37,7 +37,7 @@ PHRASE_TERMS = 4
 MAX_INDEX_BYTES = 8 << 20
 
 LEAK_SCHEMA = (
-    "doc_key struct<doc_id: long, text_hash: long>, item_id long, bm25_share double,"
+    f"doc_key {DOC_KEY_TYPE}, item_id long, bm25_share double,"
     " question_overlap double, answer_overlap double"
 )
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetwake.llm import arrays
-from fleetwake.llm.columns import beside_texts, doc_key, unused_name, whole_text
+from fleetwake.llm.columns import DOC_KEY_TYPE, beside_texts, doc_key, unused_name, whole_text
 from fleetwake.llm.parity_sketches import banded_sketches, shingle_sets, spanning_links
 from fleetwake.llm.workspace import Batches, Stage, map_batches, staging, store
 from fleetwake.operators.components import connected_components
@@ -31,7 +31,7 @@ BLOCK_SHINGLES, SET_OVERHEAD = 1 << 20, 400
 SKETCHED_BYTES = 1 << 20
 
 SKETCH_SCHEMA = (
-    "doc_key struct<doc_id: long, text_hash: long>, set_id binary, n_shingles long, n_bands int,"
+    f"doc_key {DOC_KEY_TYPE}, set_id binary, n_shingles long, n_bands int,"
     " sketches array<struct<limit: int, keys: array<long>>>"
 )
 
@@ -196,9 +196,9 @@ def _tile_links(
     sided = members.select("key", "node").join(placed.select("node", "side"), "node")
     visits = (
         sided.join(sided.groupBy("key").agg(F.collect_set("side").alias("hosts")), "key")
-        .select("node", "side", F.explode("hosts").alias("host"))
+        .groupBy("node", "side")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("hosts")))).alias("host"))
         .where((F.col("host") != F.col("side")) | ~_is_core("side"))
-        .distinct()
         .join(sides, "side")
         .join(sides.toDF("host", "n_host_blocks"), "host")
         .join(placed.select("node", "label"), "node")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm import arrays
-from fleetwake.llm.columns import beside_texts, bind, doc_key, id_and_text
+from fleetwake.llm.columns import DOC_KEY_TYPE, beside_texts, bind, doc_key, id_and_text
 from fleetwake.llm.suffix_ranks import (
     RANK_BLOCK,
     Runs,
@@ -110,7 +110,7 @@ def _suspect_regions(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
     return map_batches(
         texts.join(beside_texts(suspects), "owner").select("doc_key", "text", "windows"),
         partial(_cut_regions, window),
-        "doc_key struct<doc_id: long, text_hash: long>, start long, position long, text binary",
+        f"doc_key {DOC_KEY_TYPE}, start long, position long, text binary",
     )
 
 
