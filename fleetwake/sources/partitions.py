@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.validation import conform
-from fleetwake.schemas import INT
+from fleetwake.schemas import INT, TIMESTAMP
 from fleetwake.sources.files import Location
 from fleetwake.sources.tables import Table, counted, write_parquet
 
@@ -64,18 +64,24 @@ class PartitionedTable(Table):
         """
         if not self.has_files():
             return self.read().limit(0)
-        column = F.col(self.spec.partitioning.column)
+        field = self.spec.schema[self.spec.partitioning.column]
+        column, is_time = F.col(field.name), field.dataType == TIMESTAMP
+        # Times travel as numbers, since Python's cannot hold every year that a wrong clock names.
+        plain = F.unix_micros(column) if is_time else column
+
+        def literal(value: int | str) -> Column:
+            return F.timestamp_micros(F.lit(value)) if is_time else F.lit(value)
+
         extents = rows.groupBy(self.partition_value.cast("string").alias("folder")).agg(
-            F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("rows")
+            F.min(plain).alias("low"), F.max(plain).alias("high"), F.count("*").alias("rows")
         )
         extents = extents.toArrow().to_pylist()
         folders = [MIXED, *(extent["folder"] or MIXED for extent in extents)]
         stored = self._scan(self._partitions(folders)).where(_one_of(self._folder_sql, folders))
         if whole_partitions:
             return stored.drop(self._key)
-        may_be_null = self.schema[self.spec.partitioning.column].nullable
-        within = (column.between(low, high) for low, high in _covering_ranges(extents))
-        return stored.where(reduce(or_, within, F.isnull(column) & may_be_null)).drop(self._key)
+        within = (column.between(*map(literal, ends)) for ends in _covering_ranges(extents))
+        return stored.where(reduce(or_, within, F.isnull(column) & field.nullable)).drop(self._key)
 
     def stream(self, progress: Location | None = None) -> DataFrame:
         """The rows stored when the stream in `progress` first started, and all later appends."""

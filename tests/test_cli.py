@@ -54,6 +54,8 @@ def test_each_layer_runs_alone(spark, tmp_path, run):
     assert json.loads(run("silver", tmp_path)) == {"silver": 1, "quarantined": 1}
     assert json.loads(run("gold", tmp_path)) == {"gold": 1}
     run("cluster", tmp_path)
+    run("add-rule", tmp_path, "too far north", "ping.latitude > 40")
+    assert json.loads(run("run", tmp_path, "--max-bytes", 1000))["quarantined"] == 2
     run("verify", tmp_path)
 
 

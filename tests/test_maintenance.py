@@ -201,7 +201,8 @@ def test_merges_carry_on_in_the_sorted_files(spark, env, across_days):
     run_job(env)
     assert (env.silver.read().count(), env.silver.read().where("latitude = 1").count()) == (501, 0)
     for table, n_files in ((env.silver, 11), (env.gold, 8)):
-        files = [pq.read_table(path)["truck_id"].to_pylist() for path in files_read(table.read())]
+        stored = (pq.read_table(path, partitioning=None) for path in files_read(table.read()))
+        files = [rows["truck_id"].to_pylist() for rows in stored]
         assert len(files) == n_files
         assert all(ids == sorted(ids) for ids in files)
     assert sum(sorted(files), []) == sorted(trucks)

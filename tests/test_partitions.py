@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from fleetwake import Environment
 from fleetwake.plans.job import run_job
 from fleetwake.plans.migrations import migrate
-from fleetwake.schemas import QUARANTINE
+from fleetwake.schemas import BRONZE, QUARANTINE
 from fleetwake.sources import partitions, tables
 from fleetwake.streaming.runner import start_stream
+from fleetwake.streaming.silver import clean_batch
 from tests.support import (
     NEVER_PLANNED,
     at,
@@ -42,6 +43,12 @@ def test_a_batch_reads_only_the_times_that_it_spans_within_a_day(spark, env):
     assert tuples(env.silver.read_matching(batch).select("event_ts")) == hours
 
 
+def test_repeats_are_recognised_in_any_year(spark, env):
+    years = ["-0044", "0001", "1500", "1883", "12345"]
+    raw = table_of(spark, BRONZE, *(("A", "1", "1", f"{year}-03-01", None, "f") for year in years))
+    assert [clean_batch(env, raw)["inserted"] for _ in range(2)] == [5, 0]
+
+
 def test_rejects_are_looked_up_in_their_own_buckets_null_included(spark, env):
     def rejects(*files):
         return table_of(spark, QUARANTINE, *((*[None] * 5, file) for file in files))
