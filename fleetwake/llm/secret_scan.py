@@ -7,6 +7,7 @@ text that a million paths or commits share is read by each rule once, ever.
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -193,12 +194,12 @@ def _masked(text: Column, findings: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), F.sort_array(findings["end"]))
     ends = F.concat(findings["start"], F.array(F.length(text)))
 
-    def gaps(characters: Column) -> Column:
+    def gaps(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            gap = F.array_join(F.slice(characters, start + 1, end - start), "")
-            return F.when(start <= end, gap)
+            gap = F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
+            return F.when(start <= end, F.decode(gap, "UTF-32"))
 
         return F.zip_with(starts, ends, between)
 
-    # Each substring of a text would walk it from its beginning; slices of an array do not.
-    return F.array_join(bind(F.split(text, ""), gaps), MASK)
+    # Each substring of UTF-8 walks the text from its beginning; those of UTF-32 do not.
+    return F.array_join(bind(F.encode(text, "UTF-32"), gaps), MASK)
