@@ -1,8 +1,8 @@
 """The licence of every file in a tree. Only built-in functions are used.
 
-Licence files, header comments, and the paragraphs and lines with legal words anywhere in a text are
-compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs. A file that
-declares nothing inherits from the nearest directory above it that has a licence file.
+Licence files, header comments, and the paragraphs, lines and sentences with legal words anywhere in
+a text are compared with templates by the cosine of sparse TF-IDF vectors of words and word pairs.
+A file that declares nothing inherits from the nearest directory above it that has a licence file.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,8 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/]*|\.(md|txt|rst|lesser))?$"
 LEGAL_WORDS = ("licen", "copyright", "rights reserved", "public domain", "cc by", "cc-by", "cc0")
 HEADER_COMMENT = r"\A\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:(?:#|//|--|;|%)[^\n]*+\s*+)++)"
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# What ends a paragraph, a line and a sentence.
+BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"\n|(?<=[.!?]) ")
 # Years and holders are no part of a licence's wording.
 COPYRIGHT_CLAIM = r"(?m)(?:copyright|©)[ (c)©]{0,9}\d{4}[^\n]{0,80}?(?:\. |$|(?=all rights))"
 
@@ -32,11 +33,11 @@ def scan_licenses(
     `declared_in` is the path of the file that names the licence, and `inherited` tells whether that
     is another. `templates` has `license` and `text`; the default is `license_templates.TEMPLATES`.
 
-    A grant outranks "all rights reserved", a whole file or header outranks a paragraph and that a
-    line; then the higher similarity, the first licence id and the first path win. A licence file
-    that matches nothing counts as `NOASSERTION`, and hides those above it. Without any declaration
-    the licence is null. A null text declares nothing, a null path inherits nothing, empty path
-    segments are ignored, and repeated rows get the same result.
+    A grant outranks "all rights reserved", and a wider passage a narrower one; then the higher
+    similarity, the first licence id and the first path win. A licence file that matches nothing
+    counts as `NOASSERTION`, and hides those above it. Without any declaration the licence is null.
+    A null text declares nothing, a null path inherits nothing, empty path segments are ignored, and
+    repeated rows get the same result.
     """
     spark = files.sparkSession
     if templates is None:
@@ -80,8 +81,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         header = F.filter(F.array(F.regexp_extract(lower, HEADER_COMMENT, 0)), is_legal)
         scopes = F.array(
             F.when(is_license_file, F.array(lower)).otherwise(header),
-            F.array_distinct(F.filter(F.split(lower, PARAGRAPH_BREAK), is_legal)),
-            F.array_distinct(F.filter(F.split(lower, "\n"), is_legal)),
+            *(F.array_distinct(F.filter(F.split(lower, cut), is_legal)) for cut in BREAKS),
         )
         return F.when(is_license_file | is_legal(lower), scopes)
 

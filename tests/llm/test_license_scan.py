@@ -28,6 +28,7 @@ TREE = [
     ("a/x.c", f"/* {wording.APACHE_HEADER} */\n{prose(3, 300)}", "Apache-2.0", "a/x.c"),
     ("a/tag.rs", "// SPDX-License-Identifier: MPL-2.0\nfn main() {}", "MPL-2.0", "a/tag.rs"),
     ("a/end.txt", f"{prose(4, 50_000)}\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "a/end.txt"),
+    ("a/in.txt", f"{prose(5, 9)}. Released under CC0 1.0. {prose(6, 9)}", "CC0-1.0", "a/in.txt"),
     ("a/mine.txt", "© 2020 Made Up Ltd. All rights reserved.", wording.RESERVED, "a/mine.txt"),
     ("a/two/COPYING", BSD.format(""), "BSD-2-Clause", "a/two/COPYING"),
     ("a/two/near.txt", "text", "BSD-2-Clause", "a/two/COPYING"),
