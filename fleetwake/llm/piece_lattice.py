@@ -52,12 +52,18 @@ class Segmenter:
         data, offsets = arrays.flat_bytes(words)
         start, piece = self._edges(data)
         word = arrays.owners(np.diff(offsets))[start]
-        inside = np.flatnonzero(start + self._lengths[piece] <= offsets[word + 1])
-        depth = (start - offsets[word])[inside]
-        by_position = inside[np.argsort(depth.astype(np.min_scalar_type(depth.max())), stable=True)]
+        end = start + self._lengths[piece]
+        inside = end <= offsets[word + 1]
+        start, end, piece = start[inside], end[inside], piece[inside]
+        # Every path passes a place that no edge spans, so text without spaces has short parts too.
+        is_cut = _uncovered(start + 1, end, len(data) + 1)
+        cuts = np.flatnonzero(is_cut)
+        depth = start - np.repeat(cuts[:-1], np.diff(cuts))[start]
+        by_position = np.argsort(depth.astype(np.min_scalar_type(depth.max())), stable=True)
         steps = np.unique(arrays.offsets_of(np.bincount(depth)))
         last_piece = self._relax(start[by_position], piece[by_position], steps, len(data))
-        return self._trace_back(last_piece, offsets)
+        ends = self._trace_back(last_piece, is_cut)
+        return arrays.list_column(last_piece[ends[1:]].astype(np.int32), ends.searchsorted(offsets))
 
     def _edges(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of every piece, and single bytes wherever no piece reaches."""
@@ -65,9 +71,7 @@ class Segmenter:
         low, high = np.split(self._places_of_bounds(data, suffixes), 2)
         start = suffixes[arrays.ranges(low, high - low)]
         piece = np.repeat(self._model.matchable, high - low)
-        opened = np.bincount(start, minlength=len(data) + 1)
-        closed = np.bincount(start + self._lengths[piece], minlength=len(data) + 1)
-        bare = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
+        bare = np.flatnonzero(_uncovered(start, start + self._lengths[piece], len(data)))
         return np.append(start, bare), np.append(piece, self._model.byte_ids[data[bare]])
 
     def _places_of_bounds(self, data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -83,7 +87,7 @@ class Segmenter:
     def _relax(
         self, start: np.ndarray, piece: np.ndarray, steps: np.ndarray, n_bytes: int
     ) -> np.ndarray:
-        """The last piece of the best path to each position. A step has one place of each word."""
+        """The last piece of the best path to each position. A step has one place of each part."""
         best = np.full(n_bytes + 1, -np.inf)
         last_piece = np.zeros(n_bytes + 1, np.int64)
         end = start + self._lengths[piece]
@@ -109,12 +113,17 @@ class Segmenter:
             verdict[unknown] = found[asked_as]
         return verdict & 1 == 1
 
-    def _trace_back(self, last_piece: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        on_path = np.zeros(len(last_piece), bool)
-        on_path[0], at = True, offsets[1:]
+    def _trace_back(self, last_piece: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+        """All positions on the best path, found by walking back from each cut to the one before."""
+        on_path, at = is_cut.copy(), np.flatnonzero(is_cut)[1:]
         while len(at):
             on_path[at] = True
             at = at - self._lengths[last_piece[at]]
             at = at[~on_path[at]]
-        ends = np.flatnonzero(on_path)
-        return arrays.list_column(last_piece[ends[1:]].astype(np.int32), ends.searchsorted(offsets))
+        return np.flatnonzero(on_path)
+
+
+def _uncovered(start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Whether each number below `size` lies in none of the ranges `[start, end)`."""
+    change = np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(change)[:size] == 0

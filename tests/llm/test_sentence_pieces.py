@@ -22,6 +22,7 @@ from tests.support import assert_rows
 
 examples = settings(max_examples=40, deadline=None, derandomize=True, database=None)
 HARD_TEXTS = [" ", " " * 70 + "x", "a" * 3000, "=" * 99, "1234567", "a▁b", "x;\r\ny", "<s> <0x41>"]
+HARD_TEXTS += ["漢字の文" * 50_000]
 
 
 @pytest.fixture(scope="module")
