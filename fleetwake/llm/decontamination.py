@@ -63,8 +63,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and item that it leaks, with the score and the overlaps.
 
-    `benchmark` has `item_id` with either `question` and `answer`, or a `text` that is read as a
-    completion task, whose answer is its last quarter. Case, punctuation and spacing do not matter.
+    `benchmark` has `item_id` and a `text`, which is read as a completion task whose answer is its
+    last quarter, or else `question` and `answer`. Case, punctuation and spacing do not matter.
     Null parts are empty, and an empty part has a null overlap. Repeated items count once, and those
     under `MIN_ENTRY_TERMS` are never found. Null and empty documents leak nothing.
 
@@ -74,7 +74,7 @@ def find_leaks(
     spark = docs.sparkSession
     equip_executors(spark)
     texts = docs.select(doc_key().alias("doc_key"), whole_text().alias("text"))
-    parts = ["question", "answer"] if {"question", "answer"} <= {*benchmark.columns} else ["text"]
+    parts = ["text"] if "text" in benchmark.columns else ["question", "answer"]
     contents = [F.coalesce(F.col(part).cast("string"), F.lit("")).alias(part) for part in parts]
     items = benchmark.select(F.col("item_id").cast("long"), *contents).distinct()
     n_shares = measured_bytes(items) // max_index_bytes + 1
