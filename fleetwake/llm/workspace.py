@@ -24,6 +24,9 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _equipped: WeakSet[SparkContext] = WeakSet()
 _equipping = Lock()
+# For each session, the number of writes under way and the cleanup setting that the first one found.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_counting_writes = Lock()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -72,13 +75,25 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 def write_table(rows: DataFrame, folder: Location, mode: str = "errorifexists") -> None:
     """Write Parquet, and free the shuffle files behind it, which nothing can need again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         rows.write.mode(mode).parquet(str(folder))
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries free their shuffle files, until the last of any overlapping blocks has ended."""
+    with _counting_writes:
+        n_writes, before = _writes.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _writes[spark] = n_writes + 1, before
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _counting_writes:
+            if n_others := _writes.pop(spark)[0] - 1:
+                _writes[spark] = n_others, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _written(rows: DataFrame, folder: Location) -> DataFrame:
