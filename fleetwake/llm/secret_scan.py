@@ -22,6 +22,8 @@ LEDGER_SCHEMA = (
     "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
 )
 MASK = "[REDACTED]"
+# The most 64-bit words in the bitmap of unseen blobs, which is broadcast.
+BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -110,21 +112,32 @@ class SecretLedger:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(str(folder))
 
     def update(self, versions: DataFrame, rules: Sequence[SecretRule] = RULES) -> None:
-        """Run each rule on the texts of `versions` on which it has not yet run."""
+        """Run each rule on the texts of `versions` on which it has not yet run.
+
+        After the first scan, digests alone tell what is due, so known texts need not be shuffled.
+        """
         wanted = F.array(*(F.lit(rule.version) for rule in rules))
         done = self.read().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
-        due = (
-            versions.select(_blob().alias("blob"), whole_text().alias("text"))
-            .dropDuplicates(["blob"])
-            .join(done, "blob", "left")
-            .withColumn("rules", F.array_except(wanted, F.coalesce("done", F.array())))
-            .where(F.size("rules") > 0)
-        )
+
+        def due(blobs: DataFrame) -> DataFrame:
+            return (
+                blobs.dropDuplicates(["blob"])
+                .join(done, "blob", "left")
+                .withColumn("rules", F.array_except(wanted, F.coalesce("done", F.array())))
+                .where(F.size("rules") > 0)
+            )
+
+        texts = versions.select(_blob().alias("blob"), whole_text().alias("text"))
+        if not self.read().isEmpty():
+            unseen = store(due(texts.select("blob")).select("blob"))
+            if unseen.isEmpty():
+                return
+            texts = possibly_among(texts, unseen)
         found = [
             F.when(F.array_contains("rules", rule.version), rule.findings(F.col("text")))
             for rule in rules
         ]
-        scans = due.select(
+        scans = due(texts).select(
             "blob", "rules", F.flatten(F.array_compact(F.array(*found))).alias("findings")
         )
         write_table(scans, Location.at(self.spark, self.path), "append")
@@ -185,6 +198,18 @@ def redact_secrets(
     return scanned.withColumn("text", masked.otherwise(F.col("text"))).drop(found)
 
 
+def possibly_among(rows: DataFrame, blobs: DataFrame, n_words: int = BITMAP_WORDS) -> DataFrame:
+    """All `rows` whose `blob` is in `blobs`, and some others, without a shuffle of `rows`.
+
+    Each blob sets one bit of a bitmap of fixed size. The fuller that is, the more others pass.
+    """
+    word = F.pmod(F.xxhash64("blob"), n_words).alias("word")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(blob), 58)))")
+    bitmap = store(blobs.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    is_set = F.col("bits").bitwiseAND(bit) != 0
+    return rows.select("*", word).join(F.broadcast(bitmap), "word").where(is_set)[rows.columns]
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
