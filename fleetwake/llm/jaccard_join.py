@@ -16,13 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fleetwake.llm import arrays
 from fleetwake.llm.columns import DOC_KEY_TYPE, beside_texts, doc_key, unused_name, whole_text
-from fleetwake.llm.parity_sketches import banded_sketches, shingle_sets, spanning_links
+from fleetwake.llm.parity_sketches import banded_sketches, link_counts, shingle_sets, spanning_links
 from fleetwake.llm.workspace import Batches, Stage, map_batches, staging, store
 from fleetwake.operators.components import connected_components
 
@@ -37,7 +37,7 @@ SKETCH_SCHEMA = (
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
 ) -> DataFrame:
     """Each document's `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
@@ -46,12 +46,16 @@ def jaccard_components(
     which are compared as 64-bit hashes, reaches `threshold`. A component's id is the least `doc_id`
     that links connect; it is null only if all of them are. A null or wordless text links with
     nothing, while other repeated rows link with each other.
+
+    `count_links` adds `n_links`, the exact number of other rows that a document links with. No pair
+    is written for that, but all different texts of a group of close copies are compared, in tiles.
     """
-    return _components(docs, shingle_words, threshold).select(
+    return _components(docs, shingle_words, threshold, count_links).select(
         "doc_key.doc_id",
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
         "component_size",
+        *["n_links"] * count_links,
     )
 
 
@@ -72,7 +76,9 @@ def drop_near_duplicates(
     )
 
 
-def _components(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+def _components(
+    docs: DataFrame, shingle_words: int, similarity: float, count_links: bool = False
+) -> DataFrame:
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1].")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -88,7 +94,10 @@ def _components(docs: DataFrame, shingle_words: int, similarity: float) -> DataF
         placed = stage(_verify_against_hubs(sets, stage(_hubs(members)), threshold))
         spokes = placed.where(_is_core("side")).select("node", F.col("label").alias("other"))
         links = spokes.unionByName(_tile_links(sets, members, placed, threshold))
-        return store(_label(sketched, sets, connected_components(links, "node", "other"), stage))
+        described = sketched.select("doc_key", "set_id", "n_shingles")
+        if count_links:
+            described = stage(_with_link_counts(described, sets, members, placed, threshold, stage))
+        return store(_label(described, sets, connected_components(links, "node", "other"), stage))
 
 
 def _sketch(width: int, threshold: Fraction, with_shingles: bool, batches: Batches) -> Batches:
@@ -190,7 +199,55 @@ def _is_core(side: str) -> Column:
 def _tile_links(
     sets: DataFrame, members: DataFrame, placed: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The remaining links. A set visits the blocks of each side with which it shares a segment."""
+    """The links that connect what the hubs have not."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        side, label = tile["is_first"].to_numpy(), tile["label"].to_numpy()
+        found = spanning_links(*_sets_in(tile), side, label, threshold)
+        return pa.table([*label[np.array([*found], int).reshape(-1, 2).T]], ["node", "other"])
+
+    tiles = _tiles(sets, members, placed, ["label"], within_cores=False)
+    return tiles.applyInArrow(link, "node long, other long")
+
+
+def _with_link_counts(
+    described: DataFrame,
+    sets: DataFrame,
+    members: DataFrame,
+    placed: DataFrame,
+    threshold: Fraction,
+    stage: Stage,
+) -> DataFrame:
+    """Add `n_links`: the other copies of a document's set, and all copies of each similar set."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        side = None if tile["is_home"][0].as_py() else tile["is_first"].to_numpy()
+        counts = link_counts(*_sets_in(tile), side, tile["copies"].to_numpy(), threshold)
+        return pa.table({"set_id": tile["set_id"], "n_links": counts}).filter(counts > 0)
+
+    n_copies = F.count_if(F.col("n_shingles") > 0).alias("copies")
+    copies = stage(described.groupBy("set_id").agg(n_copies))
+    weighted = stage(placed.join(sets.select("node", "set_id"), "node").join(copies, "set_id"))
+    tiles = _tiles(sets, members, weighted, ["set_id", "copies"], within_cores=True)
+    own = copies.select("set_id", F.greatest(F.col("copies") - 1, F.lit(0)).alias("n_links"))
+    parts = own.unionByName(tiles.applyInArrow(count, "set_id binary, n_links long"))
+    totals = stage(parts.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+    return described.join(totals, "set_id")
+
+
+def _sets_in(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    shingles, offsets = arrays.flat_lists(tile["shingles"].combine_chunks())
+    return shingles.view(np.uint64), offsets
+
+
+def _tiles(
+    sets: DataFrame, members: DataFrame, placed: DataFrame, carried: list[str], within_cores: bool
+) -> GroupedData:
+    """Sets by tile, with the `carried` columns of `placed`. Two similar sets meet in just one.
+
+    A set visits the blocks of each side with which it shares a segment. The tile of a block with
+    itself `is_home`; in the others, `is_first` tells the two blocks apart.
+    """
     weight = F.sum(F.col("n_shingles") + SET_OVERHEAD)
     sides = placed.groupBy("side").agg(F.ceil(weight / BLOCK_SHINGLES).alias("n_blocks"))
     sided = members.select("key", "node").join(placed.select("node", "side"), "node")
@@ -198,44 +255,37 @@ def _tile_links(
         sided.join(sided.groupBy("key").agg(F.collect_set("side").alias("hosts")), "key")
         .groupBy("node", "side")
         .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("hosts")))).alias("host"))
-        .where((F.col("host") != F.col("side")) | ~_is_core("side"))
+        .where((F.col("host") != F.col("side")) | ~_is_core("side") | within_cores)
         .join(sides, "side")
         .join(sides.toDF("host", "n_host_blocks"), "host")
-        .join(placed.select("node", "label"), "node")
+        .join(placed.select("node", *carried), "node")
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("n_host_blocks") - 1)))
     )
     own = F.xxhash64("side", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
     visited = F.xxhash64("host", "host_block")
-
-    def link(tile: pa.Table) -> pa.Table:
-        shingles, offsets = arrays.flat_lists(tile["shingles"].combine_chunks())
-        side, label = tile["is_first"].to_numpy(), tile["label"].to_numpy()
-        found = spanning_links(shingles.view(np.uint64), offsets, side, label, threshold)
-        return pa.table([*label[np.array([*found], int).reshape(-1, 2).T]], ["node", "other"])
-
     tile = F.xxhash64(F.least(own, visited), F.greatest(own, visited))
     return (
         sets.select("node", "shingles")
         .join(beside_texts(visits), "node")
-        .select(tile.alias("tile"), (own < visited).alias("is_first"), "label", "shingles")
+        .withColumns({"tile": tile, "is_first": own < visited, "is_home": own == visited})
+        .select("tile", "is_first", "is_home", *carried, "shingles")
         .groupBy("tile")
-        .applyInArrow(link, "node long, other long")
     )
 
 
-def _label(sketched: DataFrame, sets: DataFrame, components: DataFrame, stage: Stage) -> DataFrame:
+def _label(described: DataFrame, sets: DataFrame, components: DataFrame, stage: Stage) -> DataFrame:
     """Every document with the key of the `first` document of its component, and their number."""
     nodes = sets.select("node", "set_id")
     roots = components.join(nodes, "node").join(nodes.toDF("component", "root_id"), "component")
     grouped = stage(
-        sketched.where("n_shingles > 0")
+        described.where("n_shingles > 0")
         .join(roots.select("set_id", "root_id"), "set_id", "left")
-        .select("doc_key", "n_shingles", F.coalesce("root_id", "set_id").alias("group"))
+        .withColumn("group", F.coalesce("root_id", "set_id"))
+        .drop("root_id", "set_id")
     )
     first = F.min(F.struct(F.isnull("doc_key.doc_id"), "doc_key"))["doc_key"].alias("first")
     # Read back from a table, the groups join in a way that lets Spark split a large one.
     groups = stage(grouped.groupBy("group").agg(first, F.count("*").alias("component_size")))
-    wordless = sketched.where("n_shingles = 0").select(
-        "doc_key", "n_shingles", F.col("doc_key").alias("first"), F.lit(1).alias("component_size")
-    )
+    alone = {"first": F.col("doc_key"), "component_size": F.lit(1)}
+    wordless = described.where("n_shingles = 0").drop("set_id").withColumns(alone)
     return grouped.join(groups, "group").drop("group").unionByName(wordless)

@@ -106,6 +106,37 @@ def spanning_links(
                 near = near[component[near] != component[row]]
 
 
+def link_counts(
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    side: np.ndarray | None,
+    copies: np.ndarray,
+    threshold: Fraction,
+) -> np.ndarray:
+    """For each row, the `copies` of the similar rows on the other `side`, or of all without sides.
+
+    Pairs are verified on what sets them apart from the majority, which for near copies is little.
+    """
+    sizes, (share, whole) = np.diff(offsets), threshold.as_integer_ratio()
+    sketches, counts = bit_sketches(shingles, offsets), np.zeros(len(sizes), np.int64)
+    values, uses = np.unique(shingles, return_counts=True)
+    usual = values[2 * uses > len(sizes)]
+    oddities = [np.setxor1d(own, usual, True) for own in np.split(shingles, offsets[1:-1])]
+    n_odd = np.array([*map(len, oddities)])
+    all_odd = np.concatenate(oddities), arrays.offsets_of(n_odd)
+    for row in range(len(sizes)) if side is None else np.flatnonzero(side):
+        others = np.arange(row) if side is None else np.flatnonzero(~side)
+        allowed = (sizes[row] + sizes[others]) * (whole - share) // (whole + share)
+        is_near = np.bitwise_count(sketches[others] ^ sketches[row]).sum(1, np.int32) <= allowed
+        near = others[is_near]
+        theirs, edges = arrays.gather(*all_odd, near)
+        common = np.diff(arrays.offsets_of(np.isin(theirs, oddities[row]))[edges])
+        linked = near[n_odd[row] + n_odd[near] - 2 * common <= allowed[is_near]]
+        counts[row] += copies[linked].sum()
+        counts[linked] += copies[row]
+    return counts
+
+
 def _places(shingles: np.ndarray, offsets: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """Each shingle's place among those of all sketches. It rises with the hash, so it is sorted."""
     sizes = np.diff(offsets)

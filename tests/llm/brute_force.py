@@ -83,3 +83,13 @@ def jaccard_groups(docs: list[tuple], width: int, threshold: str) -> list[tuple]
         (doc_id, len(own_set), min({*members[own]} - {None}, default=None), len(members[own]))
         for (doc_id, _), own_set, own in zip(docs, sets, group)
     ]
+
+
+def jaccard_link_counts(texts: list[str | None], width: int, threshold: str) -> list[int]:
+    """For each text, the number of others that are similar to it."""
+    sets, least, counts = [shingles(text, width) for text in texts], Fraction(threshold), Counter()
+    for i, j in combinations(range(len(texts)), 2):
+        common = len(sets[i] & sets[j])
+        if common and common >= least * (len(sets[i]) + len(sets[j]) - common):
+            counts.update((i, j))
+    return [counts[i] for i in range(len(texts))]

@@ -10,7 +10,7 @@ import pytest
 from fleetwake.llm import jaccard_join
 from fleetwake.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from fleetwake.llm.parity_sketches import banded_sketches, bit_sketches, shingle_sets
-from tests.llm.brute_force import jaccard_groups, shingles
+from tests.llm.brute_force import jaccard_groups, jaccard_link_counts, shingles
 from tests.llm.corpus import docs_of, edited, odd_docs, prose
 from tests.support import assert_rows, tuples
 
@@ -37,6 +37,15 @@ def test_components_are_those_of_all_pairs(spark, monkeypatch, width, threshold,
     assert_rows(found, jaccard_groups(docs, width, threshold))
 
 
+def test_link_counts_are_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 9_000)
+    texts = awkward_texts()
+    docs = [*enumerate(texts + texts[::5]), *odd_docs()]
+    counts = jaccard_link_counts([text for _, text in docs], 5, "0.8")
+    expected = [(*row, n) for row, n in zip(jaccard_groups(docs, 5, "0.8"), counts)]
+    assert_rows(jaccard_components(docs_of(spark, docs), count_links=True), expected)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose("original", 200)
     docs = [(3, text), (2, edited(text, 1, 2)), (None, text), (4, edited(text, 2, 40)), *odd_docs()]
