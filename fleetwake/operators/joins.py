@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from fleetwake.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A value's slot in a row and the most padding that can follow it.
 BYTES_PER_VALUE = 16
+# A hot key is cut into this many parts for each task that its rows would fill.
+PARTS_PER_TASK = 4
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -29,15 +34,43 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
     Otherwise they are joined by shuffle, where adaptive execution splits the other side's hot keys.
     """
-    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return rows.hint("broadcast" if allowed and measured_bytes(rows) <= max_bytes else "merge")
+    return rows.hint("broadcast" if _may_broadcast(rows, max_bytes) else "merge")
 
 
 def enrich(
-    facts: DataFrame, dimension: DataFrame, key: str, max_bytes: int = BROADCAST_BYTES
+    facts: DataFrame, dimension: DataFrame, key: str | list[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add the dimension's columns to each of many facts; one with an unknown key gets nulls."""
-    return facts.join(broadcast_if_small(dimension, max_bytes), key, "left")
+    """Add the dimension's columns to each of many facts; one with an unknown key gets nulls.
+
+    A dimension that is too large to broadcast is joined by shuffle. The facts of a hot key are then
+    dealt over several tasks, each of which gets a copy of that key's row.
+    """
+    keys = [key] if isinstance(key, str) else key
+    if _may_broadcast(dimension, max_bytes):
+        return facts.join(dimension.hint("broadcast"), keys, "left")
+    n_parts = _parts_per_key(facts, keys)
+    # Unlike a random or running number, the partition is the same when a lost task is run again.
+    dealt = facts.withColumn("_part", F.spark_partition_id() % n_parts)
+    copied = dimension.withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_part"], "left").drop("_part")
+
+
+def _may_broadcast(rows: DataFrame, max_bytes: int) -> bool:
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and measured_bytes(rows) <= max_bytes
+
+
+def _parts_per_key(facts: DataFrame, keys: list[str]) -> Column:
+    """One, but for the keys with more than a task's share of rows; these are fewer than tasks."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    counts = facts.groupBy(hashed.alias("hash")).count()
+    share = counts.select(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
+    loads = counts.select("hash", (F.col("count") / share).alias("n_tasks")).where("n_tasks > 1")
+    hot = dict(loads.select("hash", F.ceil(F.col("n_tasks") * PARTS_PER_TASK)).collect())
+    if not hot:
+        return F.lit(1)
+    parts = F.map_from_arrays(F.lit([*hot]).cast("array<long>"), F.lit([*hot.values()]))
+    return F.when(hashed.isin(*hot), parts[hashed]).otherwise(1)
 
 
 def _all_fields(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:

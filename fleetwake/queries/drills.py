@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import this_instant
-from fleetwake.operators.joins import stack
+from fleetwake.operators.joins import enrich, stack
 from fleetwake.operators.tracks import FIX
 from fleetwake.plans.loading import scratch_environment
 from fleetwake.plans.roster import merge_roster
@@ -145,8 +145,7 @@ def gold_late_pings(spark: SparkSession, sf_dir: str) -> DataFrame:
         .otherwise("ignored")
     )
     return (
-        pings.join(runs, "run_date")
-        .join(before, ["truck_id", "version_before"], "left")
+        enrich(enrich(pings, runs, "run_date"), before, ["truck_id", "version_before"])
         .groupBy("run_date", "truck_id", "version", ts_before)
         .agg(F.count("*").alias("pings"), F.count_if(time < ts_before).alias("late_pings"))
         .join(versions, ["truck_id", "version"])

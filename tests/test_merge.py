@@ -1,5 +1,6 @@
 """Keyed writes, deduplication and lookups, against plain Python."""
 
+from collections import Counter
 from operator import itemgetter
 
 import pytest
@@ -105,3 +106,18 @@ def test_a_dimension_is_broadcast_by_its_measured_size_not_its_file_size(spark,
         assert_rows(joined.select(F.length("name")), [(1000,), (1000,), (None,), (None,)])
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "Broadcast" not in physical_plan(enrich(facts, dimension, "id"))
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_shuffled_lookup_deals_a_hot_key_over_many_tasks(spark, hot_key):
+    number = F.col("id")
+    key = F.when(number % 2 == 0, F.lit(hot_key)).otherwise(number % 1000).cast("int")
+    facts = spark.range(0, 32_000, numPartitions=32).withColumn("key", key)
+    dimension = spark.range(900).select(number.alias("key"), (-number).alias("value"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = enrich(facts, dimension, "key", max_bytes=0)
+        rows = tuples(joined.select("id", "key", "value", F.spark_partition_id()))
+
+    expected = [(i, key, -key if key in range(900) else None) for i, key in facts.collect()]
+    assert sorted(row[:3] for row in rows) == expected
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
