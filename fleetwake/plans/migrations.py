@@ -39,7 +39,7 @@ def backfill(table: Table, column: str, value: Column) -> None:
     if not rows.where(unset & value.isNotNull()).isEmpty():
         # Inside `coalesce`, Spark would compute every repeated part of `value` again.
         filled = F.get(F.array(column, value), unset.cast("int"))
-        table.replace(rows.withColumn(column, filled))
+        table.restate(rows.withColumn(column, filled))
 
 
 def add_yard_flag(env: Environment) -> None:
@@ -52,7 +52,7 @@ def promote_rescued_number(env: Environment, field: str) -> None:
     """Give a numeric field that devices have started sending a Bronze column of its own.
 
     The rescued data stays as it is, and ingest fills the column from now on. Stop the streams
-    first: the backfill rewrites Bronze, which Silver then checks once more from its start.
+    first. The backfill rewrites Bronze, and Silver and the monitors then carry on where they were.
     """
     env.bronze.add_column(StructField(field, DOUBLE))
     backfill(env.bronze, field, rescued_number(field))

@@ -65,9 +65,9 @@ class Environment:
     def progress_of(self, stream_name: str, source: Table | None = None) -> Location:
         """Where a stream records its progress.
 
-        Replacing `source` gives it all new files, so its readers start a new record.
+        Replacing `source` gives it all new rows, so its readers start a new record.
         """
-        return self.progress / (f"{stream_name}-v{source.version}" if source else stream_name)
+        return self.progress / (f"{stream_name}-v{source.origin}" if source else stream_name)
 
     def without_progress(self) -> "Environment":
         """The same tables and landing zone as streams see them once all progress is lost."""

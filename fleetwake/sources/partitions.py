@@ -95,6 +95,10 @@ class PartitionedTable(Table):
         was_live = self._live(generation, _in_path(self._key), first)
         return super().stream().where(is_new).where(was_live)
 
+    def restate(self, rows: DataFrame) -> None:
+        """Here this is `replace`. For streams to carry on, `rewrite` the folders instead."""
+        self.replace(rows)
+
     def rewrite(self, rows: DataFrame, folders: list[str]) -> None:
         """Make the `rows` whose `folder` is one of `folders` the whole content of these."""
         rows = rows.where(_one_of("folder", folders))

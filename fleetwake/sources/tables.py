@@ -6,6 +6,7 @@ A table is therefore a series of numbered folders, and the newest finished one i
     truck_details/_declared/0008.json     the comment and the eight columns
     truck_details/v00000000/part-....parquet
     truck_details/v00000001/...           written by `replace`
+    truck_details/v00000002/origin=1/...  the same rows with more filled in, written by `restate`
 
 Each table has one writer at a time.
 """
@@ -14,7 +15,7 @@ import json
 import secrets
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,13 @@ class Table:
         finished = filter(_is_finished, self._versions())
         return next(map(_version_of, finished), 0)
 
+    @property
+    def origin(self) -> int:
+        """The version that the current one restates, or else itself. Streams last as long as it."""
+        version = self.version
+        restated = next(self._folder(version).glob("origin=*"), None)
+        return int(restated.name.removeprefix("origin=")) if restated else version
+
     @property
     def location(self) -> Location:
         return self._folder(self.version)
@@ -113,8 +121,22 @@ class Table:
         return self.read().withColumn("load", load)
 
     def stream(self, progress: Location | None = None) -> DataFrame:
-        """The current version and later appends, for the stream whose record is in `progress`."""
-        return stream_parquet(self.spark, str(self.location), self.schema)
+        """Each row once, with later appends, for the stream whose record is in `progress`.
+
+        One that started before a `restate` finishes the older files, and skips their copies.
+        """
+        first = current = self.version
+        if progress and (origin := self.origin) < current:
+            if not progress.exists():
+                (progress / f"since/v{current}").make_folder()
+            first = next(map(_version_of, progress.glob("since/v*")), origin)
+        if first == current:
+            return stream_parquet(self.spark, str(self._folder(current)), self.schema)
+        finished = filter(_is_finished, self._versions())
+        later = [folder.name for folder in finished if _version_of(folder) > first]
+        folders = self._home / f"{{{','.join([self._folder(first).name, *later])}}}"
+        is_copy = F.col("_metadata.file_path").rlike(f"/({'|'.join(later)})/origin=[0-9]+/[^/]+$")
+        return stream_parquet(self.spark, str(folders), self.schema).where(~is_copy)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and count them. A crash can leave a part, so callers must be safe to repeat."""
@@ -140,8 +162,21 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content."""
+        self._add_version(lambda folder: self._write(rows, folder))
+
+    def restate(self, rows: DataFrame) -> None:
+        """Like `replace`, for the same rows with more filled in. No stream reads them again."""
+        origin = self.origin
+
+        def write(folder: Location) -> None:
+            self._write(rows, folder / f"origin={origin}")
+            (folder / "_SUCCESS").write_text("")
+
+        self._add_version(write)
+
+    def _add_version(self, write: Callable[[Location], object]) -> None:
         folder = self._folder(next(map(_version_of, self._versions()), 0) + 1)
-        self._write(rows, folder)
+        write(folder)
         self._publish()
         self._written.append(folder)
         if self.keep_versions and len(self._written) > self.keep_versions:

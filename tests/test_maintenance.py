@@ -23,7 +23,10 @@ from fleetwake.queries.maintenance_sql import PINGS_AFTER_REORDERING
 from fleetwake.reports.tables import row_counts, violations
 from fleetwake.schemas import GOLD, PING_KEY
 from fleetwake.session import local_table
+from fleetwake.sources.streams import BatchCap
+from fleetwake.streaming.bronze import run_bronze
 from fleetwake.streaming.faults import PlannedCrash
+from fleetwake.streaming.feed_monitors import RejectRate
 from fleetwake.streaming.gold import run_gold
 from fleetwake.streaming.truck_monitors import YardEvents
 from tests.support import (
@@ -73,6 +76,38 @@ def test_a_promoted_field_is_backfilled_and_then_filled_by_ingest(env):
     assert (env.bronze.version, env.silver.read().count(), old_reader.count()) == (1, 3, 2)
 
 
+@pytest.mark.parametrize("cap", [None, BatchCap(max_files=1)])
+def test_silver_reads_each_row_once_across_promotions(env, cap):
+    def ingest(truck: str) -> None:
+        land(env, f"{truck}.json", line(truck, 1, speed=50, fuel=20, load=3))
+        run_bronze(env)
+
+    reports = listen(env)
+    ingest("A")
+    promote_rescued_number(env, "speed")
+    run_job(env, cap=cap)
+    # Silver is behind at both of the later promotions.
+    for truck, field in (("B", "fuel"), ("C", "load")):
+        ingest(truck)
+        promote_rescued_number(env, field)
+    ingest("D")
+    run_job(env, cap=cap)
+
+    assert sum(report.counts["read"] for report in reports if report.stream == "silver") == 4
+    assert tuples(env.gold.read().select("truck_id")) == [("A",), ("B",), ("C",), ("D",)]
+    assert tuples(env.bronze.read().select("speed", "fuel", "load")) == [(50, 20, 3)] * 4
+
+
+def test_a_monitor_of_bronze_carries_on_after_a_promotion(env):
+    land(env, "1.json", line("A", 1, speed=50), line(None, 1))
+    run_bronze(env)
+    RejectRate(env).start().awaitTermination()
+    before = tuples(RejectRate(env).read())
+    promote_rescued_number(env, "speed")
+    RejectRate(env).start().awaitTermination()
+    assert before and tuples(RejectRate(env).read()) == before
+
+
 def test_a_rollback_survives_a_crash_halfway_and_a_repeat(spark, env, monkeypatch):
     loads = {"good": {"Restored": 1, "Kept": 2}, "bad": {"Restored": 2, "Kept": 1, "Removed": 1}}
     rows = [(truck, 0, 0, at(time), file) for file in loads for truck, time in loads[file].items()]
