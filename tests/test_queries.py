@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetwake import queries
 from fleetwake.operators.slices import SLICE_ROWS_SETTING
@@ -30,7 +32,28 @@ def check(query, spark, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def inner_plans():
+    """The plan of each write and checkpoint on the awkward extracts, those of batches included."""
+    plans = []
+
+    def noting(action, rows_of):
+        def run(subject, *arguments, **options):
+            rows = rows_of(subject)
+            if rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None):
+                plans.append(physical_plan(rows))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patched:
+        write = noting(DataFrameWriter.parquet, lambda writer: writer._df)
+        patched.setattr(DataFrameWriter, "parquet", write)
+        patched.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint, lambda rows: rows))
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, inner_plans):
     """The selected cases, run several at a time, since each mostly waits for tiny jobs."""
     sliced = spark.newSession()
     sliced.conf.set(SLICE_ROWS_SETTING, TINY_SLICE_ROWS)
@@ -50,6 +73,15 @@ def test_query_matches_its_sql(checks, name, extracts):
     checks[name, extracts].result()
 
 
+def test_no_step_inside_a_query_pairs_all_rows_or_calls_python_per_row(
+    spark, awkward_dir, tiny_slices, inner_plans
+):
+    n_plans = len(inner_plans)
+    QUERIES["silver_merge"](spark, awkward_dir)
+    assert any("LeftAnti" in plan for plan in inner_plans[n_plans:])
+    assert [plan for plan in inner_plans if any(step in plan for step in NEVER_PLANNED)] == []
+
+
 def test_extracts_may_be_folders_of_many_files(spark, sample_dir, tmp_path):
     for name in ("ping_history", "truck_details", "stored_positions"):
         rows = read_extract(spark, sample_dir, name)
