@@ -33,8 +33,14 @@ def nearest(
     settled_searches, settled_points = [], []
     while True:
         points = materialize(points)
-        cells = broadcast_if_small(materialize(describe_cells(points, [])))
-        searches = materialize(_promising_cells(searches, origin_id, cells, k))
+        described = materialize(describe_cells(points, []))
+        cells = broadcast_if_small(described)
+        if settled_searches:
+            searches = materialize(_promising_cells(searches, origin_id, cells, k))
+        else:
+            # The root is the only cell, so there is nothing to join or to rule out yet.
+            root_extent = described.select("extent").scalar()
+            searches = materialize(searches.withColumn("extent", root_extent))
         points = points.join(cells.drop("parent"), "cell")
         settled_searches.append(searches.where(~crowded).select("cell", origin_id, "origin"))
         settled_points.append(points.where(~crowded).select("cell", point_id, "position"))
