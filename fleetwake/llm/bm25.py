@@ -40,7 +40,7 @@ class Bm25Index:
         damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
         weight = rarity * frequency * (K1 + 1) / (frequency + damping)
         self._weight = np.ceil(FULL_SCORE * weight / np.bincount(entry, weight)[entry])
-        self._entry = entry
+        self._entry, self._frequency = entry, frequency
 
         # A section is the part of a term's postings that lies in one block.
         first = np.flatnonzero(changes(term, entry // BLOCK_ENTRIES))
@@ -50,30 +50,45 @@ class Bm25Index:
         self._n_sections = np.bincount(term[first], minlength=n_terms)
         self._first_section = offsets_of(self._n_sections)
 
-    def search(self, query: np.ndarray, term: np.ndarray, min_share: float) -> Hits:
-        """Each query, entry and score of `min_share` up, from distinct pairs sorted by query."""
+    def least_shares(self, n_matches: np.ndarray) -> np.ndarray:
+        """For each entry, a score that any query reaches which matches that many of its places."""
+        entry = np.repeat(self._entry, self._frequency)
+        weight = np.repeat(self._weight // self._frequency, self._frequency)
+        lengths = np.bincount(entry)
+        lightest = np.lexsort((weight, entry))[ranges(0, lengths) < np.repeat(n_matches, lengths)]
+        return np.bincount(entry[lightest], weight[lightest], self._n_entries) / FULL_SCORE
+
+    def search(self, query: np.ndarray, term: np.ndarray, min_share: float | np.ndarray) -> Hits:
+        """Each query, entry and score of `min_share` up, from distinct pairs sorted by query.
+
+        `min_share` is one number, or one for each entry.
+        """
+        needed = np.broadcast_to(np.maximum(min_share * FULL_SCORE, 1), self._n_entries)
+        in_block = np.minimum.reduceat(needed, np.arange(0, self._n_entries, BLOCK_ENTRIES))
         first = np.flatnonzero(changes(query))
         edges = np.append(first, len(query))
         cost = np.add.reduceat(self._n_sections[term], first) + self._n_blocks
         hits = [(query[:0], query[:0], np.zeros(0))]
         for part in portions(cost, MAX_CURSORS):
             own = edges[part.start : part.stop + 1]
-            cursors = self._live_sections(owners(np.diff(own)), term[own[0] : own[-1]], min_share)
-            for lane, entry, score in self._wand(*cursors, min_share * FULL_SCORE):
+            cursors = self._live_sections(owners(np.diff(own)), term[own[0] : own[-1]], in_block)
+            for lane, entry, score in self._wand(*cursors, needed, in_block):
                 share = np.minimum(score / FULL_SCORE, 1)
                 hits.append((query[own[lane // self._n_blocks]], entry, share))
         return tuple(map(np.concatenate, zip(*hits, strict=True)))
 
-    def _live_sections(self, query: np.ndarray, term: np.ndarray, min_share: float) -> tuple:
+    def _live_sections(self, query: np.ndarray, term: np.ndarray, in_block: np.ndarray) -> tuple:
         """The sections of each lane, a query in a block, whose maxima add up to the threshold."""
         counts = self._n_sections[term]
         section = ranges(self._first_section[term], counts)
         lane = np.repeat(query * self._n_blocks, counts) + self._section_block[section]
-        reachable = np.bincount(lane, self._section_max[section]) >= min_share * FULL_SCORE
-        live = np.flatnonzero(reachable[lane])
+        bounds = np.bincount(lane, self._section_max[section])
+        live = np.flatnonzero(bounds[lane] >= in_block[self._section_block[section]])
         return lane[live], section[live]
 
-    def _wand(self, lane: np.ndarray, section: np.ndarray, threshold: float) -> Iterator[Hits]:
+    def _wand(
+        self, lane: np.ndarray, section: np.ndarray, needed: np.ndarray, in_block: np.ndarray
+    ) -> Iterator[Hits]:
         at = self._section_offsets[section]
         while len(lane):
             order = np.argsort(lane * BLOCK_ENTRIES + self._entry[at] % BLOCK_ENTRIES)
@@ -84,6 +99,7 @@ class Bm25Index:
 
             # The pivot is the first cursor at which a lane's bounds reach the threshold.
             bounds = np.append(0, np.cumsum(self._section_max[section]))
+            threshold = in_block[lane[first] % self._n_blocks]
             pivot = np.searchsorted(bounds, bounds[first] + threshold) - 1
             alive = (pivot < np.append(first[1:], len(lane)))[group]
             lanes, target = lane[first], entry[np.minimum(pivot, len(lane) - 1)]
@@ -96,6 +112,7 @@ class Bm25Index:
             on_pivot = self._entry.take(at, mode="clip") == target[group]
             there = np.flatnonzero((at < end) & on_pivot)
             score = np.bincount(group[there], self._weight[at[there]], len(first))
-            yield lanes[score >= threshold], target[score >= threshold], score[score >= threshold]
+            is_hit = score >= needed[target]
+            yield lanes[is_hit], target[is_hit], score[is_hit]
             at[there] += 1
             lane, section, at = lane[at < end], section[at < end], at[at < end]

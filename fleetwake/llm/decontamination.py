@@ -1,22 +1,25 @@
 """Finds the documents that give away a benchmark's test items.
 
-The items go into a BM25 index, which every task gets. Each passage of each document is a query for
-all items that score above a threshold. That is only a likeness of vocabulary, so each retrieved
-item is then verified: how much of its question, and of its answer, does the document hold word for
-word?
+The items go into a BM25 index of their phrases, which every task gets. Each document is a query for
+all items that score above their threshold, and each retrieved item is then verified: how much of
+its question, and of its answer, does the document hold word for word? An item's threshold is a
+score that every leak of it must reach, so retrieval loses nothing that verification would accept.
 """
 
+import math
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from fleetwake.llm import arrays
 from fleetwake.llm.bm25 import Bm25Index
@@ -28,9 +31,6 @@ from fleetwake.operators.joins import measured_bytes, stack
 # A term is a run of letters and digits, or one character of Thai, kana or Han, which use no spaces.
 UNSPACED = "\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 TERM = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
-# Entries have at most this many terms. Passages have twice as many and overlap by half, so that
-# every copy of an entry lies whole in one of them.
-ENTRY_TERMS = 64
 # Fewer terms than this occur together by chance, and are no evidence of anything.
 MIN_ENTRY_TERMS = 6
 PHRASE_TERMS = 4
@@ -44,13 +44,12 @@ LEAK_SCHEMA = (
 
 @dataclass(frozen=True)
 class LeakCriteria:
-    """A passage retrieves an item at `min_bm25_share` of the best possible score.
+    """When a document gives an item away.
 
     The item has leaked if `min_overlap` of the terms of its question and answer together, or
     `min_question_overlap` of its question alone, lie in phrases that the document has too.
     """
 
-    min_bm25_share: float = 0.45
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
 
@@ -107,18 +106,30 @@ class LeakFinder:
         self._numbers: dict[str, int] = {}
         self._items, entries, self._item_of_entry = [], [], []
         for item_id, *texts in items:
-            parts = [self._number(text) for text in texts]
-            question, answer = parts if parts[1:] else np.split(parts[0], [len(parts[0]) * 3 // 4])
-            entries += (own := _entries(question, answer))
+            parts = _question_and_answer(texts)
+            for term in chain(*parts):
+                self._numbers.setdefault(term, len(self._numbers))
+            question, answer = map(_hashes, parts)
+            entries += (own := _entries(question, answer, criteria))
             self._item_of_entry += [len(self._items)] * len(own)
             self._items.append((item_id, question, answer))
-        self._index = Bm25Index(entries, len(self._numbers)) if entries else None
+        # The last hash stands for all terms that no item has, whose number is -1.
+        self._hashes = _hashes([*self._numbers, ""])
+        self._widths = {_width(part) for _, *parts in self._items for part in parts} - {0}
+        self._index = None
+        if entries:
+            phrases, n_matches = zip(*entries, strict=True)
+            self._phrases = np.unique(np.concatenate(phrases))
+            numbered = [self._phrases.searchsorted(own) for own in phrases]
+            self._index = Bm25Index(numbered, len(self._phrases))
+            self._min_shares = self._index.least_shares(np.array(n_matches))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """For each leak: the row of the text, the item's id, its best score and its overlaps."""
         if self._index is None:
             return
-        terms, offsets = self._words.encode(texts)
+        numbers, offsets = self._words.encode(texts)
+        terms = self._hashes[numbers]
         for row, scores in self._retrieve(terms, offsets).items():
             known = cache(partial(_sorted_phrases, terms[offsets[row] : offsets[row + 1]]))
             for item, score in scores.items():
@@ -135,30 +146,21 @@ class LeakFinder:
         )
 
     def _retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text, the items that one of its passages retrieves, with their best scores."""
-        lengths = np.diff(offsets)
-        n_halves = -(-lengths // ENTRY_TERMS)
-        row_of_half, place = arrays.owners(n_halves), arrays.ranges(0, n_halves)
-        half = arrays.owners(np.minimum(ENTRY_TERMS, lengths[row_of_half] - place * ENTRY_TERMS))
-        # A passage has the number of its first half. A text's last half begins one only if alone.
-        halves = np.arange(len(place))
-        as_second = halves - (place > 0)
-        as_first = np.where(place + 1 < n_halves[row_of_half], halves, as_second)
-        half, term = half[terms >= 0], terms[terms >= 0]
-        queries = np.sort(np.append(as_first[half] << 32 | term, as_second[half] << 32 | term))
-        queries = queries[arrays.changes(queries)]
-        passage, entry, score = self._index.search(
-            queries >> 32, queries & 0xFFFFFFFF, self._criteria.min_bm25_share
-        )
+        """For each text, the items that its phrases retrieve, with their best scores."""
+        queries = []
+        for width in self._widths:
+            phrases = _phrases(terms, width)
+            number = self._phrases.searchsorted(phrases)
+            start = np.flatnonzero(self._phrases.take(number, mode="clip") == phrases)
+            row = offsets.searchsorted(start, "right") - 1
+            queries.append((row << 32 | number[start])[start + width <= offsets[row + 1]])
+        pairs = np.unique(np.concatenate(queries))
+        row, entry, score = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._min_shares)
         found = {}
         for i in np.argsort(score).tolist():
-            found.setdefault(row_of_half[passage[i]], {})[self._item_of_entry[entry[i]]] = score[i]
+            found.setdefault(row[i], {})[self._item_of_entry[entry[i]]] = score[i]
         return found
 
-    def _number(self, text: str) -> np.ndarray:
-        numbers = self._numbers
-        return np.int32([numbers.setdefault(term, len(numbers)) for term in terms_of(text)])
-
     @cached_property
     def _words(self) -> WordCache:
         def encode_words(words: pa.Array) -> pa.Array:
@@ -169,21 +171,43 @@ class LeakFinder:
         return WordCache(arrays.is_blank, encode_words)
 
 
-def _entries(question: np.ndarray, answer: np.ndarray) -> list[np.ndarray]:
-    """The question is indexed alone, and also with its answer if that says much of the item."""
-    wanted = [question]
-    if len(question) < MIN_ENTRY_TERMS or 2 * len(answer) > len(question):
-        wanted.append(np.append(question, answer))
-    return [
-        entry
-        for terms in wanted
-        if len(terms) >= MIN_ENTRY_TERMS
-        for entry in np.array_split(terms, -(-len(terms) // ENTRY_TERMS))
-    ]
+def _question_and_answer(texts: Sequence[str]) -> list[list[str]]:
+    """The terms of both. A single text is cut before its last quarter."""
+    parts = [terms_of(text) for text in texts]
+    cut = len(parts[0]) * 3 // 4
+    return parts if parts[1:] else [parts[0][:cut], parts[0][cut:]]
+
+
+def _hashes(terms: list[str]) -> np.ndarray:
+    return np.fromiter((xxh3_64_intdigest(term.encode()) for term in terms), np.uint64, len(terms))
+
+
+def _entries(
+    question: np.ndarray, answer: np.ndarray, criteria: LeakCriteria
+) -> list[tuple[np.ndarray, int]]:
+    """The phrases of the question, and of the whole item, each with how many of them a leak holds.
+
+    That number is the least possible: a phrase covers no more than `PHRASE_TERMS` terms.
+    """
+    entries = []
+    for parts, overlap in (
+        ([question], criteria.min_question_overlap),
+        ([question, answer], criteria.min_overlap),
+    ):
+        if (n_terms := sum(map(len, parts))) >= MIN_ENTRY_TERMS:
+            phrases = np.concatenate([_phrases(part, _width(part)) for part in parts if len(part)])
+            n_covered = max(MIN_ENTRY_TERMS, overlap * n_terms)
+            entries.append((phrases, math.ceil(n_covered / PHRASE_TERMS)))
+    return entries
+
+
+def _width(part: np.ndarray) -> int:
+    return min(PHRASE_TERMS, len(part))
 
 
 def _phrases(terms: np.ndarray, width: int) -> np.ndarray:
-    return arrays.over_windows(arrays.hash_pair, terms.astype(np.uint64), width)
+    """A hash of each `width` terms in a row, which differs between widths."""
+    return arrays.over_windows(arrays.hash_pair, terms, width) + np.uint64(width)
 
 
 def _sorted_phrases(terms: np.ndarray, width: int) -> np.ndarray:
@@ -192,7 +216,7 @@ def _sorted_phrases(terms: np.ndarray, width: int) -> np.ndarray:
 
 def _n_covered(part: np.ndarray, known_phrases: Callable[[int], np.ndarray]) -> int:
     """How many terms of a question or answer lie in a phrase that the document has too."""
-    if not (width := min(PHRASE_TERMS, len(part))):
+    if not (width := _width(part)):
         return 0
     known, phrases = known_phrases(width), _phrases(part, width)
     shared = known.searchsorted(phrases, "right") - known.searchsorted(phrases)

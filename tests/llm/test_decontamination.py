@@ -8,7 +8,7 @@ import pytest
 
 from fleetwake.llm import bm25
 from fleetwake.llm.bm25 import Bm25Index
-from fleetwake.llm.decontamination import decontaminate, find_leaks
+from fleetwake.llm.decontamination import LeakCriteria, decontaminate, find_leaks, terms_of
 from fleetwake.session import local_table
 from tests.llm.corpus import docs_of, edited, odd_docs, prose
 from tests.support import assert_rows, tuples
@@ -74,6 +74,56 @@ def test_questions_and_answers_are_verified_apart(spark):
     )
 
 
+def quotes_of_items() -> tuple[list[str], list[str]]:
+    """Made-up items, and documents that quote their head, middle, tail or scattered phrases."""
+    filler, wording = terms_of(prose("filler", 150)), terms_of(prose("wording", 24))
+    items = [terms_of(prose(("item", n), n)) for n in (6, 9, 13, 24, 40, 64, 90, 200)]
+    # Half of each of these is common to them all, and so carries almost none of its score.
+    items += [wording + [f"own{i}x{j}" for j in range(len(wording))] for i in range(8)]
+    quotes = []
+    for item in items:
+        half = -(-len(item) // 2)
+        for length in (half - 1, half, half + 3):
+            spare = len(item) - length
+            quotes += [item[start : start + length] for start in (0, spare // 2, spare)]
+        quotes.append([term for at in range(0, half + 4, 4) for term in item[at : at + 4] + filler])
+    return [" ".join(item) for item in items], [" ".join(filler + quote) for quote in quotes]
+
+
+def verified_leaks(items: list[str], texts: list[str], criteria: LeakCriteria) -> list[tuple]:
+    """Holds every document against every item, without an index."""
+
+    def n_covered(part: list[str], text: str) -> int:
+        width = min(4, len(part))
+        starts = range(len(part) - width + 1)
+        shared = (at for at in starts if f" {' '.join(part[at : at + width])} " in f" {text} ")
+        return len({at + step for at in shared for step in range(width)})
+
+    leaks = []
+    for item_id, terms in enumerate(map(str.split, items)):
+        cut = len(terms) * 3 // 4
+        for doc_id, text in enumerate(texts):
+            asked, answered = n_covered(terms[:cut], text), n_covered(terms[cut:], text)
+            as_a_whole = asked + answered >= max(6, criteria.min_overlap * len(terms))
+            if as_a_whole or asked >= max(6, criteria.min_question_overlap * cut):
+                leaks.append((doc_id, item_id, asked / cut, answered / (len(terms) - cut)))
+    return leaks
+
+
+@pytest.mark.parametrize(
+    "criteria",
+    [LeakCriteria(), LeakCriteria(min_overlap=0.2), LeakCriteria(min_question_overlap=0.3)],
+)
+def test_retrieval_loses_nothing_that_verification_accepts(spark, criteria):
+    items, texts = quotes_of_items()
+    benchmark = local_table(spark, list(enumerate(items)), "item_id long, text string")
+    leaks = find_leaks(docs_of(spark, list(enumerate(texts))), benchmark, criteria)
+    assert_rows(
+        leaks.select("doc_id", "item_id", "question_overlap", "answer_overlap"),
+        verified_leaks(items, texts, criteria),
+    )
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     docs = docs_of(spark, odd_docs())
     benchmark = local_table(spark, [], "item_id long, text string")
