@@ -7,6 +7,7 @@ move in step, so the work stays in NumPy.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,23 +22,34 @@ FULL_SCORE = 1 << 20
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Collection(NamedTuple):
+    """The number of entries, their total length, and for each term how many of them hold it."""
+
+    n_entries: int
+    length: int
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Indexes entries, each a non-empty array of term numbers below `n_terms`.
 
     A score is given as a share of the score that an entry's own terms would get, so that one
-    threshold suits long and short entries.
+    threshold suits long and short entries. Entries that are part of a larger `collection` score as
+    they would in an index of all of it.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], n_terms: int):
+    def __init__(
+        self, entries: Sequence[np.ndarray], n_terms: int, collection: Collection | None = None
+    ):
         self._n_entries = n = len(entries)
         self._n_blocks = -(-n // BLOCK_ENTRIES)
         lengths = np.array([len(entry) for entry in entries])
         occurrences = np.concatenate(entries).astype(np.int64) * n + owners(lengths)
         self._postings, frequency = np.unique(occurrences, return_counts=True)
         term, entry = np.divmod(self._postings, n)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((n - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+        n_all, length, holders = collection or Collection(n, lengths.sum(), np.bincount(term))
+        rarity = np.log1p((n_all - holders[term] + 0.5) / (holders[term] + 0.5))
+        damping = K1 * (1 - B + B * lengths[entry] / (length / n_all))
         weight = rarity * frequency * (K1 + 1) / (frequency + damping)
         self._weight = np.ceil(FULL_SCORE * weight / np.bincount(entry, weight)[entry])
         self._entry, self._frequency = entry, frequency

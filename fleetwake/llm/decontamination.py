@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fleetwake.llm import arrays
-from fleetwake.llm.bm25 import Bm25Index
+from fleetwake.llm.bm25 import Bm25Index, Collection
 from fleetwake.llm.columns import DOC_KEY_TYPE, doc_key, whole_text, with_keys
 from fleetwake.llm.word_cache import WordCache
-from fleetwake.llm.workspace import Batches, equip_executors, map_batches, store
+from fleetwake.llm.workspace import Batches, equip_executors, map_batches, staging, store
 from fleetwake.operators.joins import measured_bytes, stack
 
 # A term is a run of letters and digits, or one character of Thai, kana or Han, which use no spaces.
@@ -68,7 +68,7 @@ def find_leaks(
     under `MIN_ENTRY_TERMS` are never found. Null and empty documents leak nothing.
 
     The benchmark is measured, and taken in shares of about `max_index_bytes`, each in one pass over
-    the documents, which are never shuffled.
+    the documents, which are never shuffled. Scores do not depend on the number of shares.
     """
     spark = docs.sparkSession
     equip_executors(spark)
@@ -77,12 +77,18 @@ def find_leaks(
     contents = [F.coalesce(F.col(part).cast("string"), F.lit("")).alias(part) for part in parts]
     items = benchmark.select(F.col("item_id").cast("long"), *contents).distinct()
     n_shares = measured_bytes(items) // max_index_bytes + 1
+    items = items.withColumn("share", F.pmod(F.xxhash64(*items.columns), n_shares))
     leaks = []
-    for share in range(n_shares):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), n_shares) == share).collect()
-        finder = spark.sparkContext.broadcast(LeakFinder([tuple(row) for row in rows], criteria))
-        leaks.append(store(map_batches(texts, partial(_find, finder), LEAK_SCHEMA)))
-        finder.destroy()
+    with staging(spark) as stage:
+        entries = stage(_entry_phrases(items, parts, criteria))
+        totals = entries.agg(F.count("*"), F.sum(F.size("phrases"))).first()
+        counts = stage(_phrase_counts(entries))
+        for share in range(n_shares):
+            rows = items.where(F.col("share") == share).drop("share").collect()
+            collection = Collection(*totals, _holders(counts, share))
+            finder = spark.sparkContext.broadcast(LeakFinder(rows, criteria, collection))
+            leaks.append(store(map_batches(texts, partial(_find, finder), LEAK_SCHEMA)))
+            finder.destroy()
     return stack(leaks).select("doc_key.doc_id", "*")
 
 
@@ -99,9 +105,14 @@ def terms_of(text: str) -> list[str]:
 
 
 class LeakFinder:
-    """The index of some items, each `(item_id, text)` or `(item_id, question, answer)`."""
+    """The index of some items, each `(item_id, text)` or `(item_id, question, answer)`.
 
-    def __init__(self, items: list[tuple], criteria: LeakCriteria):
+    If they are a share of a benchmark, `collection` has the counts over all of it.
+    """
+
+    def __init__(
+        self, items: list[tuple], criteria: LeakCriteria, collection: Collection | None = None
+    ):
         self._criteria = criteria
         self._numbers: dict[str, int] = {}
         self._items, entries, self._item_of_entry = [], [], []
@@ -121,7 +132,7 @@ class LeakFinder:
             phrases, n_matches = zip(*entries, strict=True)
             self._phrases = np.unique(np.concatenate(phrases))
             numbered = [self._phrases.searchsorted(own) for own in phrases]
-            self._index = Bm25Index(numbered, len(self._phrases))
+            self._index = Bm25Index(numbered, len(self._phrases), collection)
             self._min_shares = self._index.least_shares(np.array(n_matches))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
@@ -171,6 +182,37 @@ class LeakFinder:
         return WordCache(arrays.is_blank, encode_words)
 
 
+def _entry_phrases(items: DataFrame, parts: list[str], criteria: LeakCriteria) -> DataFrame:
+    """A row for each entry of each item, with its `share` and its `phrases`."""
+
+    def list_entries(batches: Batches) -> Batches:
+        for batch in batches:
+            shares, phrases = [], []
+            for item in batch.to_pylist():
+                question, answer = map(_hashes, _question_and_answer([item[p] for p in parts]))
+                for own, _ in _entries(question, answer, criteria):
+                    shares.append(item["share"])
+                    phrases.append(own.view(np.int64))
+            if shares:
+                yield pa.record_batch({"share": shares, "phrases": phrases})
+
+    return map_batches(items, list_entries, "share long, phrases array<long>")
+
+
+def _phrase_counts(entries: DataFrame) -> DataFrame:
+    """For each `phrase`, the number of entries that are its `holders`, and their `shares`."""
+    held = entries.select("share", F.explode(F.array_distinct("phrases")).alias("phrase"))
+    return held.groupBy("phrase").agg(
+        F.count("*").alias("holders"), F.collect_set("share").alias("shares")
+    )
+
+
+def _holders(counts: DataFrame, share: int) -> np.ndarray:
+    """The counts of a share's phrases in the order of their hashes, as its index numbers them."""
+    own = counts.where(F.array_contains("shares", share)).drop("shares").toArrow()
+    return own["holders"].to_numpy()[np.argsort(own["phrase"].to_numpy().view(np.uint64))]
+
+
 def _question_and_answer(texts: Sequence[str]) -> list[list[str]]:
     """The terms of both. A single text is cut before its last quarter."""
     parts = [terms_of(text) for text in texts]

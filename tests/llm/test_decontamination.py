@@ -124,6 +124,16 @@ def test_retrieval_loses_nothing_that_verification_accepts(spark, criteria):
     )
 
 
+def test_scores_do_not_depend_on_the_number_of_shares(spark):
+    items, texts = quotes_of_items()
+    benchmark = local_table(spark, list(enumerate(items)), "item_id long, text string")
+    docs = docs_of(spark, list(enumerate(texts)))
+    at_once = find_leaks(docs, benchmark).drop("doc_key")
+    in_shares = find_leaks(docs, benchmark, max_index_bytes=1500).drop("doc_key")
+    assert not at_once.where("bm25_share < 1").isEmpty()
+    assert sorted(in_shares.collect()) == sorted(at_once.collect())
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     docs = docs_of(spark, odd_docs())
     benchmark = local_table(spark, [], "item_id long, text string")
