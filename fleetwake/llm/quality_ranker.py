@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.llm import arrays
-from fleetwake.llm.columns import id_and_text
+from fleetwake.llm.columns import beside_texts, id_and_text
 from fleetwake.llm.text_features import text_features
 from fleetwake.llm.workspace import Batches, map_batches, staging, store
 
@@ -66,16 +66,8 @@ def preferences_from_labels(labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     Ids are sampled and matched by their hash; each is used, those of the rarer label in turn. Rows
     with a null, and ids with both labels, are left out.
     """
-    examples = (
-        labels.select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.min("good").alias("good"), F.max("good").alias("ever_good"))
-        .where("good = ever_good")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-        .toArrow()
-    )
+    in_order = _verdicts_of_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id")
+    examples = in_order.limit(max_examples).toArrow()
     ids, good = examples["doc_id"].to_numpy(), examples["good"].to_numpy().astype(bool)
     sides = {"winner": ids[good], "loser": ids[~good]}
     n_pairs = max(map(len, sides.values())) if all(map(len, sides.values())) else 0
@@ -89,13 +81,15 @@ def rank_quality(
     drop_share: float | None = None,
     pass_mark: float = 0.5,
     max_pairs: int = MAX_EXAMPLES,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Each document's `doc_id`, `strength`, `score` from 0 to 1, and whether it `passes`.
 
     The model is fitted on a hash sample of `max_pairs` of the `winner` and `loser` ids in
     `preferences`. The score rises with the strength and equals `pass_mark` at the `drop_share`
     quantile of all documents; those that tie with it pass. By default, that is the quantile which
-    best parts the winners from the losers.
+    misplaces the fewest of all `labels` (`doc_id`, `quality`), or without those, of all winners and
+    losers, sampled or not.
 
     Null and empty texts are scored like any other. Pairs with a null or unknown id are ignored, and
     one of its texts stands for an id that has several. With no pairs, everything ties and passes.
@@ -108,7 +102,11 @@ def rank_quality(
             ranked = store(_with_strengths(described, ranker))
             shares, edges = _quantiles(ranked)
             if drop_share is None:
-                drop_share = shares[np.argmin(_misplaced(ranker, pairs, edges))]
+                if labels is None:
+                    verdicts = _verdicts_of_pairs(preferences, ranked)
+                else:
+                    verdicts = _verdicts_of_labels(labels)
+                drop_share = shares[np.argmin(_misplaced(ranked, verdicts, edges))]
             cutoff = float(edges[np.searchsorted(shares, drop_share, "right") - 1])
         else:
             ranked, cutoff = store(described.select("doc_id", F.lit(0.0).alias("strength"))), -1.0
@@ -148,21 +146,51 @@ def _with_strengths(described: DataFrame, ranker: Ranker) -> DataFrame:
     return map_batches(described, rate, "doc_id long, strength double")
 
 
+def _bin() -> Column:
+    bounded = F.least(F.greatest("strength", F.lit(-MAX_STRENGTH)), F.lit(MAX_STRENGTH))
+    return F.round(bounded / BIN_WIDTH)
+
+
 def _quantiles(ranked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each bin that holds a strength, the share of documents below it and its lower edge."""
-    bounded = F.least(F.greatest("strength", F.lit(-MAX_STRENGTH)), F.lit(MAX_STRENGTH))
-    counts = ranked.groupBy(F.round(bounded / BIN_WIDTH).alias("bin")).count()
+    counts = ranked.groupBy(_bin().alias("bin")).count()
     bins = counts.toArrow().sort_by("bin")
     below = arrays.offsets_of(bins["count"].to_numpy())
     return below[:-1] / below[-1], (bins["bin"].to_numpy() - 0.5) * BIN_WIDTH
 
 
-def _misplaced(ranker: Ranker, pairs: pa.Table, cutoffs: np.ndarray) -> np.ndarray:
-    """For each cutoff, the distinct winners below it and the distinct losers that are not."""
+def _verdicts_of_labels(labels: DataFrame) -> DataFrame:
+    """Each `doc_id` whose labels agree, and whether it is `good`."""
+    return (
+        labels.select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.min("good").alias("good"), F.max("good").alias("ever_good"))
+        .where("good = ever_good")
+        .drop("ever_good")
+    )
+
+
+def _verdicts_of_pairs(preferences: DataFrame, ranked: DataFrame) -> DataFrame:
+    """From the pairs of known ids, each winner once as `good`, and each loser once as not."""
+    pairs = preferences.select("winner", "loser")
+    for side in ("winner", "loser"):
+        pairs = pairs.join(beside_texts(ranked.select(F.col("doc_id").alias(side))), side, "semi")
+    winners = pairs.select(F.col("winner").alias("doc_id"), F.lit(True).alias("good"))
+    return winners.union(pairs.select("loser", F.lit(False))).distinct()
 
-    def strengths(side: str) -> np.ndarray:
-        once = np.unique(pairs[side].to_numpy(), return_index=True)[1]
-        return np.sort(ranker.strengths(_matrix(pairs[f"{side}_features"].take(once))))
 
-    winners, losers = strengths("winner"), strengths("loser")
-    return np.searchsorted(winners, cutoffs) + len(losers) - np.searchsorted(losers, cutoffs)
+def _misplaced(ranked: DataFrame, verdicts: DataFrame, cutoffs: np.ndarray) -> np.ndarray:
+    """For each cutoff, the edge of a bin, the good ids below it and the bad ids that are not."""
+    bins = (
+        ranked.groupBy("doc_id")
+        .agg(F.min(_bin()).alias("bin"))
+        .join(beside_texts(verdicts), "doc_id")
+        .groupBy("bin")
+        .agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
+        .toArrow()
+        .sort_by("bin")
+    )
+    good, bad = (arrays.offsets_of(bins[name].to_numpy()) for name in ("n_good", "n_bad"))
+    n_below = np.searchsorted(bins["bin"].to_numpy() * BIN_WIDTH, cutoffs)
+    return good[n_below] + bad[-1] - bad[n_below]

@@ -58,9 +58,9 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score, learnt from the labels outside a held-out fifth of the ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    preferences = preferences_from_labels(read_corpus(spark, sf_dir, "labels").where(~held_out))
-    docs = read_corpus(spark, sf_dir)
-    return rank_quality(docs, preferences, pass_mark=QUALITY_PASS_MARK).select(
+    labels = read_corpus(spark, sf_dir, "labels").where(~held_out)
+    docs, preferences = read_corpus(spark, sf_dir), preferences_from_labels(labels)
+    return rank_quality(docs, preferences, pass_mark=QUALITY_PASS_MARK, labels=labels).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

@@ -1,10 +1,13 @@
 """The Bradley-Terry quality ranker: its fit, its threshold and its held-out accuracy."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.llm.quality_ranker import Ranker, preferences_from_labels, rank_quality
+from fleetwake.llm import queries
+from fleetwake.llm.quality_ranker import BIN_WIDTH, Ranker, preferences_from_labels, rank_quality
 from fleetwake.llm.queries import quality_ranking, read_corpus
 from fleetwake.session import local_table
 from tests.llm.corpus import docs_of, labels_of, odd_docs, prose
@@ -48,6 +51,33 @@ def test_the_asked_share_is_dropped_and_odd_rows_are_scored(spark):
     assert all(row.passes for row in rows if row.doc_id in range(10))
 
 
+def graded_docs() -> list[tuple]:
+    """Texts with made-up junk, the more the higher their id."""
+    return [(i, prose(i, 80) + " $$$" * (i // 4)) for i in range(200)]
+
+
+def assert_fewest_misplaced(strength: np.ndarray, passes: np.ndarray, good: np.ndarray):
+    bins = np.round(strength / BIN_WIDTH)
+    assert (passes != good).sum() == min(((bins >= cut) != good).sum() for cut in bins)
+
+
+def test_labels_outside_the_fitting_sample_count_for_the_cutoff(spark, tmp_path, monkeypatch):
+    few_examples = partial(preferences_from_labels, max_examples=8)
+    monkeypatch.setattr(queries, "preferences_from_labels", few_examples)
+    labels = labels_of(spark, [(i, int(i < 100)) for i in range(200)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs_of(spark, graded_docs()).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = quality_ranking(spark, str(tmp_path)).where("NOT held_out").toPandas()
+    assert_fewest_misplaced(rows.strength, rows.predicted == 1, rows.doc_id < 100)
+
+
+def test_pairs_outside_the_fitting_sample_count_for_the_cutoff(spark):
+    pairs = [(i, i + 100) for i in range(100)] + [(999, i) for i in range(100)]
+    ranked = rank_quality(docs_of(spark, graded_docs()), preferences_of(spark, pairs), max_pairs=4)
+    rows = ranked.toPandas()
+    assert_fewest_misplaced(rows.strength, rows.passes, rows.doc_id < 100)
+
+
 def test_without_preferences_everything_ties_and_passes(spark):
     ranked = rank_quality(docs_of(spark, odd_docs()), preferences_of(spark, []))
     assert tuples(ranked.select("strength", "passes").distinct()) == [(0.0, True)]
