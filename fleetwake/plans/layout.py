@@ -5,28 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.ordered import with_row_number
 from fleetwake.schemas import PING_KEY
-from fleetwake.session import materialize, run_together
+from fleetwake.session import TASK_ROWS, materialize, run_together
 from fleetwake.sources.environment import Environment
 from fleetwake.sources.tables import Table
 from fleetwake.streaming.gold import store_positions
 
-# About 128 MB of pings.
-FILE_ROWS = 5_000_000
 MIN_FILES = 8
 
 
 def cluster_by_truck(
-    env: Environment, across_days: bool = False, file_rows: int = FILE_ROWS
+    env: Environment, across_days: bool = False, file_rows: int = TASK_ROWS
 ) -> None:
     """Compact Silver and Gold into sorted files that cover separate ranges of truck and time.
 
     No row or stamp changes, the streams carry on where they were, and Gold stays in order. Silver
     is ordered within each day, which suits its merges. Ordered `across_days`, it suits lookups of
     whole tracks, and merges must then skip the reordered rows by Parquet's statistics alone.
+    One task sorts each file, so `file_rows` also decides how much memory that takes.
     """
-    n_files, gold = max(MIN_FILES, env.silver.read().count() // file_rows), env.gold.read()
+    n_files, gold = max(MIN_FILES, -(-env.silver.read().count() // file_rows)), env.gold.read()
     run_together(
         env.spark,
         lambda: env.silver.reorder(PING_KEY, n_files, across_days),
@@ -37,6 +37,10 @@ def cluster_by_truck(
 def with_file_numbers(table: Table, keys: Sequence[str]) -> DataFrame:
     """The stored rows with `file_no`, which counts the files from 1 in order of their least key."""
     rows = table.read().withColumn("_file", F.col("_metadata.file_path"))
-    files = materialize(rows.groupBy("_file").agg(F.min(F.struct(*keys)).alias("_least")))
+    # Spark finds the least of structs by sorting, so the rows are first thinned out by hashing.
+    *leading, last = keys
+    firsts = rows.groupBy("_file", *leading).agg(F.min(last).alias(last))
+    files = materialize(firsts.groupBy("_file").agg(F.min(F.struct(*keys)).alias("_least")))
     numbers = with_row_number(files, "_least", "file_no")
-    return rows.join(numbers.select("_file", F.col("file_no").cast("int")), "_file").drop("_file")
+    numbers = numbers.select("_file", F.col("file_no").cast("int"))
+    return rows.join(broadcast_if_small(numbers), "_file").drop("_file")
