@@ -3,10 +3,12 @@
 import math
 
 from fleetwake.functions.geo import EARTH_RADIUS_KM
+from fleetwake.reports import feed
 from fleetwake.reports.lag import fast_clocks, missed_runs
 from fleetwake.reports.movement import driving_spells, speeding_episodes
 from fleetwake.reports.places import coverage_gaps
-from tests.support import assert_rows, at, pings_of
+from fleetwake.schemas import BRONZE
+from tests.support import assert_rows, at, pings_of, table_of
 
 
 def drive(truck: str, *legs: tuple[float, float]) -> list[tuple]:
@@ -64,3 +66,13 @@ def test_a_fast_clock_holds_gold_only_until_its_time_has_come(spark):
             ("Wild", 2, 2, 4200.0, at(20), at(30), at(90)),
         ],
     )
+
+
+def test_more_keys_are_audited_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed, "TASK_ROWS", 2, raising=False)
+    n_tasks = spark.sparkContext.defaultParallelism + 10
+    stored = [("A", 0.0, 0.0, at(minute), "a") for minute in range(2 * n_tasks - 4)]
+    offered = [(" A", "1", "1", str(at()), None, file) for file in ("a", "b", "b", None)]
+    repeated = feed.duplicate_keys(table_of(spark, BRONZE, *offered), pings_of(spark, *stored))
+    assert_rows(repeated, [("A", at(), 1, 4, 2)])
+    assert repeated.rdd.getNumPartitions() == n_tasks
