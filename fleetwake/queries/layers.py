@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.text import json_fields
 from fleetwake.functions.times import shifted, this_instant
-from fleetwake.operators.joins import stack
+from fleetwake.operators.joins import broadcast_if_small, stack
 from fleetwake.operators.merge import INSERTED, UPDATED
 from fleetwake.operators.validation import check_pings, valid_pings
 from fleetwake.plans.job import run_job
@@ -230,11 +230,12 @@ def capped_backlog_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_job(env, roster, _a_quarter_of_the_files(lines))
     names = [f"{layer}_batch" for layer in layers]
     batches = stack(taken).groupBy("_source_file").pivot("layer", layers).agg(F.min("batch"))
+    batches = materialize(batches.toDF("_source_file", *names))
     positions = env.gold.read().select(*PING_KEY, F.lit(True).alias("is_position"))
     return (
         env.silver.read()
-        .join(batches.toDF("_source_file", *names), "_source_file")
-        .join(positions, PING_KEY, "left")
+        .join(broadcast_if_small(batches), "_source_file")
+        .join(broadcast_if_small(positions), PING_KEY, "left")
         .select(*PING, archived_name(), *names, F.isnotnull("is_position").alias("in_gold"))
     )
 

@@ -87,10 +87,11 @@ def land_files(lines: DataFrame, landing: Location) -> None:
 
 def with_archived_name(path: Column) -> Column:
     """A landed file's path. That of a replayed one ends in its true name, which breaks ties."""
-    parts = F.split(path, _REPLAYED_FILE, 2)
+    # This runs for every landed line, and `split` would compile its pattern anew each time.
+    folder = F.regexp_replace(path, _REPLAYED_FILE, "/replayed/")
     name = decoded_path(F.regexp_extract(path, _REPLAYED_FILE, 1))
-    replayed = path.contains("/name=") & (F.size(parts) == 2)
-    return F.when(replayed, F.concat(parts[0], F.lit("/replayed/"), name)).otherwise(path)
+    as_written = F.regexp_replace(path, _REPLAYED_FILE, "/replayed/$1")
+    return F.when(path.contains("%"), F.concat(folder, name)).otherwise(as_written)
 
 
 def archived_name() -> Column:
