@@ -16,9 +16,9 @@ from fleetwake.queries.layers import (
     rate_limited_ingest,
 )
 from fleetwake.schemas import LANDED_LINES, RAW_PING
-from fleetwake.session import local_table
+from fleetwake.session import local_table, run_together
 from fleetwake.sources.files import Location
-from fleetwake.sources.landing import parse_lines, rescued_number
+from fleetwake.sources.landing import parse_lines, rescued_number, stream_lines
 from fleetwake.sources.replay import archived_name, land_files
 from fleetwake.sources.streams import BatchCap
 from fleetwake.streaming.bronze import run_bronze
@@ -155,6 +155,23 @@ def test_any_number_of_files_land_with_one_rename(spark, env, monkeypatch):
     assert (len(renames), len(list(env.landing.glob("replayed/*/*/part-*")))) == (1, 30)
 
 
+def test_landed_files_are_listed_by_a_few_tasks_not_by_one_each(spark, env):
+    context, group = spark.sparkContext, str(env.landing)
+
+    def list_files() -> None:
+        context.setJobGroup(group, "listing")
+        stream_lines(spark, str(env.landing))
+
+    most = 2 * context.defaultParallelism
+    lines = [(f"{number}.json", 1, at(), "{}") for number in range(most + 40)]
+    land_files(table_of(spark, LANDED_LINES, *lines), env.landing)
+    run_together(spark, list_files)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    assert {tracker.getStageInfo(job.stageIds[0]).numTasks for job in jobs} == {most}
+
+
 @pytest.mark.parametrize("query", [landing_to_gold, incremental_run, bronze_checkpoint_loss])
 def test_ties_between_files_go_by_their_true_names(spark, tmp_path, query):
     latitudes = {"gw:1.json": 1.0, "gw-1.json": 2.0, "gw-1.json-again": 0.0}
