@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwake.llm.columns import total
 from fleetwake.llm.decontamination import find_leaks
 from fleetwake.llm.jaccard_join import jaccard_components
 from fleetwake.llm.piece_model import PieceModel
@@ -39,13 +40,19 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document once every 400-byte string that occurs twice is cut out."""
-    return remove_repeats(read_corpus(spark, sf_dir), min_bytes=400).select(
+    """What is left of each document once every 400-byte string that occurs twice is cut out.
+
+    Repeated passages of over 50 words are counted too, also those that are too short to be cut.
+    """
+    passage_lengths = F.transform("passages", lambda passage: passage["end"] - passage["start"])
+    return remove_repeats(read_corpus(spark, sf_dir), min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total(passage_lengths).alias("n_passage_words"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

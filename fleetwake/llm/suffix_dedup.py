@@ -12,10 +12,14 @@ A row per byte would be dozens of times the size of the corpus. Two exact saving
 - Positions and ranks are held in runs; see `suffix_ranks`.
 
 Equal runs merge before each sort, so a passage that fills a third of the corpus is sorted once.
+
+The same steps find repeated passages of words, with a hash of each word in place of each byte.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,66 +42,105 @@ from fleetwake.llm.suffix_ranks import (
 )
 from fleetwake.llm.workspace import Batches, Stage, map_batches, staging, store
 
-# The depth to which suffixes are compared as bytes, before doubling takes over.
-MAX_SEED_BYTES = 64
+# The depth to which suffixes are compared symbol by symbol, before doubling takes over.
+MAX_SEED_DEPTH = 64
 # A minimizer with more distinct pieces of text than this is spread over the cluster by window.
 MAX_BUCKET_PIECES = 4096
-# A position is the number of a task, of a region within the task, and of a byte within the region.
-REGION_BITS, BYTE_BITS = 23, 17
-REGION_WINDOWS = 1 << (BYTE_BITS - 1)
+# A position is the number of a task, of a region within the task, and of a symbol in the region.
+REGION_BITS, SYMBOL_BITS = 23, 17
+REGION_WINDOWS = 1 << (SYMBOL_BITS - 1)
 MAX_THRESHOLD = REGION_WINDOWS // 2
 # Hashing makes many passes over its bytes, which is quickest while they fit the processor's cache.
 HASHED_BYTES = 32 << 10
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+class Alphabet(NamedTuple):
+    """How to `split` texts into symbols and their offsets, and the `size` of a symbol in bytes."""
+
+    split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    size: int
+
+    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols and offsets of binaries that hold symbols end to end."""
+        data, offsets = arrays.flat_bytes(packed)
+        return data.view(f"u{self.size}"), offsets // self.size
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.flat_bytes(texts)
+    return arrays.hashed_fields(data, offsets, arrays.is_blank(data))
+
+
+BYTES, WORDS = Alphabet(arrays.flat_bytes, 1), Alphabet(_hashed_words, 8)
+
+
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Cut from each text every UTF-8 byte that lies in a string of `min_bytes` found twice.
 
     Returns `doc_id`, `n_bytes`, the removed `spans` (`start`, exclusive `end`) and the `kept`
     bytes, which may break off within a character. All occurrences go, also those that overlap or
     lie in one text, and so repeated rows remove each other. No match runs from one text into
     another. Null, empty and short texts have no spans.
+
+    A passage of many short words can stay below `min_bytes`. With `passage_words`, the column
+    `passages` lists the stretches that runs of so many words found twice cover, by the same rules
+    and counted in words. They are reported, not cut. Words end at ASCII white space, whose kind
+    and amount do not matter, and are compared by 64-bit hashes.
     """
     if not 1 <= min_bytes <= MAX_THRESHOLD:
         raise ValueError(f"min_bytes must be between 1 and {MAX_THRESHOLD}.")
+    if passage_words is not None and not 1 <= passage_words <= MAX_THRESHOLD:
+        raise ValueError(f"passage_words must be between 1 and {MAX_THRESHOLD}.")
     texts = id_and_text(docs).select(doc_key().alias("doc_key"), F.col("text").cast("binary"))
-    with staging(docs.sparkSession) as stage:
-        regions = stage(_suspect_regions(texts, min_bytes, stage))
-        depths = _depths(min_bytes)
-        ranks = _seed_ranks(regions, depths[0], stage)
+    found = _with_spans(texts, "spans", _repeated_spans(texts, BYTES, min_bytes))
+    columns = [
+        "doc_key.doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        "spans",
+        _without(F.col("text"), F.col("spans")).alias("kept"),
+    ]
+    if passage_words is not None:
+        found = _with_spans(found, "passages", _repeated_spans(texts, WORDS, passage_words))
+        columns.append("passages")
+    return found.select(*columns)
+
+
+def _with_spans(texts: DataFrame, name: str, spans: DataFrame) -> DataFrame:
+    joined = texts.join(beside_texts(spans.withColumnRenamed("spans", name)), "doc_key", "left")
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
+def _repeated_spans(texts: DataFrame, alphabet: Alphabet, window: int) -> DataFrame:
+    """The `spans` of each document that holds a string of `window` symbols found twice."""
+    with staging(texts.sparkSession) as stage:
+        regions = stage(_suspect_regions(texts, alphabet, window, stage))
+        depths = _depths(window)
+        ranks = _seed_ranks(regions, alphabet, depths[0], stage)
         for depth, deeper in pairwise(depths):
             pairs = stage(_paired(ranks, deeper - depth))
             ranks = _reranked(pairs)
             if pairs.isEmpty():
                 break
-        spans = store(_covered_spans(ranks, regions, min_bytes))
-    return (
-        texts.join(beside_texts(spans), "doc_key", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .select(
-            "doc_key.doc_id",
-            F.length("text").cast("long").alias("n_bytes"),
-            "spans",
-            _without(F.col("text"), F.col("spans")).alias("kept"),
-        )
-    )
+        return store(_covered_spans(ranks, regions, window))
 
 
-def _depths(min_bytes: int) -> list[int]:
+def _depths(window: int) -> list[int]:
     """Depths that at most double and end exactly at the threshold, such as 50, 100, 200, 400."""
-    depths = [min_bytes]
-    while depths[0] > MAX_SEED_BYTES:
+    depths = [window]
+    while depths[0] > MAX_SEED_DEPTH:
         depths.insert(0, (depths[0] + 1) // 2)
     return depths
 
 
-def _suspect_regions(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
+def _suspect_regions(texts: DataFrame, alphabet: Alphabet, window: int, stage: Stage) -> DataFrame:
     """The stretches of text in which a window may repeat, each with its first `position`."""
     texts = texts.withColumn("owner", F.xxhash64("doc_key"))
     anchors = stage(
         map_batches(
             texts.select("owner", "text"),
-            partial(_find_anchors, window),
+            partial(_find_anchors, alphabet, window),
             "anchor long, uses long, owner long, windows long",
         )
     )
@@ -109,22 +152,21 @@ def _suspect_regions(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
     )
     return map_batches(
         texts.join(beside_texts(suspects), "owner").select("doc_key", "text", "windows"),
-        partial(_cut_regions, window),
+        partial(_cut_regions, alphabet, window),
         f"doc_key {DOC_KEY_TYPE}, start long, position long, text binary",
     )
 
 
-def _find_anchors(window: int, batches: Batches) -> Batches:
+def _find_anchors(alphabet: Alphabet, window: int, batches: Batches) -> Batches:
     """Each minimizer with its `windows`: their first start and their number, in 32 bits each."""
     for batch in batches:
-        runs, uses = join_runs(_minimizers(batch["text"], window), slope=0)
+        runs, uses = join_runs(_minimizers(*alphabet.split(batch["text"]), window), slope=0)
         owner = batch["owner"].take(runs.row)
         windows = runs.start << 32 | runs.length
         yield pa.record_batch(dict(anchor=runs.value, uses=uses, owner=owner, windows=windows))
 
 
-def _minimizers(texts: pa.Array, window: int) -> Runs:
-    data, offsets = arrays.flat_bytes(texts)
+def _minimizers(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
     found = []
     for part in arrays.portions(np.diff(offsets), HASHED_BYTES):
         edges = offsets[part.start : part.stop + 1]
@@ -133,34 +175,36 @@ def _minimizers(texts: pa.Array, window: int) -> Runs:
     return Runs(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def _cut_regions(window: int, batches: Batches) -> Batches:
+def _cut_regions(alphabet: Alphabet, window: int, batches: Batches) -> Batches:
     task, n_regions = TaskContext.get().partitionId(), 0
     for batch in batches:
         packed, offsets = arrays.flat_lists(batch["windows"])
         row = arrays.owners(np.diff(offsets))
         suspect = union_of_ranges(row << 32 | packed >> 32, packed & 0xFFFFFFFF)
         _, start, length = cut_runs(*suspect, REGION_WINDOWS)
-        row, start, texts = start >> 32, start & 0xFFFFFFFF, batch["text"].to_pylist()
+        row, start = start >> 32, start & 0xFFFFFFFF
         number = n_regions + np.arange(len(row))
         n_regions += len(row)
         if n_regions >> REGION_BITS:
             raise OverflowError("Too much text for one task; raise spark.sql.shuffle.partitions.")
-        cuts = zip(row, start, start + length + window - 1, strict=True)
+        data, edges = alphabet.split(batch["text"])
+        first = edges[row] + start
+        cuts = zip(first, first + length + window - 1, strict=True)
         yield pa.record_batch(
             {
                 "doc_key": batch["doc_key"].take(row),
                 "start": start,
-                "position": (task << REGION_BITS | number) << BYTE_BITS,
-                "text": pa.array([texts[i][begin:end] for i, begin, end in cuts], pa.binary()),
+                "position": (task << REGION_BITS | number) << SYMBOL_BITS,
+                "text": pa.array([data[begin:end].tobytes() for begin, end in cuts], pa.binary()),
             }
         )
 
 
-def _seed_ranks(regions: DataFrame, depth: int, stage: Stage) -> DataFrame:
+def _seed_ranks(regions: DataFrame, alphabet: Alphabet, depth: int, stage: Stage) -> DataFrame:
     """Ranks at the first depth. Equal windows meet because they have the same minimizer."""
     pieces = map_batches(
         regions.select("position", "text"),
-        partial(_cut_pieces, depth),
+        partial(_cut_pieces, alphabet, depth),
         "bucket long, piece binary, position long",
     )
     kind = F.xxhash64("piece").alias("kind")
@@ -168,40 +212,42 @@ def _seed_ranks(regions: DataFrame, depth: int, stage: Stage) -> DataFrame:
     crowded = stage(kinds.groupBy("bucket").count().where(F.col("count") > MAX_BUCKET_PIECES))
     ranked = map_batches(
         kinds.join(crowded, "bucket", "anti").repartition("bucket").sortWithinPartitions("bucket"),
-        partial(_rank_pieces, depth),
+        partial(_rank_pieces, alphabet, depth),
         "bucket long, kind long, offset long, new_rank long, new_length long",
     )
-    ranked = ranked.unionByName(_rank_singly(kinds.join(crowded, "bucket", "left_semi"), depth))
+    in_crowds = kinds.join(crowded, "bucket", "left_semi")
+    ranked = ranked.unionByName(_rank_singly(in_crowds, alphabet, depth))
     return _handed_back(ranked, pieces.select("bucket", kind, "position"), "bucket", "kind")
 
 
-def _cut_pieces(depth: int, batches: Batches) -> Batches:
+def _cut_pieces(alphabet: Alphabet, depth: int, batches: Batches) -> Batches:
     for batch in arrays.smaller_batches(batches, "text", 8 * HASHED_BYTES):
-        data, offsets = arrays.flat_bytes(batch["text"])
-        runs = _minimizers(batch["text"], depth)
-        n_bytes = runs.length + depth - 1
-        pieces = data[arrays.ranges(offsets[runs.row] + runs.start, n_bytes)]
+        data, offsets = alphabet.unpack(batch["text"])
+        runs = _minimizers(data, offsets, depth)
+        n_symbols = runs.length + depth - 1
+        pieces = data[arrays.ranges(offsets[runs.row] + runs.start, n_symbols)].view(np.uint8)
         yield pa.record_batch(
             {
                 "bucket": runs.value,
-                "piece": arrays.binary_column(pieces, arrays.offsets_of(n_bytes)),
+                "piece": arrays.binary_column(pieces, arrays.offsets_of(n_symbols * alphabet.size)),
                 "position": batch["position"].to_numpy()[runs.row] + runs.start,
             }
         )
 
 
-def _rank_pieces(depth: int, batches: Batches) -> Batches:
+def _rank_pieces(alphabet: Alphabet, depth: int, batches: Batches) -> Batches:
     for batch in arrays.whole_groups(batches, "bucket"):
         counts = arrays.numbers(batch, "bucket", "least", "uses")
-        ranks = rank_windows(*arrays.flat_bytes(batch["piece"]), depth, *counts)
+        ranks = rank_windows(*alphabet.unpack(batch["piece"]), depth, *counts)
         yield _with_new_ranks(batch.select(["bucket", "kind"]), ranks)
 
 
-def _rank_singly(kinds: DataFrame, depth: int) -> DataFrame:
+def _rank_singly(kinds: DataFrame, alphabet: Alphabet, depth: int) -> DataFrame:
     """What `_rank_pieces` gives, from a row per window, so that no task gets a whole bucket."""
-    offsets = F.explode(F.sequence(F.lit(0), F.length("piece") - depth))
+    size = alphabet.size
+    offsets = F.explode(F.sequence(F.lit(0), (F.length("piece") / size).cast("int") - depth))
     windows = kinds.withColumn("offset", offsets).withColumn(
-        "window", F.substring("piece", F.col("offset") + 1, F.lit(depth))
+        "window", F.substring("piece", F.col("offset") * size + 1, F.lit(depth * size))
     )
     ranks = windows.groupBy("window").agg(
         F.min(F.col("least") + F.col("offset")).alias("new_rank"), F.sum("uses").alias("all_uses")
@@ -271,7 +317,7 @@ def _handed_back(ranked: DataFrame, runs: DataFrame, *content: str) -> DataFrame
 
 
 def _region() -> Column:
-    return F.shiftright("position", BYTE_BITS)
+    return F.shiftright("position", SYMBOL_BITS)
 
 
 def _covered_spans(ranks: DataFrame, regions: DataFrame, window: int) -> DataFrame:
@@ -285,7 +331,7 @@ def _covered_spans(ranks: DataFrame, regions: DataFrame, window: int) -> DataFra
         closing = F.filter(spans, lambda span, i: apart(span, F.get(spans, i + 1)))
         return F.zip_with(opening, closing, lambda a, b: _span(a["start"], b["end"]))
 
-    start = F.col("start") + F.col("position") % (1 << BYTE_BITS)
+    start = F.col("start") + F.col("position") % (1 << SYMBOL_BITS)
     covered = F.collect_set(_span(start, start + F.col("length") + window - 1))
     return (
         ranks.withColumn("region", _region())

@@ -85,8 +85,8 @@ def rank_windows(
     alone = first & np.append(first[1:], True)
     cells = np.where(alone, 1, n_windows)
     row, start = owners(cells), ranges(0, cells)
-    windows = sliding_window_view(data, depth)[offsets[row] + start].view(f"V{depth}").ravel()
-    classes = np.unique(windows, return_inverse=True)[1]
+    windows = sliding_window_view(data, depth)[offsets[row] + start]
+    classes = np.unique(windows.view(f"V{depth * data.itemsize}").ravel(), return_inverse=True)[1]
     return _ranks(Runs(row, start, np.where(alone, n_windows, 1)[row], classes), least, uses)
 
 

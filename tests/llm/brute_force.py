@@ -35,6 +35,20 @@ def without_repeats(texts: list[str | None], width: int) -> list[tuple[list[tupl
     return results
 
 
+def repeated_passages(texts: list[str | None], width: int) -> list[list[tuple]]:
+    """The stretches of each text's words that lie in `width` successive words found twice."""
+    words = [WORD.findall(text or "") for text in texts]
+    windows = [[" ".join(own[i : i + width]) for i in range(len(own) - width + 1)] for own in words]
+    uses = Counter(window for own in windows for window in own)
+    results = []
+    for own in windows:
+        covered = bytearray(len(own) + width)
+        for start in (start for start, window in enumerate(own) if uses[window] > 1):
+            covered[start : start + width] = b"x" * width
+        results.append([match.span() for match in re.finditer(b"x+", covered)])
+    return results
+
+
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
         (kind, *match.span())

@@ -65,13 +65,27 @@ def test_no_step_of_these_queries_leaves_the_jvm(spark, sample_dir, monkeypatch,
 
 def test_substring_dedup_reports_what_brute_force_removes(spark, sample_dir, sample):
     results = brute_force.without_repeats([text for _, text in sample], 400)
+    passages = brute_force.repeated_passages([text for _, text in sample], 51)
     expected = [
         (doc_id, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(sample, results)
+        + (sum(end - start for start, end in own), len(own))
+        for (doc_id, text), (spans, kept), own in zip(sample, results, passages)
     ]
     assert_rows(queries.substring_dedup(spark, sample_dir), expected)
 
 
+def test_substring_dedup_counts_passages_that_are_too_short_to_be_cut(spark, tmp_path):
+    # The passages are made up for the test: 51 and 50 words, both far below 400 bytes.
+    over, under = (" ".join(f"{mark}{i}" for i in range(n)) for mark, n in [("a", 51), ("b", 50)])
+    texts = [f"one {over} two", f"three four {over}", f"five {under} six", f"{under} seven"]
+    docs_of(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), *counts)
+        for (doc_id, text), counts in zip(enumerate(texts), [(51, 1), (51, 1), (0, 0), (0, 0)])
+    ]
+    assert_rows(queries.substring_dedup(spark, str(tmp_path)), expected)
+
+
 def test_secret_findings_list_and_count_the_base_spans(spark, sample_dir, sample):
     expected = []
     for doc_id, text in sample:

@@ -6,7 +6,7 @@ import pytest
 
 from fleetwake.llm import suffix_dedup
 from fleetwake.llm.suffix_dedup import remove_repeats
-from tests.llm.brute_force import without_repeats
+from tests.llm.brute_force import repeated_passages, without_repeats
 from tests.llm.corpus import docs_of, edited, odd_docs, prose
 from tests.support import in_order
 
@@ -20,6 +20,14 @@ def check(spark, docs: list[tuple], min_bytes: int) -> dict:
     return {doc_id: spans for doc_id, _, spans, _ in found}
 
 
+def check_passages(spark, docs: list[tuple], n_words: int) -> dict:
+    rows = remove_repeats(docs_of(spark, docs), passage_words=n_words).collect()
+    found = [(r.doc_id, [*map(tuple, r.passages)]) for r in rows]
+    results = repeated_passages([text for _, text in docs], n_words)
+    assert in_order(found) == in_order([(i, result) for (i, _), result in zip(docs, results)])
+    return dict(found)
+
+
 def test_exactly_the_bytes_in_repeated_strings_go(spark):
     passage, base = prose("passage", 200).replace("é", "e").replace("ü", "u"), prose("base", 400)
     long_text = prose("longer than a region", 22_000)
@@ -54,6 +62,41 @@ def test_crowded_minimizers_and_other_thresholds_are_exact_too(spark, monkeypatc
     check(spark, list(enumerate([*texts, "xyz"])), min_bytes)
 
 
+def test_exactly_the_words_in_repeated_passages_are_listed(spark):
+    words, base = prose("passage", 200).split(), prose("base", 400)
+    long_text = prose("longer than a region", 70_000)
+    texts = [
+        " ".join(["<", *words[:51], ">"]),
+        " \r\n\t".join(["[", "[", *words[:51], "]"]),
+        " ".join(["<", *words[60:110], ">"]),
+        " ".join(["[", *words[60:110], "]"]),
+        " ".join(words[120:150]),
+        " ".join(words[150:180]),
+        " ".join(words[120:180]),
+        "a " * 51,
+        "b " * 52,
+        long_text,
+        f"before {long_text}",
+        *(edited(base, seed, seed % 9) for seed in range(40)),
+    ]
+    passages = check_passages(spark, [*enumerate(texts), *odd_docs()], 51)
+    assert [passages[i] for i in range(9)] == [[(1, 52)], [(2, 53)], *[[]] * 6, [(0, 52)]]
+
+
+@pytest.mark.parametrize("n_words", [51, 67])
+def test_crowded_and_longer_passages_are_exact_too(spark, monkeypatch, n_words):
+    monkeypatch.setattr(suffix_dedup, "MAX_BUCKET_PIECES", 3)
+    chance = random.Random(0)
+    parts = ["ab" * 9, "a" * 13, "abcab" * 3, "cbbcaacbabcacbcabbac", "c"]
+    texts = [" ".join("".join(chance.choices(parts, k=chance.randrange(25)))) for _ in range(60)]
+    assert any(check_passages(spark, list(enumerate(texts)), n_words).values())
+
+
+def test_a_passage_without_words_is_refused(spark):
+    with pytest.raises(ValueError, match="passage_words"):
+        remove_repeats(docs_of(spark, []), passage_words=0)
+
+
 def test_a_threshold_that_cannot_be_met_is_refused(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(docs_of(spark, []), 0)
